@@ -79,7 +79,8 @@ def _calls(random: Random) -> list[dict]:
     calls = []
     for day in DAYS:
         for trip in TRIPS if day == BUSY_DAY else random.sample(TRIPS, 9):
-            seconds = random.choice([0, 6, 7, 7, 7, 8, 15, 23, 31]) * 3600 + 300 * random.randrange(8)
+            hour = random.choice([0, 6, 7, 7, 7, 8, 15, 23, 31])
+            seconds = hour * 3600 + 300 * random.randrange(8)
             sequence = _mostly(random, 1, [-2, 0, 32_750])
             stop = random.choice(STOPS)
             route = random.choice([1, 1, 1, 2, 3, 4, 5, 99])
@@ -88,6 +89,7 @@ def _calls(random: Random) -> list[dict]:
             for _ in range(random.choice([1, 2, 5, 7, 8])):
                 dwell = random.choice([0, 0, 1, 60])
                 lag = timedelta(days=_mostly(random, 0, [-400, -1, 1, 2, 7, 8, 45, 700], 0.3))
+                delay = _mostly(random, random.choice(DELAYS), [-1500, 2000.55, 99_999.99], 0.01)
                 calls.append(
                     {
                         "trip_id": trip,
@@ -99,9 +101,7 @@ def _calls(random: Random) -> list[dict]:
                         "driver_pesel": _mostly(random, driver, BROKEN_DRIVERS),
                         "arrival_time": _clock(random, seconds),
                         "departure_time": _clock(random, seconds + dwell),
-                        "delay_minutes": minutes(
-                            _mostly(random, random.choice(DELAYS), [-1500, 2000.55, 99_999.99], 0.01)
-                        ),
+                        "delay_minutes": minutes(delay),
                         "pickup_type": random.choice([None, 0, 1, 3]),
                         "drop_off_type": random.choice([None, 0, 1, 3]),
                         "recorded_at": _midnight(day) + timedelta(seconds=seconds) + lag,
@@ -170,8 +170,9 @@ def _weather(random: Random) -> list[dict]:
     rows = []
     for day in DAYS[2:]:
         for hour in random.sample([0, 1, 7, 7.25, 9, 18, 23], 3):
+            nudge = random.choice([0, 0, 1]) * TICK
             row = {
-                "observed_at": _midnight(day) + timedelta(hours=hour) + random.choice([0, 0, 1]) * TICK,
+                "observed_at": _midnight(day) + timedelta(hours=hour) + nudge,
                 "conditions": random.choice([None, "", " ", " Rain ", "RAIN", "clear", "fog\t"]),
                 "temperature_c": random.choice([None, Decimal("-99.9"), Decimal("4.0")]),
                 "precipitation_mm": random.choice([None, Decimal(0), Decimal(0), Decimal("0.1")]),

@@ -13,10 +13,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tramlake.definitions import expand
-from tramlake.sources.schemas import SOURCE_SCHEMAS
+from tramlake.sources.schemas import SOURCE_SCHEMAS, declared_schema
 
 DAY = date(2024, 3, 4)
 # Made up for the tests, like every name and personal number in them.
@@ -26,8 +25,8 @@ PESEL = "00990000001"
 def write_sources(folder: Path, **tables: Iterable[dict]) -> str:
     """Write a source folder. Tables that are not given are empty, and missing columns are null."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, ddl in SOURCE_SCHEMAS.items():
-        schema = to_arrow_schema(StructType.fromDDL(ddl))
+    for name in SOURCE_SCHEMAS:
+        schema = to_arrow_schema(declared_schema(name))
         rows = pa.Table.from_pylist(list(tables.get(name, [])), schema)
         pq.write_table(rows, folder / f"{name}.parquet")
     return str(folder)
@@ -83,11 +82,11 @@ def file_lines(snapshot_no: int, *lines: str, name: str = "depot.csv") -> list[d
 def one_of_each() -> dict[str, list[dict]]:
     """Sources that give each dimension the member that ``call`` names."""
     first = {"snapshot_no": 1}
-    trip = {"trip_id": 1, "route_id": 1, "service_id": 1, "trip_headsign": "Loop", "direction_id": 0}
+    trip = {"trip_id": 1, "route_id": 1, "service_id": 1}
     return {
         "routes": [{**first, "route_id": 1, "route_short_name": "1", "route_long_name": "Ring"}],
         "stops": [{**first, "stop_id": 1, "stop_name": "Market", "district": "Centre"}],
-        "trips": [{**first, **trip}],
+        "trips": [{**first, **trip, "trip_headsign": "Loop", "direction_id": 0}],
         "trams_csv": file_lines(1, "1,Alpha,2001-02-03,"),
         "malfunctions_csv": file_lines(1, "7,doors,stuck"),
         "driver_exports": [export(1, date(2023, 1, 1), "junior")],

@@ -160,5 +160,5 @@ def _traced_calls(sources: Sources) -> DataFrame:
     )
     for cause, limit in zip(TRACED_CAUSES, ["delay_before", "left_over", "claimed"], strict=True):
         part = F.expr(f"CAST(GREATEST(LEAST(untraced, IFNULL({limit}, 0)), 0) AS DECIMAL(9,2))")
-        traced = traced.withColumn(cause, part).withColumn("untraced", F.expr(f"untraced - {cause}"))
+        traced = traced.withColumns({cause: part, "untraced": F.col("untraced") - part})
     return traced

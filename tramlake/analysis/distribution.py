@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from tramlake.functions.clock import clock_hour, is_readable
 from tramlake.functions.measures import as_double, is_late, ratio
-from tramlake.operators.olap import axis_total
-from tramlake.operators.ordered import exact_quantiles, ranked_histogram
+from tramlake.operators.olap import axis_total, sums
+from tramlake.operators.ordered import quantile_picks, ranked_histogram
 from tramlake.sources.schemas import RUN
 from tramlake.sources.tables import Sources
 
 PERCENTILES = {"p50": Fraction(50, 100), "p90": Fraction(90, 100), "p99": Fraction(99, 100)}
-MINUTES_PER_BLOCK = 1_000
 
 
 def delay_percentiles_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -23,16 +22,22 @@ def delay_percentiles_by_route(spark: SparkSession, source_dir: str) -> DataFram
 
     They are read off a histogram of the distinct delays, so the calls are never sorted.
     """
+    of_line = ["route_id", "delay_minutes"]
     histogram = (
         Sources(spark, source_dir)
         .calls()
         .where("delay_minutes IS NOT NULL")
-        .groupingSets([["route_id", "delay_minutes"], ["delay_minutes"]], "route_id", "delay_minutes")
+        .groupBy(*of_line)
         .count()
+        .groupingSets([of_line, ["delay_minutes"]], *of_line)
+        .agg(*sums(["count"]))
+    )
+    lines = ranked_histogram(histogram, ["route_id"], "delay_minutes").groupBy("route_id")
+    return lines.agg(
+        F.sum("count").alias("measured"),
+        *quantile_picks("delay_minutes", PERCENTILES),
+        F.max("delay_minutes").alias("max_delay"),
     )
-    wanted = PERCENTILES | {"max_delay": Fraction(1)}
-    found = exact_quantiles(histogram, ["route_id"], "delay_minutes", wanted, MINUTES_PER_BLOCK)
-    return found.withColumnRenamed("rows_in_group", "measured")
 
 
 def approx_delay_percentiles(
@@ -86,7 +91,7 @@ def run_delay_pareto(spark: SparkSession, source_dir: str, buckets: int = 100) -
         .groupBy("lateness")
         .count()
     )
-    ranks = ranked_histogram(histogram, [], "lateness", MINUTES_PER_BLOCK).selectExpr(
+    ranks = ranked_histogram(histogram, [], "lateness").selectExpr(
         "lateness",
         f"{int(buckets)} AS buckets",
         "rows_in_group AS n",

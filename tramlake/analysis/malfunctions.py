@@ -15,61 +15,49 @@ from tramlake.functions.dates import (
     epoch_seconds,
     midnight_seconds,
 )
-from tramlake.functions.measures import DELAY_MEASURES, ratio, zero_if_null
+from tramlake.functions.measures import DELAY_MEASURES, ratio
 from tramlake.operators.joins import lookup
 from tramlake.operators.olap import sums, totals
 from tramlake.operators.ordered import bursts, totals_around, with_previous
 from tramlake.sources.schemas import CALL, RUN
-from tramlake.sources.tables import Sources
+from tramlake.sources.tables import Sources, as_cells
 from tramlake.storage.workspace import materialize
 
 
 def malfunction_knock_on(spark: SparkSession, source_dir: str, span_minutes: int = 30) -> DataFrame:
     """For each report that names a call: other runs' delay at that stop before and after it.
 
-    The totals of all calls around the report come from running sums, and the few calls of the
-    report's own run are then taken off. No report is ever paired with its neighbouring calls.
+    The totals of all calls around the report come from running sums, and so do those of its own
+    run, which are taken off. No report is ever paired with its neighbouring calls.
     """
     sources = Sources(spark, source_dir)
-    span = span_minutes * 60
     # Planned times are whole seconds, so the next whole second divides them as the exact time does.
+    reported = F.ceil(epoch_seconds("reported_at")).cast("bigint")
     incidents = materialize(
         sources.reports()
         .join(sources.calls().select(*CALL, "stop_id"), CALL)
-        .select("report_id", *RUN, "stop_id", F.ceil(epoch_seconds("reported_at")).cast("bigint").alias("at"))
+        .select("report_id", *RUN, "stop_id", reported.alias("at"))
     )
     planned = midnight_seconds("service_date") + F.col("planned_arrival")
-    calls = sources.measured_calls().select(
-        *RUN, "stop_id", planned.alias("at"), F.lit(1).alias("operations"), "delay_minutes"
-    )
-    around = totals_around(incidents, calls, ["stop_id"], "at", span, DELAY_MEASURES)
-
-    offset = F.col("call_at") - F.col("at")
-    sides = {"before": offset.between(-span, -1), "after": offset.between(0, span - 1)}
-    own_totals = [
-        zero_if_null(F.sum(F.when(on_side, F.col(measure)))).alias(f"own_{measure}_{side}")
-        for side, on_side in sides.items()
-        for measure in DELAY_MEASURES
-    ]
-    own_run = (
-        incidents.join(calls.withColumnRenamed("at", "call_at"), [*RUN, "stop_id"], "left")
-        .groupBy("report_id", "stop_id", "at")
-        .agg(*own_totals)
-    )
+    calls = as_cells(sources.measured_calls()).withColumn("at", planned)
+
+    found = incidents
+    for name, keys in {"everyone": ["stop_id"], "own_run": [*RUN, "stop_id"]}.items():
+        around = totals_around(incidents, calls, keys, "at", span_minutes * 60, DELAY_MEASURES)
+        around = around.select(*keys, "at", F.struct("*").alias(name))
+        found = lookup(found, around, [*keys, "at"], no_larger_than=incidents)
 
-    def of_others(measure: str, side: str) -> Column:
-        return F.col(f"{measure}_{side}") - F.col(f"own_{measure}_{side}")
+    def of_other_runs(total: str) -> Column:
+        return F.col(f"everyone.{total}") - F.col(f"own_run.{total}")
 
-    return lookup(own_run, around, ["stop_id", "at"], no_larger_than=incidents).select(
+    before, after = of_other_runs("operations_before"), of_other_runs("operations_after")
+    return found.select(
         "report_id",
         "stop_id",
-        *(of_others("operations", side).alias(f"calls_{side}") for side in sides),
-        *(
-            ratio(of_others("delay_minutes", side), of_others("operations", side)).alias(
-                f"mean_delay_{side}"
-            )
-            for side in sides
-        ),
+        before.alias("calls_before"),
+        after.alias("calls_after"),
+        ratio(of_other_runs("delay_minutes_before"), before).alias("mean_delay_before"),
+        ratio(of_other_runs("delay_minutes_after"), after).alias("mean_delay_after"),
     )
 
 
@@ -113,7 +101,8 @@ def peak_open_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
         .withColumn("start", epoch_micros("reported_at"))
         .withColumn("end", F.expr(f"start + BIGINT(repair_duration_minutes) * {MICROS_PER_MINUTE}"))
     )
-    days = F.sequence(bucket_start("start", MICROS_PER_DAY), F.col("end") - 1, F.lit(MICROS_PER_DAY))
+    first_day = bucket_start("start", MICROS_PER_DAY)
+    days = F.sequence(first_day, F.col("end") - 1, F.lit(MICROS_PER_DAY))
     pieces = repairs.withColumn("day", F.explode(days)).select(
         "day",
         F.greatest("start", "day").alias("start"),

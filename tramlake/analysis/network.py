@@ -13,14 +13,14 @@ from tramlake.functions.measures import is_late
 from tramlake.operators.frames import stack
 from tramlake.operators.graph import connected_components, shortest_paths
 from tramlake.operators.joins import lookup
-from tramlake.operators.ordered import exact_quantiles
+from tramlake.operators.ordered import quantile_picks, ranked_histogram
+from tramlake.session import run_together
 from tramlake.sources.schemas import CALL, RUN
 from tramlake.sources.tables import Sources
 from tramlake.storage.workspace import materialize
 
 # Delays are hundredths of a minute, so actual times are whole numbers of these ticks.
 TICKS_PER_SECOND = 10
-TICKS_PER_BLOCK = 100_000
 
 DAY_STOP = ["service_date", "stop_id"]
 
@@ -38,9 +38,9 @@ def fastest_times_from_hub(spark: SparkSession, source_dir: str) -> DataFrame:
         .where("node <> next_node AND duration > 0")
     )
     link = ["node", "next_node"]
-    durations = rides.groupBy(*link, "duration").count()
-    links = exact_quantiles(durations, link, "duration", {"length": Fraction(1, 2)}, TICKS_PER_BLOCK)
-    paths = shortest_paths(links.select(*link, "length"), _hub(sources).toDF("node"))
+    durations = ranked_histogram(rides.groupBy(*link, "duration").count(), link, "duration")
+    links = durations.groupBy(*link).agg(*quantile_picks("duration", {"length": Fraction(1, 2)}))
+    paths = shortest_paths(links, _hub(sources).toDF("node"))
     return paths.selectExpr(
         "node AS stop_id", f"distance / {TICKS_PER_SECOND} AS travel_seconds", "links"
     )
@@ -50,25 +50,26 @@ def earliest_arrival_by_day(spark: SparkSession, source_dir: str, start_hour: in
     """For each service day, when a passenger at the busiest stop at ``start_hour`` could really
     have reached each other stop, with any number of changes.
 
-    Each pass allows one more change, for all days at once. It boards at the stops whose time has
-    just improved, and days without such a stop drop out.
+    Each pass allows one more change, for all days at once. A day drops out when a pass has improved
+    none of its stops.
     """
     sources = Sources(spark, source_dir)
     start = start_hour * 3600 * TICKS_PER_SECOND
-    at = F.col("at")
-    calls = materialize(_calls_in_ticks(sources).where(at >= start).select(*CALL, "stop_id", "at"))
-    at_hub = F.col("stop_id").isin([row.stop_id for row in _hub(sources).collect()])
-    reached = calls.where(at_hub).select(*DAY_STOP).distinct()
-    reached = reached.withColumns({"earliest": F.lit(start), "improved": F.lit(True)})
-    while not (improved := reached.where("improved").drop("improved")).isEmpty():
-        known, found = F.min("earliest"), F.min(at)
+    usable = _calls_in_ticks(sources).where(F.col("at") >= start).select(*CALL, "stop_id", "at")
+    calls, hubs = run_together(spark, lambda: materialize(usable), _hub(sources).collect)
+    at_hub = F.col("stop_id").isin([hub.stop_id for hub in hubs])
+    mornings = calls.where(at_hub).select(*DAY_STOP).distinct()
+    reached = materialize(
+        mornings.selectExpr("*", f"BIGINT({start}) AS earliest", "BIGINT(NULL) AS before")
+    )
+    while not (improved := reached.where("before IS NULL OR earliest < before")).isEmpty():
+        open_days = improved.select("service_date").distinct()
+        arrivals = _ride_on_from(reached, lookup(calls, open_days, ["service_date"], "semi"))
+        known = F.min("earliest")
         reached = materialize(
-            stack([reached, _ride_on_from(improved, calls)])
+            stack([reached, arrivals])
             .groupBy(*DAY_STOP)
-            .agg(
-                F.least(known, found).alias("earliest"),
-                F.coalesce(found < known, known.isNull()).alias("improved"),
-            )
+            .agg(F.least(known, F.min("at")).alias("earliest"), known.alias("before"))
         )
     arrival_seconds = (F.col("earliest") / TICKS_PER_SECOND).alias("arrival_seconds")
     return reached.where(~at_hub).select(*DAY_STOP, arrival_seconds)
@@ -111,14 +112,18 @@ def _hub(sources: Sources) -> DataFrame:
     return busiest_first.limit(1).select("stop_id")
 
 
-def _ride_on_from(waiting: DataFrame, calls: DataFrame) -> DataFrame:
-    """The calls where passengers can get off who wait at stops from their ``earliest`` time on."""
-    open_days = lookup(calls, waiting.select("service_date").distinct(), ["service_date"], "semi")
-    before = Window.partitionBy(*RUN).orderBy("stop_sequence")
-    before = before.rowsBetween(Window.unboundedPreceding, -1)
+def _ride_on_from(reached: DataFrame, calls: DataFrame) -> DataFrame:
+    """The calls where passengers can get off who wait at stops from their ``earliest`` time on.
+
+    A call at or after the time that its stop had ``before`` the last pass has been boarded already
+    and is too late to get off at. Leaving those out makes each pass shuffle less than the last.
+    """
+    in_run = Window.partitionBy(*RUN).orderBy("stop_sequence")
+    earlier_calls = in_run.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        lookup(open_days, waiting, DAY_STOP)
-        .withColumn("boarded", F.min(F.expr("IF(at >= earliest, at, NULL)")).over(before))
+        lookup(calls, reached, DAY_STOP)
+        .where("before IS NULL OR at < before")
+        .withColumn("boarded", F.min(F.expr("IF(at >= earliest, at, NULL)")).over(earlier_calls))
         .where("at >= boarded")
         .select(*DAY_STOP, "at")
     )
@@ -134,11 +139,15 @@ def _cascade_links(late: DataFrame, max_gap: int) -> DataFrame:
     duty = ["service_date", "tram_id"]
     leader = F.min("trip_id").alias("leader")
     slotted = late.withColumn("slot", bucket_start("at", max_gap))
-    slots = slotted.groupBy(*slot).agg(leader, F.min("at").alias("first"), F.max("at").alias("last"))
+    slots = slotted.groupBy(*slot).agg(
+        leader, F.min("at").alias("first"), F.max("at").alias("last")
+    )
     in_time = Window.partitionBy(*DAY_STOP).orderBy("slot")
-    bridges = slots.withColumns(
-        {"trip_id": F.lag("leader").over(in_time), "gap": F.col("first") - F.lag("last").over(in_time)}
-    ).where(F.col("gap") <= max_gap)
+    bridges = (
+        slots.withColumn("trip_id", F.lag("leader").over(in_time))
+        .withColumn("gap", F.col("first") - F.lag("last").over(in_time))
+        .where(F.col("gap") <= max_gap)
+    )
     same_slot = lookup(slotted, slots.select(*slot, "leader"), slot, "inner")
     same_tram = lookup(late, late.groupBy(*duty).agg(leader), duty, "inner")
     return stack(

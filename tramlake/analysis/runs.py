@@ -24,8 +24,10 @@ def final_delay() -> Column:
 
 
 def consecutive_calls(calls: DataFrame, carry: Sequence[str]) -> DataFrame:
-    """The calls that directly follow another of their run, whose ``carry`` columns are added as
-    ``from_<column>``. A gap in the stop sequence is not bridged."""
+    """The calls that directly follow another of their run. A gap in the sequence is not bridged.
+
+    The earlier call's ``carry`` columns are added as ``from_<column>``.
+    """
     in_run = Window.partitionBy(*RUN).orderBy("stop_sequence")
     before = {f"from_{name}": F.lag(name).over(in_run) for name in ["stop_sequence", *carry]}
     return calls.withColumns(before).where("stop_sequence = INT(from_stop_sequence) + 1")
@@ -38,8 +40,11 @@ def with_malfunction_flag(runs: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def turnarounds(measured_calls: DataFrame) -> DataFrame:
-    """Each run that follows another of the same tram and day, with the planned ``layover_seconds``
-    between them, the earlier run's ``end_delay`` and its own ``start_delay``."""
+    """The first call of each run that follows another of the same tram and day.
+
+    It comes with the planned ``layover_seconds`` between the two, the earlier run's ``end_delay``
+    and its own ``start_delay``.
+    """
     runs = measured_calls.groupBy(*RUN).agg(
         at_first_call("tram_id"),
         at_first_call("stop_sequence"),
@@ -49,7 +54,9 @@ def turnarounds(measured_calls: DataFrame) -> DataFrame:
         F.max_by("delay_minutes", "stop_sequence").alias("end_delay"),
     )
     duty = ["tram_id", "service_date"]
-    in_order = with_previous(runs.dropna(subset=duty), duty, ["start", "trip_id"], ["end", "end_delay"])
+    in_order = with_previous(
+        runs.dropna(subset=duty), duty, order=["start", "trip_id"], carry=["end", "end_delay"]
+    )
     return in_order.dropna(subset="previous").select(
         *RUN,
         "stop_sequence",
@@ -101,7 +108,8 @@ def turnaround_delay_carryover(
 def malfunction_effect_on_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per line, how late runs with a malfunction report end, against runs without one."""
     sources = Sources(spark, source_dir)
-    runs = sources.calls().groupBy(*RUN).agg(at_first_call("route_id"), final_delay().alias("final"))
+    per_run = sources.calls().groupBy(*RUN)
+    runs = per_run.agg(at_first_call("route_id"), final_delay().alias("final"))
     return (
         with_malfunction_flag(runs.dropna(subset="final"), sources.reports())
         .groupBy("route_id", "has_malfunction")

@@ -9,7 +9,8 @@ FROM (
            arrival - lag(arrival) OVER w AS planned_gap,
            actual - lag(actual) OVER w AS actual_gap
     FROM {timed_calls} WHERE actual IS NOT NULL
-    WINDOW w AS (PARTITION BY route_id, stop_id, service_date ORDER BY arrival, trip_id, stop_sequence)
+    WINDOW w AS (PARTITION BY route_id, stop_id, service_date
+                 ORDER BY arrival, trip_id, stop_sequence)
 )
 WHERE planned_gap BETWEEN 1 AND 1800
 GROUP BY route_id, stop_id

@@ -18,7 +18,7 @@ STOP_DAY = ["stop_id", "service_date"]
 LINE_STOP_DAY = ["route_id", *STOP_DAY]
 
 # Grid widths for lines that leave every few seconds, and for those that leave every few minutes.
-TRANSFER_GRID_SECONDS = (16, 512)
+GRID_SECONDS = (16, 512)
 
 
 def headway_bunching(spark: SparkSession, source_dir: str, max_gap_minutes: int = 30) -> DataFrame:
@@ -81,7 +81,7 @@ def missed_transfers(
         *STOP_DAY, "route_id AS from_route_id", "planned_arrival", "actual_arrival"
     )
     return (
-        join_points_to_spans(arrivals, departures, STOP_DAY, "planned_arrival", TRANSFER_GRID_SECONDS)
+        join_points_to_spans(arrivals, departures, STOP_DAY, "planned_arrival", GRID_SECONDS)
         .where("from_route_id <> to_route_id")
         .groupBy("from_route_id", "to_route_id")
         .agg(

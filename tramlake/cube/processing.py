@@ -48,7 +48,7 @@ def attribute_totals(warehouse: Store) -> DataFrame:
     """
     key = ["dimension", "key"]
     foreign_keys = F.posexplode(F.array(*(dimension.key for dimension in DIMENSIONS))).alias(*key)
-    per_key = totals(Cube(warehouse).cells().select(foreign_keys, *CORE_MEASURES), key, CORE_MEASURES)
+    keyed = Cube(warehouse).cells().select(foreign_keys, *CORE_MEASURES)
     members = stack(
         warehouse.read(dimension.name).selectExpr(
             f"{DIMENSIONS.index(dimension)} AS dimension",
@@ -59,7 +59,8 @@ def attribute_totals(warehouse: Store) -> DataFrame:
         for attribute, (dimension, member) in SUMMARISED.items()
     )
     grand_total = literal_frame(warehouse.spark, [("all", None)], "attribute string, member string")
-    summary = totals(per_key.join(members, key), ["attribute", "member"], CORE_MEASURES, grand_total)
+    described = totals(keyed, key, CORE_MEASURES).join(members, key)
+    summary = totals(described, ["attribute", "member"], CORE_MEASURES, grand_total)
     return summary.withColumns({name: zero_if_null(name) for name in CORE_MEASURES})
 
 

@@ -47,7 +47,7 @@ class Features:
 def with_estimate(
     rows: DataFrame, training: DataFrame, features: Features, model_dir: str | None
 ) -> DataFrame:
-    """Add a ridge regression's ``estimate`` of the training rows' ``label``; 0 without any."""
+    """Add a ridge regression's ``estimate`` of the ``label``; 0 without training rows."""
     if training.isEmpty():
         return rows.withColumn("estimate", F.lit(0.0))
     estimator = LinearRegression(solver="normal", regParam=0.05, predictionCol="estimate")
@@ -57,7 +57,7 @@ def with_estimate(
 def with_probability(
     rows: DataFrame, training: DataFrame, features: Features, model_dir: str | None
 ) -> DataFrame:
-    """Add the ``probability`` that the training rows' boolean ``label`` is true; 0.5 without any."""
+    """Add a logistic regression's ``probability`` of a true ``label``; 0.5 without training."""
     if training.isEmpty():
         return rows.withColumn("probability", F.lit(0.5))
     estimator = LogisticRegression(family="binomial", regParam=0.01, tol=1e-4)

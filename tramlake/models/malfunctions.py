@@ -54,8 +54,9 @@ def predict_on_site_repair(
         categories={"type": F.lower(F.trim("malfunction_type"))},
     )
     past = F.col("reported_on") < training_ends
-    training = reports.where(past).withColumn("label", F.col("is_on_site_repair"))
-    scored = with_probability(reports.where(~past), training.dropna(subset="label"), features, model_dir)
+    label = F.col("is_on_site_repair")
+    training = reports.where(past & label.isNotNull()).withColumn("label", label)
+    scored = with_probability(reports.where(~past), training, features, model_dir)
     return scored.select("report_id", "is_on_site_repair", "probability")
 
 
@@ -78,8 +79,8 @@ def predict_run_malfunction(
     runs = with_malfunction_flag(runs, sources.reports())
     trams = by_fleet_number(TRAMS.members(sources)).select("tram_id", "model", "production_year")
     just_before_start = midnight_seconds("service_date") + F.col("planned_start") - 1
-    runs = with_weather(lookup(runs, trams, ["tram_id"]), sources.table("weather"), just_before_start)
-    runs = materialize(runs)
+    runs = lookup(runs, trams, ["tram_id"])
+    runs = materialize(with_weather(runs, sources.table("weather"), just_before_start))
     age = F.coalesce(F.year("service_date") - F.col("production_year"), F.lit(TYPICAL_TRAM_AGE))
     features = Features(
         numbers={

@@ -36,10 +36,11 @@ def broken_rules(fields: Sequence[Field], prefix: str = "") -> dict[str, Column]
     """
     rules = {}
     for field in fields:
+        value = prefix + field.name
         if field.required:
-            rules[f"missing_{field.name}"] = F.isnull(prefix + field.name)
+            rules[f"missing_{field.name}"] = F.expr(f"{value} IS NULL")
         if field.max_length is not None:
-            rules[f"too_long_{field.name}"] = F.length(prefix + field.name) > field.max_length
+            rules[f"too_long_{field.name}"] = F.expr(f"LENGTH({value}) > {field.max_length}")
     return rules
 
 
@@ -61,12 +62,12 @@ def reject_repeated_keys(judged: DataFrame, keys: Sequence[str], reason: str) ->
 
 def accepted(judged: DataFrame) -> DataFrame:
     """The rows without a ``reason`` for rejection."""
-    return judged.where(F.col(REASON).isNull()).drop(REASON)
+    return judged.where(f"{REASON} IS NULL").drop(REASON)
 
 
 def rejected(judged: DataFrame) -> DataFrame:
     """The rows with a ``reason`` for rejection."""
-    return judged.where(F.col(REASON).isNotNull())
+    return judged.where(f"{REASON} IS NOT NULL")
 
 
 def key_counts(keys: DataFrame, by: Sequence[str]) -> DataFrame:

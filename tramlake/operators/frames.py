@@ -40,8 +40,8 @@ def newest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     Rows equal in key and version must be copies. This is an aggregate rather than a window, so a
     key with very many rows shrinks before the shuffle, and unused columns are never read.
     """
-    others = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*(F.max_by(name, version).alias(name) for name in others))
+    latest = [f"MAX_BY(`{c}`, `{version}`) AS `{c}`" for c in rows.columns if c not in keys]
+    return rows.groupBy(*keys).agg(*map(F.expr, latest))
 
 
 def _struct(schema: StructType | str) -> StructType:

@@ -35,7 +35,10 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     )
     while True:
         large_star = with_smallest_neighbour(pairs, "low", pairs).select(
-            *scope, high, F.coalesce(smallest, low).alias("low"), smallest.isNotNull().alias("moved")
+            *scope,
+            high,
+            F.coalesce(smallest, low).alias("low"),
+            smallest.isNotNull().alias("moved"),
         )
         small_star = with_smallest_neighbour(large_star, "high", pairs).select(
             *scope,

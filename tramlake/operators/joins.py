@@ -44,11 +44,12 @@ def lookup(
         rows = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         on.append("_salt")
+    if condition is None:
+        return rows.join(table, on, how).drop("_salt")
     renamed = {key: f"_matched_{key}" for key in on}
-    terms = [F.col(key) == F.col(other) for key, other in renamed.items()]
-    if condition is not None:
-        terms.append(condition)
-    return rows.join(table.withColumnsRenamed(renamed), terms, how).drop("_salt", *renamed.values())
+    same_keys = F.expr(" AND ".join(f"`{key}` = `{other}`" for key, other in renamed.items()))
+    matched = rows.join(table.withColumnsRenamed(renamed), same_keys & condition, how)
+    return matched.drop("_salt", *renamed.values())
 
 
 def join_points_to_spans(
@@ -72,8 +73,9 @@ def join_points_to_spans(
     )
     visits = points.withColumn("_width", F.explode(F.lit(list(widths))))
     visits = visits.withColumn("_cell", bucket_start(at, width))
+    # The planner's sizes ignore the copies made above, so it must not decide on a broadcast.
     return (
-        visits.join(filed, [*keys, "_width", "_cell"])
+        visits.join(filed.hint("merge"), [*keys, "_width", "_cell"])
         .where(F.col(at).between(F.col("span_first"), F.col("span_last")))
         .drop("_width", "_cell")
     )

@@ -17,20 +17,19 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     An unmatched source row is inserted, and nothing is deleted. Computing the result fails if a
     source key is null or repeated, because the outcome would be ambiguous.
     """
-    updated = [name for name in source.columns if name not in keys]
-    ambiguous = (F.count("*") > 1) | any_null(keys)
-    complaint = F.concat(F.lit("null or repeated merge key: "), F.to_json(F.struct(*keys)))
-    incoming = source.groupBy(*keys).agg(
-        F.when(ambiguous, F.raise_error(complaint))
-        .otherwise(F.first(F.struct(*source.columns)))
-        .alias("_incoming")
+    complaint = f"'null or repeated merge key: ' || TO_JSON(STRUCT({_listed(keys)}))"
+    only_row = (
+        f"IF(COUNT(*) > 1 OR {_any_null(keys)}, RAISE_ERROR({complaint}), "
+        f"FIRST(STRUCT({_listed(source.columns)})))"
     )
-    unmatched = F.col("_incoming").isNull()
-    merged = {
-        name: F.when(unmatched, F.col(name)).otherwise(F.col(f"_incoming.{name}"))
-        for name in updated
-    }
-    return target.join(incoming, list(keys), "full").withColumns(merged).select(*target.columns)
+    incoming = source.groupBy(*keys).agg(F.expr(f"{only_row} AS _incoming"))
+    merged = [
+        f"IF(_incoming IS NULL, `{name}`, _incoming.`{name}`) AS `{name}`"
+        if name in source.columns
+        else f"`{name}`"
+        for name in target.columns
+    ]
+    return target.join(incoming, list(keys), "full").selectExpr(*merged)
 
 
 def insert_missing(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,7 +47,7 @@ def compare(
     is added, removed, changed or unchanged, and ``changed_columns`` lists what differs in a changed
     row. Null equals null, and the columns in ``ignore`` are not compared.
     """
-    row = F.struct(*before.columns)
+    row = F.expr(f"STRUCT({_listed(before.columns)})")
     paired = before.select(*keys, row.alias("before")).join(
         after.select(*keys, row.alias("after")), list(keys), "full"
     )
@@ -77,4 +76,12 @@ def change_counts() -> list[Column]:
 
 def any_null(columns: Sequence[str]) -> Column:
     """Whether at least one of the columns is null."""
-    return F.expr(" OR ".join(f"`{name}` IS NULL" for name in columns))
+    return F.expr(_any_null(columns))
+
+
+def _any_null(columns: Sequence[str]) -> str:
+    return " OR ".join(f"`{name}` IS NULL" for name in columns)
+
+
+def _listed(columns: Sequence[str]) -> str:
+    return ", ".join(f"`{name}`" for name in columns)

@@ -33,7 +33,7 @@ CLOCK_HIERARCHY = Hierarchy(("category", "hour"), ("time_of_day_category", "hour
 
 def sums(measures: Sequence[str] = DELAY_MEASURES) -> list[Column]:
     """Aggregates that add up each measure under its own name."""
-    return [F.sum(name).alias(name) for name in measures]
+    return [F.expr(f"SUM(`{name}`) AS `{name}`") for name in measures]
 
 
 def totals(

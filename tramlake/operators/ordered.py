@@ -18,6 +18,8 @@ from tramlake.operators.frames import stack
 from tramlake.operators.joins import lookup
 from tramlake.storage.workspace import materialize
 
+BLOCK_WIDTH = 1_000
+
 
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str] = ()
@@ -38,23 +40,23 @@ def with_previous(
     )
     in_slice = Window.partitionBy("_slice").orderBy(*keys, *order)
     before = F.coalesce("_before", "_handed")
+    previous = F.when(before["_key"] == F.struct(*keys), before.dropFields("_key"))
     return (
         sliced.withColumn("_before", F.lag(row).over(in_slice))
         .join(F.broadcast(one_row_per_slice), "_slice")
-        .withColumn("previous", F.when(before["_key"] == F.struct(*keys), before.dropFields("_key")))
+        .withColumn("previous", previous)
         .drop("_slice", "_before", "_handed")
     )
 
 
-def ranked_histogram(
-    histogram: DataFrame, keys: Sequence[str], value: str, block_width: int
-) -> DataFrame:
+def ranked_histogram(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add ``rows_below`` and ``rows_in_group`` to one ``count`` per key and distinct value.
 
-    The running count is taken within blocks of ``block_width`` consecutive values and then across
-    the blocks' totals, so no task holds all distinct values of a group. Null keys form groups.
+    ``value`` is an integer or a decimal. The running count is taken within blocks of neighbouring
+    values and then across the blocks' totals, so no task holds all distinct values of a group.
+    Null keys form groups too.
     """
-    block = F.struct(*keys, bucket_start(value, block_width).alias("_start"))
+    block = F.struct(*keys, bucket_start(value, BLOCK_WIDTH).alias("_start"))
     blocked = histogram.withColumn("_block", block)
     in_block = Window.partitionBy("_block").orderBy(value)
     group = Window.partitionBy(*(f"_block.{key}" for key in keys))
@@ -76,22 +78,14 @@ def ranked_histogram(
     )
 
 
-def exact_quantiles(
-    histogram: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    quantiles: Mapping[str, Fraction],
-    block_width: int,
-) -> DataFrame:
-    """Per key: ``rows_in_group``, and for each quantile q the value at position ceil(q * n)."""
+def quantile_picks(value: str, quantiles: Mapping[str, Fraction]) -> list[Column]:
+    """Aggregates over a ranked histogram: per quantile q, the value at position ceil(q * n)."""
     rows_through = F.col("rows_below") + F.col("count")
     size = F.col("rows_in_group")
-    picks = [
+    return [
         F.min(F.when(rows_through * q.denominator >= size * q.numerator, F.col(value))).alias(name)
         for name, q in quantiles.items()
     ]
-    ranked = ranked_histogram(histogram, keys, value, block_width)
-    return ranked.groupBy(*keys, "rows_in_group").agg(*picks)
 
 
 def unite_spans(

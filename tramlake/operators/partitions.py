@@ -19,3 +19,13 @@ def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
         return F.lit(False)
     names = ", ".join("'" + "/".join(map(str, values)) + "'" for values in touched)
     return F.expr(f"CONCAT_WS('/', {', '.join(partition_by)}) IN ({names})")
+
+
+def months_of(rows: DataFrame, day: str) -> Column:
+    """A filter on a date column that selects the months in which ``rows`` fall.
+
+    It is a list of date ranges, which a Parquet scan can use to skip files and row groups.
+    """
+    months = rows.select(F.trunc(day, "month"), F.last_day(day)).distinct().collect()
+    ranges = [f"`{day}` BETWEEN DATE '{first}' AND DATE '{last}'" for first, last in sorted(months)]
+    return F.expr(" OR ".join(["FALSE", *ranges]))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tramlake.cube.export import export_wide_table
 from tramlake.cube.processing import process_warehouse
-from tramlake.cube.star import CORE_MEASURES, MINUTE_MEASURES, Cube, shown
+from tramlake.cube.star import CORE_MEASURES, MINUTE_MEASURES, RATIOS, Cube, shown
 from tramlake.functions.dates import MONTH
 from tramlake.functions.measures import zero_if_null
 from tramlake.operators.frames import literal_frame, stack
@@ -30,6 +30,7 @@ from tramlake.plans.load import (
     load_warehouse,
     rebuild_facts,
 )
+from tramlake.quality.reconciliation import reconcile
 from tramlake.sources.schemas import CALL
 from tramlake.sources.tables import FIRST_SNAPSHOT, Snapshot, Sources
 from tramlake.storage.store import Store
@@ -162,7 +163,7 @@ def load_fact_incremental(
 
 
 def fact_rejected_calls(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the dimensions, quarantine the calls that cannot become facts, and say what they lack."""
+    """Load the dimensions, quarantine the calls that can't become facts, and say what they lack."""
     warehouse = load_warehouse(spark, source_dir, stages=DIMENSION_STAGES)
     resolved = resolve_keys(Sources(spark, source_dir).calls(), warehouse)
     quarantine = warehouse.save(OPERATIONS_FACT.quarantine, unresolved_calls(resolved))
@@ -179,3 +180,23 @@ def process_cube(spark: SparkSession, source_dir: str) -> DataFrame:
 def star_join_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the star, write the wide table for dashboard tools, and return its rows."""
     return export_wide_table(load_warehouse(spark, source_dir, stages=STAR_STAGES))
+
+
+def cube_slice_report(spark: SparkSession, source_dir: str, year: int = 2025) -> DataFrame:
+    """Load the star and slice its cube by tram model and driver experience.
+
+    Shows the calculated measures on a year's working days, with each driver's experience as it was
+    at the time.
+    """
+    cube = Cube(load_warehouse(spark, source_dir, stages=STAR_STAGES))
+    return cube.query(
+        by=["model", "experience_category"],
+        measures=["operations", "malfunction_operations", *RATIOS],
+        where={"year": year, "is_working_day": True},
+    )
+
+
+def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the star and account, month by month, for every call as a fact or in quarantine."""
+    warehouse = load_warehouse(spark, source_dir, stages=STAR_STAGES)
+    return reconcile(Sources(spark, source_dir), warehouse)

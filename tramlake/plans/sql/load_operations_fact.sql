@@ -1,11 +1,11 @@
 -- One row per fact, without the generated trip_operations_id.
 WITH calls AS (
-    SELECT *, arrival - lag(departure) OVER (PARTITION BY trip_id, service_date ORDER BY stop_sequence)
-                  AS travel_seconds
+    SELECT *, arrival - lag(departure) OVER run AS travel_seconds
     FROM {resolved_calls}
+    WINDOW run AS (PARTITION BY trip_id, service_date ORDER BY stop_sequence)
 ), first_reports AS (
     SELECT * FROM {current_reports}
-    QUALIFY row_number() OVER (PARTITION BY trip_id, service_date, stop_sequence ORDER BY report_id) = 1
+    QUALIFY report_id = min(report_id) OVER (PARTITION BY trip_id, service_date, stop_sequence)
 )
 SELECT trip_id AS id_trip, service_date AS full_date, stop_sequence,
        route_id AS id_route, stop_id AS id_stop, id_tram,

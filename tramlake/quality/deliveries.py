@@ -46,9 +46,7 @@ def dimension_key_gate(
     store = Store(spark, output_dir)
     report = store.save(KEY_GATE_REPORT, counts.withColumn("passed", passed))
     if strict and (failed := report.where("NOT passed").count()):
-        raise KeyViolationError(
-            f"{failed} deliveries have null or duplicate keys; see {KEY_GATE_REPORT} in {store.path}"
-        )
+        raise KeyViolationError(f"{failed} deliveries have null or duplicate keys")
     return report
 
 
@@ -65,7 +63,7 @@ def trip_snapshot_diff(
     """
     trips = Sources(spark, source_dir).table("trips")
     before, after = (
-        trips.where(F.col("snapshot_no") == number).drop("snapshot_no") for number in (earlier, later)
+        trips.where(F.col("snapshot_no") == n).drop("snapshot_no") for n in (earlier, later)
     )
     changes = compare(before, after, ["trip_id"])
     Store(spark, output_dir).save(TRIP_CHANGES, changes.where(F.col("change_type") != UNCHANGED))
@@ -73,9 +71,9 @@ def trip_snapshot_diff(
 
 
 def _delivered_keys(sources: Sources) -> DataFrame:
-    def keyed(source: str, rows: DataFrame, key: Column, delivery: str = "snapshot_no") -> DataFrame:
+    def keyed(name: str, rows: DataFrame, key: Column, delivery: str = "snapshot_no") -> DataFrame:
         return rows.select(
-            F.lit(source).alias("source"),
+            F.lit(name).alias("source"),
             F.col(delivery).cast("string").alias("delivery"),
             key.cast("string").alias("key"),
         )

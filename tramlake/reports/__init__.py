@@ -1 +1 @@
-"""Management reports on delay, punctuality and malfunctions, computed from the source tables."""
+"""Management reports on delay, punctuality and malfunctions."""

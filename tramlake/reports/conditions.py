@@ -20,8 +20,8 @@ CUBE_ATTRIBUTES = ("route_short_name", "district", "direction_id", "day_of_week"
 
 def time_of_day_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Operations and delay per hour, per part of the day and in total, for readable times."""
-    hours = totals(described_cells(Sources(spark, source_dir), ["hour"]), ["hour"])
-    hours = hours.dropna(subset="hour").withColumn("time_of_day_category", time_of_day_category("hour"))
+    cells = described_cells(Sources(spark, source_dir), ["hour"]).dropna(subset="hour")
+    hours = totals(cells, ["hour"]).withColumn("time_of_day_category", time_of_day_category("hour"))
     return hierarchy_totals(hours, CLOCK_HIERARCHY).withColumns(
         {"delay_minutes": as_double("delay_minutes"), "average_delay": average_delay()}
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tramlake.functions.dates import MONTH, is_weekend, year_and_month
-from tramlake.functions.measures import as_double, punctuality, ratio, zero_if_null
+from tramlake.functions.measures import DELAY_MEASURES, as_double, punctuality, ratio, zero_if_null
 from tramlake.operators.frames import stack
 from tramlake.operators.joins import lookup
 from tramlake.operators.olap import previous_member, totals
@@ -22,8 +22,10 @@ SERVICE_RUNS = 1
 def route_month_over_month(
     spark: SparkSession, source_dir: str, calendar: Calendar = CALENDAR
 ) -> DataFrame:
-    """Per line and calendar month: delay, its change on the month and the year before, and the
-    year-to-date total. An empty month is listed, and no comparison skips over it."""
+    """Each line's monthly delay against the month and the year before, and for the year to date.
+
+    An empty month is listed, and no comparison skips over it.
+    """
     cells = Sources(spark, source_dir).call_cells().where(calendar.holds("service_date"))
     month_start = F.make_date("year", "month", F.lit(1))
     by_month = F.map_from_entries(F.collect_list(F.struct(month_start, "delay_minutes")))
@@ -54,7 +56,8 @@ def route_month_pivot(spark: SparkSession, source_dir: str, year: int = 2025) ->
     """Total delay on a year's working days: every known line down, the months across."""
     sources = Sources(spark, source_dir)
     weekdays = Calendar.of_year(year).holds("service_date") & ~is_weekend("service_date")
-    cells = lookup(sources.call_cells().where(weekdays), sources.days_off(), ["service_date"], "anti")
+    on_weekdays = sources.call_cells().where(weekdays)
+    cells = lookup(on_weekdays, sources.days_off(), ["service_date"], "anti")
     delay = F.col("delay_minutes")
     columns = {f"m{month:02d}": F.when(F.col("month") == month, delay) for month in range(1, 13)}
     columns["year_total"] = delay
@@ -110,7 +113,7 @@ def scheduled_vs_operated_runs(spark: SparkSession, source_dir: str) -> DataFram
 def dashboard_figures(
     spark: SparkSession,
     source_dir: str,
-    year: int = 2025,
+    year: int,
     route_id: int | None = None,
     stop_id: int | None = None,
 ) -> DataFrame:
@@ -132,8 +135,8 @@ def dashboard_report(spark: SparkSession, source_dir: str, year: int = 2025) ->
         .orderBy(F.desc("calls"), "route_id")
         .first()
     )
-    route_id, stop_id = (busiest.route_id, busiest.stop_id) if busiest else (None, None)
-    selections = {"year": (None, None), "route": (route_id, None), "route_stop": (route_id, stop_id)}
+    line, stop = (busiest.route_id, busiest.stop_id) if busiest else (None, None)
+    selections = {"year": (None, None), "route": (line, None), "route_stop": (line, stop)}
     return _dashboard(cells, year, selections)
 
 
@@ -155,5 +158,5 @@ def _dashboard(
         selected.append(chosen.withColumns(labels))
         members.append(months.withColumns(labels))
     by = ["selection", "month", "route_id", "stop_id"]
-    figures = totals(stack(selected), by, ["operations", "delay_minutes", "on_time"], stack(members))
+    figures = totals(stack(selected), by, [*DELAY_MEASURES, "on_time"], stack(members))
     return figures.select(*by, "operations", as_double("delay_minutes"), punctuality())

@@ -11,6 +11,7 @@ from tramlake.functions.dates import MONTH, year_and_month
 from tramlake.functions.measures import (
     DELAY_MEASURES,
     MALFUNCTION_GOAL,
+    as_double,
     average_delay,
     ratio,
     zero_if_null,
@@ -65,16 +66,17 @@ def malfunction_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = Sources(spark, source_dir)
     catalogue = by_catalogue_number(MALFUNCTIONS.members(sources))
     catalogue = catalogue.select("malfunction_id", "malfunction_type")
-    cells = materialize(
-        lookup(sources.reports(), catalogue, ["malfunction_id"])
-        .join(sources.calls().select(*CALL, "route_id"), CALL, "left")
-        .groupBy("route_id", "malfunction_type")
-        .agg(
-            F.count("*").alias("reports"),
-            zero_if_null(F.sum("delay_caused_minutes")).cast("double").alias("delay_caused_minutes"),
-            zero_if_null(F.sum("repair_duration_minutes")).alias("repair_duration_minutes"),
-        )
+    minutes = ["delay_caused_minutes", "repair_duration_minutes"]
+    measures = ["reports", *minutes]
+    reports = lookup(sources.reports(), catalogue, ["malfunction_id"]).withColumns(
+        {"reports": F.lit(1), **{name: zero_if_null(name) for name in minutes}}
     )
+    # Added up first, or the many reports that name no call would all be joined in one task.
+    per_call = totals(reports, [*CALL, "malfunction_type"], measures)
+    named = sources.table("malfunction_reports").select(*CALL).distinct()
+    lines = sources.calls().select(*CALL, "route_id").join(named, CALL, "semi")
+    cells = totals(per_call.join(lines, CALL, "left"), ["route_id", "malfunction_type"], measures)
+    cells = materialize(cells.withColumn("delay_caused_minutes", as_double("delay_caused_minutes")))
     of_route = with_share(cells, "reports", "share_of_route", within=["route_id"])
     return with_share(of_route, "reports", "share_of_all", of=cells)
 

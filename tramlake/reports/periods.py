@@ -1,7 +1,8 @@
 """Delay and traffic along the calendar: rankings, drill-downs, shares, trends and the delay KPI.
 
-Calls outside the calendar are ignored. A period without calls has null measures, while one whose
-calls have no measured delay has a total of 0.
+Each report takes a source folder, where every call counts, or the folder of a loaded warehouse,
+where every fact does. Days outside the calendar are ignored. A period without operations has null
+measures, while one whose operations have no measured delay has a total of 0.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tramlake.cube.star import Cube
 from tramlake.functions.dates import MONTH
 from tramlake.functions.measures import DELAY_GOAL, as_double, average_delay, percent_label, ratio
 from tramlake.operators.olap import (
@@ -26,11 +28,18 @@ from tramlake.operators.olap import (
 )
 from tramlake.sources.tables import Sources
 from tramlake.warehouse.calendar import CALENDAR, Calendar
+from tramlake.warehouse.schema import OPERATIONS_FACT
 
 
 def calendar_cells(spark: SparkSession, source_dir: str, calendar: Calendar) -> DataFrame:
-    """The calls within a calendar, with their additive measures."""
-    return Sources(spark, source_dir).call_cells().where(calendar.holds("service_date"))
+    """The calls or facts within a calendar, with their ``service_date`` and additive measures."""
+    sources = Sources(spark, source_dir)
+    if OPERATIONS_FACT.name in sources.landed:
+        facts = Cube(sources.landed).cells(["full_date"], where={"year": calendar.years})
+        cells = facts.withColumnRenamed("full_date", "service_date")
+    else:
+        cells = sources.call_cells()
+    return cells.where(calendar.holds("service_date"))
 
 
 def period_axis(
@@ -176,7 +185,7 @@ def daily_delay_trend(
     spans: Sequence[int] = (7, 28),
     calendar: Calendar = CALENDAR,
 ) -> DataFrame:
-    """Every day's operations and delay, with the delay per operation over trailing spans of days."""
+    """Every day's operations and delay, with the delay per operation over trailing spans."""
 
     def trailing_average(days: int) -> Column:
         span = Window.orderBy("full_date").rowsBetween(1 - days, 0)

@@ -46,7 +46,8 @@ def worst_stops_per_district(spark: SparkSession, source_dir: str, count: int =
     """
     sources = Sources(spark, source_dir)
     group = ["district", "year"]
-    stops = totals(sources.call_cells(), ["stop_id", "year"]).join(sources.stops(), "stop_id", "left")
+    yearly = totals(sources.call_cells(), ["stop_id", "year"])
+    stops = yearly.join(sources.stops(), "stop_id", "left")
     worst_first = Window.partitionBy(*group).orderBy(F.desc("delay_minutes"), "stop_id")
     worst = stops.withColumn("position", F.row_number().over(worst_first))
     worst = worst.where(F.col("position") <= count)

@@ -10,5 +10,7 @@ LEFT JOIN (
     SELECT tram_id, count(*) AS calls, sum(coalesce(delay_minutes, 0)) AS delay
     FROM stop_times GROUP BY tram_id
 ) USING (tram_id)
-LEFT JOIN (SELECT tram_id, count(*) AS faults FROM {current_reports} GROUP BY tram_id) USING (tram_id)
+LEFT JOIN (
+    SELECT tram_id, count(*) AS faults FROM {current_reports} GROUP BY tram_id
+) USING (tram_id)
 GROUP BY 1, 2

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tramlake.functions.clock import clock_hour, time_of_day_category
 from tramlake.functions.dates import day_of_week, is_weekend
+from tramlake.operators.frames import newest
 from tramlake.operators.joins import lookup
+from tramlake.sources.schemas import declared_schema
 from tramlake.sources.tables import Sources
 
 DERIVED = {
@@ -19,16 +21,8 @@ DERIVED = {
     "time_of_day_category": lambda: time_of_day_category(clock_hour("arrival_time")),
 }
 
-# A call's id columns, the newest rows that they name, and the attributes found there.
-TIMETABLE = [
-    ("route_id", Sources.routes, ("agency_id", "route_short_name", "route_long_name", "route_color")),
-    ("stop_id", Sources.stops, ("stop_name", "stop_lat", "stop_lon", "stop_code", "district")),
-    (
-        "trip_id",
-        Sources.trips,
-        ("service_id", "trip_headsign", "trip_short_name", "direction_id", "wheelchair_accessible"),
-    ),
-]
+# Each timetable table, and the column by which a call names one of its rows.
+TIMETABLE_KEYS = {"routes": "route_id", "stops": "stop_id", "trips": "trip_id"}
 
 
 def described_cells(sources: Sources, attributes: Sequence[str]) -> DataFrame:
@@ -38,9 +32,11 @@ def described_cells(sources: Sources, attributes: Sequence[str]) -> DataFrame:
     """
     derived = {name: derive() for name, derive in DERIVED.items() if name in attributes}
     cells = sources.call_cells().withColumns(derived)
-    for key, newest_rows, available in TIMETABLE:
-        if wanted := [name for name in available if name in attributes]:
-            cells = lookup(cells, newest_rows(sources).select(key, *wanted), [key])
+    missing = set(attributes) - set(cells.columns)
+    for table, key in TIMETABLE_KEYS.items():
+        if wanted := [name for name in declared_schema(table).names if name in missing]:
+            rows = newest(sources.table(table), [key], "snapshot_no")
+            cells = lookup(cells, rows.select(key, *wanted), [key])
     return cells
 
 

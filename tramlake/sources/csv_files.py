@@ -45,7 +45,7 @@ class CsvLayout:
         return F.split("line_text", ",", len(self.fields))
 
     def split(self, lines: DataFrame) -> DataFrame:
-        """The lines below the headers with one untrimmed text per field, null if empty or absent."""
+        """The lines below the headers with each field's raw text, null if empty or absent."""
         pieces = self.pieces()
         fields = {name: empty_to_null(F.get(pieces, i)) for i, name in enumerate(self.fields)}
         return lines.where(F.col("line_no") != HEADER_LINE).withColumns(fields)

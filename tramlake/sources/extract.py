@@ -7,13 +7,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tramlake.operators.frames import stack
+from tramlake.operators.frames import literal_frame, stack
 from tramlake.session import run_together
-from tramlake.sources.schemas import SOURCE_SCHEMAS, TIMETABLE_TABLES, check_schema
+from tramlake.sources.schemas import TIMETABLE_TABLES, check_schema, declared_schema
 from tramlake.sources.tables import Sources
-from tramlake.storage.store import Store
+from tramlake.storage.store import Store, TableVersion
 
 
 def extract_timetable_source(
@@ -33,10 +32,10 @@ def land_timetable(read_table: Callable[[str], DataFrame], landing: Store) -> No
     the previous extract stays in place until the new one is complete.
     """
 
-    def copy(name: str):
+    def copy(name: str) -> TableVersion:
         rows = read_table(name)
         check_schema(name, rows.schema)
-        return landing.write(name, rows.select(*StructType.fromDDL(SOURCE_SCHEMAS[name]).names))
+        return landing.write(name, rows.select(*declared_schema(name).names))
 
     landing.publish(*run_together(landing.spark, *(partial(copy, t) for t in TIMETABLE_TABLES)))
 
@@ -45,7 +44,7 @@ def manifest(landing: Store) -> DataFrame:
     """Per landed table: rows, distinct ids in its first column, null cells and characters."""
     sizes = ["row_count", "null_cells", "text_characters"]
     added_up = [F.coalesce(F.sum(size), F.lit(0)).alias(size) for size in sizes]
-    names = landing.spark.range(1).select(F.explode(F.lit(list(TIMETABLE_TABLES))).alias("table_name"))
+    names = literal_frame(landing.spark, [[name] for name in TIMETABLE_TABLES], "table_name string")
     return (
         stack([names, *(_row_sizes(name, landing.read(name)) for name in TIMETABLE_TABLES)])
         .groupBy("table_name", "id")

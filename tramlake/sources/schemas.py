@@ -52,11 +52,16 @@ class SchemaMismatchError(ValueError):
     """A source table lacks a declared column or holds it with another type."""
 
 
+def declared_schema(table: str) -> StructType:
+    """A source table's schema as a struct. Needs an active session."""
+    return StructType.fromDDL(SOURCE_SCHEMAS[table])
+
+
 def check_schema(table: str, found: StructType) -> None:
     """Raise unless ``found`` has every declared column of ``table``. Extra columns are allowed."""
     types = {field.name: _zoneless(field.dataType) for field in found}
     problems = []
-    for field in StructType.fromDDL(SOURCE_SCHEMAS[table]):
+    for field in declared_schema(table):
         if field.name not in types:
             problems.append(f"{field.name} is missing")
         elif types[field.name] != field.dataType:

@@ -1,9 +1,14 @@
-"""Reading a source folder, which holds one ``<table>.parquet`` file or folder per table."""
+"""Reading a source folder.
+
+Each table there is either a plain ``<table>.parquet`` file or folder, or has been landed by the
+timetable extract or the file import.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +18,7 @@ from tramlake.functions.dates import year_and_month
 from tramlake.functions.measures import call_measures
 from tramlake.operators.frames import newest
 from tramlake.sources.schemas import SOURCE_SCHEMAS
+from tramlake.storage.store import Store
 
 
 @dataclass(frozen=True)
@@ -61,13 +67,21 @@ class Sources:
     folder: str
     snapshot: Snapshot | None = None
 
+    @cached_property
+    def landed(self) -> Store:
+        """The tables published in the folder, as they were when the first one was read."""
+        return Store(self.spark, self.folder)
+
     def path(self, name: str) -> str:
-        """Where a table is stored."""
+        """Where a table that was not landed is stored."""
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
         """A table's raw rows, read with its declared schema."""
-        rows = self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self.path(name))
+        if name in self.landed:
+            rows = self.landed.read(name)
+        else:
+            rows = self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self.path(name))
         return rows.where(self.snapshot.holds(rows)) if self.snapshot else rows
 
     def calls(self) -> DataFrame:

@@ -13,6 +13,7 @@ job leaves the published state as it was. A store has one writing application at
 from __future__ import annotations
 
 import json
+import re
 import threading
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
@@ -53,6 +54,7 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, path or work_folder(spark, "store"))
         self._lock = threading.Lock()
+        self._opened: dict[str, tuple[TableVersion, DataFrame]] = {}
         self._number, self._tables, self._notes = 0, {}, {}
         if latest := self.folder.last_match("_commits/*.json"):
             commit = json.loads(self.folder.read_text(latest))
@@ -86,11 +88,10 @@ class Store:
     def read(self, table: str | TableVersion) -> DataFrame:
         """The rows of a published table or of a version. Later commits don't affect them."""
         version = self.version(table) if isinstance(table, str) else table
-        schema = StructType.fromJson(version.schema)
-        if not version.folders:
-            return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path(version.name))
-        return reader.parquet(*map(self.folder.path, version.folders)).select(*schema.names)
+        opened = self._opened.get(version.name)
+        if opened is None or opened[0] != version:
+            opened = self._opened[version.name] = version, self._open(version)
+        return opened[1]
 
     def size(self, name: str) -> int:
         """The stored bytes of a published table."""
@@ -144,11 +145,26 @@ class Store:
         self.publish(self.write(name, rows, partition_by))
         return self.read(name)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends have left in small pieces. Its rows stay the same."""
+        folders = self.version(name).folders
+        partition_by = re.findall(r"(\w+)=", _partition(folders[0])) if folders else []
+        self.save(name, self.read(name).hint("rebalance", *partition_by), partition_by)
+
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned writes, for the site's retention job to clear away."""
         used = {_write(folder) for table in self._tables.values() for folder in table.folders}
         return [self.folder.path(w) for w in self.folder.matches("*/write=*") if w not in used]
 
+    def _open(self, version: TableVersion) -> DataFrame:
+        """List a version's files, which is costly enough for ``read`` to do it only once."""
+        schema = StructType.fromJson(version.schema)
+        if not version.folders:
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.path(version.name))
+        rows = reader.parquet(*map(self.folder.path, version.folders))
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+
     def _folders(self, name: str) -> list[str]:
         return self._tables[name].folders if name in self._tables else []
 

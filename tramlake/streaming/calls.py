@@ -46,13 +46,16 @@ LATE_STRETCHES = "late_stretches"
 DELAY_ALERTS = "delay_alerts"
 
 
-def call_ingest_job(timetable: Sources, calendar: Calendar = CALENDAR) -> StreamJob:
+def call_ingest_job(
+    spark: SparkSession, timetable_dir: str, calendar: Calendar = CALENDAR
+) -> StreamJob:
     """Append each call once: described from the timetable, or to a quarantine with a reason.
 
     The timetable is read anew for each batch, so the job notices new lines, stops and trips.
     """
 
     def update(calls: DataFrame, store: Store) -> list[TableVersion]:
+        timetable = Sources(spark, timetable_dir)
         described, rules = calls, {}
         for key, rows, attribute in [
             ("route_id", timetable.routes(), "route_short_name"),
@@ -177,7 +180,7 @@ def stream_call_ingest(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replay all calls through the ingest job and return the accepted ones."""
-    return replay(call_ingest_job(Sources(spark, source_dir)), spark, source_dir, output_dir)
+    return replay(call_ingest_job(spark, source_dir), spark, source_dir, output_dir)
 
 
 def stream_monthly_kpi(

@@ -28,7 +28,8 @@ def driver_history_job() -> StreamJob:
         state = ["driver_pesel", EFFECTIVE, *TRACKED]
         arrived = valid_exports(exports).select(*state, "export_row_id", bucket)
         touched = TouchedPartitions(store, arrived, ["bucket"])
-        states = touched.write(DAILY_STATES, daily_states(touched.with_stored(DAILY_STATES, arrived)))
+        known = touched.with_stored(DAILY_STATES, arrived)
+        states = touched.write(DAILY_STATES, daily_states(known))
         history = versions(touched.read(states).select(*state), "driver_pesel", TRACKED)
         history = history.select("driver_pesel", EFFECTIVE, EXPIRATION, *TRACKED, CURRENT, bucket)
         return [

@@ -46,8 +46,8 @@ def replay(
 
 
 def _delivery_number(rows: DataFrame, deliveries: int) -> Column:
-    arrival = epoch_seconds("recorded_at") if "recorded_at" in rows.columns else F.col("export_row_id")
-    arrival = arrival.cast("double")
+    timed = "recorded_at" in rows.columns
+    arrival = (epoch_seconds("recorded_at") if timed else F.col("export_row_id")).cast("double")
     shares = [number / deliveries for number in range(1, deliveries)]
     cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
     return sum(((arrival > cut).cast("int") for cut in cuts), start=F.lit(0))

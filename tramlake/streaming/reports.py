@@ -21,6 +21,9 @@ REPORT_MATCHES = "report_matches"
 OPENINGS = "report_openings"
 FAULT_BURSTS = "fault_bursts"
 
+REVISION = ["report_id", "revision"]
+FROM_CALL = ["route_id", "stop_id", "delay_minutes"]
+
 # Reports with neighbouring ids share a bucket, so a batch of recent reports touches few buckets.
 IDS_KEPT_TOGETHER = 65_536
 
@@ -56,32 +59,31 @@ def report_matching_job(max_hours_apart: int = 24) -> StreamJob:
     Either side may come first. A revision is stored as unmatched at once and is amended when its
     call arrives, so nothing waits for a watermark.
     """
-    of_call = ["route_id", "stop_id", "delay_minutes"]
-    of_revision = ["report_id", "revision", *CALL, "recorded", *MONTH]
 
     def prepare(revisions: DataFrame, calls: DataFrame) -> DataFrame:
         recorded = epoch_micros("recorded_at").alias("recorded")
+        unmatched = F.lit(False).alias("matched")
         both = [
-            revisions.select(*CALL, recorded, "report_id", "revision", F.lit(False).alias("matched")),
-            calls.select(*CALL, recorded, *of_call),
+            revisions.select(*CALL, recorded, *REVISION, unmatched),
+            calls.select(*CALL, recorded, *FROM_CALL),
         ]
         return stack(both).withColumns(year_and_month("service_date")).fillna(0, MONTH)
 
     def update(arrived: DataFrame, store: Store) -> list[TableVersion]:
         touched = TouchedPartitions(store, arrived, MONTH)
         new_calls = arrived.where("report_id IS NULL").selectExpr(
-            *CALL, "recorded AS call_recorded", *of_call, *MONTH
+            *CALL, "recorded AS call_recorded", *FROM_CALL, *MONTH
         )
         seen_calls = store.append(SEEN_CALLS, new_calls.hint("rebalance", *MONTH), MONTH)
         known = touched.with_stored(REPORT_MATCHES, arrived.where("report_id IS NOT NULL"))
         newly_matched = (
             known.where("NOT matched")
-            .select(*of_revision)
+            .select(*REVISION, *CALL, "recorded", *MONTH)
             .join(touched.read(seen_calls).drop(*MONTH), CALL)
             .where(F.expr("ABS(recorded - call_recorded)") <= max_hours_apart * MICROS_PER_HOUR)
             .withColumn("matched", F.lit(True))
         )
-        settled = newest(stack([known, newly_matched]), ["report_id", "revision"], "matched")
+        settled = newest(stack([known, newly_matched]), REVISION, "matched")
         return [seen_calls, touched.write(REPORT_MATCHES, settled)]
 
     return StreamJob(("malfunction_reports", "stop_times"), prepare, update, REPORT_MATCHES)
@@ -124,7 +126,7 @@ def stream_calls_with_reports(
 ) -> DataFrame:
     """Replay all revisions and calls through the matching job and return each revision's match."""
     matches = replay(report_matching_job(), spark, source_dir, output_dir)
-    return matches.select("report_id", "revision", "matched", "route_id", "stop_id", "delay_minutes")
+    return matches.select(*REVISION, "matched", *FROM_CALL)
 
 
 def stream_tram_fault_bursts(

@@ -1,5 +1,6 @@
 -- The calls with a known line, stop and trip and a date in the calendar.
-SELECT trip_id, service_date, stop_sequence, route_short_name, district, trip_headsign, delay_minutes
+SELECT trip_id, service_date, stop_sequence,
+       route_short_name, district, trip_headsign, delay_minutes
 FROM stop_times
 JOIN {newest_routes} USING (route_id)
 JOIN {newest_stops} USING (stop_id)

@@ -9,7 +9,8 @@ SELECT tram_id,
        max(reported_at) AS last_reported_at,
        count(*) AS reports
 FROM (
-    SELECT *, count(*) FILTER (starts_anew) OVER (PARTITION BY tram_id ORDER BY reported_at) AS burst
+    SELECT *,
+           count(*) FILTER (starts_anew) OVER (PARTITION BY tram_id ORDER BY reported_at) AS burst
     FROM openings
 )
 GROUP BY tram_id, burst

@@ -14,7 +14,7 @@ from tramlake.functions.clock import (
     minute_of_day,
     time_of_day_category,
 )
-from tramlake.functions.dates import MONTH, day_of_week, is_weekend, year_and_month
+from tramlake.functions.dates import day_of_week, is_weekend, year_and_month
 from tramlake.functions.measures import zero_if_null
 from tramlake.sources.tables import Sources
 from tramlake.storage.store import Store
@@ -39,11 +39,16 @@ class Calendar:
         """All days of one year."""
         return cls(date(year, 1, 1), date(year, 12, 31))
 
+    @property
+    def years(self) -> list[int]:
+        """The years that the calendar reaches into."""
+        return list(range(self.first_day.year, self.last_day.year + 1))
+
     def year_at(self, position: int) -> Calendar:
         """The calendar's days in its year at ``position``, counted from 0."""
-        if not 0 <= position <= self.last_day.year - self.first_day.year:
+        if not 0 <= position < len(self.years):
             raise ValueError(f"the calendar has no year at position {position}")
-        year = Calendar.of_year(self.first_day.year + position)
+        year = Calendar.of_year(self.years[position])
         return Calendar(max(year.first_day, self.first_day), min(year.last_day, self.last_day))
 
     def holds(self, day: str) -> Column:

@@ -54,7 +54,7 @@ SHARE_PER_LANE = 1 / 16
 
 
 def resolve_keys(calls: DataFrame, store: Store) -> DataFrame:
-    """Add the required dimension keys to calls, null where the stored dimension has no member."""
+    """Add each call's ``arrival`` second and its required keys, null where there is no member."""
     for dimension, source_column, matching in SOURCE_KEYS:
         members = store.read(dimension.name)
         members = members.selectExpr(f"{matching} AS {source_column}", dimension.key)
@@ -63,7 +63,8 @@ def resolve_keys(calls: DataFrame, store: Store) -> DataFrame:
     return (
         version_in_force(calls, drivers, "driver_pesel", "service_date")
         .drop(EFFECTIVE, EXPIRATION)
-        .withColumn("id_time", minute_of_day(clock_seconds("arrival_time")))
+        .withColumn("arrival", clock_seconds("arrival_time"))
+        .withColumn("id_time", minute_of_day("arrival"))
     )
 
 
@@ -72,7 +73,7 @@ def unresolved_calls(resolved: DataFrame) -> DataFrame:
     flags = {flag: F.isnull(key) for key, flag in REQUIRED_KEYS.items()}
     reason = F.concat_ws(",", *(F.when(missing, flag) for flag, missing in flags.items()))
     incomplete = resolved.where(any_null(list(REQUIRED_KEYS)))
-    return incomplete.withColumns({**flags, REASON: reason}).drop(*REQUIRED_KEYS)
+    return incomplete.withColumns({**flags, REASON: reason}).drop("arrival", *REQUIRED_KEYS)
 
 
 def malfunctions_by_call(reports: DataFrame, store: Store) -> DataFrame:
@@ -107,6 +108,7 @@ def fact_rows(
     arrangement serves the look back to the previous call, the numbering and the write into month
     folders. A busy month has more lanes, not larger ones.
     """
+    tasks = int(resolved.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lane = [*MONTH, "lane"]
     in_run = Window.partitionBy(*lane, "service_date", "trip_id").orderBy("stop_sequence")
     in_lane = Window.partitionBy(*lane).orderBy("service_date", "trip_id", "stop_sequence")
@@ -117,13 +119,12 @@ def fact_rows(
         .join(F.broadcast(lanes), MONTH)
         .withColumns(
             {
-                "lane": F.col("first_lane") + F.pmod(F.xxhash64(*RUN), "lanes"),
-                "arrival": clock_seconds("arrival_time"),
+                "lane": (F.col("first_lane") + F.pmod(F.xxhash64(*RUN), "lanes")).cast("int"),
                 "departure": clock_seconds("departure_time"),
                 "id_malfunction": F.coalesce("id_malfunction", F.lit(NO_MALFUNCTION)),
             }
         )
-        .repartition(*lane)
+        .repartitionById(tasks, "lane")
     )
     travel_seconds = F.col("arrival") - F.lag("departure").over(in_run)
     identity = key_in_lane(highest_id, F.col("lane"), F.col("all_lanes"), in_lane)

@@ -31,10 +31,11 @@ def key_report(store: Store, facts: DataFrame) -> DataFrame:
     unmatched = orphan_counts(foreign_keys, members, ["table_name"]).selectExpr(
         "table_name", "null_rows AS facts_without_key", "orphan_rows AS unmatched_facts"
     )
+    primary = key_counts(stack([members, keys[OPERATIONS_FACT]]), ["table_name"])
     names = literal_frame(store.spark, [[table.name] for table in STAR], "table_name string")
     counts = ["row_count", "distinct_keys", *VIOLATIONS]
     return (
-        stack([names, key_counts(stack([members, keys[OPERATIONS_FACT]]), ["table_name"]), unmatched])
+        stack([names, primary, unmatched])
         .groupBy("table_name")
         .agg(*(F.expr(f"IFNULL(SUM({count}), 0) AS {count}") for count in counts))
     )

@@ -8,9 +8,11 @@ WITH split AS (
     SELECT *, f[2] AS model,
            CASE WHEN regexp_full_match(f[1], ' *[+-]?[0-9]{1,18} *')
                 THEN TRY_CAST(f[1] AS BIGINT) END AS id,
-           CASE WHEN regexp_full_match(produced, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND produced >= '0001'
+           CASE WHEN regexp_full_match(produced, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                     AND produced >= '0001'
                 THEN TRY_CAST(produced AS DATE) END AS production_date,
-           CASE WHEN regexp_full_match(serviced, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND serviced >= '0001'
+           CASE WHEN regexp_full_match(serviced, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                     AND serviced >= '0001'
                 THEN TRY_CAST(serviced AS DATE) END AS last_service_date,
            CASE WHEN len(f) < 4 THEN 'field_count'
                 WHEN id IS NULL THEN 'bad_id'

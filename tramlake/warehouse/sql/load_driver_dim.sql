@@ -8,7 +8,7 @@ WITH cleaned AS (
       AND length(driver_name) <= 50
       AND length(driver_surname) <= 50
       AND coalesce(length(experience_category), 0) <= 50
-    QUALIFY row_number() OVER (PARTITION BY driver_pesel, export_date ORDER BY export_row_id DESC) = 1
+    QUALIFY export_row_id = max(export_row_id) OVER (PARTITION BY driver_pesel, export_date)
 ), openings AS (
     SELECT driver_pesel, experience_category, export_date AS row_effective_date
     FROM daily
