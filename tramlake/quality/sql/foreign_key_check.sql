@@ -26,11 +26,16 @@ WITH children(relation, id, found) AS (
     SELECT 'malfunction_reports.call', trip_id || '/' || service_date || '/' || stop_sequence,
            c.stop_id IS NOT NULL
     FROM malfunction_reports LEFT JOIN stop_times c USING (trip_id, service_date, stop_sequence)
+), relations(relation) AS (
+    VALUES ('stop_times.trip_id'), ('stop_times.stop_id'), ('stop_times.route_id'),
+           ('stop_times.driver_pesel'), ('trips.route_id'), ('trips.service_id'),
+           ('routes.agency_id'), ('malfunction_reports.call')
 )
 SELECT relation,
-       count(*) AS child_rows,
-       count(*) - count(id) AS null_rows,
+       count(c.relation) AS child_rows,
+       count(c.relation) - count(id) AS null_rows,
        count(id) FILTER (NOT found) AS orphan_rows,
        count(DISTINCT id) FILTER (NOT found) AS orphan_keys
-FROM children
+FROM relations
+LEFT JOIN children c USING (relation)
 GROUP BY relation
