@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tramlake.cube.star import CORE_MEASURES, Cube
 from tramlake.functions.measures import zero_if_null
 from tramlake.operators.frames import literal_frame, stack
 from tramlake.operators.olap import totals
 from tramlake.storage.store import Store
 from tramlake.warehouse.integrity import require_sound_keys
+from tramlake.warehouse.key_totals import CORE_MEASURES, KEY_TOTALS
 from tramlake.warehouse.schema import (
     DATE_DIM,
-    DIMENSIONS,
     DRIVER_DIM,
     MALFUNCTION_DIM,
     OPERATIONS_FACT,
@@ -41,17 +39,14 @@ SUMMARISED = {
 
 
 def attribute_totals(warehouse: Store) -> DataFrame:
-    """The core measures per ``attribute`` and ``member``, from one scan of the facts.
+    """The core measures per ``attribute`` and ``member``.
 
-    Facts are first added up per dimension key. Only those totals meet the dimensions, one to one,
-    so no join is as large as the fact table and none has a hot key.
+    Only the key totals meet the dimensions, so no join is as large as the fact table, and no key
+    has more rows than there are months.
     """
-    key = ["dimension", "key"]
-    foreign_keys = F.posexplode(F.array(*(dimension.key for dimension in DIMENSIONS))).alias(*key)
-    keyed = Cube(warehouse).cells().select(foreign_keys, *CORE_MEASURES)
     members = stack(
         warehouse.read(dimension.name).selectExpr(
-            f"{DIMENSIONS.index(dimension)} AS dimension",
+            f"'{dimension.name}' AS dimension",
             f"BIGINT({dimension.key}) AS key",
             f"'{attribute}' AS attribute",
             f"STRING({member}) AS member",
@@ -59,7 +54,7 @@ def attribute_totals(warehouse: Store) -> DataFrame:
         for attribute, (dimension, member) in SUMMARISED.items()
     )
     grand_total = literal_frame(warehouse.spark, [("all", None)], "attribute string, member string")
-    described = totals(keyed, key, CORE_MEASURES).join(members, key)
+    described = warehouse.read(KEY_TOTALS).join(members, ["dimension", "key"])
     summary = totals(described, ["attribute", "member"], CORE_MEASURES, grand_total)
     return summary.withColumns({name: zero_if_null(name) for name in CORE_MEASURES})
 
@@ -70,6 +65,9 @@ def publish_summary(warehouse: Store) -> DataFrame:
 
 
 def process_warehouse(warehouse: Store) -> DataFrame:
-    """Check the star's keys and replace its summary. On a violation the old summary stays."""
-    require_sound_keys(warehouse, warehouse.read(OPERATIONS_FACT.name))
+    """Read the whole star, check its keys, and replace its key totals and its summary.
+
+    On a null, duplicate or unmatched key the old ones stay, and KeyViolationError is raised.
+    """
+    warehouse.publish(require_sound_keys(warehouse, warehouse.read(OPERATIONS_FACT.name)))
     return publish_summary(warehouse)

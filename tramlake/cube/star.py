@@ -8,25 +8,16 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tramlake.functions.measures import DELAY_MEASURES, call_measures, one_if, ratio, zero_if_null
+from tramlake.functions.dates import MONTH
+from tramlake.functions.measures import DELAY_MEASURES, ratio
 from tramlake.operators.joins import lookup
 from tramlake.operators.olap import Hierarchy, hierarchy_totals, totals
 from tramlake.storage.store import Store
-from tramlake.warehouse.schema import DIMENSIONS, NO_MALFUNCTION, OPERATIONS_FACT, Table
+from tramlake.warehouse.key_totals import ADDITIVE_MEASURES, KEY_TOTALS, MINUTE_MEASURES, fact_cells
+from tramlake.warehouse.schema import DATE_DIM, DIMENSIONS, OPERATIONS_FACT, Table
 
 DIMENSION_OF = {attribute: table for table in DIMENSIONS for attribute in table.columns}
 
-MINUTE_MEASURES = ("delay_minutes", "planned_travel_time_minutes", "delay_caused_minutes")
-CORE_MEASURES = ("operations", *MINUTE_MEASURES, "repair_duration_minutes")
-ADDITIVE_MEASURES = (
-    *CORE_MEASURES,
-    "measured",
-    "on_time",
-    "malfunction_operations",
-    "decided_repairs",
-    "on_site_repairs",
-)
-
 # Calculated measures: the numerator and the denominator of each.
 RATIOS = {
     "average_delay": ("delay_minutes", "operations"),
@@ -37,19 +28,6 @@ RATIOS = {
 Slicer = Mapping[str, Any]
 
 
-def fact_measures() -> dict[str, Column]:
-    """What one fact adds to each additive measure, ready for ``withColumns``."""
-    return {
-        **call_measures(),
-        "planned_travel_time_minutes": zero_if_null("planned_travel_time_minutes"),
-        "delay_caused_minutes": zero_if_null("delay_caused_minutes"),
-        "repair_duration_minutes": zero_if_null("repair_duration_minutes"),
-        "malfunction_operations": one_if(F.col("id_malfunction") != NO_MALFUNCTION),
-        "decided_repairs": one_if(F.col("is_on_site_repair").isNotNull()),
-        "on_site_repairs": one_if(F.col("is_on_site_repair")),
-    }
-
-
 def shown(measures: Sequence[str]) -> list[Column]:
     """Measures as reports show them: ratios calculated, and minutes as floating-point numbers."""
     return [
@@ -63,29 +41,30 @@ def shown(measures: Sequence[str]) -> list[Column]:
 class Cube:
     """The measures of a loaded warehouse by the 46 attributes of its eight dimensions.
 
-    A request joins only the dimensions that it names. ``where`` maps attributes to a member or a
-    list of members, None included, and slices every cell. Year and month are answered from the
-    fact table's own folders, so slicing by them skips the other months' files.
+    A request joins only the dimensions that it names. If that is just one, beside year and month,
+    it is answered from the stored key totals and never reads a fact; ``use_totals=False`` turns
+    this off. ``where`` maps attributes to a member or a list of members, None included, and slices
+    every cell. Slicing by year or month skips the other months' files.
     """
 
-    def __init__(self, warehouse: Store) -> None:
+    def __init__(self, warehouse: Store, use_totals: bool = True) -> None:
         self.warehouse = warehouse
+        self.use_totals = use_totals
 
     def facts(self, attributes: Sequence[str] = (), where: Slicer | None = None) -> DataFrame:
         """One row per fact in the slice, with its own columns and the given attributes."""
-        where = where or {}
-        own = OPERATIONS_FACT.columns
-        wanted = [name for name in dict.fromkeys([*attributes, *where]) if name not in own]
-        facts = _sliced(self.warehouse.read(OPERATIONS_FACT.name), where)
-        for dimension in dict.fromkeys(map(_dimension_of, wanted)):
-            columns = [dimension.key, *(name for name in wanted if name in dimension.columns)]
-            members = _sliced(self.warehouse.read(dimension.name).select(*columns), where)
-            facts = lookup(facts, members, [dimension.key], "inner")
-        return facts
+        return self._described(self.warehouse.read(OPERATIONS_FACT.name), attributes, where or {})
 
     def cells(self, attributes: Sequence[str] = (), where: Slicer | None = None) -> DataFrame:
-        """The same rows with all additive measures, for the operators in ``operators.olap``."""
-        return self.facts(attributes, where).withColumns(fact_measures())
+        """Rows that add up to the slice's measures by the attributes, for ``operators.olap``."""
+        where = where or {}
+        named = {DIMENSION_OF.get(name) for name in [*attributes, *where] if name not in MONTH}
+        if len(named) > 1 or None in named or not self.use_totals:
+            return fact_cells(self.facts(attributes, where))
+        dimension = named.pop() if named else DATE_DIM
+        stored = self.warehouse.read(KEY_TOTALS).where(F.col("dimension") == dimension.name)
+        keyed = stored.withColumn(dimension.key, F.col("key").cast(dimension.fields[0].type))
+        return self._described(keyed, attributes, where)
 
     def members(self, attributes: Sequence[str], where: Slicer | None = None) -> DataFrame:
         """The distinct values of attributes of one dimension, whether or not facts have them."""
@@ -118,6 +97,16 @@ class Cube:
         added_up = hierarchy_totals(cells, hierarchy, _additive_parts(measures))
         return added_up.select("level", *hierarchy.columns, *shown(measures))
 
+    def _described(self, rows: DataFrame, attributes: Sequence[str], where: Slicer) -> DataFrame:
+        own = OPERATIONS_FACT.columns
+        wanted = [name for name in dict.fromkeys([*attributes, *where]) if name not in own]
+        rows = _sliced(rows, where)
+        for dimension in dict.fromkeys(map(_dimension_of, wanted)):
+            columns = [dimension.key, *(name for name in wanted if name in dimension.columns)]
+            members = _sliced(self.warehouse.read(dimension.name).select(*columns), where)
+            rows = lookup(rows, members, [dimension.key], "inner")
+        return rows
+
 
 def _dimension_of(attribute: str) -> Table:
     if attribute not in DIMENSION_OF:

@@ -12,7 +12,7 @@ from tramlake.functions.dates import MONTH
 from tramlake.functions.measures import DELAY_MEASURES, as_double, average_delay
 from tramlake.operators.frames import stack
 from tramlake.operators.olap import totals
-from tramlake.operators.partitions import months_of
+from tramlake.operators.partitions import in_months, months_of
 from tramlake.session import run_together
 from tramlake.sources.tables import FIRST_SNAPSHOT, Snapshot, Sources
 from tramlake.storage.store import Store
@@ -70,7 +70,8 @@ def refresh_monthly_summary(cells: DataFrame, arrived: DataFrame, store: Store)
     Whole months are replaced rather than added to, so a refresh may be repeated or run again
     after a failure. The files of all other months are left as they are.
     """
-    months = _monthly_totals(cells.where(months_of(arrived, "service_date")), refreshed=True)
+    touched = in_months(months_of(arrived, "service_date"), "service_date")
+    months = _monthly_totals(cells.where(touched), refreshed=True)
     store.publish(store.write_partitions(MONTHLY_SUMMARY, months, MONTH))
 
 

@@ -1,8 +1,8 @@
 """Measures of the delay cube.
 
 Base measures are plain columns that add up, so detail rows and stored summaries are aggregated in
-the same way. Minutes are summed as decimals, which makes totals exact and independent of row
-order. Ratios are calculated from totals, last.
+the same way. Minutes are never summed in floating point, so totals are exact and independent of
+row order. Ratios are calculated from totals, last.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tramlake.functions import ColumnOrName, as_column
 
 DELAY_MEASURES = ("operations", "delay_minutes")
+ROW_MINUTES = "decimal(9,2)"
 TOTAL_MINUTES = "decimal(22,2)"
 
 # The operator's goals: cut delay by 2% and malfunctions by 3% from each month to the next.
@@ -53,6 +54,16 @@ def is_late(minutes: float = LATE_AFTER_MINUTES) -> Column:
     return F.col("delay_minutes") > minutes
 
 
+def to_hundredths(minutes: str) -> Column:
+    """One row's minutes as a whole number, which adds up as exactly as a decimal but faster."""
+    return F.expr(f"BIGINT(RINT(DOUBLE(`{minutes}`) * 100))")
+
+
+def from_hundredths(hundredths: ColumnOrName) -> Column:
+    """The exact minutes in a whole number of hundredths."""
+    return (as_column(hundredths) * F.lit(Decimal("0.01"))).cast("decimal(18,2)")
+
+
 def as_double(name: str) -> Column:
     """An exact total as the floating-point number that reports show."""
     return F.col(name).cast("double").alias(name)

@@ -8,11 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tramlake.functions import bucket_start
 from tramlake.functions.measures import zero_if_null
 from tramlake.operators.frames import stack
 from tramlake.operators.joins import lookup
 
 REASON = "reason"
+KEYS_PER_WORD = 64
 
 
 class KeyViolationError(RuntimeError):
@@ -87,20 +89,42 @@ def key_counts(keys: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def orphan_counts(children: DataFrame, parents: DataFrame, by: Sequence[str]) -> DataFrame:
+def integer_key_counts(keys: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group: rows, distinct values of an integer ``key``, rows without one, and surplus rows.
+
+    Each key sets one bit of a word that it shares with its neighbours, so the exact count of
+    generated keys shuffles one row per word instead of one per key.
+    """
+    words = keys.groupBy(*by, bucket_start("key", KEYS_PER_WORD)).agg(
+        F.count("*").alias("_rows"),
+        F.count("key").alias("_keyed"),
+        F.expr(f"BIT_COUNT(BIT_OR(SHIFTLEFT(1L, INT(PMOD(key, {KEYS_PER_WORD}))))) AS _distinct"),
+    )
+    return words.groupBy(*by).agg(
+        F.expr("SUM(_rows) AS row_count"),
+        F.expr("SUM(_distinct) AS distinct_keys"),
+        F.expr("SUM(_rows - _keyed) AS null_keys"),
+        F.expr("SUM(_keyed - _distinct) AS duplicate_rows"),
+    )
+
+
+def orphan_counts(
+    children: DataFrame, parents: DataFrame, by: Sequence[str], weight: str | None = None
+) -> DataFrame:
     """Per group: child rows, those with a null ``key``, and those whose key no parent has.
 
     Both sides are counted in one aggregate instead of being joined, so hot keys shrink before the
-    shuffle and repeated parents change nothing.
+    shuffle and repeated parents change nothing. ``weight`` names the number of rows that each
+    child stands for, if they have been added up already.
     """
-    sides = [children.withColumn("_child", F.lit(1)), parents.withColumn("_parent", F.lit(1))]
-    per_key = stack(sides).groupBy(*by, "key")
-    per_key = per_key.agg(F.count("_child").alias("_children"), F.max("_parent").alias("_parent"))
+    children = children.withColumn("_children", F.col(weight) if weight else F.lit(1))
+    per_key = stack([children, parents.withColumn("_parent", F.lit(1))]).groupBy(*by, "key")
+    per_key = per_key.agg(F.sum("_children").alias("_children"), F.max("_parent").alias("_parent"))
     known = F.col("key").isNotNull()
     orphaned = known & F.col("_parent").isNull()
     rows = F.col("_children")
     return per_key.groupBy(*by).agg(
-        F.sum(rows).alias("child_rows"),
+        zero_if_null(F.sum(rows)).alias("child_rows"),
         _total_if(~known, rows).alias("null_rows"),
         _total_if(orphaned, rows).alias("orphan_rows"),
         F.count_if(orphaned).alias("orphan_keys"),

@@ -1,8 +1,8 @@
 """Surrogate and identity keys without a global sort.
 
-Rows are dealt into lanes by a hash of their natural key and numbered within each lane. With ``n``
-lanes, lane ``i`` hands out ``i + 1``, ``i + 1 + n``, ``i + 1 + 2n`` and so on. The keys depend only
-on the data, never on partitioning or row order, so a retried task gives the same keys again.
+Rows are dealt into lanes by a hash of their natural key and numbered within each lane, and the
+lanes take blocks of keys in turn. The keys depend only on the data, never on partitioning or row
+order, so a retried task gives the same keys again.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
 
 DIMENSION_LANES = 1024
 
@@ -21,17 +20,21 @@ def highest_key(rows: DataFrame, key: str) -> int:
     return rows.agg(F.max(key)).first()[0] or 0
 
 
-def key_in_lane(after: int, lane: Column, lanes: Column | int, order: WindowSpec) -> Column:
-    """The key of a row whose lane is ordered by the window ``order``. All keys exceed ``after``."""
-    return (F.row_number().over(order).cast("bigint") - 1) * lanes + lane + (after + 1)
+def key_in_lane(after: int, lane: str, position: str, lanes: int, block: int = 1) -> Column:
+    """The key of the row at ``position``, counted from 1, in its ``lane``, counted from 0.
+
+    Each lane gets ``block`` consecutive keys at a time. All keys exceed ``after``.
+    """
+    turn, within_block = f"({position} - 1) DIV {block}", f"({position} - 1) % {block}"
+    return F.expr(f"({turn} * {lanes} + {lane}) * {block} + {within_block} + {after + 1}L")
 
 
 def fill_keys(rows: DataFrame, key: str, natural_key: Sequence[str], after: int) -> DataFrame:
     """Give each row whose ``key`` is null a new one above ``after``. Other rows keep theirs."""
-    lane = F.col("_lane")
-    new_rows_first = Window.partitionBy(lane).orderBy(F.col(key).isNotNull(), *natural_key)
+    new_rows_first = Window.partitionBy("_lane").orderBy(F.col(key).isNotNull(), *natural_key)
     return (
         rows.withColumn("_lane", F.pmod(F.xxhash64(*natural_key), F.lit(DIMENSION_LANES)))
-        .withColumn(key, F.coalesce(key, key_in_lane(after, lane, DIMENSION_LANES, new_rows_first)))
-        .drop("_lane")
+        .withColumn("_position", F.row_number().over(new_rows_first))
+        .withColumn(key, F.coalesce(key, key_in_lane(after, "_lane", "_position", DIMENSION_LANES)))
+        .drop("_lane", "_position")
     )

@@ -14,7 +14,15 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tramlake.functions.measures import DELAY_MEASURES, kpi_status, ratio, zero_if_null
+from tramlake.functions.measures import (
+    DELAY_MEASURES,
+    ROW_MINUTES,
+    from_hundredths,
+    kpi_status,
+    ratio,
+    to_hundredths,
+    zero_if_null,
+)
 from tramlake.operators.frames import stack
 from tramlake.operators.joins import lookup
 
@@ -49,7 +57,8 @@ def totals(
     """
     if members is not None:
         cells = stack([cells.select(*by, *measures), members.select(*by)])
-    return cells.groupBy(*by).agg(*sums(measures))
+    types = dict(cells.dtypes)
+    return cells.groupBy(*by).agg(*(_total(name, types[name]).alias(name) for name in measures))
 
 
 def hierarchy_totals(
@@ -147,6 +156,10 @@ def with_kpi(
     )
 
 
+def _total(measure: str, kind: str) -> Column:
+    return from_hundredths(F.sum(to_hundredths(measure))) if kind == ROW_MINUTES else F.sum(measure)
+
+
 def _leading(axis: DataFrame, count: int, order: list) -> DataFrame:
     position = F.row_number().over(Window.orderBy(*order))
     return axis.orderBy(*order).limit(count).select(position.alias("position"), "*")

@@ -1,31 +1,64 @@
-"""Limiting a read to the partitions that a batch of rows touches."""
+"""Finding the partitions that a batch of rows touches, and limiting a read to them.
+
+These operators fetch one row per partition or month, never more, and turn them into literals, so
+that the files of all other partitions are not opened.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Month = tuple[int, int]
 
-def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
-    """A filter that selects the partitions in which ``rows`` fall.
 
-    The partition columns must be non-null integers. Their distinct values are fetched, one row per
-    folder, and become literals, so the folders of all other partitions are never opened.
-    """
-    touched = rows.select(*partition_by).distinct().collect()
-    if not touched:
-        return F.lit(False)
-    names = ", ".join("'" + "/".join(map(str, values)) + "'" for values in touched)
-    return F.expr(f"CONCAT_WS('/', {', '.join(partition_by)}) IN ({names})")
+class Checksum(NamedTuple):
+    """A number of distinct rows and a 64-bit hash of them that ignores their order."""
+
+    rows: int = 0
+    hash: int = 0
+
 
+def in_partitions(values: Iterable[Sequence[int]], partition_by: Sequence[str]) -> Column:
+    """A filter that selects some partitions. Their columns must be non-null integers."""
+    names = ", ".join("'" + "/".join(map(str, partition)) + "'" for partition in values)
+    return F.expr(f"CONCAT_WS('/', {', '.join(partition_by)}) IN ({names})" if names else "FALSE")
 
-def months_of(rows: DataFrame, day: str) -> Column:
-    """A filter on a date column that selects the months in which ``rows`` fall.
 
-    It is a list of date ranges, which a Parquet scan can use to skip files and row groups.
-    """
-    months = rows.select(F.trunc(day, "month"), F.last_day(day)).distinct().collect()
-    ranges = [f"`{day}` BETWEEN DATE '{first}' AND DATE '{last}'" for first, last in sorted(months)]
+def in_months(months: Iterable[Month], day: str) -> Column:
+    """A filter on a date column, as ranges by which a Parquet scan skips files and row groups."""
+    numbers = {year * 12 + month - 1 for year, month in months}
+    starts = sorted(number for number in numbers if number - 1 not in numbers)
+    ends = sorted(number + 1 for number in numbers if number + 1 not in numbers)
+    ranges = [
+        f"`{day}` >= {_first_day(start)} AND `{day}` < {_first_day(end)}"
+        for start, end in zip(starts, ends, strict=True)
+    ]
     return F.expr(" OR ".join(["FALSE", *ranges]))
+
+
+def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
+    """A filter that selects the partitions in which ``rows`` fall."""
+    return in_partitions(rows.select(*partition_by).distinct().collect(), partition_by)
+
+
+def months_of(rows: DataFrame, day: str) -> set[Month]:
+    """The months in which ``rows`` fall."""
+    return set(map(tuple, rows.select(F.year(day), F.month(day)).distinct().collect()))
+
+
+def month_checksums(rows: DataFrame, day: str) -> dict[Month, Checksum]:
+    """A checksum of each month's rows, which must all differ, from one scan."""
+    # The hash passes over nulls, so without the flags a value could change columns unnoticed.
+    values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in rows.columns)
+    months = rows.groupBy(F.year(day), F.month(day))
+    found = months.agg(F.count("*"), F.expr(f"BIT_XOR(XXHASH64({values}))")).collect()
+    return {(year, month): Checksum(*checksum) for year, month, *checksum in found}
+
+
+def _first_day(month_number: int) -> str:
+    year, months_into_year = divmod(month_number, 12)
+    return f"MAKE_DATE({year}, {months_into_year + 1}, 1)"

@@ -6,14 +6,12 @@ through the load (full, two-phase, interrupted, rebuilt) and measures the tables
 
 from __future__ import annotations
 
-from contextlib import suppress
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramlake.cube.export import export_wide_table
 from tramlake.cube.processing import process_warehouse
-from tramlake.cube.star import CORE_MEASURES, MINUTE_MEASURES, RATIOS, Cube, shown
+from tramlake.cube.star import RATIOS, Cube, shown
 from tramlake.functions.dates import MONTH
 from tramlake.functions.measures import zero_if_null
 from tramlake.operators.frames import literal_frame, stack
@@ -35,9 +33,11 @@ from tramlake.sources.schemas import CALL
 from tramlake.sources.tables import FIRST_SNAPSHOT, Snapshot, Sources
 from tramlake.storage.store import Store
 from tramlake.storage.workspace import work_folder
-from tramlake.warehouse.fact_rows import REQUIRED_KEYS, resolve_keys, unresolved_calls
-from tramlake.warehouse.facts import FACT_GRAIN, load_facts
+from tramlake.warehouse.call_keys import REQUIRED_KEYS, CallKeys
+from tramlake.warehouse.fact_rows import FACT_GRAIN
+from tramlake.warehouse.facts import load_facts
 from tramlake.warehouse.integrity import KEY_REPORT
+from tramlake.warehouse.key_totals import CORE_MEASURES, MINUTE_MEASURES
 from tramlake.warehouse.schema import OPERATIONS_FACT, STAR
 
 FACT_LISTING = [
@@ -112,8 +112,11 @@ def warehouse_restart_after_stop(spark: SparkSession, source_dir: str) -> DataFr
     """
     warehouse_dir = work_folder(spark, "warehouse")
     for observer in (stop_at("driver_dim", STARTED), stop_at(OPERATIONS_FACT.name, WRITTEN)):
-        with suppress(LoadStopped):
+        try:
             load_warehouse(spark, source_dir, warehouse_dir, FULL, observer=observer)
+        except LoadStopped:
+            continue
+        raise RuntimeError("the load ran past the point at which the drill stops it")
     facts = load_warehouse(spark, source_dir, warehouse_dir, FULL).read(OPERATIONS_FACT.name)
     return facts.groupBy(*MONTH).agg(
         F.count("*").alias("operations"),
@@ -165,8 +168,8 @@ def load_fact_incremental(
 def fact_rejected_calls(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the dimensions, quarantine the calls that can't become facts, and say what they lack."""
     warehouse = load_warehouse(spark, source_dir, stages=DIMENSION_STAGES)
-    resolved = resolve_keys(Sources(spark, source_dir).calls(), warehouse)
-    quarantine = warehouse.save(OPERATIONS_FACT.quarantine, unresolved_calls(resolved))
+    calls = CallKeys(Sources(spark, source_dir).calls(), warehouse)
+    quarantine = warehouse.save(OPERATIONS_FACT.quarantine, calls.unresolved())
     return quarantine.select(*CALL, *REQUIRED_KEYS.values())
 
 

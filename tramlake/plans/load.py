@@ -14,8 +14,9 @@ from tramlake.storage.store import Store
 from tramlake.warehouse.calendar import CALENDAR, Calendar, load_dates, load_times
 from tramlake.warehouse.depot_files import MALFUNCTIONS, TRAMS
 from tramlake.warehouse.drivers import load_drivers
-from tramlake.warehouse.facts import load_facts, prepare_facts
+from tramlake.warehouse.facts import load_facts
 from tramlake.warehouse.integrity import KEY_REPORT
+from tramlake.warehouse.key_totals import KEY_TOTALS
 from tramlake.warehouse.schema import DATE_DIM, DRIVER_DIM, OPERATIONS_FACT, TIME_DIM
 from tramlake.warehouse.timetable import ROUTES, STOPS, TRIPS
 
@@ -88,8 +89,11 @@ def load_warehouse(
 
 def drop_facts(warehouse: Store) -> None:
     """Drop the fact table and what was derived from it. The dimensions and their keys stay."""
-    derived = [OPERATIONS_FACT.name, OPERATIONS_FACT.quarantine, KEY_REPORT, CUBE_SUMMARY]
-    warehouse.publish(drop=derived, notes={_finished_note(task): None for task in derived})
+    tasks = [OPERATIONS_FACT.name, CUBE_SUMMARY]
+    warehouse.publish(
+        drop=[*tasks, OPERATIONS_FACT.quarantine, KEY_TOTALS, KEY_REPORT],
+        notes={_finished_note(task): None for task in tasks},
+    )
 
 
 def drop_warehouse(warehouse: Store) -> None:
@@ -107,18 +111,13 @@ def _tasks(
     sources: Sources, warehouse: Store, calendar: Calendar, observer: Observer
 ) -> dict[str, Callable[[], object]]:
     """All load tasks. Each may be repeated, in case a stop comes just before it is recorded."""
-
-    def load_checked_facts() -> None:
-        versions = prepare_facts(sources, warehouse)
-        observer(OPERATIONS_FACT.name, WRITTEN)
-        warehouse.publish(*versions)
-
+    facts_written = partial(observer, OPERATIONS_FACT.name, WRITTEN)
     return {
         DATE_DIM.name: partial(load_dates, sources, warehouse, calendar),
         TIME_DIM.name: partial(load_times, warehouse),
         **{each.table.name: partial(each.load, sources, warehouse) for each in SNAPSHOT_LOADERS},
         DRIVER_DIM.name: lambda: load_drivers(sources.table("driver_exports"), warehouse),
-        OPERATIONS_FACT.name: load_checked_facts,
+        OPERATIONS_FACT.name: partial(load_facts, sources, warehouse, facts_written),
         CUBE_SUMMARY: partial(publish_summary, warehouse),
     }
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tramlake.cube.star import Cube
 from tramlake.functions.dates import MONTH
 from tramlake.operators.frames import stack
 from tramlake.operators.olap import totals
 from tramlake.sources.tables import Sources, as_cells
 from tramlake.storage.store import Store
+from tramlake.warehouse.key_totals import fact_cells
 from tramlake.warehouse.schema import OPERATIONS_FACT
 
 
@@ -22,7 +22,7 @@ def reconcile(sources: Sources, warehouse: Store) -> DataFrame:
     """
     sides = {
         "source": sources.call_cells(),
-        "fact": Cube(warehouse).cells(),
+        "fact": fact_cells(warehouse.read(OPERATIONS_FACT.name)),
         "quarantined": as_cells(warehouse.read(OPERATIONS_FACT.quarantine)),
     }
     cells = stack(

@@ -1,79 +1,27 @@
-"""Turning calls into fact rows: dimension keys, malfunction reports and planned travel time."""
+"""Turning calls into fact rows: malfunction reports, planned travel time and identity keys."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tramlake.functions.clock import clock_seconds, minute_of_day
-from tramlake.functions.dates import MONTH, year_and_month
-from tramlake.operators.constraints import REASON
-from tramlake.operators.history import EFFECTIVE, EXPIRATION, version_in_force
+from tramlake.functions.dates import MONTH
+from tramlake.operators.constraints import KEYS_PER_WORD
 from tramlake.operators.joins import lookup
 from tramlake.operators.keys import key_in_lane
 from tramlake.operators.merge import any_null
-from tramlake.sources.schemas import CALL, RUN
+from tramlake.sources.schemas import CALL
 from tramlake.storage.store import Store
+from tramlake.warehouse.call_keys import REQUIRED_KEYS, CallKeys
 from tramlake.warehouse.depot_files import by_catalogue_number
-from tramlake.warehouse.schema import (
-    DATE_DIM,
-    DRIVER_DIM,
-    MALFUNCTION_DIM,
-    NO_MALFUNCTION,
-    OPERATIONS_FACT,
-    ROUTE_DIM,
-    STOP_DIM,
-    TRAM_DIM,
-    TRIP_DIM,
-)
+from tramlake.warehouse.lanes import CALL_ORDER, LANE, Lanes
+from tramlake.warehouse.schema import MALFUNCTION_DIM, NO_MALFUNCTION, OPERATIONS_FACT
 
-# How a call names a member: the dimension, the call's column, and the member's matching value.
-SOURCE_KEYS = [
-    (DATE_DIM, "service_date", "full_date"),
-    (ROUTE_DIM, "route_id", "id_route"),
-    (STOP_DIM, "stop_id", "id_stop"),
-    (TRAM_DIM, "tram_id", "STRING(id_tram)"),
-    (TRIP_DIM, "trip_id", "id_trip"),
-]
-
-# The keys without which a call cannot become a fact, each with the flag that reports its absence.
-REQUIRED_KEYS = {
-    "id_trip": "no_trip",
-    "id_route": "no_route",
-    "id_stop": "no_stop",
-    "id_tram": "no_tram",
-    "id_driver": "no_driver",
-    "id_date": "no_date",
-    "id_time": "no_time",
-}
+FACT_GRAIN = [*MONTH, *OPERATIONS_FACT.identity]
 REPORTED = ["delay_caused_minutes", "repair_duration_minutes", "is_on_site_repair"]
 
-# A lane becomes one output file. It holds at most this many calls, and this share of all calls.
-CALLS_PER_LANE = 5_000_000
-SHARE_PER_LANE = 1 / 16
-
-
-def resolve_keys(calls: DataFrame, store: Store) -> DataFrame:
-    """Add each call's ``arrival`` second and its required keys, null where there is no member."""
-    for dimension, source_column, matching in SOURCE_KEYS:
-        members = store.read(dimension.name)
-        members = members.selectExpr(f"{matching} AS {source_column}", dimension.key)
-        calls = lookup(calls, members, [source_column])
-    drivers = store.read(DRIVER_DIM.name).select("driver_pesel", EFFECTIVE, EXPIRATION, "id_driver")
-    return (
-        version_in_force(calls, drivers, "driver_pesel", "service_date")
-        .drop(EFFECTIVE, EXPIRATION)
-        .withColumn("arrival", clock_seconds("arrival_time"))
-        .withColumn("id_time", minute_of_day("arrival"))
-    )
-
-
-def unresolved_calls(resolved: DataFrame) -> DataFrame:
-    """The calls that lack a key, whole, with one flag per key and the flags as a ``reason``."""
-    flags = {flag: F.isnull(key) for key, flag in REQUIRED_KEYS.items()}
-    reason = F.concat_ws(",", *(F.when(missing, flag) for flag, missing in flags.items()))
-    incomplete = resolved.where(any_null(list(REQUIRED_KEYS)))
-    return incomplete.withColumns({**flags, REASON: reason}).drop("arrival", *REQUIRED_KEYS)
+# Facts that are stored together get consecutive keys, which the key check counts word by word.
+KEYS_PER_BLOCK = 16 * KEYS_PER_WORD
 
 
 def malfunctions_by_call(reports: DataFrame, store: Store) -> DataFrame:
@@ -85,55 +33,42 @@ def malfunctions_by_call(reports: DataFrame, store: Store) -> DataFrame:
     return lookup(named, catalogue, ["malfunction_id"]).drop("malfunction_id")
 
 
-def month_lanes(calls: DataFrame) -> DataFrame:
-    """One row per month: how many ``lanes`` its calls need, and where they lie among all lanes."""
-    size = F.col("count")
-    all_months = Window.partitionBy()
-    lane_size = F.least(F.lit(CALLS_PER_LANE), F.sum(size).over(all_months) * SHARE_PER_LANE)
-    months = calls.withColumns(year_and_month("service_date")).groupBy(*MONTH).count()
-    return months.withColumn("lanes", F.ceil(size / lane_size)).select(
-        *MONTH,
-        "lanes",
-        (F.sum("lanes").over(all_months.orderBy(*MONTH)) - F.col("lanes")).alias("first_lane"),
-        F.sum("lanes").over(all_months).alias("all_lanes"),
-    )
+def fact_rows(calls: CallKeys, malfunctions: DataFrame, lanes: Lanes, highest_id: int) -> DataFrame:
+    """The calls that have all their keys, with a fact's columns and an id above ``highest_id``.
 
-
-def fact_rows(
-    resolved: DataFrame, malfunctions: DataFrame, lanes: DataFrame, highest_id: int
-) -> DataFrame:
-    """One fact per call that has all its keys, with an identity key above ``highest_id``.
-
-    The calls are shuffled once, into lanes that hold whole runs of a single month. That one
-    arrangement serves the look back to the previous call, the numbering and the write into month
-    folders. A busy month has more lanes, not larger ones.
+    The calls are shuffled once and sorted once. That arrangement serves the joins, the look back
+    to the previous call, the numbering and the write into month folders.
     """
-    tasks = int(resolved.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lane = [*MONTH, "lane"]
-    in_run = Window.partitionBy(*lane, "service_date", "trip_id").orderBy("stop_sequence")
-    in_lane = Window.partitionBy(*lane).orderBy("service_date", "trip_id", "stop_sequence")
-    arranged = (
-        resolved.where(F.col("id_date").isNotNull())
-        .join(malfunctions, CALL, "left")
-        .withColumns(year_and_month("service_date"))
-        .join(F.broadcast(lanes), MONTH)
+    in_run = Window.partitionBy(*LANE, "service_date", "trip_id").orderBy("stop_sequence")
+    in_lane = Window.partitionBy(*LANE).orderBy(*CALL_ORDER)
+    identity = key_in_lane(highest_id, "lane", "position", lanes.count, KEYS_PER_BLOCK)
+    # A second is 5/3 hundredths of a minute, so there is never an exact half to round.
+    travel_minutes = F.expr("INT(RINT((arrival - previous_departure) * 5 / 3)) * 0.01")
+    return (
+        lanes.join(calls.in_lanes(lanes), malfunctions, CALL_ORDER)
+        .withColumn("previous_departure", F.lag("departure").over(in_run))
+        .where(~any_null(list(REQUIRED_KEYS)))
+        .withColumn("position", F.row_number().over(in_lane))
         .withColumns(
             {
-                "lane": (F.col("first_lane") + F.pmod(F.xxhash64(*RUN), "lanes")).cast("int"),
-                "departure": clock_seconds("departure_time"),
+                OPERATIONS_FACT.key: identity,
+                "planned_travel_time_minutes": travel_minutes,
                 "id_malfunction": F.coalesce("id_malfunction", F.lit(NO_MALFUNCTION)),
             }
         )
-        .repartitionById(tasks, "lane")
-    )
-    travel_seconds = F.col("arrival") - F.lag("departure").over(in_run)
-    identity = key_in_lane(highest_id, F.col("lane"), F.col("all_lanes"), in_lane)
-    return OPERATIONS_FACT.conform(
-        arranged.withColumn("planned_travel_time_minutes", _minutes(travel_seconds))
-        .where(~any_null(list(REQUIRED_KEYS)))
-        .withColumn(OPERATIONS_FACT.key, identity)
     )
 
 
-def _minutes(seconds: Column) -> Column:
-    return F.round(seconds.cast("decimal(9,0)") / 60, 2)
+def new_or_amended(offered: DataFrame, stored: DataFrame, lanes: Lanes) -> DataFrame:
+    """Those of ``fact_rows`` that are not ``stored`` as they are. Amended facts keep their id."""
+    key = OPERATIONS_FACT.key
+    values = [name for name in OPERATIONS_FACT.columns if name not in (key, *FACT_GRAIN)]
+    known = stored.selectExpr(
+        "MAKE_DATE(year, month, id_date % 100) AS service_date",
+        "id_trip AS trip_id",
+        "stop_sequence",
+        *(f"{name} AS stored_{name}" for name in [key, *values]),
+    )
+    same = " AND ".join(f"{name} <=> stored_{name}" for name in values)
+    changed = lanes.join_large(offered, known, CALL_ORDER).where(f"NOT ({same})")
+    return changed.withColumn(key, F.coalesce(f"stored_{key}", key))

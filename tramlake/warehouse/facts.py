@@ -1,78 +1,70 @@
-"""Loading, updating and reading the fact table, which is stored in folders by year and month."""
+"""Loading and updating the fact table, which is stored in folders by year and month."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tramlake.functions.dates import MONTH
 from tramlake.operators.keys import highest_key
-from tramlake.operators.merge import ADDED, CHANGED, compare
-from tramlake.operators.partitions import partitions_of
+from tramlake.operators.partitions import in_months, in_partitions, partitions_of
 from tramlake.session import run_together
 from tramlake.sources.tables import Sources
 from tramlake.storage.store import Store, TableVersion
 from tramlake.storage.workspace import materialize
-from tramlake.warehouse.fact_rows import (
-    fact_rows,
-    malfunctions_by_call,
-    month_lanes,
-    resolve_keys,
-    unresolved_calls,
-)
+from tramlake.warehouse.call_keys import CallKeys
+from tramlake.warehouse.fact_months import LOADED_CHECKSUMS, find_backlog
+from tramlake.warehouse.fact_rows import fact_rows, malfunctions_by_call, new_or_amended
 from tramlake.warehouse.integrity import require_sound_keys
+from tramlake.warehouse.lanes import Lanes
 from tramlake.warehouse.schema import OPERATIONS_FACT
 
-FACT_GRAIN = [*MONTH, *OPERATIONS_FACT.identity]
-
 
-def prepare_facts(sources: Sources, store: Store) -> list[TableVersion]:
-    """Write and check new versions of the fact table and its quarantine, without publishing them.
+def load_facts(
+    sources: Sources, store: Store, before_publishing: Callable[[], None] = lambda: None
+) -> DataFrame:
+    """Bring the fact table up to date against the stored dimensions, and return the facts.
 
-    Every call in ``sources`` is resolved against the stored dimensions, so calls that were
-    quarantined earlier get another chance. Facts that are already stored keep their identity key,
-    and new ones are numbered after the highest stored key.
+    Only the months that may have changed are worked on, and calls that were quarantined earlier
+    get another chance. Stored facts keep their identity key; new ones are numbered after the
+    highest. Facts, quarantine and key totals are written and checked first and then published in
+    one commit, so a load that fails or is stopped leaves no trace and can simply be run again.
     """
-    calls = sources.calls()
-    resolved = resolve_keys(calls, store)
+    # Written out so that their true size decides how they are joined.
+    malfunctions = materialize(malfunctions_by_call(sources.reports(), store))
+    backlog = find_backlog(sources.calls(), malfunctions, store)
+    loaded_before = OPERATIONS_FACT.name in store
+    in_backlog = in_months(backlog.calls, "service_date")
+    calls = CallKeys(sources.calls().where(in_backlog), store)
 
     def write_facts() -> TableVersion:
-        # Written out so that the planner knows their size when it chooses how to join them.
-        malfunctions = materialize(malfunctions_by_call(sources.reports(), store))
-        highest_id = highest_key(OPERATIONS_FACT.stored_or_empty(store), OPERATIONS_FACT.key)
-        offered = fact_rows(resolved, malfunctions, month_lanes(calls), highest_id)
-        if OPERATIONS_FACT.name in store:
-            return _merge_facts(offered, store)
-        return store.write(OPERATIONS_FACT.name, offered, MONTH)
+        lanes = Lanes(store.spark, backlog.calls)
+        if not loaded_before:
+            offered = fact_rows(calls, malfunctions, lanes, highest_id=0)
+            return store.write(OPERATIONS_FACT.name, OPERATIONS_FACT.conform(offered), MONTH)
+        stored = store.read(OPERATIONS_FACT.name)
+        offered = fact_rows(calls, malfunctions, lanes, highest_key(stored, OPERATIONS_FACT.key))
+        changes = new_or_amended(offered, stored.where(in_partitions(backlog.calls, MONTH)), lanes)
+        return _rewrite_months(materialize(OPERATIONS_FACT.conform(changes)), store)
 
     def write_quarantine() -> TableVersion:
-        return store.write(OPERATIONS_FACT.quarantine, unresolved_calls(resolved))
+        refused = calls.unresolved()
+        if loaded_before:
+            refused = store.read(OPERATIONS_FACT.quarantine).where(~in_backlog).unionByName(refused)
+        return store.write(OPERATIONS_FACT.quarantine, refused)
 
     facts, quarantine = run_together(store.spark, write_facts, write_quarantine)
-    require_sound_keys(store, store.read(facts))
-    return [facts, quarantine]
-
-
-def load_facts(sources: Sources, store: Store) -> DataFrame:
-    """Bring the fact table and its quarantine up to date in one commit, and return the facts."""
-    store.publish(*prepare_facts(sources, store))
+    key_totals = require_sound_keys(store, store.read(facts))
+    before_publishing()
+    store.publish(facts, quarantine, key_totals, notes={LOADED_CHECKSUMS: backlog.checksums})
     return store.read(OPERATIONS_FACT.name)
 
 
-def _merge_facts(offered: DataFrame, store: Store) -> TableVersion:
-    """Rewrite only the months in which ``offered`` adds or amends a fact."""
-    key = OPERATIONS_FACT.key
-    stored = store.read(OPERATIONS_FACT.name)
-    lasting_id = F.coalesce(f"before.{key}", f"after.{key}")
-    changes = materialize(
-        compare(stored, offered, FACT_GRAIN, ignore=[key])
-        .where(F.col("change_type").isin(ADDED, CHANGED))
-        .withColumn("after", F.col("after").withField(key, lasting_id))
-        .select("after.*")
-    )
-    if changes.isEmpty():
-        return store.version(OPERATIONS_FACT.name)
-    unchanged = stored.where(partitions_of(changes, MONTH)).join(changes, key, "left_anti")
+def _rewrite_months(changes: DataFrame, store: Store) -> TableVersion:
+    """Write the months in which ``changes`` fall anew. All other months keep their files."""
+    touched = store.read(OPERATIONS_FACT.name).where(partitions_of(changes, MONTH))
+    unchanged = touched.join(changes, OPERATIONS_FACT.key, "left_anti")
     months = unchanged.unionByName(changes).hint("rebalance", *MONTH)
     in_order = months.sortWithinPartitions(*MONTH, "id_date", "id_trip", "stop_sequence")
     return store.write_partitions(OPERATIONS_FACT.name, in_order, MONTH)

@@ -5,33 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tramlake.operators.constraints import KeyViolationError, key_counts, orphan_counts
+from tramlake.operators.constraints import KeyViolationError, integer_key_counts, orphan_counts
 from tramlake.operators.frames import literal_frame, stack
-from tramlake.storage.store import Store
+from tramlake.storage.store import Store, TableVersion
+from tramlake.warehouse.key_totals import KEY_TOTALS, key_totals
 from tramlake.warehouse.schema import DIMENSIONS, OPERATIONS_FACT, STAR
 
 KEY_REPORT = "key_report"
-VIOLATIONS = ["null_keys", "duplicate_keys", "facts_without_key", "unmatched_facts"]
+VIOLATIONS = ["null_keys", "duplicate_rows", "facts_without_key", "unmatched_facts"]
 
 
-def key_report(store: Store, facts: DataFrame) -> DataFrame:
+def key_report(store: Store, facts: DataFrame, totals_of_facts: DataFrame) -> DataFrame:
     """One row per table of the star made of the stored dimensions and ``facts``.
 
-    Each row counts the table's rows and its distinct, null and repeated primary keys. For a
-    dimension it also counts the facts whose key to it is null or names no member.
+    Each row counts the table's rows, its distinct and null primary keys, and the rows that repeat
+    a key. For a dimension it also counts the facts whose key to it is null or names no member.
     """
     rows = {table: store.read(table.name) for table in DIMENSIONS} | {OPERATIONS_FACT: facts}
     keys = {
         table: frame.selectExpr(f"'{table.name}' AS table_name", f"BIGINT({table.key}) AS key")
         for table, frame in rows.items()
     }
-    foreign_keys = facts.selectExpr(*(f"{d.key} AS {d.name}" for d in DIMENSIONS))
-    foreign_keys = foreign_keys.unpivot([], None, "table_name", "key")
     members = stack(keys[dimension] for dimension in DIMENSIONS)
-    unmatched = orphan_counts(foreign_keys, members, ["table_name"]).selectExpr(
+    references = totals_of_facts.selectExpr("dimension AS table_name", "key", "operations")
+    unmatched = orphan_counts(references, members, ["table_name"], "operations").selectExpr(
         "table_name", "null_rows AS facts_without_key", "orphan_rows AS unmatched_facts"
     )
-    primary = key_counts(stack([members, keys[OPERATIONS_FACT]]), ["table_name"])
+    primary = integer_key_counts(stack([members, keys[OPERATIONS_FACT]]), ["table_name"])
     names = literal_frame(store.spark, [[table.name] for table in STAR], "table_name string")
     counts = ["row_count", "distinct_keys", *VIOLATIONS]
     return (
@@ -41,9 +41,13 @@ def key_report(store: Store, facts: DataFrame) -> DataFrame:
     )
 
 
-def require_sound_keys(store: Store, facts: DataFrame) -> None:
-    """Publish the key report, then raise KeyViolationError if it shows any violation."""
-    report = store.save(KEY_REPORT, key_report(store, facts))
+def require_sound_keys(store: Store, facts: DataFrame) -> TableVersion:
+    """Publish the key report, then raise KeyViolationError if it shows any violation.
+
+    Returns the key totals that the check was made on, for the caller to publish with the facts.
+    """
+    written = store.write(KEY_TOTALS, key_totals(facts))
+    report = store.save(KEY_REPORT, key_report(store, facts, store.read(written)))
     problems = [
         f"{row.table_name}: {row[violation]} {violation}"
         for row in report.collect()
@@ -52,3 +56,4 @@ def require_sound_keys(store: Store, facts: DataFrame) -> None:
     ]
     if problems:
         raise KeyViolationError("; ".join(sorted(problems)))
+    return written
