@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
-from tests.support import one_of_each, settings, write_sources
+from tests.support import NO_BROADCASTS, one_of_each, settings, write_sources
 from tramlake.session import build_session
 from tramlake.storage.store import Store
 
@@ -66,5 +66,5 @@ def store(spark, tmp_path) -> Store:
 @pytest.fixture
 def no_broadcast(spark) -> Iterator[None]:
     """Makes every table count as too large to broadcast, as the growing ones are on a cluster."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NO_BROADCASTS):
         yield

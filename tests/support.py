@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -22,6 +25,8 @@ DAY = date(2024, 3, 4)
 # Made up for the tests, like every name and personal number in them.
 PESEL = "00990000001"
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
@@ -36,16 +41,42 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def session_with(spark: SparkSession, values: Mapping[str, str]) -> SparkSession:
+    """A session of its own with other settings, for work that runs beside other work."""
+    session = spark.newSession()
+    for key, value in values.items():
+        session.conf.set(key, value)
+    return session
+
+
+@contextmanager
+def side_by_side(
+    request: pytest.FixtureRequest, check: Callable[..., None]
+) -> Iterator[dict[tuple, Future]]:
+    """Start ``check`` for each selected ``case`` of a test module, several at a time.
+
+    A job on a few hundred rows leaves most cores idle, so this cuts the wait to about a third.
+    """
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params["case"] for item in tests if "case" in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {case: pool.submit(check, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 def write_sources(folder: Path, **tables: Iterable[dict]) -> str:
     """Write a source folder. Tables that are not given are empty, and missing columns are null."""
-    folder.mkdir(parents=True, exist_ok=True)
     for name in SOURCE_SCHEMAS:
-        schema = to_arrow_schema(declared_schema(name))
-        rows = pa.Table.from_pylist(list(tables.get(name, [])), schema)
-        pq.write_table(rows, folder / f"{name}.parquet")
+        write_table(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
 
+def write_table(file: Path, name: str, rows: Iterable[dict]) -> None:
+    """Write rows of a source table as one Parquet file."""
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(declared_schema(name))), file)
+
+
 def minutes(value: float | str | None) -> Decimal | None:
     """A number of minutes as the sources store it."""
     return None if value is None else Decimal(str(value)).quantize(Decimal("0.01"))
@@ -112,6 +143,13 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _in_order(map(tuple, frame.select(*(columns or ["*"])).collect()))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """A frame's physical plan, as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(statement: str, source_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement over a source folder."""
     with duckdb.connect() as connection:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import assert_matches_sql, settings
+from tests.support import NO_BROADCASTS, assert_matches_sql, plan_of, session_with, side_by_side
 from tramlake.catalogue import jobs
 from tramlake.definitions import FILES, sql_definition
 from tramlake.plans import end_to_end
@@ -19,23 +19,38 @@ DEFINED = [name for name in jobs() if name in FILES]
 WHOLE_LOADS = [name for name in DEFINED if jobs()[name].__module__ == end_to_end.__name__]
 SINGLE_STEPS = [name for name in DEFINED if name not in WHOLE_LOADS]
 
-
-def assert_job_matches_definition(spark, name: str, source_dir: str) -> None:
-    result = jobs()[name](spark, source_dir)
-    assert_matches_sql(result, sql_definition(name), source_dir, GENERATED_KEYS.get(name, ()))
+JOBS_BY_SETTING = {
+    "awkward_rows_far_from_utc": DEFINED,
+    "sample_network_without_broadcasts": [
+        "load_operations_fact",
+        "star_join_export",
+        "warehouse_incremental_load",
+        *SINGLE_STEPS,
+    ],
+    "empty_sources": ["warehouse_incremental_load", *SINGLE_STEPS],
+}
+CASES = [(setting, name) for setting, names in JOBS_BY_SETTING.items() for name in names]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_awkward_rows_in_a_session_far_from_utc(spark, awkward_dir, name):
-    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Chatham"}):
-        assert_job_matches_definition(spark, name, awkward_dir)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, awkward_dir, data_dir, empty_dir):
+    sources_and_settings = {
+        "awkward_rows_far_from_utc": (awkward_dir, {"spark.sql.session.timeZone": "NZ-CHAT"}),
+        "sample_network_without_broadcasts": (str(data_dir / "sf0.001"), NO_BROADCASTS),
+        "empty_sources": (empty_dir, {}),
+    }
 
+    def check(setting: str, name: str) -> None:
+        source_dir, values = sources_and_settings[setting]
+        result = jobs()[name](session_with(spark, values), source_dir)
+        plan = plan_of(result)
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+        assert_matches_sql(result, sql_definition(name), source_dir, GENERATED_KEYS.get(name, ()))
 
-@pytest.mark.parametrize("name", [*SINGLE_STEPS, "load_operations_fact", "star_join_export"])
-def test_sample_network_without_broadcasts(spark, data_dir, no_broadcast, name):
-    assert_job_matches_definition(spark, name, str(data_dir / "sf0.001"))
+    with side_by_side(request, check) as started:
+        yield started
 
 
-@pytest.mark.parametrize("name", [*SINGLE_STEPS, "warehouse_incremental_load"])
-def test_empty_sources(spark, empty_dir, name):
-    assert_job_matches_definition(spark, name, empty_dir)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job_matches_its_definition(outcomes, case):
+    outcomes[case].result()

@@ -12,6 +12,7 @@ from tramlake.functions.clock import clock_hour, clock_seconds, time_of_day_cate
 from tramlake.functions.measures import ratio
 from tramlake.operators.ordered import quantile_picks, ranked_histogram
 from tramlake.sources.tables import Sources
+from tramlake.storage.workspace import materialize
 
 
 def running_time_review(spark: SparkSession, source_dir: str, percentile: int = 85) -> DataFrame:
@@ -23,7 +24,7 @@ def running_time_review(spark: SparkSession, source_dir: str, percentile: int =
     calls = Sources(spark, source_dir).measured_calls()
     calls = calls.withColumn("departure", clock_seconds("departure_time"))
     segment = ["from_stop_id", "to_stop_id", "time_of_day_category"]
-    histogram = (
+    histogram = materialize(
         consecutive_calls(calls, ["stop_id", "departure", "delay_minutes"])
         .where("from_departure IS NOT NULL")
         .groupBy(

@@ -46,8 +46,8 @@ def candidate_grains(workload: Sequence[Grain]) -> list[Grain]:
 
 def estimate_sizes(cells: DataFrame, grains: Sequence[Grain]) -> tuple[int, dict[Grain, int]]:
     """The number of cells, and about how many rows each summary would have, from one scan."""
-    sketches = [F.approx_count_distinct(F.xxhash64(*grain)) for grain in grains]
-    detail_rows, *sizes = cells.agg(F.count("*"), *sketches).first()
+    estimates = [F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*grain))) for grain in grains]
+    detail_rows, *sizes = cells.agg(F.count("*"), *estimates).first()
     return detail_rows, dict(zip(grains, sizes, strict=True))
 
 

@@ -1,7 +1,8 @@
-"""Jobs that load a new warehouse from a source folder and report on what was stored.
+"""Jobs that load a warehouse from a source folder and report on what was stored.
 
 They suit a first look at new source data and the acceptance of a new cluster: each takes one path
 through the load (full, two-phase, interrupted, rebuilt) and measures the tables that it left.
+Without a ``warehouse_dir`` they use a work folder that lasts as long as the application.
 """
 
 from __future__ import annotations
@@ -76,6 +77,14 @@ def stop_at(task: str, event: str) -> Observer:
     return observe
 
 
+def loaded_star(spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> Store:
+    """The warehouse in a folder. Its star is loaded first if it has no facts yet."""
+    warehouse = Store(spark, warehouse_dir)
+    if OPERATIONS_FACT.name in warehouse:
+        return warehouse
+    return load_warehouse(spark, source_dir, warehouse.path, INCREMENTAL, stages=STAR_STAGES)
+
+
 def warehouse_full_load(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, mode: str = FULL
 ) -> DataFrame:
@@ -139,9 +148,11 @@ def rebuild_fact_table(
     return Cube(warehouse).query(["id_route"], measures)
 
 
-def load_operations_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_operations_fact(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Load the star and list the stored facts, with date, minute and driver version spelled out."""
-    warehouse = load_warehouse(spark, source_dir, stages=STAR_STAGES)
+    warehouse = load_warehouse(spark, source_dir, warehouse_dir, INCREMENTAL, stages=STAR_STAGES)
     return Cube(warehouse).facts(FACT_LISTING).select(*FACT_LISTING)
 
 
@@ -173,33 +184,38 @@ def fact_rejected_calls(spark: SparkSession, source_dir: str) -> DataFrame:
     return quarantine.select(*CALL, *REQUIRED_KEYS.values())
 
 
-def process_cube(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the star, process its cube from the warehouse folder, and return the stored summary."""
-    warehouse_dir = load_warehouse(spark, source_dir, stages=STAR_STAGES).path
-    summary = process_warehouse(Store(spark, warehouse_dir))
+def process_cube(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Check the keys of a loaded star, process its cube, and return the stored summary."""
+    summary = process_warehouse(loaded_star(spark, source_dir, warehouse_dir))
     return summary.select("attribute", "member", *shown(CORE_MEASURES))
 
 
-def star_join_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the star, write the wide table for dashboard tools, and return its rows."""
-    return export_wide_table(load_warehouse(spark, source_dir, stages=STAR_STAGES))
+def star_join_export(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Write a loaded star as one wide table for dashboard tools, and return its rows."""
+    return export_wide_table(loaded_star(spark, source_dir, warehouse_dir))
 
 
-def cube_slice_report(spark: SparkSession, source_dir: str, year: int = 2025) -> DataFrame:
-    """Load the star and slice its cube by tram model and driver experience.
+def cube_slice_report(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, year: int = 2025
+) -> DataFrame:
+    """Slice the cube of a loaded star by tram model and driver experience.
 
     Shows the calculated measures on a year's working days, with each driver's experience as it was
     at the time.
     """
-    cube = Cube(load_warehouse(spark, source_dir, stages=STAR_STAGES))
-    return cube.query(
+    return Cube(loaded_star(spark, source_dir, warehouse_dir)).query(
         by=["model", "experience_category"],
         measures=["operations", "malfunction_operations", *RATIOS],
         where={"year": year, "is_working_day": True},
     )
 
 
-def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the star and account, month by month, for every call as a fact or in quarantine."""
-    warehouse = load_warehouse(spark, source_dir, stages=STAR_STAGES)
-    return reconcile(Sources(spark, source_dir), warehouse)
+def load_reconciliation(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Account, month by month, for every call as a fact of a loaded star or in its quarantine."""
+    return reconcile(Sources(spark, source_dir), loaded_star(spark, source_dir, warehouse_dir))

@@ -19,9 +19,8 @@ def extract_timetable_source(
     spark: SparkSession, source_dir: str, landing_dir: str | None = None
 ) -> DataFrame:
     """Land the timetable tables and return a manifest measured on the landed copies."""
-    sources = Sources(spark, source_dir)
     landing = Store(spark, landing_dir)
-    land_timetable(lambda name: spark.read.parquet(sources.path(name)), landing)
+    land_timetable(Sources(spark, source_dir).checked_table, landing)
     return manifest(landing)
 
 

@@ -17,7 +17,7 @@ from tramlake.functions.clock import is_readable, readable_seconds
 from tramlake.functions.dates import year_and_month
 from tramlake.functions.measures import call_measures
 from tramlake.operators.frames import newest
-from tramlake.sources.schemas import SOURCE_SCHEMAS
+from tramlake.sources.schemas import SOURCE_SCHEMAS, check_schema
 from tramlake.storage.store import Store
 
 
@@ -84,6 +84,12 @@ class Sources:
             rows = self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self.path(name))
         return rows.where(self.snapshot.holds(rows)) if self.snapshot else rows
 
+    def checked_table(self, name: str) -> DataFrame:
+        """The same, but a stored column that is missing or has another type is an error."""
+        if name not in self.landed:
+            check_schema(name, self.spark.read.parquet(self.path(name)).schema)
+        return self.table(name)
+
     def calls(self) -> DataFrame:
         """Every registered call of a tram at a stop."""
         return self.table("stop_times")

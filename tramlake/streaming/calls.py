@@ -17,7 +17,6 @@ from tramlake.functions.dates import (
 )
 from tramlake.functions.measures import (
     DELAY_GOAL,
-    DELAY_MEASURES,
     TOTAL_MINUTES,
     as_double,
     is_late,
@@ -80,24 +79,20 @@ def call_ingest_job(
 def monthly_kpi_job(goal_factor: Decimal = DELAY_GOAL) -> StreamJob:
     """Keep each line's monthly totals and KPI status current.
 
-    A late call can change the status of its own month and of the next, so the table, which has
-    only a row per line and month, is written whole.
+    The totals are a streaming aggregate, whose state is one row per line and month. A late call
+    can change the status of its own month and of the next, so the small table is written whole.
     """
-    line_month = ["route_id", *MONTH]
 
     def prepare(calls: DataFrame) -> DataFrame:
-        return as_cells(calls).select(*line_month, *DELAY_MEASURES)
+        return totals(as_cells(calls), ["route_id", *MONTH])
 
-    def update(cells: DataFrame, store: Store) -> list[TableVersion]:
-        if MONTHLY_KPI in store:
-            cells = store.read(MONTHLY_KPI).drop("kpi_status").unionByName(cells)
+    def update(months: DataFrame, store: Store) -> list[TableVersion]:
         delay = F.col("delay_minutes")
         month_before = Window.partitionBy("route_id").orderBy(month_number()).rangeBetween(-1, -1)
         status = kpi_status(delay, F.max(delay).over(month_before), goal_factor)
-        months = totals(cells, line_month).withColumn("delay_minutes", delay.cast(TOTAL_MINUTES))
         return [store.write(MONTHLY_KPI, months.withColumn("kpi_status", status))]
 
-    return StreamJob(("stop_times",), prepare, update, MONTHLY_KPI)
+    return StreamJob(("stop_times",), prepare, update, MONTHLY_KPI, output_mode="complete")
 
 
 def delay_windows_job(slide_minutes: int = 15, slides_per_window: int = 4) -> StreamJob:

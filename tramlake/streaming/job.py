@@ -20,13 +20,15 @@ class StreamJob:
 
     ``prepare`` takes one stream per table in ``inputs`` and does the row-by-row work, where Spark
     can push filters and column pruning into the scan. ``update`` writes the new table versions
-    for one batch of its output. ``result`` is the table that consumers read.
+    for one batch of its output. ``result`` is the table that consumers read. A job whose
+    ``prepare`` ends in an aggregate names the ``output_mode`` in which it wants the totals.
     """
 
     inputs: tuple[str, ...]
     prepare: Callable[..., DataFrame]
     update: Callable[[DataFrame, Store], Sequence[TableVersion]]
     result: str
+    output_mode: str = "append"
 
     def start(
         self,
@@ -46,12 +48,16 @@ class StreamJob:
         def apply_once(batch: DataFrame, number: int) -> None:
             if number > store.notes.get(LAST_BATCH, -1):
                 store.publish(*self.update(batch, store), notes={LAST_BATCH: number})
+            else:
+                # An aggregate's state moves on only if the batch is computed.
+                batch.write.format("noop").mode("append").save()
 
         streams = [follow(store.spark, inbox_dir, t, max_files_per_batch) for t in self.inputs]
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(*streams)
             .writeStream.foreachBatch(apply_once)
+            .outputMode(self.output_mode)
             .option("checkpointLocation", store.folder.path("_checkpoint"))
             .trigger(**trigger)
             .start()

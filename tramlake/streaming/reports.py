@@ -57,8 +57,10 @@ def report_matching_job(max_hours_apart: int = 24) -> StreamJob:
     """Match each report revision with its call, if both were recorded close enough in time.
 
     Either side may come first. A revision is stored as unmatched at once and is amended when its
-    call arrives, so nothing waits for a watermark.
+    call arrives, so nothing waits for a watermark. A new match always involves a row of the
+    batch, so of the stored calls only those recorded around the batch's own time are read.
     """
+    reach = max_hours_apart * MICROS_PER_HOUR
 
     def prepare(revisions: DataFrame, calls: DataFrame) -> DataFrame:
         recorded = epoch_micros("recorded_at").alias("recorded")
@@ -76,11 +78,13 @@ def report_matching_job(max_hours_apart: int = 24) -> StreamJob:
         )
         seen_calls = store.append(SEEN_CALLS, new_calls.hint("rebalance", *MONTH), MONTH)
         known = touched.with_stored(REPORT_MATCHES, arrived.where("report_id IS NOT NULL"))
+        earliest, latest = arrived.agg(F.min("recorded"), F.max("recorded")).fillna(0).first()
+        within_reach = F.col("call_recorded").between(earliest - reach, latest + reach)
         newly_matched = (
             known.where("NOT matched")
             .select(*REVISION, *CALL, "recorded", *MONTH)
-            .join(touched.read(seen_calls).drop(*MONTH), CALL)
-            .where(F.expr("ABS(recorded - call_recorded)") <= max_hours_apart * MICROS_PER_HOUR)
+            .join(touched.read(seen_calls).where(within_reach).drop(*MONTH), CALL)
+            .where(F.expr("ABS(recorded - call_recorded)") <= reach)
             .withColumn("matched", F.lit(True))
         )
         settled = newest(stack([known, newly_matched]), REVISION, "matched")
