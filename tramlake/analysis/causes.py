@@ -7,17 +7,16 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tramlake.analysis.runs import turnarounds
+from tramlake.analysis.runs import turnarounds, with_malfunction_flag
 from tramlake.functions.clock import clock_hour, clock_seconds, is_rush_hour
 from tramlake.functions.dates import MONTH, is_weekend, midnight_seconds, year_and_month
 from tramlake.functions.measures import one_if, ratio, zero_if_null
 from tramlake.operators.frames import literal_frame
-from tramlake.operators.joins import lookup
 from tramlake.operators.olap import sums, totals
 from tramlake.sources.attributes import with_day_type
 from tramlake.sources.schemas import CALL, RUN
-from tramlake.sources.tables import Sources
-from tramlake.sources.weather import is_wet, with_weather
+from tramlake.sources.tables import Sources, as_cells
+from tramlake.sources.weather import is_wet, with_weather, with_wet_day
 
 TERMS = ["intercept", "stop_sequence", "rush_hour", "weekend", "wet_day", "after_malfunction"]
 TRACED_CAUSES = ["earlier_stop", "earlier_run", "malfunction"]
@@ -47,6 +46,39 @@ def traffic_delay_correlation(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
+def abnormal_delay_days(
+    spark: SparkSession, source_dir: str, spreads: float = 3, min_days: int = 8
+) -> DataFrame:
+    """The days on which a line ran far later than usual, with that day's malfunctions and weather.
+
+    A line's ``usual_limit`` lies ``spreads`` interquartile ranges above the upper quartile of its
+    daily mean delays, so the bad days themselves don't raise it. Lines with fewer than
+    ``min_days`` measured days are not judged.
+    """
+    sources = Sources(spark, source_dir)
+    measured = as_cells(sources.calls().where("delay_minutes IS NOT NULL"))
+    days = (
+        with_malfunction_flag(totals(measured, ["route_id", *RUN]), sources.reports())
+        .groupBy("route_id", "service_date")
+        .agg(
+            F.sum("operations").alias("measured"),
+            ratio(F.sum("delay_minutes"), F.sum("operations")).alias("mean_delay"),
+            F.count_if("has_malfunction").alias("runs_with_malfunction"),
+        )
+    )
+    # One row per date, however busy the line is.
+    line = Window.partitionBy("route_id")
+    low, high = (
+        F.expr(f"PERCENTILE_DISC({quartile}) WITHIN GROUP (ORDER BY mean_delay)").over(line)
+        for quartile in (0.25, 0.75)
+    )
+    enough_days = F.count("*").over(line) >= min_days
+    limit = F.when(enough_days, high + spreads * (high - low)).alias("usual_limit")
+    judged = days.select(*days.columns[:-1], limit, "runs_with_malfunction")
+    abnormal = judged.where("mean_delay > usual_limit")
+    return with_wet_day(abnormal, sources.table("weather")).select(*judged.columns, "wet_day")
+
+
 def delay_factor_regression(spark: SparkSession, source_dir: str) -> DataFrame:
     """Minutes of delay per stop travelled, and with rush hours, weekends, wet days and faults.
 
@@ -105,20 +137,14 @@ def delay_cause_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _regression_rows(sources: Sources) -> DataFrame:
     first_fault = sources.reports().groupBy(*RUN).agg(F.min("stop_sequence").alias("first_fault"))
-    wet_days = (
-        sources.table("weather")
-        .where("precipitation_mm > 0")
-        .selectExpr("DATE(observed_at) AS service_date", "TRUE AS wet")
-        .distinct()
-    )
-    calls = lookup(sources.measured_calls(), wet_days, ["service_date"])
+    calls = with_wet_day(sources.measured_calls(), sources.table("weather"))
     return calls.join(first_fault, RUN, "left").withColumns(
         {
             "operations": F.lit(1),
             "intercept": F.lit(1),
             "rush_hour": one_if(is_rush_hour(clock_hour("arrival_time"))),
             "weekend": one_if(is_weekend("service_date")),
-            "wet_day": one_if(F.col("wet")),
+            "wet_day": one_if(F.col("wet_day")),
             "after_malfunction": one_if(F.col("stop_sequence") >= F.col("first_fault")),
         }
     )

@@ -11,11 +11,14 @@ from tramlake.functions.dates import (
     MICROS_PER_HOUR,
     MICROS_PER_MINUTE,
     MICROS_PER_SECOND,
+    MONTH,
     epoch_micros,
     epoch_seconds,
     midnight_seconds,
+    year_and_month,
 )
-from tramlake.functions.measures import DELAY_MEASURES, ratio
+from tramlake.functions.measures import DELAY_MEASURES, one_if, ratio
+from tramlake.operators.frames import newest
 from tramlake.operators.joins import lookup
 from tramlake.operators.olap import sums, totals
 from tramlake.operators.ordered import bursts, totals_around, with_previous
@@ -88,6 +91,28 @@ def time_between_malfunctions(
     return gaps.join(repeats, "tram_id", "left").fillna(0, ["repeat_faults"])
 
 
+def repair_backlog_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The repairs that were open at the end of each month, as the records stood at that time.
+
+    ``added`` and ``cleared`` say how the ``backlog`` got there from the month before. A repair that
+    was opened and closed within one month is in neither. Months without records are not listed.
+    """
+    revisions = Sources(spark, source_dir).table("malfunction_reports")
+    revisions = revisions.withColumns(year_and_month("recorded_at")).select(
+        "report_id", *MONTH, "revision", one_if(F.isnull("repair_duration_minutes")).alias("open")
+    )
+    months_so_far = Window.partitionBy("report_id").orderBy(*MONTH)
+    change = F.col("change")
+    return (
+        newest(revisions, ["report_id", *MONTH], "revision")
+        .withColumn("open", F.max_by("open", "revision").over(months_so_far))
+        .withColumn("change", F.col("open") - F.lag("open", default=0).over(months_so_far))
+        .groupBy(*MONTH)
+        .agg(F.count_if(change > 0).alias("added"), F.count_if(change < 0).alias("cleared"))
+        .withColumn("backlog", F.sum(F.expr("added - cleared")).over(Window.orderBy(*MONTH)))
+    )
+
+
 def peak_open_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day: the repairs under way, the most at one instant, and the minutes worked.
 

@@ -26,7 +26,12 @@ from tramlake.session import build_session
 from tramlake.sources.csv_files import MALFUNCTION_FILES, TRAM_FILES
 from tramlake.sources.database import TimetableDatabase
 from tramlake.sources.extract import extract_timetable_source, land_timetable, manifest
-from tramlake.sources.file_import import import_depot_files, import_driver_files
+from tramlake.sources.file_import import (
+    REQUIRED_COLUMNS,
+    import_depot_files,
+    import_driver_files,
+    import_record_files,
+)
 from tramlake.sources.tables import Sources
 from tramlake.storage.store import MissingTableError, Store
 from tramlake.streaming import calls, drivers, reports
@@ -99,6 +104,9 @@ def build_parser() -> ArgumentParser:
     option("--snapshot", type=int, required=True, help="number of the delivery")
     option = add("import-drivers", _import_drivers, "files", "landing")
     option("--export-date", type=date.fromisoformat, required=True)
+    option = add("import-records", _import_records, "files", "landing")
+    option("table", choices=REQUIRED_COLUMNS)
+    option("--delivery", required=True, help="name of the delivery, which is imported only once")
 
     option = add("load", _load, "source", "warehouse")
     option("--mode", choices=[load.FULL, load.INCREMENTAL], required=True)
@@ -158,6 +166,12 @@ def _import_drivers(spark: SparkSession, options: Namespace) -> None:
     import_driver_files(options.files, options.export_date, Store(spark, options.landing))
 
 
+def _import_records(spark: SparkSession, options: Namespace) -> None:
+    """Land a delivery of malfunction reports, weather observations or holidays."""
+    landing = Store(spark, options.landing)
+    import_record_files(options.files, options.table, options.delivery, landing)
+
+
 def _load(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load the warehouse and process its cube, or finish a load that was stopped."""
     warehouse = load.load_warehouse(

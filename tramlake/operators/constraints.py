@@ -62,6 +62,13 @@ def reject_repeated_keys(judged: DataFrame, keys: Sequence[str], reason: str) ->
     )
 
 
+def without_repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that have their key to themselves: those that ``reject_repeated_keys`` accepts."""
+    values = [F.first(name).alias(name) for name in rows.columns if name not in keys]
+    counted = rows.groupBy(*keys).agg(F.count("*").alias("_copies"), *values)
+    return counted.where("_copies = 1").drop("_copies")
+
+
 def accepted(judged: DataFrame) -> DataFrame:
     """The rows without a ``reason`` for rejection."""
     return judged.where(f"{REASON} IS NULL").drop(REASON)
@@ -89,42 +96,49 @@ def key_counts(keys: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def integer_key_counts(keys: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group: rows, distinct values of an integer ``key``, rows without one, and surplus rows.
+def integer_key_audit(keys: DataFrame, references: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group: how sound an integer primary ``key`` is, and the references to it.
 
-    Each key sets one bit of a word that it shares with its neighbours, so the exact count of
-    generated keys shuffles one row per word instead of one per key.
+    Each row of ``references`` stands for a ``count`` of them. Every key sets one bit in a word
+    that it shares with its neighbours, so the check is exact although generated keys are shuffled
+    as one row per word.
     """
-    words = keys.groupBy(*by, bucket_start("key", KEYS_PER_WORD)).agg(
-        F.count("*").alias("_rows"),
-        F.count("key").alias("_keyed"),
-        F.expr(f"BIT_COUNT(BIT_OR(SHIFTLEFT(1L, INT(PMOD(key, {KEYS_PER_WORD}))))) AS _distinct"),
-    )
-    return words.groupBy(*by).agg(
-        F.expr("SUM(_rows) AS row_count"),
-        F.expr("SUM(_distinct) AS distinct_keys"),
-        F.expr("SUM(_rows - _keyed) AS null_keys"),
-        F.expr("SUM(_keyed - _distinct) AS duplicate_rows"),
+    bit = F.expr(f"SHIFTLEFT(1L, INT(PMOD(key, {KEYS_PER_WORD})))")
+    own = keys.withColumns({"_rows": F.lit(1), "_own": bit})
+    words = (
+        stack([own, references.withColumn("_named", bit)])
+        .groupBy(*by, bucket_start("key", KEYS_PER_WORD).alias("_word"))
+        .agg(
+            F.count("_rows").alias("_rows"),
+            zero_if_null(F.sum("count")).alias("_references"),
+            *(zero_if_null(F.bit_or(bits)).alias(bits) for bits in ("_own", "_named")),
+        )
     )
-
-
-def orphan_counts(
-    children: DataFrame, parents: DataFrame, by: Sequence[str], weight: str | None = None
-) -> DataFrame:
+    findings = {
+        "row_count": "_rows",
+        "distinct_keys": "BIT_COUNT(_own)",
+        "null_keys": "IF(_word IS NULL, _rows, 0)",
+        "duplicate_rows": "IF(_word IS NULL, 0, _rows - BIT_COUNT(_own))",
+        "null_references": "IF(_word IS NULL, _references, 0)",
+        "unmatched_keys": "BIT_COUNT(_named & ~_own)",
+    }
+    return words.groupBy(*by).agg(*(F.sum(F.expr(e)).alias(name) for name, e in findings.items()))
+
+
+def orphan_counts(children: DataFrame, parents: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: child rows, those with a null ``key``, and those whose key no parent has.
 
     Both sides are counted in one aggregate instead of being joined, so hot keys shrink before the
-    shuffle and repeated parents change nothing. ``weight`` names the number of rows that each
-    child stands for, if they have been added up already.
+    shuffle and repeated parents change nothing.
     """
-    children = children.withColumn("_children", F.col(weight) if weight else F.lit(1))
-    per_key = stack([children, parents.withColumn("_parent", F.lit(1))]).groupBy(*by, "key")
-    per_key = per_key.agg(F.sum("_children").alias("_children"), F.max("_parent").alias("_parent"))
+    sides = [children.withColumn("_child", F.lit(1)), parents.withColumn("_parent", F.lit(1))]
+    per_key = stack(sides).groupBy(*by, "key")
+    per_key = per_key.agg(F.count("_child").alias("_children"), F.max("_parent").alias("_parent"))
     known = F.col("key").isNotNull()
     orphaned = known & F.col("_parent").isNull()
     rows = F.col("_children")
     return per_key.groupBy(*by).agg(
-        zero_if_null(F.sum(rows)).alias("child_rows"),
+        F.sum(rows).alias("child_rows"),
         _total_if(~known, rows).alias("null_rows"),
         _total_if(orphaned, rows).alias("orphan_rows"),
         F.count_if(orphaned).alias("orphan_keys"),

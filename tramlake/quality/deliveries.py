@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramlake.functions.text import parse_id
-from tramlake.operators.constraints import REASON, KeyViolationError, key_counts, rejected
+from tramlake.operators.constraints import REASON, KeyViolationError, key_counts
 from tramlake.operators.frames import stack
 from tramlake.operators.merge import UNCHANGED, compare
 from tramlake.sources.csv_files import MALFUNCTION_FILES, TRAM_FILES
@@ -25,7 +25,7 @@ def csv_rejected_lines(
     """Store and return every line that the tram and malfunction loaders refuse, with the reason."""
     sources = Sources(spark, source_dir)
     lines = stack(
-        rejected(loader.judged(sources)).select(
+        loader.refused(sources).select(
             F.lit(loader.layout.name).alias("source"), "file_name", "line_no", "line_text", REASON
         )
         for loader in (TRAMS, MALFUNCTIONS)

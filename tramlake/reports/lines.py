@@ -52,6 +52,36 @@ def route_month_over_month(
     )
 
 
+def kpi_change_by_route(
+    spark: SparkSession, source_dir: str, calendar: Calendar = CALENDAR
+) -> DataFrame:
+    """Why the delay KPI moved: each line's part in the change from one month to the next.
+
+    ``from_lateness`` is the delay beyond what the line's calls would have gathered at its previous
+    average. The rest, ``from_traffic``, comes from running more or less, and is the whole change
+    of a line that opened or closed. Months are compared only if the network ran in both.
+    """
+    cells = Sources(spark, source_dir).call_cells().where(calendar.holds("service_date"))
+    counted_twice = F.expr("""INLINE(ARRAY(
+        STRUCT(year, month, operations, delay_minutes AS delay, 0L AS was_run, 0 AS was_delay),
+        STRUCT(INT(year + month DIV 12) AS year, month % 12 + 1 AS month, 0L AS operations,
+               0 AS delay, operations AS was_run, delay_minutes AS was_delay)))""")
+    lines = totals(cells, ["route_id", *MONTH]).select("route_id", counted_twice)
+    lines = totals(lines, [*MONTH, "route_id"], ["operations", "delay", "was_run", "was_delay"])
+    change = F.col("delay") - F.col("was_delay")
+    in_both = (F.sum("operations") > 0) & (F.sum("was_run") > 0)
+    network = lines.groupBy(*MONTH).agg(F.when(in_both, F.sum(change)).alias("network_change"))
+    lateness = zero_if_null(F.col("delay") - ratio("was_delay", "was_run") * F.col("operations"))
+    return lines.join(network.dropna(), MONTH).select(
+        *MONTH,
+        "route_id",
+        change.cast("double").alias("change_minutes"),
+        (change - lateness).alias("from_traffic"),
+        lateness.alias("from_lateness"),
+        ratio(change, "network_change").alias("share_of_change"),
+    )
+
+
 def route_month_pivot(spark: SparkSession, source_dir: str, year: int = 2025) -> DataFrame:
     """Total delay on a year's working days: every known line down, the months across."""
     sources = Sources(spark, source_dir)

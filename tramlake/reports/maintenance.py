@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tramlake.functions import bucket_start
 from tramlake.functions.dates import MONTH, year_and_month
 from tramlake.functions.measures import (
     DELAY_MEASURES,
@@ -17,6 +18,7 @@ from tramlake.functions.measures import (
     zero_if_null,
 )
 from tramlake.operators.frames import stack
+from tramlake.operators.history import EFFECTIVE, EXPIRATION, version_in_force
 from tramlake.operators.joins import lookup
 from tramlake.operators.olap import sums, totals, with_kpi, with_share
 from tramlake.sources.schemas import CALL
@@ -100,3 +102,35 @@ def fleet_reliability_by_model(spark: SparkSession, source_dir: str) -> DataFram
         .withColumn("reports_per_1000", ratio(F.col("reports") * 1000, "operations"))
         .drop("delay_minutes")
     )
+
+
+def malfunctions_by_service_age(
+    spark: SparkSession, source_dir: str, step_days: int = 90
+) -> DataFrame:
+    """Whether trams fail more often as their last service recedes: reports per 1,000 calls by age.
+
+    A tram's services are those that any delivery of the fleet files has named. Calls and reports
+    from before the first of them are left out.
+    """
+    sources = Sources(spark, source_dir)
+    next_service = F.lead(EFFECTIVE).over(Window.partitionBy("tram_id").orderBy(EFFECTIVE))
+    services = (
+        by_fleet_number(TRAMS.delivered(sources))
+        .select("tram_id", F.col("last_service_date").alias(EFFECTIVE))
+        .dropna()
+        .distinct()
+        .withColumn(EXPIRATION, next_service)
+    )
+    events = [
+        sources.calls().selectExpr("tram_id", "service_date AS day", "1 AS operations"),
+        sources.reports().selectExpr("tram_id", "DATE(reported_at) AS day", "1 AS reports"),
+    ]
+    counts = ["operations", "reports"]
+    tram_days = totals(stack(events), ["tram_id", "day"], counts).fillna(0, counts)
+    age = bucket_start(F.datediff("day", EFFECTIVE), step_days)
+    return (
+        version_in_force(tram_days, services, "tram_id", "day", "inner")
+        .groupBy(age.alias("days_since_service"))
+        .agg(F.count_distinct("tram_id").alias("trams"), *sums(counts))
+        .withColumn("reports_per_1000", ratio(F.col("reports") * 1000, "operations"))
+    )

@@ -1,28 +1,45 @@
-"""Archiving delivered CSV files as source tables, where the dimension loaders find them."""
+"""Archiving delivered CSV files as source tables, where the loaders and reports find them."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tramlake.operators.constraints import REASON, accepted, first_reason, rejected
 from tramlake.operators.keys import highest_key
-from tramlake.sources.csv_files import CsvLayout, read_lines
+from tramlake.sources.csv_files import HEADER_LINE, CsvLayout, read_lines
+from tramlake.sources.schemas import SOURCE_SCHEMAS, SchemaMismatchError, declared_schema
 from tramlake.storage.store import Store
+from tramlake.storage.workspace import materialize
 
 DRIVER_EXPORTS = "driver_exports"
 DRIVER_FILES = CsvLayout(
     "drivers", ("driver_pesel", "driver_name", "driver_surname", "experience_category")
 )
 
+# The tables that are delivered as typed records, and the columns that a record must have.
+REQUIRED_COLUMNS = {
+    "malfunction_reports": ("report_id", "revision", "reported_at", "recorded_at"),
+    "weather": ("observed_at",),
+    "holidays": ("holiday_date",),
+}
+
 
 def import_depot_files(folder: str, layout: CsvLayout, snapshot_no: int, landing: Store) -> None:
-    """Archive every line of the files in a folder as one delivery of trams or malfunctions."""
+    """Archive every line of the files in a folder as one delivery of trams or malfunctions.
+
+    Depots reuse their file names, so the archived names begin with the delivery's number.
+    """
     lines = read_lines(landing.spark, folder).select(
-        "file_name", "line_no", F.lit(snapshot_no).alias("snapshot_no"), "line_text"
+        F.concat(F.lit(f"{snapshot_no}/"), "file_name").alias("file_name"),
+        "line_no",
+        F.lit(snapshot_no).alias("snapshot_no"),
+        "line_text",
     )
-    _archive_once(layout.source_table, str(snapshot_no), lines, landing)
+    _archive_once({layout.source_table: lines}, str(snapshot_no), landing)
 
 
 def import_driver_files(folder: str, export_date: date, landing: Store) -> None:
@@ -41,14 +58,38 @@ def import_driver_files(folder: str, export_date: date, landing: Store) -> None:
         F.lit(export_date).alias("export_date"),
         *DRIVER_FILES.fields,
     )
-    _archive_once(DRIVER_EXPORTS, export_date.isoformat(), rows, landing)
+    _archive_once({DRIVER_EXPORTS: rows}, export_date.isoformat(), landing)
+
+
+def import_record_files(folder: str, table: str, delivery: str, landing: Store) -> None:
+    """Add the files in a folder to the malfunction reports, the weather or the holidays.
+
+    Each file names the table's columns in its header and has one record per line, quoted as usual
+    in CSV. Lines that can't be converted or lack a required value go to ``<table>_quarantine``.
+    """
+    columns = declared_schema(table).names
+    lines = materialize(read_lines(landing.spark, folder))
+    text, is_header = F.rtrim("line_text", F.lit("\r")), F.col("line_no") == HEADER_LINE
+    if wrong := lines.where(is_header & (F.replace(text, F.lit('"')) != ",".join(columns))).first():
+        raise SchemaMismatchError(f"{wrong.file_name} must have the columns {', '.join(columns)}")
+    options = {"escape": '"', "columnNameOfCorruptRecord": "malformed"}
+    record = F.from_csv(text, F.lit(f"{SOURCE_SCHEMAS[table]}, malformed string"), options)
+    rules = {"malformed": F.isnotnull("record.malformed") | (text == "")}
+    rules |= {f"missing_{name}": F.isnull(f"record.{name}") for name in REQUIRED_COLUMNS[table]}
+    judged = lines.where(~is_header).withColumn("record", record)
+    judged = judged.withColumn(REASON, first_reason(rules))
+    records = accepted(judged).select(*(f"record.{name}" for name in columns))
+    refused = rejected(judged).select(F.lit(delivery).alias("delivery"), *lines.columns, REASON)
+    _archive_once({table: records, f"{table}_quarantine": refused}, delivery, landing)
 
 
-def _archive_once(table: str, delivery: str, rows: DataFrame, landing: Store) -> None:
-    """A delivery archived twice would turn each of its keys into a rejected duplicate."""
-    note = f"{table}.imported.{delivery}"
-    if note in landing.notes:
-        raise FileExistsError(f"{table} already holds delivery {delivery}")
-    if landing.folder.matches(f"{table}.parquet"):
-        raise FileExistsError(f"importing would hide {table}.parquet in {landing.path}")
-    landing.publish(landing.append(table, rows), notes={note: True})
+def _archive_once(tables: Mapping[str, DataFrame], delivery: str, landing: Store) -> None:
+    """A delivery archived twice would turn each of its keys into a duplicate."""
+    notes = {table: f"{table}.imported.{delivery}" for table in tables}
+    for table, note in notes.items():
+        if note in landing.notes:
+            raise FileExistsError(f"{table} already holds delivery {delivery}")
+        if landing.folder.matches(f"{table}.parquet"):
+            raise FileExistsError(f"importing would hide {table}.parquet in {landing.path}")
+    appended = [landing.append(table, rows) for table, rows in tables.items()]
+    landing.publish(*appended, notes=dict.fromkeys(notes.values(), True))

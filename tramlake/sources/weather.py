@@ -42,6 +42,13 @@ def with_weather(rows: DataFrame, weather: DataFrame, epoch_second: Column) -> D
     return described.drop("_moment", "_slot", "_since", "_until")
 
 
+def with_wet_day(rows: DataFrame, weather: DataFrame) -> DataFrame:
+    """Add ``wet_day``: whether any observation on the row's service date shows precipitation."""
+    wet = weather.where("precipitation_mm > 0")
+    days = wet.selectExpr("DATE(observed_at) AS service_date", "TRUE AS wet_day").distinct()
+    return lookup(rows, days, ["service_date"]).fillna(False, ["wet_day"])
+
+
 def is_wet() -> Column:
     """Whether the columns added by ``with_weather`` show rain or snow. Unknown weather is dry."""
     wet = F.col("conditions").isin(WET_CONDITIONS) | (F.col("precipitation_mm") > 0)

@@ -8,10 +8,10 @@ from tramlake.operators.history import CURRENT, EFFECTIVE, EXPIRATION, versions
 from tramlake.storage.store import Store, TableVersion
 from tramlake.streaming.job import StreamJob
 from tramlake.streaming.replay import replay
-from tramlake.streaming.state import TouchedPartitions, bucket_of
+from tramlake.streaming.state import log_and_derive
 from tramlake.warehouse.drivers import TRACKED, daily_states, invalid_exports, valid_exports
 
-DAILY_STATES = "driver_states"
+VALID_EXPORTS = "valid_exports"
 DRIVER_HISTORY = "driver_history"
 REJECTED_EXPORTS = "export_quarantine"
 
@@ -19,22 +19,19 @@ REJECTED_EXPORTS = "export_quarantine"
 def driver_history_job() -> StreamJob:
     """Keep every driver's versions current, and quarantine invalid export rows.
 
-    A row for an old date can split, move or remove versions. The job therefore stores each driver's
-    state on every export date, and derives the versions of the touched drivers from those anew.
+    A row for an old date can split, move or remove versions. The job therefore keeps all valid
+    rows, and derives the versions of the drivers in a batch from those anew.
     """
+    state = ["driver_pesel", EFFECTIVE, *TRACKED]
+
+    def history(valid: DataFrame) -> DataFrame:
+        folded = versions(daily_states(valid).select(*state), "driver_pesel", TRACKED)
+        return folded.select("driver_pesel", EFFECTIVE, EXPIRATION, *TRACKED, CURRENT)
 
     def update(exports: DataFrame, store: Store) -> list[TableVersion]:
-        bucket = bucket_of("driver_pesel")
-        state = ["driver_pesel", EFFECTIVE, *TRACKED]
-        arrived = valid_exports(exports).select(*state, "export_row_id", bucket)
-        touched = TouchedPartitions(store, arrived, ["bucket"])
-        known = touched.with_stored(DAILY_STATES, arrived)
-        states = touched.write(DAILY_STATES, daily_states(known))
-        history = versions(touched.read(states).select(*state), "driver_pesel", TRACKED)
-        history = history.select("driver_pesel", EFFECTIVE, EXPIRATION, *TRACKED, CURRENT, bucket)
+        arrived = valid_exports(exports).select(*state, "export_row_id")
         return [
-            states,
-            touched.write(DRIVER_HISTORY, history),
+            *log_and_derive(store, arrived, "driver_pesel", VALID_EXPORTS, DRIVER_HISTORY, history),
             store.append(REJECTED_EXPORTS, invalid_exports(exports)),
         ]
 
@@ -45,4 +42,4 @@ def stream_driver_history(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replay all export rows through the history job and return the final versions."""
-    return replay(driver_history_job(), spark, source_dir, output_dir).drop("bucket")
+    return replay(driver_history_job(), spark, source_dir, output_dir)

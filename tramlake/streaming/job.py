@@ -37,7 +37,17 @@ class StreamJob:
         interval: str | None = None,
         max_files_per_batch: int | None = None,
     ) -> StreamingQuery:
-        """Follow the Parquet files that appear under ``<inbox_dir>/<table>``.
+        """Follow the Parquet files that appear under ``<inbox_dir>/<table>``."""
+        streams = [
+            follow(store.spark, f"{inbox_dir}/{table}", table, max_files_per_batch)
+            for table in self.inputs
+        ]
+        return self.start_on(streams, store, interval)
+
+    def start_on(
+        self, streams: Sequence[DataFrame], store: Store, interval: str | None = None
+    ) -> StreamingQuery:
+        """Follow one stream per input, from any source that can replay a batch.
 
         With an ``interval`` the query keeps running; without one it stops once it has caught up.
         The store holds the job's tables and its checkpoint, so each job needs its own. A batch's
@@ -52,7 +62,6 @@ class StreamJob:
                 # An aggregate's state moves on only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
 
-        streams = [follow(store.spark, inbox_dir, t, max_files_per_batch) for t in self.inputs]
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(*streams)
@@ -65,10 +74,10 @@ class StreamJob:
 
 
 def follow(
-    spark: SparkSession, inbox_dir: str, table: str, max_files_per_batch: int | None = None
+    spark: SparkSession, folder: str, table: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """A source table's arriving files as a stream with the declared schema."""
+    """The files in a folder, present and future, as a stream with a source table's schema."""
     reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).option("recursiveFileLookup", True)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(f"{inbox_dir}/{table}")
+    return reader.parquet(folder)

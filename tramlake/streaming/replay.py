@@ -1,18 +1,21 @@
-"""Backfilling a stream job from stored source tables, in the order in which their rows arrived."""
+"""Backfilling a stream job from stored source tables."""
 
 from __future__ import annotations
 
+from functools import partial
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramlake.functions.dates import epoch_seconds
+from tramlake.session import run_together
 from tramlake.sources.tables import Sources
 from tramlake.storage.files import Folder
 from tramlake.storage.store import Store
 from tramlake.storage.workspace import work_folder
-from tramlake.streaming.job import LAST_BATCH, StreamJob
+from tramlake.streaming.job import LAST_BATCH, StreamJob, follow
 
-DELIVERIES = 3
+BATCHES = 3
 
 
 def replay(
@@ -20,34 +23,42 @@ def replay(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
-    deliveries: int = DELIVERIES,
+    batches: int = BATCHES,
 ) -> DataFrame:
-    """Feed a job its whole input in about equal deliveries and return its stored result.
+    """Feed a job its whole input in about equal batches and return its stored result.
 
-    After each delivery the job is started from its checkpoint, catches up and stops, as it does
-    when a scheduler runs it. ``output_dir`` must be new, or rows would count twice.
+    A table with enough files is streamed from where it lies. Any other is cut into deliveries in
+    the order in which its rows arrived; after each, the job is started from its checkpoint, catches
+    up and stops, as under a scheduler. ``output_dir`` must be new, or rows would count twice.
     """
     store = Store(spark, output_dir)
     if LAST_BATCH in store.notes:
         raise FileExistsError(f"{store.path} already holds the state of a stream job")
     sources = Sources(spark, source_dir)
     feed = Folder(spark, work_folder(spark, "replay"))
-    for table in job.inputs:
+
+    def open_stream(table: str) -> DataFrame:
         rows = sources.table(table)
-        numbered = rows.withColumn("delivery", _delivery_number(rows, deliveries))
+        files = len(rows.inputFiles())
+        if files >= batches and table not in sources.landed:
+            return follow(spark, sources.path(table), table, ceil(files / batches))
+        numbered = rows.withColumn("delivery", _delivery_number(rows, batches))
         numbered.write.partitionBy("delivery").parquet(feed.path(f"waiting/{table}"))
         # Makes the inbox, and gives even a job without any input one batch to create its tables in.
         rows.limit(0).write.parquet(feed.path(f"inbox/{table}"))
-    for number in range(deliveries):
+        return follow(spark, feed.path(f"inbox/{table}"), table)
+
+    streams = run_together(spark, *(partial(open_stream, table) for table in job.inputs))
+    for number in range(batches):
         for delivery in feed.matches(f"waiting/*/delivery={number}"):
             feed.rename(delivery, delivery.replace("waiting/", "inbox/", 1))
-        job.start(feed.path("inbox"), store).awaitTermination()
+        job.start_on(streams, store).awaitTermination()
     return store.read(job.result)
 
 
 def _delivery_number(rows: DataFrame, deliveries: int) -> Column:
     timed = "recorded_at" in rows.columns
-    arrival = (epoch_seconds("recorded_at") if timed else F.col("export_row_id")).cast("double")
+    arrival = F.expr("UNIX_DATE(DATE(recorded_at))" if timed else "export_row_id")
     shares = [number / deliveries for number in range(1, deliveries)]
     cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
     return sum(((arrival > cut).cast("int") for cut in cuts), start=F.lit(0))

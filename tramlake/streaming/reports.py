@@ -13,7 +13,7 @@ from tramlake.sources.schemas import CALL
 from tramlake.storage.store import Store, TableVersion
 from tramlake.streaming.job import StreamJob
 from tramlake.streaming.replay import replay
-from tramlake.streaming.state import TouchedPartitions, bucket_of
+from tramlake.streaming.state import TouchedPartitions, log_and_derive
 
 CURRENT_REPORTS = "current_reports"
 SEEN_CALLS = "seen_calls"
@@ -24,7 +24,9 @@ FAULT_BURSTS = "fault_bursts"
 REVISION = ["report_id", "revision"]
 FROM_CALL = ["route_id", "stop_id", "delay_minutes"]
 
-# Reports with neighbouring ids share a bucket, so a batch of recent reports touches few buckets.
+# The stored layout of the current reports. Neighbouring ids share a bucket, so a batch of recent
+# reports rewrites few of them. A bucket may be written by many tasks.
+BUCKETS = 128
 IDS_KEPT_TOGETHER = 65_536
 
 
@@ -42,7 +44,7 @@ def report_upsert_job() -> StreamJob:
             "repair_duration_minutes",
             "is_on_site_repair",
             F.isnull("repair_duration_minutes").alias("is_open"),
-            bucket_of(bucket_start("report_id", IDS_KEPT_TOGETHER)),
+            F.pmod(F.hash(bucket_start("report_id", IDS_KEPT_TOGETHER)), BUCKETS).alias("bucket"),
         )
 
     def update(revisions: DataFrame, store: Store) -> list[TableVersion]:
@@ -98,22 +100,20 @@ def fault_bursts_job(quiet_hours: int = 72, min_reports: int = 2) -> StreamJob:
 
     def prepare(revisions: DataFrame) -> DataFrame:
         return revisions.where("revision = 1 AND tram_id IS NOT NULL").select(
-            "report_id", "tram_id", epoch_micros("reported_at").alias("at"), bucket_of("tram_id")
+            "report_id", "tram_id", epoch_micros("reported_at").alias("at")
         )
 
-    def update(opened: DataFrame, store: Store) -> list[TableVersion]:
-        touched = TouchedPartitions(store, opened, ["bucket"])
-        openings = touched.write(OPENINGS, touched.with_stored(OPENINGS, opened).distinct())
-        max_gap = quiet_hours * MICROS_PER_HOUR - 1
-        chains = bursts(touched.read(openings), ["tram_id", "bucket"], "at", max_gap)
-        found = chains.where(F.col("events") >= min_reports).selectExpr(
+    def long_bursts(openings: DataFrame) -> DataFrame:
+        chains = bursts(openings.distinct(), ["tram_id"], "at", quiet_hours * MICROS_PER_HOUR - 1)
+        return chains.where(F.col("events") >= min_reports).selectExpr(
             "tram_id",
             "TIMESTAMP_MICROS(first) AS first_reported_at",
             "TIMESTAMP_MICROS(last) AS last_reported_at",
             "events AS reports",
-            "bucket",
         )
-        return [openings, touched.write(FAULT_BURSTS, found)]
+
+    def update(opened: DataFrame, store: Store) -> list[TableVersion]:
+        return log_and_derive(store, opened, "tram_id", OPENINGS, FAULT_BURSTS, long_bursts)
 
     return StreamJob(("malfunction_reports",), prepare, update, FAULT_BURSTS)
 
@@ -137,4 +137,4 @@ def stream_tram_fault_bursts(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replay all revisions through the burst job and return the bursts."""
-    return replay(fault_bursts_job(), spark, source_dir, output_dir).drop("bucket")
+    return replay(fault_bursts_job(), spark, source_dir, output_dir)

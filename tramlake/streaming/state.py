@@ -2,24 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from tramlake.functions import ColumnOrName
+from tramlake.operators.joins import lookup
 from tramlake.operators.partitions import partitions_of
 from tramlake.storage.store import Store, TableVersion
 
-# Tables without a date to partition by are spread over this many folders. The number is part of
-# their stored layout. A folder may be written by many tasks, so it does not limit parallelism.
-BUCKETS = 16
 
-
-def bucket_of(key: ColumnOrName) -> Column:
-    """The ``bucket`` partition of a key."""
-    return F.pmod(F.hash(key), F.lit(BUCKETS)).alias("bucket")
+def log_and_derive(
+    store: Store,
+    arrived: DataFrame,
+    key: str,
+    log: str,
+    result: str,
+    derive: Callable[[DataFrame], DataFrame],
+) -> list[TableVersion]:
+    """Append rows to the table ``log``, and derive the ``result`` rows of their keys anew.
+
+    ``derive`` gets all logged rows of those keys. The log itself is never rewritten.
+    """
+    logged = store.append(log, arrived)
+    touched = arrived.select(key).distinct()
+    derived = derive(lookup(store.read(logged), touched, [key], "semi"))
+    if result in store:
+        derived = derived.unionByName(lookup(store.read(result), touched, [key], "anti"))
+    return [logged, store.write(result, derived)]
 
 
 class TouchedPartitions:

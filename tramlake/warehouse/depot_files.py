@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramlake.functions.text import empty_to_null, parse_date, parse_id, without_carriage_returns
-from tramlake.operators.constraints import REASON, first_reason, reject_repeated_keys
+from tramlake.operators.constraints import REASON, first_reason
 from tramlake.sources.csv_files import MALFUNCTION_FILES, TRAM_FILES, CsvLayout
 from tramlake.sources.tables import Sources
 from tramlake.storage.store import Store
@@ -54,18 +54,12 @@ def judge_malfunction_lines(staged: DataFrame) -> DataFrame:
 
 
 def _judge(lines: DataFrame, layout: CsvLayout, key: str, rules: dict[str, Column]) -> DataFrame:
-    """Apply a file's own rules between those common to all files.
-
-    Valid lines that share an id within one delivery are all refused, even identical ones: nothing
-    says which of them is right.
-    """
+    """Apply a file's own rules after those common to all files."""
     common = {
         "field_count": F.size(layout.pieces()) < len(layout.fields),
-        "bad_id": F.isnull("_id"),
+        "bad_id": F.isnull(f"member.{key}"),
     }
-    judged = lines.withColumn("_id", F.col(f"member.{key}"))
-    judged = judged.withColumn(REASON, first_reason(common | rules))
-    return reject_repeated_keys(judged, ["snapshot_no", "_id"], "duplicate_id").drop("_id")
+    return lines.withColumn(REASON, first_reason(common | rules))
 
 
 TRAMS = SnapshotLoader(TRAM_DIM, TRAM_FILES.source_table, judge_tram_lines, TRAM_FILES)

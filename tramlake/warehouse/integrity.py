@@ -3,42 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tramlake.operators.constraints import KeyViolationError, integer_key_counts, orphan_counts
+from tramlake.operators.constraints import KeyViolationError, integer_key_audit
 from tramlake.operators.frames import literal_frame, stack
 from tramlake.storage.store import Store, TableVersion
 from tramlake.warehouse.key_totals import KEY_TOTALS, key_totals
 from tramlake.warehouse.schema import DIMENSIONS, OPERATIONS_FACT, STAR
 
 KEY_REPORT = "key_report"
-VIOLATIONS = ["null_keys", "duplicate_rows", "facts_without_key", "unmatched_facts"]
+VIOLATIONS = ["null_keys", "duplicate_rows", "null_references", "unmatched_keys"]
 
 
 def key_report(store: Store, facts: DataFrame, totals_of_facts: DataFrame) -> DataFrame:
     """One row per table of the star made of the stored dimensions and ``facts``.
 
     Each row counts the table's rows, its distinct and null primary keys, and the rows that repeat
-    a key. For a dimension it also counts the facts whose key to it is null or names no member.
+    a key. For a dimension it also counts the facts whose key to it is null, and the keys in facts
+    that name no member.
     """
     rows = {table: store.read(table.name) for table in DIMENSIONS} | {OPERATIONS_FACT: facts}
-    keys = {
-        table: frame.selectExpr(f"'{table.name}' AS table_name", f"BIGINT({table.key}) AS key")
+    keys = stack(
+        frame.selectExpr(f"'{table.name}' AS table_name", f"BIGINT({table.key}) AS key")
         for table, frame in rows.items()
-    }
-    members = stack(keys[dimension] for dimension in DIMENSIONS)
-    references = totals_of_facts.selectExpr("dimension AS table_name", "key", "operations")
-    unmatched = orphan_counts(references, members, ["table_name"], "operations").selectExpr(
-        "table_name", "null_rows AS facts_without_key", "orphan_rows AS unmatched_facts"
     )
-    primary = integer_key_counts(stack([members, keys[OPERATIONS_FACT]]), ["table_name"])
+    references = totals_of_facts.selectExpr("dimension AS table_name", "key", "operations AS count")
+    # Gives a table without any rows its line in the report.
     names = literal_frame(store.spark, [[table.name] for table in STAR], "table_name string")
-    counts = ["row_count", "distinct_keys", *VIOLATIONS]
-    return (
-        stack([names, primary, unmatched])
-        .groupBy("table_name")
-        .agg(*(F.expr(f"IFNULL(SUM({count}), 0) AS {count}") for count in counts))
-    )
+    return integer_key_audit(keys, stack([references, names]), ["table_name"])
 
 
 def require_sound_keys(store: Store, facts: DataFrame) -> TableVersion:

@@ -8,7 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramlake.operators.constraints import REASON, accepted, rejected
+from tramlake.operators.constraints import (
+    REASON,
+    accepted,
+    reject_repeated_keys,
+    rejected,
+    without_repeated_keys,
+)
 from tramlake.operators.frames import literal_frame, newest, stack
 from tramlake.operators.merge import insert_missing, upsert
 from tramlake.session import run_together
@@ -25,8 +31,11 @@ class SnapshotLoader:
     """Merges the numbered snapshots of one source table into one dimension.
 
     ``judge`` adds to each delivered row the ``member`` struct made from it and a rejection
-    ``reason``. Columns missing from the struct are left alone by the merge. CSV lines go through
-    the staging table of their ``layout`` first. ``seeds`` are members that must always exist.
+    ``reason``. Columns missing from the struct are left alone by the merge. ``seeds`` are members
+    that must always exist.
+
+    CSV lines go through the staging table of their ``layout`` first. Valid lines that share an id
+    within one delivery are all refused, even identical ones: nothing says which of them is right.
     """
 
     table: Table
@@ -56,14 +65,17 @@ class SnapshotLoader:
             self._merge(pending, last_merged, store)
         return store.read(self.table.name)
 
-    def judged(self, sources: Sources) -> DataFrame:
-        """The rows of all snapshots with their ``member`` and ``reason``. Nothing is stored."""
-        rows = sources.table(self.source)
-        return self.judge(self.layout.split(rows) if self.layout else rows)
+    def delivered(self, sources: Sources) -> DataFrame:
+        """The accepted members of every snapshot, with its number. Nothing is stored."""
+        return self._accepted(self._judged(sources))
+
+    def refused(self, sources: Sources) -> DataFrame:
+        """The refused rows of every snapshot, with the ``reason``. Nothing is stored."""
+        return self._rejected(self._judged(sources))
 
     def members(self, sources: Sources) -> DataFrame:
         """What loading an empty dimension would give, for reports that run without a warehouse."""
-        delivered = accepted(self.judged(sources)).select("snapshot_no", "member.*")
+        delivered = self.delivered(sources)
         if self.seeds:
             seeds = self._seeds(sources.spark).withColumn("snapshot_no", F.lit(BEFORE_ANY_SNAPSHOT))
             delivered = stack([delivered, seeds])
@@ -72,13 +84,30 @@ class SnapshotLoader:
     def _seeds(self, spark: SparkSession) -> DataFrame:
         return literal_frame(spark, self.seeds, self.table.ddl)
 
+    def _judged(self, sources: Sources) -> DataFrame:
+        rows = sources.table(self.source)
+        return self.judge(self.layout.split(rows) if self.layout else rows)
+
+    def _accepted(self, judged: DataFrame) -> DataFrame:
+        members = accepted(judged).select("snapshot_no", "member.*")
+        if self.layout:
+            members = without_repeated_keys(members, ["snapshot_no", self.table.key])
+        return members
+
+    def _rejected(self, judged: DataFrame) -> DataFrame:
+        if self.layout:
+            keyed = judged.withColumn("_id", F.col(f"member.{self.table.key}"))
+            judged = reject_repeated_keys(keyed, ["snapshot_no", "_id"], "duplicate_id").drop("_id")
+        return rejected(judged)
+
     def _merge(self, delivery: DataFrame, number: int | None, store: Store) -> None:
         table = self.table
         judged = self.judge(self.layout.stage(delivery, store) if self.layout else delivery)
-        members = accepted(judged).select("member.*")
-        rejects = rejected(judged).select(*delivery.columns, REASON)
+        # As a constant, the number drops out of the grouping, which can then serve the merge too.
+        members = self._accepted(judged.withColumn("snapshot_no", F.lit(number).cast("int")))
+        rejects = self._rejected(judged).select(*delivery.columns, REASON)
         target = table.stored_or_empty(store)
-        if self.seeds:
+        if self.seeds and self.progress_note not in store.notes:
             target = insert_missing(target, self._seeds(store.spark), [table.key])
         merged = table.conform(upsert(target, members, [table.key]))
         versions = run_together(
