@@ -115,7 +115,7 @@ def test_processing_stops_on_unmatched_keys_and_keeps_the_summary(spark, warehou
     summary = warehouse.version(CUBE_SUMMARY)
     stops = warehouse.read("stop_dim")
     warehouse.save("stop_dim", stops.withColumn("id_stop", F.nullif("id_stop", F.lit(3))))
-    with pytest.raises(KeyViolationError, match="stop_dim: 1 null_keys.*unmatched_facts"):
+    with pytest.raises(KeyViolationError, match="stop_dim: 1 null_keys.*1 unmatched_keys"):
         process_warehouse(warehouse)
     assert warehouse.version(CUBE_SUMMARY) == summary
 

@@ -37,8 +37,7 @@ def test_loading_in_two_steps_and_again_equals_loading_at_once(spark, awkward_di
     for offered in (Sources(spark, awkward_dir, FIRST_SNAPSHOT), sources, sources):
         stored = loader.load(offered, store)
     assert rows_of(stored) == rows_of(loader.members(sources))
-    refused = loader.judged(sources).where("reason IS NOT NULL")
-    assert store.read(loader.table.quarantine).count() == refused.count() > 0
+    assert store.read(loader.table.quarantine).count() == loader.refused(sources).count() > 0
 
 
 def test_the_catalogue_merge_keeps_the_repair_flag_and_seeds_no_malfunction(

@@ -15,7 +15,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, plan_of, rows_of, settings
-from tramlake.operators.constraints import integer_key_counts
+from tramlake.operators.constraints import integer_key_audit
 from tramlake.operators.frames import literal_frame, newest
 from tramlake.operators.graph import connected_components, shortest_paths
 from tramlake.operators.joins import join_points_to_spans, lookup
@@ -99,10 +99,22 @@ def test_lanes_take_blocks_of_keys_in_turn_without_gaps_or_overflow(spark):
     assert len(set(keys)) == 27 and keys[24][0] > 2**32
 
 
-def test_integer_key_counts_are_exact(spark):
+def test_the_audit_of_integer_keys_is_exact(spark):
     keys = [None, None, -(2**63), -65, -64, -1, -1, 0, 63, 63, 63, 64, 2**63 - 1, *range(200, 400)]
-    rows = literal_frame(spark, [("t", key) for key in keys], "name string, key bigint")
-    assert rows_of(integer_key_counts(rows, ["name"])) == [("t", 213, 208, 2, 3)]
+    named = [None, -(2**63), -66, 1, 1, 63, 399, 400, 10**12]
+    own, references = (
+        literal_frame(spark, [("t", key) for key in values], "name string, key bigint")
+        for values in (keys, named)
+    )
+    audit = integer_key_audit(own, references.withColumn("count", F.lit(7)), ["name"])
+    assert audit.drop("name").first().asDict() == {
+        "row_count": 213,
+        "distinct_keys": 208,
+        "null_keys": 2,
+        "duplicate_rows": 3,
+        "null_references": 7,
+        "unmatched_keys": 4,
+    }
 
 
 def test_checksums_ignore_row_order_but_notice_a_value_that_changes_columns(spark):
