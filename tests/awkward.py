@@ -62,6 +62,37 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     }
 
 
+def extreme_tables(seed: int = 2) -> dict[str, list[dict]]:
+    """Another such network, in which some values lie at the very limits of their types."""
+    ids = {1: 2**63 - 1, 2: -(2**63), 3: 0, 4: -1}
+    days = {DAYS[0]: date(1, 2, 1), DAYS[1]: date(1582, 10, 10), DAYS[-1]: date(9999, 1, 31)}
+    widest = Decimal("9999999.99")
+    replacements = {
+        **dict.fromkeys(["trip_id", "stop_id", "route_id", "service_id", "export_row_id"], ids),
+        "report_id": {3: 2**63 - 1, 6: -(2**63), 9: 0, 12: -1},
+        "revision": {2: -(2**31), 3: 2**31 - 1},
+        "line_no": {3: 0, 4: -(2**63), 5: 2**63 - 1},
+        "stop_sequence": {-2: -(2**15), -1: 1 - 2**15, 32_750: 2**15 - 2, 32_751: 2**15 - 1},
+        "service_date": days,
+        "export_date": {EXPORT_DAYS[0]: date(1, 1, 1), EXPORT_DAYS[-1]: date(9999, 12, 31)},
+        "delay_caused_minutes": {40: widest, -1: -widest},
+        "repair_duration_minutes": {-5: -(2**15)},
+    }
+
+    def extreme(row: dict, column: str):
+        value = row[column]
+        if isinstance(value, datetime):
+            return datetime.combine(days.get(value.date(), value.date()), value.time())
+        if column == "delay_minutes" and row["service_date"] not in days:
+            return {10: widest, -3: -widest}.get(value, value)
+        return replacements.get(column, {}).get(value, value)
+
+    return {
+        name: [{column: extreme(row, column) for column in row} for row in rows]
+        for name, rows in awkward_tables(seed).items()
+    }
+
+
 def _mostly(random: Random, usual, odd: list, rate: float = 0.06):
     return random.choice(odd) if random.random() < rate else usual
 

@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, extreme_tables
 from tests.support import NO_BROADCASTS, one_of_each, settings, write_sources
 from tramlake.session import build_session
 from tramlake.storage.store import Store
@@ -44,6 +44,11 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(spark, tmp_path_factory) -> str:
+    return write_sources(tmp_path_factory.mktemp("extreme"), **extreme_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("empty"))

@@ -5,10 +5,9 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -144,10 +143,8 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 
 def plan_of(frame: DataFrame) -> str:
-    """A frame's physical plan, as ``explain`` prints it."""
-    with redirect_stdout(StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    """A frame's physical plan, as ``explain`` would print it."""
+    return frame.sparkSession.sql("EXPLAIN FORMATTED SELECT * FROM {frame}", frame=frame).first()[0]
 
 
 def run_sql(statement: str, source_dir: str) -> tuple[list[str], list[tuple]]:

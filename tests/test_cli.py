@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shlex
 from collections.abc import Callable
 from datetime import date
 from pathlib import Path
@@ -20,7 +21,7 @@ def run(spark, capsys) -> Callable[[str], list[list[str]]]:
     """Runs a command that must succeed, and returns the cells of the rows that it prints."""
 
     def run_command(command: str) -> list[list[str]]:
-        assert main(command.split()) == 0
+        assert main(shlex.split(command)) == 0
         table = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
         return [[cell.strip() for cell in line.strip("|").split("|")] for line in table[1:]]
 
@@ -51,7 +52,13 @@ def test_from_delivered_files_to_a_cube_query(run, capsys, source_with, tmp_path
     assert run(f"reconcile --source {landing} {warehouse}") == [
         ["2024", "3", "3", "2", "1", "8.0", "7.0", "true"]
     ]
+    ranking = f"query {warehouse} --by full_time --measures delay_minutes"
+    assert run(f"{ranking} --top 1") == [["1", "08:01", "2.0"]]
+    assert run(f"{ranking} --bottom 1 --keep-empty") == [["1", "00:00", "NULL"]]
+    assert [row[0] for row in run(f"rollup clock {warehouse}")] == ["all", "category", "hour"]
     assert len(run(f"export {warehouse}")) == 2
+    statement = "SELECT MAX(model) FROM operations_fact JOIN tram_dim USING (id_tram)"
+    assert run(f"sql '{statement}' --store {tmp_path / 'warehouse'}") == [["Alpha"]]
 
     run(f"drop facts {warehouse}")
     assert main(query.split()) == 1 and "has no table" in capsys.readouterr().err

@@ -27,16 +27,18 @@ JOBS_BY_SETTING = {
         "warehouse_incremental_load",
         *SINGLE_STEPS,
     ],
+    "extreme_values": ["load_fact_incremental", *SINGLE_STEPS],
     "empty_sources": ["warehouse_incremental_load", *SINGLE_STEPS],
 }
 CASES = [(setting, name) for setting, names in JOBS_BY_SETTING.items() for name in names]
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, awkward_dir, data_dir, empty_dir):
+def outcomes(request, spark, awkward_dir, data_dir, extreme_dir, empty_dir):
     sources_and_settings = {
         "awkward_rows_far_from_utc": (awkward_dir, {"spark.sql.session.timeZone": "NZ-CHAT"}),
         "sample_network_without_broadcasts": (str(data_dir / "sf0.001"), NO_BROADCASTS),
+        "extreme_values": (extreme_dir, {}),
         "empty_sources": (empty_dir, {}),
     }
 
@@ -44,6 +46,7 @@ def outcomes(request, spark, awkward_dir, data_dir, empty_dir):
         source_dir, values = sources_and_settings[setting]
         result = jobs()[name](session_with(spark, values), source_dir)
         plan = plan_of(result)
+        assert plan.startswith("== Physical Plan ==")
         assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
         assert_matches_sql(result, sql_definition(name), source_dir, GENERATED_KEYS.get(name, ()))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import shutil
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -33,6 +33,7 @@ from tramlake.warehouse.fact_months import find_backlog
 from tramlake.warehouse.fact_rows import fact_rows, malfunctions_by_call
 from tramlake.warehouse.facts import load_facts
 from tramlake.warehouse.integrity import KEY_REPORT
+from tramlake.warehouse.key_totals import KEY_TOTALS, key_totals
 from tramlake.warehouse.lanes import Lanes
 from tramlake.warehouse.schema import OPERATIONS_FACT
 
@@ -54,9 +55,10 @@ def warehouse(spark, dimensions_dir, tmp_path) -> Store:
     return Store(spark, str(shutil.copytree(dimensions_dir, tmp_path / "warehouse")))
 
 
-def months_to_load(sources: Sources, warehouse: Store) -> list[int]:
+def months_to_load(sources: Sources, warehouse: Store, since: date | None = None) -> list[int]:
     malfunctions = malfunctions_by_call(sources.reports(), warehouse)
-    return [month for _, month in find_backlog(sources.calls(), malfunctions, warehouse).calls]
+    backlog = find_backlog(sources.calls(), malfunctions, warehouse, since)
+    return [month for _, month in backlog.calls]
 
 
 def test_late_rows_amend_their_month_and_leave_ids_and_other_months_alone(
@@ -84,6 +86,7 @@ def test_late_rows_amend_their_month_and_leave_ids_and_other_months_alone(
     assert rewritten and all("month=3" in file for file in rewritten)
     refused = rows_of(warehouse.read(OPERATIONS_FACT.quarantine), "trip_id", "reason")
     assert refused == [(1, "no_driver,no_date"), (2, "no_trip")]
+    assert rows_of(warehouse.read(KEY_TOTALS)) == rows_of(key_totals(after))
 
     assert months_to_load(sources, warehouse) == []
     assert set(load_facts(sources, warehouse).inputFiles()) == set(after.inputFiles())
@@ -120,6 +123,17 @@ def test_changed_dimensions_reopen_exactly_the_months_that_they_affect(
     assert warehouse.read(OPERATIONS_FACT.quarantine).isEmpty()
 
 
+def test_edited_calls_are_noticed_unless_the_caller_vouches_for_them(spark, source_with, warehouse):
+    first = Sources(spark, source_with(stop_times=THREE_MONTHS))
+    june = date(2024, 6, 1)
+    assert load_facts(first, warehouse, recorded_since=june).count() == 3
+    edited = call(delay=9, service_date=JANUARY)
+    late = call(sequence=2, recorded_at=datetime(2024, 6, 1))
+    sources = Sources(spark, source_with(stop_times=[edited, late, *THREE_MONTHS[1:]]))
+    assert months_to_load(sources, warehouse) == [1, 3]
+    assert months_to_load(sources, warehouse, since=june) == [3]
+
+
 def test_a_stopped_batch_leaves_no_trace_and_can_be_run_again(spark, source_with, warehouse):
     def stop() -> None:
         raise InterruptedError

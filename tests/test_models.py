@@ -215,4 +215,5 @@ def test_clusters_on_the_sample_network(spark, sample_dir):
     within = stops[PROFILE] - stops.groupby("cluster")[PROFILE].transform("mean")
     overall = stops[PROFILE] - stops[PROFILE].mean()
     assert set(stops.cluster) == {0, 1, 2, 3}
+    assert stops.groupby("cluster")[PROFILE].mean().sum(axis=1).is_monotonic_increasing
     assert (within**2).to_numpy().sum() <= 0.6 * (overall**2).to_numpy().sum()

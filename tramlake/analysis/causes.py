@@ -11,7 +11,7 @@ from tramlake.analysis.runs import turnarounds, with_malfunction_flag
 from tramlake.functions.clock import clock_hour, clock_seconds, is_rush_hour
 from tramlake.functions.dates import MONTH, is_weekend, midnight_seconds, year_and_month
 from tramlake.functions.measures import one_if, ratio, zero_if_null
-from tramlake.operators.frames import literal_frame
+from tramlake.operators.frames import literal_frame, stack
 from tramlake.operators.olap import sums, totals
 from tramlake.sources.attributes import with_day_type
 from tramlake.sources.schemas import CALL, RUN
@@ -174,13 +174,15 @@ def _traced_calls(sources: Sources) -> DataFrame:
     left_over = left_over.selectExpr(
         *CALL, "CAST(end_delay - layover_seconds / 60 AS DECIMAL(10,2)) AS left_over"
     )
-    claimed = sources.reports().selectExpr(*CALL, "delay_caused_minutes AS claimed")
-    explanations = totals(
-        left_over.unionByName(claimed, allowMissingColumns=True), CALL, ["left_over", "claimed"]
-    )
-    delay_before = F.lag(delay).over(Window.partitionBy(*RUN).orderBy("stop_sequence"))
+    claimed = sources.reports().selectExpr(*CALL, "delay_caused_minutes AS claimed").dropna()
+    # What is left over and claimed reaches its call in the run's window, which saves two joins.
+    in_run = Window.partitionBy(*RUN).orderBy("stop_sequence")
+    delay_before = F.lag(delay).over(in_run)
+    at_call = {c: F.max(c).over(in_run.rangeBetween(0, 0)) for c in ("left_over", "claimed")}
     traced = (
-        calls.join(explanations, CALL, "left")
+        stack([calls, left_over, totals(claimed, CALL, ["claimed"])])
+        .withColumns(at_call)
+        .where(delay.isNotNull())
         .withColumns({"delay_before": delay_before, "untraced": delay, "operations": F.lit(1)})
         .withColumns(year_and_month("service_date"))
     )

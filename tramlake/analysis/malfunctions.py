@@ -23,7 +23,7 @@ from tramlake.operators.joins import lookup
 from tramlake.operators.olap import sums, totals
 from tramlake.operators.ordered import bursts, totals_around, with_previous
 from tramlake.sources.schemas import CALL, RUN
-from tramlake.sources.tables import Sources, as_cells
+from tramlake.sources.tables import Sources, as_cells, with_actual_arrival
 from tramlake.storage.workspace import materialize
 
 
@@ -36,17 +36,22 @@ def malfunction_knock_on(spark: SparkSession, source_dir: str, span_minutes: int
     sources = Sources(spark, source_dir)
     # Planned times are whole seconds, so the next whole second divides them as the exact time does.
     reported = F.ceil(epoch_seconds("reported_at")).cast("bigint")
-    incidents = materialize(
-        sources.reports()
-        .join(sources.calls().select(*CALL, "stop_id"), CALL)
-        .select("report_id", *RUN, "stop_id", reported.alias("at"))
-    )
+    reports = sources.reports()
+    reported_runs = reports.select(*RUN).distinct()
+    own_calls = sources.calls().select(*CALL, "stop_id", "arrival_time", "delay_minutes")
+    own_calls = materialize(own_calls.join(reported_runs, RUN, "semi"))
+    named = own_calls.select(*CALL, "stop_id").join(reports.select(*CALL).distinct(), CALL, "semi")
+    incidents = lookup(reports, named, CALL, "inner")
+    incidents = materialize(incidents.select("report_id", *RUN, "stop_id", reported.alias("at")))
     planned = midnight_seconds("service_date") + F.col("planned_arrival")
-    calls = as_cells(sources.measured_calls()).withColumn("at", planned)
 
     found = incidents
-    for name, keys in {"everyone": ["stop_id"], "own_run": [*RUN, "stop_id"]}.items():
-        around = totals_around(incidents, calls, keys, "at", span_minutes * 60, DELAY_MEASURES)
+    for name, calls, keys in [
+        ("everyone", sources.calls(), ["stop_id"]),
+        ("own_run", own_calls, [*RUN, "stop_id"]),
+    ]:
+        cells = as_cells(with_actual_arrival(calls)).withColumn("at", planned)
+        around = totals_around(incidents, cells, keys, "at", span_minutes * 60, DELAY_MEASURES)
         around = around.select(*keys, "at", F.struct("*").alias(name))
         found = lookup(found, around, [*keys, "at"], no_larger_than=incidents)
 

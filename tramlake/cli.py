@@ -19,6 +19,7 @@ from tramlake.cube.processing import process_warehouse, publish_summary
 from tramlake.cube.star import Cube
 from tramlake.functions.measures import DELAY_MEASURES
 from tramlake.operators.constraints import KeyViolationError
+from tramlake.operators.olap import CALENDAR_HIERARCHY, CLOCK_HIERARCHY, bottom_members, top_members
 from tramlake.plans import load
 from tramlake.quality.reconciliation import reconcile
 from tramlake.reports.lines import dashboard_figures
@@ -47,6 +48,7 @@ FOLDERS = {
     "store": "folder of a warehouse or of a stream job's tables",
 }
 LAYOUTS = {layout.name: layout for layout in (TRAM_FILES, MALFUNCTION_FILES)}
+HIERARCHIES = {"calendar": CALENDAR_HIERARCHY, "clock": CLOCK_HIERARCHY}
 STREAM_JOBS = {
     "monthly-kpi": calls.monthly_kpi_job,
     "delay-windows": calls.delay_windows_job,
@@ -112,6 +114,7 @@ def build_parser() -> ArgumentParser:
     option("--mode", choices=[load.FULL, load.INCREMENTAL], required=True)
     option("--first-day", type=date.fromisoformat, default=CALENDAR.first_day)
     option("--last-day", type=date.fromisoformat, default=CALENDAR.last_day)
+    option("--recorded-since", type=date.fromisoformat, help="older calls are loaded and unedited")
     option = add("drop", _drop, "warehouse")
     option("what", choices=["facts", "warehouse"])
     add("rebuild-facts", _rebuild_facts, "source", "warehouse")
@@ -124,6 +127,12 @@ def build_parser() -> ArgumentParser:
     option("--measures", nargs="+", default=DELAY_MEASURES, metavar="MEASURE")
     option("--where", nargs="*", default=[], type=_pair, metavar="ATTRIBUTE=MEMBER")
     option("--keep-empty", action="store_true", help="list members without facts too")
+    option("--top", type=int, metavar="N", help="only the N highest in the first measure")
+    option("--bottom", type=int, metavar="N", help="only the N lowest in the first measure")
+    option = add("rollup", _rollup, "warehouse")
+    option("hierarchy", choices=HIERARCHIES)
+    option("--measures", nargs="+", default=DELAY_MEASURES, metavar="MEASURE")
+    option("--where", nargs="*", default=[], type=_pair, metavar="ATTRIBUTE=MEMBER")
     option = add("dashboard", _dashboard, "source")
     option("--year", type=int, required=True)
     option("--route", type=int)
@@ -140,6 +149,8 @@ def build_parser() -> ArgumentParser:
 
     option = add("show", _show, "store")
     option("table")
+    option = add("sql", _sql, "store")
+    option("statement")
     option = add("compact", _compact, "store")
     option("table")
     add("unused", _unused, "store")
@@ -180,6 +191,7 @@ def _load(spark: SparkSession, options: Namespace) -> DataFrame:
         options.warehouse,
         options.mode,
         calendar=Calendar(options.first_day, options.last_day),
+        recorded_since=options.recorded_since,
         observer=lambda task, event: sys.stderr.write(f"{task} {event}\n"),
     )
     return warehouse.read(KEY_REPORT)
@@ -216,14 +228,24 @@ def _export(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show measures of the cube by any attributes."""
-    where: dict[str, list[str]] = {}
-    for attribute, member in options.where:
-        where.setdefault(attribute, []).append(member)
+    if options.top and options.bottom:
+        raise ValueError("choose either --top or --bottom")
     cube = Cube(Store(spark, options.warehouse))
-    cells = cube.query(options.by, options.measures, where, options.keep_empty)
+    cells = cube.query(options.by, options.measures, _slicer(options.where), options.keep_empty)
+    if count := options.top or options.bottom:
+        leading = top_members if options.top else bottom_members
+        return leading(cells, count, options.measures[0], options.by)
     return cells.orderBy(*options.by) if options.by else cells
 
 
+def _rollup(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show measures of the cube at every level of a hierarchy."""
+    hierarchy = HIERARCHIES[options.hierarchy]
+    cube = Cube(Store(spark, options.warehouse))
+    levels = cube.rollup(hierarchy, options.measures, _slicer(options.where))
+    return levels.orderBy(*hierarchy.columns)
+
+
 def _dashboard(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show the monthly dashboard figures of a year, a line and a stop."""
     figures = dashboard_figures(spark, options.source, options.year, options.route, options.stop)
@@ -258,6 +280,12 @@ def _show(spark: SparkSession, options: Namespace) -> DataFrame:
     return Store(spark, options.store).read(options.table)
 
 
+def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run a Spark SQL query over the stored tables."""
+    Store(spark, options.store).create_views()
+    return spark.sql(options.statement)
+
+
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite a stored table that consists of many small pieces."""
     Store(spark, options.store).compact(options.table)
@@ -276,6 +304,10 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _slicer(pairs: Sequence[tuple[str, str]]) -> dict[str, list[str]]:
+    return {name: [member for other, member in pairs if other == name] for name, _ in pairs}
+
+
 def _value_like(default: Any, text: str) -> Any:
     """A parameter's value: JSON or plain text, an ISO date, or two dates around ``..``."""
     if isinstance(default, Calendar):

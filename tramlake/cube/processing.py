@@ -9,7 +9,7 @@ from tramlake.operators.frames import literal_frame, stack
 from tramlake.operators.olap import totals
 from tramlake.storage.store import Store
 from tramlake.warehouse.integrity import require_sound_keys
-from tramlake.warehouse.key_totals import CORE_MEASURES, KEY_TOTALS
+from tramlake.warehouse.key_totals import CORE_MEASURES, KEY_TOTALS, key_totals
 from tramlake.warehouse.schema import (
     DATE_DIM,
     DRIVER_DIM,
@@ -69,5 +69,6 @@ def process_warehouse(warehouse: Store) -> DataFrame:
 
     On a null, duplicate or unmatched key the old ones stay, and KeyViolationError is raised.
     """
-    warehouse.publish(require_sound_keys(warehouse, warehouse.read(OPERATIONS_FACT.name)))
+    facts = warehouse.read(OPERATIONS_FACT.name)
+    warehouse.publish(require_sound_keys(warehouse, facts, key_totals(facts)))
     return publish_summary(warehouse)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramlake.analysis.runs import with_malfunction_flag
-from tramlake.functions.clock import clock_seconds
+from tramlake.functions.clock import clock_seconds, is_rush_hour
 from tramlake.functions.dates import midnight_seconds
 from tramlake.models.fitting import TRAINING_ENDS, Features, with_probability
 from tramlake.operators.joins import lookup
@@ -68,7 +68,8 @@ def predict_run_malfunction(
 ) -> DataFrame:
     """The risk that each run from ``training_ends`` on has a malfunction.
 
-    It rests on what is known before the run starts: the tram's model and age, and the weather.
+    It rests on what is known before the run starts: the tram's model and age, the planned start,
+    and the weather.
     """
     sources = Sources(spark, source_dir)
     runs = sources.calls().groupBy(*RUN)
@@ -85,6 +86,7 @@ def predict_run_malfunction(
     features = Features(
         numbers={
             "tram_age": F.greatest(F.least(age, F.lit(2 * TYPICAL_TRAM_AGE)), F.lit(0)),
+            "rush_hour": is_rush_hour(F.expr("planned_start DIV 3600 % 24")),
             "wet": is_wet(),
             "severe_weather": F.col("conditions").isin("heavy rain", "snow"),
         },

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+import numpy as np
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,11 +13,13 @@ from pyspark.sql import functions as F
 from tramlake.functions.clock import AFTERNOON_PEAK, MORNING_PEAK, clock_hour
 from tramlake.functions.measures import ratio
 from tramlake.operators.olap import totals
+from tramlake.session import run_together
 from tramlake.sources.tables import Sources, as_cells
 from tramlake.storage.workspace import materialize
 
 PROFILE = ["morning_delay", "afternoon_delay", "other_delay"]
-SEEDS = range(20)
+STARTS = 3
+MOST_STARTS = 21
 
 
 def stop_profiles(sources: Sources) -> DataFrame:
@@ -34,19 +39,29 @@ def stop_profiles(sources: Sources) -> DataFrame:
 
 
 def cluster_stop_profiles(spark: SparkSession, source_dir: str, clusters: int = 4) -> DataFrame:
-    """Each stop's delay profile and its k-means ``cluster``, numbered from 0.
+    """Each stop's delay profile and its ``cluster``, numbered from 0 for the least delayed.
 
-    A start that leaves a cluster empty is tried again with the next seed. With no more distinct
-    profiles than clusters, each profile is a cluster.
+    K-means can get stuck around a few outlying stops, so it is started several times and the
+    tightest grouping without an empty cluster is kept. With no more distinct profiles than
+    clusters, each profile is a cluster.
     """
     profiles = materialize(stop_profiles(Sources(spark, source_dir)))
     distinct = profiles.select(*PROFILE).distinct()
     if distinct.count() <= clusters:
-        numbered = distinct.withColumn("cluster", F.row_number().over(Window.orderBy(*PROFILE)) - 1)
+        by_delay = Window.orderBy(F.expr(" + ".join(PROFILE)), *PROFILE)
+        numbered = distinct.withColumn("cluster", F.row_number().over(by_delay) - 1)
         return profiles.join(numbered, PROFILE).select("stop_id", *PROFILE, "cluster")
     points = VectorAssembler(inputCols=PROFILE, outputCol="features").transform(profiles)
-    for seed in SEEDS:
-        model = KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(points)
-        if all(model.summary.clusterSizes):
-            return model.transform(points).drop("features")
-    raise RuntimeError(f"k-means left a cluster empty in all of {len(SEEDS)} starts")
+    model = _tightest_model(points, clusters)
+    ranks = np.sum(model.clusterCenters(), axis=1).argsort().argsort().tolist()
+    cluster = F.lit(ranks)[F.col("prediction")].alias("cluster")
+    return model.transform(points).select("stop_id", *PROFILE, cluster)
+
+
+def _tightest_model(points: DataFrame, clusters: int) -> KMeansModel:
+    for first_seed in range(0, MOST_STARTS, STARTS):
+        starts = [KMeans(k=clusters, seed=first_seed + n) for n in range(STARTS)]
+        models = run_together(points.sparkSession, *(partial(each.fit, points) for each in starts))
+        if complete := [model for model in models if all(model.summary.clusterSizes)]:
+            return min(complete, key=lambda model: model.summary.trainingCost)
+    raise RuntimeError(f"k-means left a cluster empty in all of {MOST_STARTS} starts")

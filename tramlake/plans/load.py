@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -48,6 +49,7 @@ def load_warehouse(
     *,
     snapshot: Snapshot | None = None,
     calendar: Calendar = CALENDAR,
+    recorded_since: date | None = None,
     stages: tuple[tuple[str, ...], ...] = STAGES,
     observer: Observer = lambda task, event: None,
 ) -> Store:
@@ -58,15 +60,19 @@ def load_warehouse(
     the warehouse, so a load that was stopped goes on where it left off when it is started again
     with the same arguments.
 
+    ``recorded_since`` spares an incremental load the scan of old calls: it says that those recorded
+    before that day are loaded already and have not been edited.
+
     ``observer`` is told each task's name and progress, and can stop the load by raising.
     """
     if mode not in (FULL, INCREMENTAL):
         raise ValueError(f"mode must be {FULL} or {INCREMENTAL}, not {mode}")
     warehouse = Store(spark, warehouse_dir)
-    tasks = _tasks(Sources(spark, source_dir, snapshot), warehouse, calendar, observer)
+    sources = Sources(spark, source_dir, snapshot)
+    tasks = _tasks(sources, warehouse, calendar, recorded_since, observer)
     nothing_finished = {_finished_note(task): None for task in tasks}
 
-    request = f"{mode} load of {source_dir}, {snapshot}, {calendar}"
+    request = f"{mode} load of {source_dir}, {snapshot}, {calendar}, since {recorded_since}"
     if warehouse.notes.get(UNFINISHED_LOAD) != request:
         if mode == FULL:
             drop_warehouse(warehouse)
@@ -108,16 +114,20 @@ def rebuild_facts(sources: Sources, warehouse: Store) -> None:
 
 
 def _tasks(
-    sources: Sources, warehouse: Store, calendar: Calendar, observer: Observer
+    sources: Sources,
+    warehouse: Store,
+    calendar: Calendar,
+    recorded_since: date | None,
+    observer: Observer,
 ) -> dict[str, Callable[[], object]]:
     """All load tasks. Each may be repeated, in case a stop comes just before it is recorded."""
-    facts_written = partial(observer, OPERATIONS_FACT.name, WRITTEN)
+    on_written = partial(observer, OPERATIONS_FACT.name, WRITTEN)
     return {
         DATE_DIM.name: partial(load_dates, sources, warehouse, calendar),
         TIME_DIM.name: partial(load_times, warehouse),
         **{each.table.name: partial(each.load, sources, warehouse) for each in SNAPSHOT_LOADERS},
         DRIVER_DIM.name: lambda: load_drivers(sources.table("driver_exports"), warehouse),
-        OPERATIONS_FACT.name: partial(load_facts, sources, warehouse, facts_written),
+        OPERATIONS_FACT.name: partial(load_facts, sources, warehouse, recorded_since, on_written),
         CUBE_SUMMARY: partial(publish_summary, warehouse),
     }
 

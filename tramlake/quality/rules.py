@@ -45,7 +45,11 @@ def foreign_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
     children, parents = [], [every_relation]
     for relation, (child, parent, columns) in RELATIONS.items():
         children.append(_keys(tables[child], relation, columns))
-        parents.append(_keys(tables[parent], relation, columns))
+        candidates = tables[parent]
+        if columns == CALL:
+            # Reports name few of the calls, and the others need not be counted.
+            candidates = candidates.join(tables[child].select(*CALL).distinct(), CALL, "semi")
+        parents.append(_keys(candidates, relation, columns))
     return orphan_counts(stack(children), stack(parents), ["relation"])
 
 

@@ -93,6 +93,11 @@ class Store:
             opened = self._opened[version.name] = version, self._open(version)
         return opened[1]
 
+    def create_views(self) -> None:
+        """Make each published table a temporary view of its own name, for ``spark.sql``."""
+        for name in self.tables:
+            self.read(name).createOrReplaceTempView(name)
+
     def size(self, name: str) -> int:
         """The stored bytes of a published table."""
         return sum(map(self.folder.size, self.version(name).folders))

@@ -2,59 +2,90 @@
 
 Sources offer their whole history to every load, yet most of it never changes. A month is loaded
 only if what its facts are made from differs from the last time, or if new dimension members have
-changed the verdict on one of its quarantined calls. Finding out takes one scan of the calls and
-no shuffle of them.
+changed the verdict on one of its quarantined calls. Finding out takes no shuffle of the calls.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.operators.constraints import REASON
 from tramlake.operators.history import EFFECTIVE
-from tramlake.operators.partitions import Checksum, Month, month_checksums, months_of
+from tramlake.operators.partitions import Checksum, Month, in_months, month_checksums, months_of
 from tramlake.session import run_together
 from tramlake.storage.store import Store
 from tramlake.warehouse.call_keys import CallKeys, missing_keys
 from tramlake.warehouse.schema import DRIVER_DIM, OPERATIONS_FACT
 
-LOADED_CHECKSUMS = f"{OPERATIONS_FACT.name}.checksums"
+LOADED_MONTHS = f"{OPERATIONS_FACT.name}.months"
+
+
+class MonthInput(NamedTuple):
+    """What a month's facts are made from: its calls, and its malfunctions and driver versions."""
+
+    year: int
+    month: int
+    calls: int
+    calls_hash: int
+    context_hash: int
 
 
 @dataclass(frozen=True)
 class Backlog:
-    """The months to load with their numbers of ``calls``, and the ``checksums`` to record then."""
+    """The months to load with their numbers of ``calls``, and all ``inputs`` to record then."""
 
     calls: dict[Month, int]
-    checksums: dict[str, int]
+    inputs: list[MonthInput]
 
 
-def find_backlog(calls: DataFrame, malfunctions: DataFrame, store: Store) -> Backlog:
-    """Compare each month's calls, malfunctions and driver versions with those last loaded."""
+def find_backlog(
+    calls: DataFrame, malfunctions: DataFrame, store: Store, recorded_since: date | None = None
+) -> Backlog:
+    """Compare each month's calls, malfunctions and driver versions with those last loaded.
+
+    All calls are scanned, unless the caller vouches that those recorded before ``recorded_since``
+    are loaded and unchanged. Then only the months with later ones are.
+    """
+    recorded = store.notes[LOADED_MONTHS] if OPERATIONS_FACT.name in store else []
+    loaded = {(entry.year, entry.month): entry for entry in map(MonthInput._make, recorded)}
     versions = store.read(DRIVER_DIM.name).select(DRIVER_DIM.key, *DRIVER_DIM.identity)
-    loaded = store.notes.get(LOADED_CHECKSUMS, {}) if OPERATIONS_FACT.name in store else {}
     of_calls, of_malfunctions, of_versions, retried = run_together(
         store.spark,
-        lambda: month_checksums(calls, "service_date"),
+        lambda: _call_checksums(calls, loaded, recorded_since),
         lambda: month_checksums(malfunctions, "service_date"),
         lambda: month_checksums(versions, EFFECTIVE),
         lambda: _retry_quarantine(store) if loaded else set(),
     )
-    backlog = Backlog({}, dict(loaded))
+    offered = {}
     # A driver version can apply to the calls of its own month and of all later ones.
     versions_so_far = 0
     for month in sorted({*of_calls, *of_versions}):
         versions_so_far ^= of_versions.get(month, Checksum()).hash
         if month in of_calls:
-            name = "{}-{:02d}".format(*month)
-            reported = of_malfunctions.get(month, Checksum()).hash
-            backlog.checksums[name] = of_calls[month].hash ^ reported ^ versions_so_far
-            if month in retried or backlog.checksums[name] != loaded.get(name):
-                backlog.calls[month] = of_calls[month].rows
-    return backlog
+            context = versions_so_far ^ of_malfunctions.get(month, Checksum()).hash
+            offered[month] = MonthInput(*month, *of_calls[month], context)
+    changed = {
+        month: made_from.calls
+        for month, made_from in offered.items()
+        if made_from != loaded.get(month) or month in retried
+    }
+    return Backlog(changed, sorted((loaded | offered).values()))
+
+
+def _call_checksums(
+    calls: DataFrame, loaded: dict[Month, MonthInput], recorded_since: date | None
+) -> dict[Month, Checksum]:
+    if not (loaded and recorded_since):
+        return month_checksums(calls, "service_date")
+    recent = calls.where(F.col("recorded_at") >= F.lit(recorded_since).cast("timestamp_ntz"))
+    their_months = calls.where(in_months(months_of(recent, "service_date"), "service_date"))
+    vouched_for = {month: Checksum(last.calls, last.calls_hash) for month, last in loaded.items()}
+    return vouched_for | month_checksums(their_months, "service_date")
 
 
 def _retry_quarantine(store: Store) -> set[Month]:

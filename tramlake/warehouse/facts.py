@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -14,28 +15,33 @@ from tramlake.sources.tables import Sources
 from tramlake.storage.store import Store, TableVersion
 from tramlake.storage.workspace import materialize
 from tramlake.warehouse.call_keys import CallKeys
-from tramlake.warehouse.fact_months import LOADED_CHECKSUMS, find_backlog
+from tramlake.warehouse.fact_months import LOADED_MONTHS, find_backlog
 from tramlake.warehouse.fact_rows import fact_rows, malfunctions_by_call, new_or_amended
 from tramlake.warehouse.integrity import require_sound_keys
+from tramlake.warehouse.key_totals import KEY_TOTALS, key_totals
 from tramlake.warehouse.lanes import Lanes
 from tramlake.warehouse.schema import OPERATIONS_FACT
 
 
 def load_facts(
-    sources: Sources, store: Store, before_publishing: Callable[[], None] = lambda: None
+    sources: Sources,
+    store: Store,
+    recorded_since: date | None = None,
+    before_publishing: Callable[[], None] = lambda: None,
 ) -> DataFrame:
     """Bring the fact table up to date against the stored dimensions, and return the facts.
 
-    Only the months that may have changed are worked on, and calls that were quarantined earlier
+    Only the months that ``find_backlog`` names are worked on, and calls that were quarantined
     get another chance. Stored facts keep their identity key; new ones are numbered after the
     highest. Facts, quarantine and key totals are written and checked first and then published in
     one commit, so a load that fails or is stopped leaves no trace and can simply be run again.
     """
     # Written out so that their true size decides how they are joined.
     malfunctions = materialize(malfunctions_by_call(sources.reports(), store))
-    backlog = find_backlog(sources.calls(), malfunctions, store)
+    backlog = find_backlog(sources.calls(), malfunctions, store, recorded_since)
     loaded_before = OPERATIONS_FACT.name in store
     in_backlog = in_months(backlog.calls, "service_date")
+    backlog_folders = in_partitions(backlog.calls, MONTH)
     calls = CallKeys(sources.calls().where(in_backlog), store)
 
     def write_facts() -> TableVersion:
@@ -45,7 +51,7 @@ def load_facts(
             return store.write(OPERATIONS_FACT.name, OPERATIONS_FACT.conform(offered), MONTH)
         stored = store.read(OPERATIONS_FACT.name)
         offered = fact_rows(calls, malfunctions, lanes, highest_key(stored, OPERATIONS_FACT.key))
-        changes = new_or_amended(offered, stored.where(in_partitions(backlog.calls, MONTH)), lanes)
+        changes = new_or_amended(offered, stored.where(backlog_folders), lanes)
         return _rewrite_months(materialize(OPERATIONS_FACT.conform(changes)), store)
 
     def write_quarantine() -> TableVersion:
@@ -55,9 +61,12 @@ def load_facts(
         return store.write(OPERATIONS_FACT.quarantine, refused)
 
     facts, quarantine = run_together(store.spark, write_facts, write_quarantine)
-    key_totals = require_sound_keys(store, store.read(facts))
+    totals = key_totals(store.read(facts).where(backlog_folders))
+    if loaded_before:
+        totals = store.read(KEY_TOTALS).where(~backlog_folders).unionByName(totals)
+    checked_totals = require_sound_keys(store, store.read(facts), totals)
     before_publishing()
-    store.publish(facts, quarantine, key_totals, notes={LOADED_CHECKSUMS: backlog.checksums})
+    store.publish(facts, quarantine, checked_totals, notes={LOADED_MONTHS: backlog.inputs})
     return store.read(OPERATIONS_FACT.name)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tramlake.operators.constraints import KeyViolationError, integer_key_audit
 from tramlake.operators.frames import literal_frame, stack
 from tramlake.storage.store import Store, TableVersion
-from tramlake.warehouse.key_totals import KEY_TOTALS, key_totals
+from tramlake.warehouse.key_totals import KEY_TOTALS
 from tramlake.warehouse.schema import DIMENSIONS, OPERATIONS_FACT, STAR
 
 KEY_REPORT = "key_report"
@@ -32,12 +32,12 @@ def key_report(store: Store, facts: DataFrame, totals_of_facts: DataFrame) -> Da
     return integer_key_audit(keys, stack([references, names]), ["table_name"])
 
 
-def require_sound_keys(store: Store, facts: DataFrame) -> TableVersion:
+def require_sound_keys(store: Store, facts: DataFrame, totals_of_facts: DataFrame) -> TableVersion:
     """Publish the key report, then raise KeyViolationError if it shows any violation.
 
-    Returns the key totals that the check was made on, for the caller to publish with the facts.
+    The key totals are written on the way, and returned for the caller to publish with the facts.
     """
-    written = store.write(KEY_TOTALS, key_totals(facts))
+    written = store.write(KEY_TOTALS, totals_of_facts)
     report = store.save(KEY_REPORT, key_report(store, facts, store.read(written)))
     problems = [
         f"{row.table_name}: {row[violation]} {violation}"
