@@ -60,6 +60,7 @@ def test_from_delivered_files_to_a_cube_query(run, capsys, source_with, tmp_path
     statement = "SELECT MAX(model) FROM operations_fact JOIN tram_dim USING (id_tram)"
     assert run(f"sql '{statement}' --store {tmp_path / 'warehouse'}") == [["Alpha"]]
 
+    assert main(f"{query} --where year=soon".split()) == 1 and "'soon'" in capsys.readouterr().err
     run(f"drop facts {warehouse}")
     assert main(query.split()) == 1 and "has no table" in capsys.readouterr().err
     run(f"rebuild-facts --source {landing} {warehouse}")
@@ -76,11 +77,26 @@ def test_a_job_takes_parameters_and_writes_its_result(spark, run, source_with, t
     assert run(f"dashboard {source} --year 2024 --route 1")[2][:5] == ["3", "1", "NULL", "3", "8.0"]
 
 
+def test_a_stored_summary_is_refreshed_from_a_given_snapshot(run, source_with, tmp_path):
+    refresh = f"run refresh_cube_after_load --set summary_dir={tmp_path / 'sum'} first=1@2024-04-01"
+    march = ["2024", "3", "1", "1", "3", "8.0", "false"]
+    assert run(f"{refresh} --source {source_with(stop_times=CALLS)}") == [march]
+    only_april = source_with(stop_times=[call(service_date=date(2024, 4, 1))])
+    april = ["2024", "4", "1", "1", "1", "0.0", "true"]
+    assert sorted(run(f"{refresh} --source {only_april}")) == [march, april]
+
+
 def test_an_unknown_parameter_is_refused_with_the_known_ones(spark, empty_dir, capsys):
     assert main(["run", "operations_per_month", "--source", empty_dir, "--set", "day=1"]) == 1
     assert "has no parameter day, only ['year']" in capsys.readouterr().err
 
 
+def test_a_missing_source_is_reported_in_one_line(spark, tmp_path, capsys):
+    assert main(["run", "operations_per_month", "--source", str(tmp_path)]) == 1
+    (message,) = capsys.readouterr().err.splitlines()
+    assert message.startswith("tramlake run:") and "stop_times.parquet" in message
+
+
 def test_a_stream_job_catches_up_and_its_table_can_be_compacted(run, source_with, tmp_path):
     for number, row in enumerate([*CALLS, call(service_date=date(2044, 1, 1))]):
         write_table(tmp_path / "stop_times" / f"{number}.parquet", "stop_times", [row])

@@ -87,6 +87,11 @@ def test_facts_are_not_started_when_a_dimension_fails(spark, tmp_path):
     assert ("trip_dim", FINISHED) in events and (FACT, STARTED) not in events
 
 
+def test_a_warehouse_in_the_source_folder_is_refused(spark, empty_dir):
+    with pytest.raises(ValueError, match="folder of its own"):
+        load_warehouse(spark, empty_dir, f"{empty_dir}/")
+
+
 def test_an_unknown_mode_is_refused(spark, empty_dir):
     with pytest.raises(ValueError, match="mode must be"):
         load_warehouse(spark, empty_dir, mode="partial")

@@ -153,6 +153,13 @@ def test_malfunction_risk_rises_with_the_age_of_the_tram(spark, source_with):
     assert 0.4 < risk[0] < 0.6 and 0 < risk[1] < risk[2] < 0.1
 
 
+def test_a_single_training_run_without_a_malfunction_is_enough(spark, source_with):
+    calls = [call(1, n, n, service_date=day) for day in (PAST, HELD_OUT) for n in (5, 6)]
+    source_dir = source_with(stop_times=calls)
+    assert rows_of(predict_final_delay(spark, source_dir), "predicted_delay") == [(6,)]
+    assert rows_of(predict_run_malfunction(spark, source_dir), "risk") == [(0,)]
+
+
 def test_the_forecast_learns_lines_and_weekends_but_not_the_coming_year(spark, source_with):
     days = [date(2024, 1, 1) + timedelta(n) for n in range(366)]
     calls = [

@@ -19,7 +19,7 @@ from tramlake.functions.dates import (
 )
 from tramlake.functions.measures import DELAY_MEASURES, one_if, ratio
 from tramlake.operators.frames import newest
-from tramlake.operators.joins import lookup
+from tramlake.operators.joins import lookup, lookup_in_large
 from tramlake.operators.olap import sums, totals
 from tramlake.operators.ordered import bursts, totals_around, with_previous
 from tramlake.sources.schemas import CALL, RUN
@@ -40,8 +40,7 @@ def malfunction_knock_on(spark: SparkSession, source_dir: str, span_minutes: int
     reported_runs = reports.select(*RUN).distinct()
     own_calls = sources.calls().select(*CALL, "stop_id", "arrival_time", "delay_minutes")
     own_calls = materialize(own_calls.join(reported_runs, RUN, "semi"))
-    named = own_calls.select(*CALL, "stop_id").join(reports.select(*CALL).distinct(), CALL, "semi")
-    incidents = lookup(reports, named, CALL, "inner")
+    incidents = lookup_in_large(reports, own_calls.select(*CALL, "stop_id"), CALL, "inner")
     incidents = materialize(incidents.select("report_id", *RUN, "stop_id", reported.alias("at")))
     planned = midnight_seconds("service_date") + F.col("planned_arrival")
 

@@ -11,6 +11,7 @@ from datetime import date
 from decimal import Decimal
 from typing import Any
 
+from pyspark.errors import AnalysisException, DateTimeException, NumberFormatException
 from pyspark.sql import DataFrame, SparkSession
 
 from tramlake import catalogue
@@ -33,7 +34,7 @@ from tramlake.sources.file_import import (
     import_driver_files,
     import_record_files,
 )
-from tramlake.sources.tables import Sources
+from tramlake.sources.tables import Snapshot, Sources
 from tramlake.storage.store import MissingTableError, Store
 from tramlake.streaming import calls, drivers, reports
 from tramlake.warehouse.calendar import CALENDAR, Calendar
@@ -58,7 +59,17 @@ STREAM_JOBS = {
     "fault-bursts": reports.fault_bursts_job,
     "driver-history": drivers.driver_history_job,
 }
-REFUSALS = (KeyViolationError, MissingTableError, FileExistsError, ValueError)
+
+# Errors that the request or the data is to blame for. They are reported without a stack trace.
+REFUSALS = (
+    KeyViolationError,
+    MissingTableError,
+    FileExistsError,
+    ValueError,
+    AnalysisException,
+    DateTimeException,
+    NumberFormatException,
+)
 
 Handler = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -73,7 +84,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         result = options.handler(build_session(options.master), options)
     except REFUSALS as refusal:
-        print(f"tramlake {options.command}: {refusal}", file=sys.stderr)
+        first_line, _, _ = str(refusal).strip().partition("\n")
+        print(f"tramlake {options.command}: {first_line}", file=sys.stderr)
         return 1
     if result is not None and options.output:
         result.write.parquet(options.output)
@@ -309,7 +321,10 @@ def _slicer(pairs: Sequence[tuple[str, str]]) -> dict[str, list[str]]:
 
 
 def _value_like(default: Any, text: str) -> Any:
-    """A parameter's value: JSON or plain text, an ISO date, or two dates around ``..``."""
+    """A parameter: JSON, plain text, a date, ``<date>..<date>`` or ``<number>@<date>``."""
+    if isinstance(default, Snapshot):
+        number, _, taken_on = text.partition("@")
+        return Snapshot(int(number), date.fromisoformat(taken_on))
     if isinstance(default, Calendar):
         first_day, _, last_day = text.partition("..")
         return Calendar(date.fromisoformat(first_day), date.fromisoformat(last_day))

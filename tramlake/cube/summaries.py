@@ -81,15 +81,20 @@ def _monthly_totals(cells: DataFrame, refreshed: bool) -> DataFrame:
 
 
 def refresh_cube_after_load(
-    spark: SparkSession, source_dir: str, first: Snapshot = FIRST_SNAPSHOT
+    spark: SparkSession,
+    source_dir: str,
+    summary_dir: str | None = None,
+    first: Snapshot = FIRST_SNAPSHOT,
 ) -> DataFrame:
-    """Summarise the calls of the ``first`` snapshot, then refresh the months that got later ones.
+    """Refresh the months of the stored summary that got calls after the ``first`` snapshot.
 
-    Returns the stored summary. ``refreshed`` marks the months that were written again.
+    If there is no summary yet, that snapshot is summarised first. Returns the stored summary, in
+    which ``refreshed`` marks the months that were written again.
     """
     cells = Sources(spark, source_dir).call_cells()
-    store = Store(spark)
-    build_monthly_summary(cells.where(first.holds(cells)), store)
+    store = Store(spark, summary_dir)
+    if MONTHLY_SUMMARY not in store:
+        build_monthly_summary(cells.where(first.holds(cells)), store)
     refresh_monthly_summary(cells, cells.where(~first.holds(cells)), store)
     summary = store.read(MONTHLY_SUMMARY)
     return summary.select(*MONTHLY_GRAIN, "operations", as_double("delay_minutes"), "refreshed")
@@ -98,11 +103,12 @@ def refresh_cube_after_load(
 def report_from_summaries(
     spark: SparkSession,
     source_dir: str,
+    summary_dir: str | None = None,
     stored: Sequence[Sequence[str]] = STANDARD_SUMMARIES,
     requests: Sequence[str] = STANDARD_REQUESTS,
 ) -> DataFrame:
     """Store some summaries, then total the calls by each requested column from the best source."""
-    summaries = Summaries(Store(spark), Sources(spark, source_dir).call_cells())
+    summaries = Summaries(Store(spark, summary_dir), Sources(spark, source_dir).call_cells())
     run_together(spark, *(partial(summaries.build, by) for by in stored))
     return stack(
         summaries.answer([request]).select(

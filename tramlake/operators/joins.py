@@ -52,6 +52,17 @@ def lookup(
     return matched.drop("_salt", *renamed.values())
 
 
+def lookup_in_large(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A ``lookup`` in a table that is far larger than ``rows``, and too large to copy per salt.
+
+    The table is first cut down to the distinct keys in use, a join in which no key can be hot.
+    """
+    in_use = table.join(rows.select(*keys).distinct(), list(keys), "semi")
+    return lookup(rows, in_use, keys, how, no_larger_than=rows)
+
+
 def join_points_to_spans(
     points: DataFrame, spans: DataFrame, keys: Sequence[str], at: str, widths: Sequence[int]
 ) -> DataFrame:

@@ -69,6 +69,8 @@ def load_warehouse(
         raise ValueError(f"mode must be {FULL} or {INCREMENTAL}, not {mode}")
     warehouse = Store(spark, warehouse_dir)
     sources = Sources(spark, source_dir, snapshot)
+    if sources.landed.path == warehouse.path:
+        raise ValueError("the warehouse needs a folder of its own, apart from the sources")
     tasks = _tasks(sources, warehouse, calendar, recorded_since, observer)
     nothing_finished = {_finished_note(task): None for task in tasks}
 

@@ -25,7 +25,7 @@ HEADER_LINE = 1
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """One kind of file and the names of its fields."""
+    """One kind of file and its declared fields, all of which are staged as text."""
 
     name: str
     fields: tuple[str, ...]
@@ -67,10 +67,11 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     of lines in the blocks before it.
     """
     block = ["path", "block_start"]
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+    reader = spark.read.schema("line_text string")
+    lines = reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line_text"),
+        "line_text",
     )
     through_block = F.sum("count").over(Window.partitionBy("path").orderBy("block_start"))
     offsets = lines.groupBy(*block).count().withColumn("offset", through_block - F.col("count"))

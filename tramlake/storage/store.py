@@ -111,8 +111,11 @@ class Store:
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> TableVersion:
         """Write an unpublished version that adds ``rows`` to the published ones."""
-        added = self.write(name, rows, partition_by)
-        return replace(added, folders=self._folders(name) + added.folders)
+        return self.extended_by(self.write(name, rows, partition_by))
+
+    def extended_by(self, added: TableVersion) -> TableVersion:
+        """An unpublished version with a table's published rows and those of ``added``."""
+        return replace(added, folders=self._folders(added.name) + added.folders)
 
     def write_partitions(
         self, name: str, rows: DataFrame, partition_by: Sequence[str]

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramlake.functions import bucket_start
-from tramlake.functions.dates import MICROS_PER_HOUR, MONTH, as_utc, epoch_micros, year_and_month
+from tramlake.functions.dates import MICROS_PER_HOUR, as_utc, epoch_micros
 from tramlake.operators.frames import newest, stack
+from tramlake.operators.joins import lookup_in_large
 from tramlake.operators.ordered import bursts
 from tramlake.sources.schemas import CALL
 from tramlake.storage.store import Store, TableVersion
@@ -16,7 +17,7 @@ from tramlake.streaming.replay import replay
 from tramlake.streaming.state import TouchedPartitions, log_and_derive
 
 CURRENT_REPORTS = "current_reports"
-SEEN_CALLS = "seen_calls"
+ARRIVALS = "arrivals"
 REPORT_MATCHES = "report_matches"
 OPENINGS = "report_openings"
 FAULT_BURSTS = "fault_bursts"
@@ -44,12 +45,11 @@ def report_upsert_job() -> StreamJob:
             "repair_duration_minutes",
             "is_on_site_repair",
             F.isnull("repair_duration_minutes").alias("is_open"),
-            F.pmod(F.hash(bucket_start("report_id", IDS_KEPT_TOGETHER)), BUCKETS).alias("bucket"),
         )
 
     def update(revisions: DataFrame, store: Store) -> list[TableVersion]:
-        touched = TouchedPartitions(store, revisions, ["bucket"])
-        known = touched.with_stored(CURRENT_REPORTS, revisions)
+        touched = _buckets_of(revisions, store)
+        known = touched.with_stored(CURRENT_REPORTS, revisions.select("*", _bucket()))
         return [touched.write(CURRENT_REPORTS, newest(known, ["report_id"], "revision"))]
 
     return StreamJob(("malfunction_reports",), prepare, update, CURRENT_REPORTS)
@@ -60,37 +60,34 @@ def report_matching_job(max_hours_apart: int = 24) -> StreamJob:
 
     Either side may come first. A revision is stored as unmatched at once and is amended when its
     call arrives, so nothing waits for a watermark. A new match always involves a row of the
-    batch, so of the stored calls only those recorded around the batch's own time are read.
+    batch, so of the earlier arrivals only those recorded around the batch's own time are read.
     """
     reach = max_hours_apart * MICROS_PER_HOUR
 
     def prepare(revisions: DataFrame, calls: DataFrame) -> DataFrame:
         recorded = epoch_micros("recorded_at").alias("recorded")
-        unmatched = F.lit(False).alias("matched")
-        both = [
-            revisions.select(*CALL, recorded, *REVISION, unmatched),
-            calls.select(*CALL, recorded, *FROM_CALL),
-        ]
-        return stack(both).withColumns(year_and_month("service_date")).fillna(0, MONTH)
+        return stack(
+            rows.select(*CALL, recorded, *columns, F.lit(side).alias("side"))
+            for side, rows, columns in [("report", revisions, REVISION), ("call", calls, FROM_CALL)]
+        )
 
     def update(arrived: DataFrame, store: Store) -> list[TableVersion]:
-        touched = TouchedPartitions(store, arrived, MONTH)
-        new_calls = arrived.where("report_id IS NULL").selectExpr(
-            *CALL, "recorded AS call_recorded", *FROM_CALL, *MONTH
-        )
-        seen_calls = store.append(SEEN_CALLS, new_calls.hint("rebalance", *MONTH), MONTH)
-        known = touched.with_stored(REPORT_MATCHES, arrived.where("report_id IS NOT NULL"))
-        earliest, latest = arrived.agg(F.min("recorded"), F.max("recorded")).fillna(0).first()
-        within_reach = F.col("call_recorded").between(earliest - reach, latest + reach)
-        newly_matched = (
-            known.where("NOT matched")
-            .select(*REVISION, *CALL, "recorded", *MONTH)
-            .join(touched.read(seen_calls).where(within_reach).drop(*MONTH), CALL)
-            .where(F.expr("ABS(recorded - call_recorded)") <= reach)
-            .withColumn("matched", F.lit(True))
-        )
-        settled = newest(stack([known, newly_matched]), REVISION, "matched")
-        return [seen_calls, touched.write(REPORT_MATCHES, settled)]
+        written = store.write(ARRIVALS, arrived, ["side"])
+        fresh, arrivals = store.read(written), store.extended_by(written)
+        earliest, latest = fresh.agg(F.min("recorded"), F.max("recorded")).fillna(0).first()
+        within_reach = F.col("recorded").between(earliest - reach, latest + reach)
+        nearby = store.read(arrivals).where(within_reach)
+        revisions = nearby.where("side = 'report'").select(*REVISION, *CALL, "recorded")
+        calls = nearby.where("side = 'call'").selectExpr(*CALL, "recorded AS called", *FROM_CALL)
+        named = lookup_in_large(revisions, calls, CALL, "inner")
+        matched = named.where(F.expr("ABS(recorded - called)") <= reach)
+        findings = [
+            fresh.where("side = 'report'").selectExpr(*REVISION, "FALSE AS matched"),
+            matched.selectExpr(*REVISION, "TRUE AS matched", *FROM_CALL),
+        ]
+        touched = _buckets_of(revisions, store)
+        known = touched.with_stored(REPORT_MATCHES, stack(findings).select("*", _bucket()))
+        return [arrivals, touched.write(REPORT_MATCHES, newest(known, REVISION, "matched"))]
 
     return StreamJob(("malfunction_reports", "stop_times"), prepare, update, REPORT_MATCHES)
 
@@ -138,3 +135,11 @@ def stream_tram_fault_bursts(
 ) -> DataFrame:
     """Replay all revisions through the burst job and return the bursts."""
     return replay(fault_bursts_job(), spark, source_dir, output_dir)
+
+
+def _bucket() -> Column:
+    return F.pmod(F.hash(bucket_start("report_id", IDS_KEPT_TOGETHER)), BUCKETS).alias("bucket")
+
+
+def _buckets_of(reports: DataFrame, store: Store) -> TouchedPartitions:
+    return TouchedPartitions(store, reports.select(_bucket()), ["bucket"])

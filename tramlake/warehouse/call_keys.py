@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.functions.clock import clock_seconds, minute_of_day
+from tramlake.functions.text import empty_to_null
 from tramlake.operators.constraints import REASON
 from tramlake.operators.history import EFFECTIVE, EXPIRATION, version_in_force
 from tramlake.operators.joins import fits_broadcast, lookup
@@ -29,6 +30,7 @@ REQUIRED_KEYS = {
 
 # A duty is the part of a run that one crew, a tram with its driver, has worked.
 DUTY = [*RUN, "crew"]
+DUTY_KEYS = ["id_trip", "id_tram", "id_driver"]
 
 
 class CallKeys:
@@ -54,7 +56,7 @@ class CallKeys:
             crew = F.struct("tram_id", "driver_pesel").alias("crew")
             duties = calls.select(*RUN, "tram_id", "driver_pesel").distinct()
             duties = _with_growing_keys(duties, *growing)
-            self._duties = materialize(duties.select(*RUN, crew, "id_trip", "id_tram", "id_driver"))
+            self._duties = materialize(duties.select(*RUN, crew, *DUTY_KEYS))
             self._calls = self._calls.select("*", crew)
 
     def in_lanes(self, lanes: Lanes) -> DataFrame:
@@ -62,21 +64,26 @@ class CallKeys:
         arranged = lanes.arrange(self._calls.where("id_date IS NOT NULL"))
         return arranged if self._duties is None else lanes.join(arranged, self._duties, DUTY)
 
-    def unresolved(self) -> DataFrame:
-        """The calls that lack a key, whole, with a flag per key and the flags as a ``reason``."""
-        flags = [F.isnull(key).alias(flag) for key, flag in REQUIRED_KEYS.items()]
-        incomplete = self.resolved().where(any_null(list(REQUIRED_KEYS)))
-        return incomplete.select(*self._source_columns, *flags, missing_keys().alias(REASON))
+    def flagged(self) -> DataFrame:
+        """All calls, whole, with a flag per missing key and those flags listed as a ``reason``."""
+        calls = _with_flags(self._calls)
+        if self._duties is not None:
+            # Written out because they are usually few enough to spare the calls a shuffle.
+            incomplete = _with_flags(self._duties.where(any_null(DUTY_KEYS))).drop(*DUTY_KEYS)
+            calls = calls.join(materialize(incomplete), DUTY, "left")
+        flags = list(REQUIRED_KEYS.values())
+        listed = F.concat_ws(",", *(F.when(F.col(flag), flag) for flag in flags))
+        reason = empty_to_null(listed).alias(REASON)
+        return calls.fillna(False, flags).select(*self._source_columns, *flags, reason)
 
-    def resolved(self) -> DataFrame:
-        """All calls with their keys."""
-        return self._calls if self._duties is None else self._calls.join(self._duties, DUTY)
+    def unresolved(self) -> DataFrame:
+        """The ``flagged`` calls that lack a key."""
+        return self.flagged().where(" OR ".join(REQUIRED_KEYS.values()))
 
 
-def missing_keys() -> Column:
-    """The flags of the keys that a call lacks, separated by commas; empty if it has them all."""
-    flags = [F.when(F.isnull(key), flag) for key, flag in REQUIRED_KEYS.items()]
-    return F.concat_ws(",", *flags)
+def _with_flags(rows: DataFrame) -> DataFrame:
+    keys = [key for key in REQUIRED_KEYS if key in rows.columns]
+    return rows.withColumns({REQUIRED_KEYS[key]: F.isnull(key) for key in keys})
 
 
 def _with_fixed_keys(calls: DataFrame, store: Store) -> DataFrame:

@@ -19,7 +19,7 @@ from tramlake.operators.history import EFFECTIVE
 from tramlake.operators.partitions import Checksum, Month, in_months, month_checksums, months_of
 from tramlake.session import run_together
 from tramlake.storage.store import Store
-from tramlake.warehouse.call_keys import CallKeys, missing_keys
+from tramlake.warehouse.call_keys import REQUIRED_KEYS, CallKeys
 from tramlake.warehouse.schema import DRIVER_DIM, OPERATIONS_FACT
 
 LOADED_MONTHS = f"{OPERATIONS_FACT.name}.months"
@@ -90,5 +90,6 @@ def _call_checksums(
 
 def _retry_quarantine(store: Store) -> set[Month]:
     """The months with a quarantined call that no longer lacks the same keys."""
-    retried = CallKeys(store.read(OPERATIONS_FACT.quarantine), store).resolved()
-    return months_of(retried.where(missing_keys() != F.col(REASON)), "service_date")
+    quarantined = store.read(OPERATIONS_FACT.quarantine).drop(*REQUIRED_KEYS.values())
+    retried = CallKeys(quarantined.withColumnRenamed(REASON, "old_reason"), store).flagged()
+    return months_of(retried.where(f"{REASON} IS DISTINCT FROM old_reason"), "service_date")
