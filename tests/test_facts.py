@@ -134,6 +134,15 @@ def test_edited_calls_are_noticed_unless_the_caller_vouches_for_them(spark, sour
     assert months_to_load(sources, warehouse, since=june) == [3]
 
 
+def test_a_call_that_an_edit_has_broken_moves_to_the_quarantine(spark, source_with, warehouse):
+    load_facts(Sources(spark, source_with(stop_times=[*THREE_MONTHS, call(sequence=2)])), warehouse)
+    broken = [row | {"tram_id": "404"} for row in THREE_MONTHS[:2]]
+    edited = source_with(stop_times=[*broken, THREE_MONTHS[2], call(sequence=2)])
+    facts = load_facts(Sources(spark, edited), warehouse)
+    assert rows_of(facts, "month", "stop_sequence") == [(3, 2), (5, 1)]
+    assert rows_of(warehouse.read(OPERATIONS_FACT.quarantine), "reason") == [("no_tram",)] * 2
+
+
 def test_a_stopped_batch_leaves_no_trace_and_can_be_run_again(spark, source_with, warehouse):
     def stop() -> None:
         raise InterruptedError

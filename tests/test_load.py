@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import call, one_of_each, rows_of, write_table
+from tests.awkward import awkward_tables
+from tests.support import assert_matches_sql, call, one_of_each, rows_of, write_table
 from tramlake.cube.processing import CUBE_SUMMARY
-from tramlake.plans.end_to_end import LoadStopped, stop_at
+from tramlake.plans.end_to_end import LoadStopped, load_operations_fact, stop_at
 from tramlake.plans.load import (
     FINISHED,
     SKIPPED,
@@ -19,9 +20,10 @@ from tramlake.plans.load import (
     load_warehouse,
     rebuild_facts,
 )
-from tramlake.sources.schemas import SOURCE_SCHEMAS
+from tramlake.sources.schemas import CALL, SOURCE_SCHEMAS
 from tramlake.sources.tables import Sources
 from tramlake.storage.store import Store
+from tramlake.warehouse.call_keys import REQUIRED_KEYS
 from tramlake.warehouse.schema import DIMENSIONS, OPERATIONS_FACT, STAR
 
 FACT = OPERATIONS_FACT.name
@@ -77,6 +79,30 @@ def test_tables_are_loaded_in_stages_with_declared_types_and_can_be_rebuilt_or_d
     assert (reopened.tables, reopened.notes) == ([], {})
 
 
+def test_rows_arriving_in_any_order_give_the_facts_of_a_single_load(spark, source_with, store):
+    tables = awkward_tables(seed=3)
+
+    def delivered(name: str, thirds: int) -> list[dict]:
+        rows = tables[name]
+        if "snapshot_no" in rows[0]:
+            return [row for row in rows if row["snapshot_no"] <= thirds]
+        if name == "stop_times":
+            # Older months are complete early, so only other tables can reopen them in the end.
+            return [row for row in rows if row["recorded_at"].year <= 2022 + thirds or thirds == 3]
+        return rows[: len(rows) * thirds // 3]
+
+    ids = set()
+    for thirds in (1, 2, 3):
+        source_dir = source_with(**{name: delivered(name, thirds) for name in tables})
+        facts = load_operations_fact(spark, source_dir, store.path)
+        assert_matches_sql(facts, "FROM {load_operations_fact}", source_dir, [OPERATIONS_FACT.key])
+        earlier, ids = ids, set(rows_of(facts, *facts.columns[:4]))
+        assert earlier < ids and sorted(ids)[: len(earlier)] == sorted(earlier)
+    refused = Store(spark, store.path).read(OPERATIONS_FACT.quarantine)
+    flags = refused.select(*CALL, *REQUIRED_KEYS.values())
+    assert_matches_sql(flags, "FROM {fact_rejected_calls}", source_dir)
+
+
 def test_facts_are_not_started_when_a_dimension_fails(spark, tmp_path):
     tables = one_of_each() | {"stop_times": CALLS}
     for name in SOURCE_SCHEMAS.keys() - {"stops"}:

@@ -44,8 +44,11 @@ def test_a_failed_write_leaves_the_published_table(spark, store):
 
 
 def test_writing_partitions_keeps_the_files_of_the_others(spark, store):
-    before = store.save("a", numbers(spark, (1, 1), (2, 2), (3, 2)), ["part"])
-    store.publish(store.write_partitions("a", numbers(spark, (4, 2), (5, -3)), ["part"]))
+    before = store.save("a", numbers(spark, (1, 1), (2, 2), (3, 2), (6, 7)), ["part"])
+    rows = numbers(spark, (4, 2), (5, -3))
+    with pytest.raises(ValueError, match="part=-3, which is not being replaced"):
+        store.write_partitions("a", rows, ["part"], [(2,)])
+    store.publish(store.write_partitions("a", rows, ["part"], [(2,), (-3,), (7,)]))
     assert rows_of(store.read("a")) == [(1, 1), (4, 2), (5, -3)]
     kept = set(before.inputFiles()) & set(store.read("a").inputFiles())
     assert {Path(file).parent.name for file in kept} == {"part=1"}

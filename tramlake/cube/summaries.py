@@ -70,9 +70,9 @@ def refresh_monthly_summary(cells: DataFrame, arrived: DataFrame, store: Store)
     Whole months are replaced rather than added to, so a refresh may be repeated or run again
     after a failure. The files of all other months are left as they are.
     """
-    touched = in_months(months_of(arrived, "service_date"), "service_date")
-    months = _monthly_totals(cells.where(touched), refreshed=True)
-    store.publish(store.write_partitions(MONTHLY_SUMMARY, months, MONTH))
+    months = months_of(arrived, "service_date")
+    summary = _monthly_totals(cells.where(in_months(months, "service_date")), refreshed=True)
+    store.publish(store.write_partitions(MONTHLY_SUMMARY, summary, MONTH, months))
 
 
 def _monthly_totals(cells: DataFrame, refreshed: bool) -> DataFrame:

@@ -12,6 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tramlake.functions import ColumnOrName
+
 Month = tuple[int, int]
 
 
@@ -40,14 +42,14 @@ def in_months(months: Iterable[Month], day: str) -> Column:
     return F.expr(" OR ".join(["FALSE", *ranges]))
 
 
-def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
-    """A filter that selects the partitions in which ``rows`` fall."""
-    return in_partitions(rows.select(*partition_by).distinct().collect(), partition_by)
+def partitions_of(rows: DataFrame, partition_by: Sequence[ColumnOrName]) -> set[tuple[int, ...]]:
+    """The partitions in which ``rows`` fall."""
+    return set(map(tuple, rows.select(*partition_by).distinct().collect()))
 
 
 def months_of(rows: DataFrame, day: str) -> set[Month]:
     """The months in which ``rows`` fall."""
-    return set(map(tuple, rows.select(F.year(day), F.month(day)).distinct().collect()))
+    return partitions_of(rows, [F.year(day), F.month(day)])
 
 
 def month_checksums(rows: DataFrame, day: str) -> dict[Month, Checksum]:

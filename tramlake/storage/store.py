@@ -3,7 +3,7 @@
 Spark writes every new piece of a table to a folder of its own. A numbered commit file then lists
 the folders that make up each table, so any number of tables change in one atomic step::
 
-    operations_fact/write=1f0c.../year=2024/month=7/part-00000.parquet
+    operations_fact/write=20250101T020000-1f0c.../year=2024/month=7/part-00000.parquet
     _commits/0000000012.json
 
 Nothing is overwritten or removed, so a job can read the table that it is replacing and a failed
@@ -17,6 +17,7 @@ import re
 import threading
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from time import gmtime, strftime
 from typing import Any
 from uuid import uuid4
 
@@ -104,7 +105,7 @@ class Store:
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> TableVersion:
         """Write an unpublished version that consists of ``rows`` alone."""
-        target = f"{name}/write={uuid4().hex}"
+        target = f"{name}/write={strftime('%Y%m%dT%H%M%S', gmtime())}-{uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(self.folder.path(target))
         folders = self.folder.matches("/".join([target, *(f"{c}=*" for c in partition_by)]))
         return TableVersion(name, rows.schema.jsonValue(), folders)
@@ -118,11 +119,17 @@ class Store:
         return replace(added, folders=self._folders(added.name) + added.folders)
 
     def write_partitions(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str]
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str],
+        partitions: Iterable[Sequence[int]],
     ) -> TableVersion:
-        """Write an unpublished version in which ``rows`` replace the partitions they fall in."""
+        """Write an unpublished version in which ``rows`` are all that some ``partitions`` hold."""
         written = self.write(name, rows, partition_by)
-        replaced = set(map(_partition, written.folders))
+        replaced = {"/".join(map("{}={}".format, partition_by, values)) for values in partitions}
+        if stray := set(map(_partition, written.folders)) - replaced:
+            raise ValueError(f"{name} got rows for {min(stray)}, which is not being replaced")
         kept = [folder for folder in self._folders(name) if _partition(folder) not in replaced]
         return replace(written, folders=kept + written.folders)
 

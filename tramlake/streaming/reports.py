@@ -24,8 +24,9 @@ FAULT_BURSTS = "fault_bursts"
 
 REVISION = ["report_id", "revision"]
 FROM_CALL = ["route_id", "stop_id", "delay_minutes"]
+IS_REPORT, IS_CALL = "side = 'report'", "side = 'call'"
 
-# The stored layout of the current reports. Neighbouring ids share a bucket, so a batch of recent
+# The stored layout of tables about reports. Neighbouring ids share a bucket, so a batch of recent
 # reports rewrites few of them. A bucket may be written by many tasks.
 BUCKETS = 128
 IDS_KEPT_TOGETHER = 65_536
@@ -71,22 +72,27 @@ def report_matching_job(max_hours_apart: int = 24) -> StreamJob:
             for side, rows, columns in [("report", revisions, REVISION), ("call", calls, FROM_CALL)]
         )
 
+    def around(fresh: DataFrame, arrivals: DataFrame) -> DataFrame:
+        earliest, latest = fresh.agg(F.min("recorded"), F.max("recorded")).fillna(0).first()
+        return arrivals.where(F.col("recorded").between(earliest - reach, latest + reach))
+
+    def matches_among(arrivals: DataFrame) -> DataFrame:
+        revisions = arrivals.where(IS_REPORT).select(*REVISION, *CALL, "recorded")
+        calls = arrivals.where(IS_CALL).selectExpr(*CALL, "recorded AS call_recorded", *FROM_CALL)
+        return (
+            lookup_in_large(revisions, calls, CALL, "inner")
+            .where(F.expr("ABS(recorded - call_recorded)") <= reach)
+            .selectExpr(*REVISION, "TRUE AS matched", *FROM_CALL)
+        )
+
     def update(arrived: DataFrame, store: Store) -> list[TableVersion]:
         written = store.write(ARRIVALS, arrived, ["side"])
         fresh, arrivals = store.read(written), store.extended_by(written)
-        earliest, latest = fresh.agg(F.min("recorded"), F.max("recorded")).fillna(0).first()
-        within_reach = F.col("recorded").between(earliest - reach, latest + reach)
-        nearby = store.read(arrivals).where(within_reach)
-        revisions = nearby.where("side = 'report'").select(*REVISION, *CALL, "recorded")
-        calls = nearby.where("side = 'call'").selectExpr(*CALL, "recorded AS called", *FROM_CALL)
-        named = lookup_in_large(revisions, calls, CALL, "inner")
-        matched = named.where(F.expr("ABS(recorded - called)") <= reach)
-        findings = [
-            fresh.where("side = 'report'").selectExpr(*REVISION, "FALSE AS matched"),
-            matched.selectExpr(*REVISION, "TRUE AS matched", *FROM_CALL),
-        ]
-        touched = _buckets_of(revisions, store)
-        known = touched.with_stored(REPORT_MATCHES, stack(findings).select("*", _bucket()))
+        nearby = around(fresh, store.read(arrivals))
+        unmatched = fresh.where(IS_REPORT).selectExpr(*REVISION, "FALSE AS matched")
+        findings = stack([unmatched, matches_among(nearby)])
+        touched = _buckets_of(nearby.where(IS_REPORT), store)
+        known = touched.with_stored(REPORT_MATCHES, findings.select("*", _bucket()))
         return [arrivals, touched.write(REPORT_MATCHES, newest(known, REVISION, "matched"))]
 
     return StreamJob(("malfunction_reports", "stop_times"), prepare, update, REPORT_MATCHES)

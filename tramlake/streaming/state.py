@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from tramlake.operators.joins import lookup
-from tramlake.operators.partitions import partitions_of
+from tramlake.operators.partitions import in_partitions, partitions_of
 from tramlake.storage.store import Store, TableVersion
 
 
@@ -37,16 +36,12 @@ class TouchedPartitions:
 
     def __init__(self, store: Store, batch: DataFrame, partition_by: Sequence[str]) -> None:
         self.store = store
-        self.batch = batch
         self.partition_by = partition_by
-
-    @cached_property
-    def _selected(self) -> Column:
-        return partitions_of(self.batch, self.partition_by)
+        self.partitions = partitions_of(batch, partition_by)
 
     def read(self, table: str | TableVersion) -> DataFrame:
         """A table's rows in these partitions."""
-        return self.store.read(table).where(self._selected)
+        return self.store.read(table).where(in_partitions(self.partitions, self.partition_by))
 
     def with_stored(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` together with what the table, if it exists yet, holds in these partitions."""
@@ -55,6 +50,6 @@ class TouchedPartitions:
         return self.read(name).select(*rows.columns).unionByName(rows)
 
     def write(self, name: str, rows: DataFrame) -> TableVersion:
-        """Write ``rows`` as the table's new content in their partitions."""
+        """Write ``rows`` as the table's new content in these partitions."""
         evenly = rows.hint("rebalance", *self.partition_by)
-        return self.store.write_partitions(name, evenly, self.partition_by)
+        return self.store.write_partitions(name, evenly, self.partition_by, self.partitions)

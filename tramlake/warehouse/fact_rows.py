@@ -34,10 +34,11 @@ def malfunctions_by_call(reports: DataFrame, store: Store) -> DataFrame:
 
 
 def fact_rows(calls: CallKeys, malfunctions: DataFrame, lanes: Lanes, highest_id: int) -> DataFrame:
-    """The calls that have all their keys, with a fact's columns and an id above ``highest_id``.
+    """The calls with a fact's columns, an id above ``highest_id``, and whether each ``is_fact``.
 
-    The calls are shuffled once and sorted once. That arrangement serves the joins, the look back
-    to the previous call, the numbering and the write into month folders.
+    A call that lacks a key is no fact, but still counts as the previous call of the next one. The
+    calls are shuffled once and sorted once. That arrangement serves the joins, the look back, the
+    numbering and the write into month folders.
     """
     in_run = Window.partitionBy(*LANE, "service_date", "trip_id").orderBy("stop_sequence")
     in_lane = Window.partitionBy(*LANE).orderBy(*CALL_ORDER)
@@ -47,10 +48,10 @@ def fact_rows(calls: CallKeys, malfunctions: DataFrame, lanes: Lanes, highest_id
     return (
         lanes.join(calls.in_lanes(lanes), malfunctions, CALL_ORDER)
         .withColumn("previous_departure", F.lag("departure").over(in_run))
-        .where(~any_null(list(REQUIRED_KEYS)))
         .withColumn("position", F.row_number().over(in_lane))
         .withColumns(
             {
+                "is_fact": ~any_null(list(REQUIRED_KEYS)),
                 OPERATIONS_FACT.key: identity,
                 "planned_travel_time_minutes": travel_minutes,
                 "id_malfunction": F.coalesce("id_malfunction", F.lit(NO_MALFUNCTION)),
@@ -59,8 +60,11 @@ def fact_rows(calls: CallKeys, malfunctions: DataFrame, lanes: Lanes, highest_id
     )
 
 
-def new_or_amended(offered: DataFrame, stored: DataFrame, lanes: Lanes) -> DataFrame:
-    """Those of ``fact_rows`` that are not ``stored`` as they are. Amended facts keep their id."""
+def fact_changes(offered: DataFrame, stored: DataFrame, lanes: Lanes) -> DataFrame:
+    """Those of ``fact_rows`` that add a fact, or amend or withdraw a ``stored`` one by its id.
+
+    A fact is withdrawn only if its call was edited at the source and now belongs in quarantine.
+    """
     key = OPERATIONS_FACT.key
     values = [name for name in OPERATIONS_FACT.columns if name not in (key, *FACT_GRAIN)]
     known = stored.selectExpr(
@@ -70,5 +74,14 @@ def new_or_amended(offered: DataFrame, stored: DataFrame, lanes: Lanes) -> DataF
         *(f"{name} AS stored_{name}" for name in [key, *values]),
     )
     same = " AND ".join(f"{name} <=> stored_{name}" for name in values)
-    changed = lanes.join_large(offered, known, CALL_ORDER).where(f"NOT ({same})")
-    return changed.withColumn(key, F.coalesce(f"stored_{key}", key))
+    return (
+        lanes.join_large(offered, known, CALL_ORDER)
+        .where(f"IF(is_fact, NOT ({same}), stored_{key} IS NOT NULL)")
+        .withColumn(key, F.coalesce(f"stored_{key}", key))
+        .select("is_fact", *OPERATIONS_FACT.columns)
+    )
+
+
+def only_facts(rows: DataFrame) -> DataFrame:
+    """The facts among ``fact_rows`` or ``fact_changes``, as the table declares them."""
+    return OPERATIONS_FACT.conform(rows.where("is_fact"))

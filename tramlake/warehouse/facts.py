@@ -16,7 +16,7 @@ from tramlake.storage.store import Store, TableVersion
 from tramlake.storage.workspace import materialize
 from tramlake.warehouse.call_keys import CallKeys
 from tramlake.warehouse.fact_months import LOADED_MONTHS, find_backlog
-from tramlake.warehouse.fact_rows import fact_rows, malfunctions_by_call, new_or_amended
+from tramlake.warehouse.fact_rows import fact_changes, fact_rows, malfunctions_by_call, only_facts
 from tramlake.warehouse.integrity import require_sound_keys
 from tramlake.warehouse.key_totals import KEY_TOTALS, key_totals
 from tramlake.warehouse.lanes import Lanes
@@ -34,25 +34,26 @@ def load_facts(
     Only the months that ``find_backlog`` names are worked on, and calls that were quarantined
     get another chance. Stored facts keep their identity key; new ones are numbered after the
     highest. Facts, quarantine and key totals are written and checked first and then published in
-    one commit, so a load that fails or is stopped leaves no trace and can simply be run again.
+    one commit, so a load that fails or is stopped changes none of them and can be run again.
     """
     # Written out so that their true size decides how they are joined.
     malfunctions = materialize(malfunctions_by_call(sources.reports(), store))
-    backlog = find_backlog(sources.calls(), malfunctions, store, recorded_since)
+    all_calls = sources.calls()
+    backlog = find_backlog(all_calls, malfunctions, store, recorded_since)
     loaded_before = OPERATIONS_FACT.name in store
     in_backlog = in_months(backlog.calls, "service_date")
     backlog_folders = in_partitions(backlog.calls, MONTH)
-    calls = CallKeys(sources.calls().where(in_backlog), store)
+    calls = CallKeys(all_calls.where(in_backlog), store)
 
     def write_facts() -> TableVersion:
         lanes = Lanes(store.spark, backlog.calls)
         if not loaded_before:
             offered = fact_rows(calls, malfunctions, lanes, highest_id=0)
-            return store.write(OPERATIONS_FACT.name, OPERATIONS_FACT.conform(offered), MONTH)
+            return store.write(OPERATIONS_FACT.name, only_facts(offered), MONTH)
         stored = store.read(OPERATIONS_FACT.name)
         offered = fact_rows(calls, malfunctions, lanes, highest_key(stored, OPERATIONS_FACT.key))
-        changes = new_or_amended(offered, stored.where(backlog_folders), lanes)
-        return _rewrite_months(materialize(OPERATIONS_FACT.conform(changes)), store)
+        changes = fact_changes(offered, stored.where(backlog_folders), lanes)
+        return _rewrite_months(materialize(changes), store)
 
     def write_quarantine() -> TableVersion:
         refused = calls.unresolved()
@@ -72,8 +73,9 @@ def load_facts(
 
 def _rewrite_months(changes: DataFrame, store: Store) -> TableVersion:
     """Write the months in which ``changes`` fall anew. All other months keep their files."""
-    touched = store.read(OPERATIONS_FACT.name).where(partitions_of(changes, MONTH))
+    months = partitions_of(changes, MONTH)
+    touched = store.read(OPERATIONS_FACT.name).where(in_partitions(months, MONTH))
     unchanged = touched.join(changes, OPERATIONS_FACT.key, "left_anti")
-    months = unchanged.unionByName(changes).hint("rebalance", *MONTH)
-    in_order = months.sortWithinPartitions(*MONTH, "id_date", "id_trip", "stop_sequence")
-    return store.write_partitions(OPERATIONS_FACT.name, in_order, MONTH)
+    facts = unchanged.unionByName(only_facts(changes)).hint("rebalance", *MONTH)
+    in_order = facts.sortWithinPartitions(*MONTH, "id_date", "id_trip", "stop_sequence")
+    return store.write_partitions(OPERATIONS_FACT.name, in_order, MONTH, months)
