@@ -301,6 +301,7 @@ def _depot_files() -> dict[str, list[dict]]:
             "1,Alpha,never,",
         ),
         *file_lines(1, "017,Gamma,1985-06-07,", name="żółć + 100%.csv"),
+        *file_lines(1, "19,Beta,1985-06-07,", name="_" + "long" * 70),
         *file_lines(
             2,
             "1,Alpha II,1999-12-31,",

@@ -129,6 +129,8 @@ def test_requests_go_to_the_smallest_summary_that_covers_them(spark, awkward_dir
     assert reads(answer, small) and not reads(answer, "stop_times")
     assert rows_of(answer.drop("answered_from")) == from_detail
     assert reads(summaries.answer(["route_id", "stop_id"]), "stop_times")
+    summaries.replace_all([["route_id"]])
+    assert summaries.covering(["route_id"]) and not summaries.covering(["year"])
 
 
 def test_a_refresh_rewrites_only_touched_months_and_may_be_repeated(spark, source_with, store):

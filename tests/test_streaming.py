@@ -13,6 +13,7 @@ from tests.support import (
     assert_matches_sql,
     call,
     minutes,
+    report,
     rows_of,
     run_sql,
     side_by_side,
@@ -109,6 +110,17 @@ def test_a_table_of_many_files_is_replayed_in_place_and_only_once(spark, store,
         calls.stream_monthly_kpi(spark, str(tmp_path), store.path)
 
 
+def test_the_pieces_of_appended_tables_are_merged_as_the_job_goes(store, tmp_path, monkeypatch):
+    monkeypatch.setattr("tramlake.streaming.job.PIECES_PER_MERGE", 2)
+    for number in range(7):
+        file = tmp_path / "malfunction_reports" / f"{number}.parquet"
+        write_table(file, "malfunction_reports", [report(number)])
+    reports.fault_bursts_job().start(str(tmp_path), store, max_files_per_batch=1).awaitTermination()
+    assert len(store.version(reports.OPENINGS).folders) == 3
+    assert rows_of(store.read(reports.OPENINGS), "report_id") == [(n,) for n in range(7)]
+    assert rows_of(store.read(reports.FAULT_BURSTS), "reports") == [(7,)]
+
+
 def test_a_job_left_running_picks_up_new_files(store, tmp_path):
     write_table(tmp_path / "stop_times" / "1.parquet", "stop_times", [call(1, delay=1)])
     write_table(tmp_path / "2.parquet", "stop_times", [call(2, delay=2)])

@@ -88,14 +88,16 @@ def choose_cube_aggregations(
 ) -> DataFrame:
     """Choose summaries for a workload, store them, and time each report with and without them.
 
-    All summaries together may have ``budget_share`` times as many rows as the detail. Returns one
-    row per report; the summary columns are null for a report that is left to the detail rows.
+    All summaries together may have ``budget_share`` times as many rows as the detail, and they
+    replace those stored before. Returns one row per report; the summary columns are null for a
+    report that is left to the detail rows.
     """
     reports = list(workload.values())
     cells = described_cells(Sources(spark, source_dir), [name for by in reports for name in by])
     detail_rows, sizes = estimate_sizes(cells, candidate_grains(reports))
     store = Store(spark, summary_dir)
     summaries = Summaries(store, cells)
+    summaries.replace_all([])
     chosen = choose_grains(sizes, reports, detail_rows, budget_share * detail_rows)
     processing_seconds = dict(_timed(partial(summaries.build, grain)) for grain in chosen)
 

@@ -15,7 +15,7 @@ from tramlake.operators.olap import totals
 from tramlake.operators.partitions import in_months, months_of
 from tramlake.session import run_together
 from tramlake.sources.tables import FIRST_SNAPSHOT, Snapshot, Sources
-from tramlake.storage.store import Store
+from tramlake.storage.store import Store, TableVersion
 
 SUMMARY_PREFIX = "summary_by"
 MONTHLY_SUMMARY = "monthly_summary"
@@ -37,19 +37,20 @@ class Summaries:
 
     def build(self, by: Sequence[str]) -> str:
         """Store or replace the totals by some columns and return the table's name."""
-        name = "__".join([SUMMARY_PREFIX, *by])
-        self.store.save(name, totals(self.detail, by, self.measures))
-        return name
+        written = self._write(by)
+        self.store.publish(written)
+        return written.name
+
+    def replace_all(self, grains: Sequence[Sequence[str]]) -> None:
+        """Store these summaries and drop all others, which may be out of date, in one step."""
+        written = run_together(self.store.spark, *(partial(self._write, by) for by in grains))
+        self.store.publish(*written, drop=self._stored())
 
     def covering(self, by: Sequence[str]) -> str | None:
         """The smallest stored summary that has all of the columns, if there is one."""
         needed = {*by, *self.measures}
-        candidates = [
-            name
-            for name in self.store.tables
-            if name.startswith(SUMMARY_PREFIX) and needed <= set(self.store.version(name).columns)
-        ]
-        return min(candidates, key=self.store.size, default=None)
+        able = [name for name in self._stored() if needed <= set(self.store.version(name).columns)]
+        return min(able, key=self.store.size, default=None)
 
     def answer(self, by: Sequence[str]) -> DataFrame:
         """The totals by some columns, and whether they were ``answered_from`` summary or detail."""
@@ -58,6 +59,13 @@ class Summaries:
         origin = F.lit("summary" if summary else "detail")
         return totals(cells, by, self.measures).withColumn("answered_from", origin)
 
+    def _stored(self) -> list[str]:
+        return [name for name in self.store.tables if name.startswith(SUMMARY_PREFIX)]
+
+    def _write(self, by: Sequence[str]) -> TableVersion:
+        name = "__".join([SUMMARY_PREFIX, *by])
+        return self.store.write(name, totals(self.detail, by, self.measures))
+
 
 def build_monthly_summary(cells: DataFrame, store: Store) -> None:
     """Store the totals per line and stop, in folders by year and month."""
@@ -109,7 +117,7 @@ def report_from_summaries(
 ) -> DataFrame:
     """Store some summaries, then total the calls by each requested column from the best source."""
     summaries = Summaries(Store(spark, summary_dir), Sources(spark, source_dir).call_cells())
-    run_together(spark, *(partial(summaries.build, by) for by in stored))
+    summaries.replace_all(stored)
     return stack(
         summaries.answer([request]).select(
             F.lit(request).alias("request"),

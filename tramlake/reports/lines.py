@@ -14,10 +14,14 @@ from tramlake.operators.joins import lookup
 from tramlake.operators.olap import previous_member, totals
 from tramlake.sources.schemas import RUN
 from tramlake.sources.tables import Sources
+from tramlake.storage.workspace import materialize
 from tramlake.warehouse.calendar import CALENDAR, Calendar
 
+# The exception_type of a date on which a service runs.
 SERVICE_RUNS = 1
 
+DASHBOARD_MEASURES = (*DELAY_MEASURES, "on_time")
+
 
 def route_month_over_month(
     spark: SparkSession, source_dir: str, calendar: Calendar = CALENDAR
@@ -28,6 +32,7 @@ def route_month_over_month(
     """
     cells = Sources(spark, source_dir).call_cells().where(calendar.holds("service_date"))
     month_start = F.make_date("year", "month", F.lit(1))
+    # At most one entry per calendar month.
     by_month = F.map_from_entries(F.collect_list(F.struct(month_start, "delay_minutes")))
     axis = (
         totals(cells, ["route_id", *MONTH])
@@ -148,20 +153,19 @@ def dashboard_figures(
     stop_id: int | None = None,
 ) -> DataFrame:
     """The dashboard's twelve monthly rows for a year and, optionally, a line and a stop."""
-    cells = Sources(spark, source_dir).call_cells()
+    cells = _cells_of_year(Sources(spark, source_dir), year)
     return _dashboard(cells, year, {"chosen": (route_id, stop_id)}).drop("selection")
 
 
 def dashboard_report(spark: SparkSession, source_dir: str, year: int = 2025) -> DataFrame:
     """The dashboard for a whole year, for its busiest line, and for that line's busiest stop."""
-    cells = Sources(spark, source_dir).call_cells()
-    in_year = cells.where(Calendar.of_year(year).holds("service_date"))
-    stop_rank = F.struct(-F.col("count"), "stop_id")
+    calls = _cells_of_year(Sources(spark, source_dir), year)
+    cells = materialize(totals(calls, ["month", "route_id", "stop_id"], DASHBOARD_MEASURES))
+    stop_rank = F.struct(-F.col("operations"), "stop_id")
     busiest = (
-        in_year.groupBy("route_id", "stop_id")
-        .count()
+        totals(cells, ["route_id", "stop_id"])
         .groupBy("route_id")
-        .agg(F.sum("count").alias("calls"), F.min_by("stop_id", stop_rank).alias("stop_id"))
+        .agg(F.sum("operations").alias("calls"), F.min_by("stop_id", stop_rank).alias("stop_id"))
         .orderBy(F.desc("calls"), "route_id")
         .first()
     )
@@ -170,23 +174,25 @@ def dashboard_report(spark: SparkSession, source_dir: str, year: int = 2025) ->
     return _dashboard(cells, year, selections)
 
 
+def _cells_of_year(sources: Sources, year: int) -> DataFrame:
+    return sources.call_cells().where(Calendar.of_year(year).holds("service_date"))
+
+
 def _dashboard(
     cells: DataFrame, year: int, selections: Mapping[str, tuple[int | None, int | None]]
 ) -> DataFrame:
-    calendar = Calendar.of_year(year)
-    in_year = cells.where(calendar.holds("service_date"))
-    months = calendar.months(cells.sparkSession)
+    months = Calendar.of_year(year).months(cells.sparkSession)
     selected, members = [], []
     for selection, (route_id, stop_id) in selections.items():
         parameters = {"route_id": route_id, "stop_id": stop_id}
         labels = {name: F.lit(value).cast("bigint") for name, value in parameters.items()}
         labels["selection"] = F.lit(selection)
-        chosen = in_year
+        chosen = cells
         for name, value in parameters.items():
             if value is not None:
                 chosen = chosen.where(F.col(name) == value)
         selected.append(chosen.withColumns(labels))
         members.append(months.withColumns(labels))
     by = ["selection", "month", "route_id", "stop_id"]
-    figures = totals(stack(selected), by, [*DELAY_MEASURES, "on_time"], stack(members))
+    figures = totals(stack(selected), by, DASHBOARD_MEASURES, stack(members))
     return figures.select(*by, "operations", as_double("delay_minutes"), punctuality())

@@ -160,11 +160,17 @@ class Store:
         self.publish(self.write(name, rows, partition_by))
         return self.read(name)
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many appends have left in small pieces. Its rows stay the same."""
-        folders = self.version(name).folders
-        partition_by = re.findall(r"(\w+)=", _partition(folders[0])) if folders else []
-        self.save(name, self.read(name).hint("rebalance", *partition_by), partition_by)
+    def compact(self, name: str, last_writes: int | None = None) -> None:
+        """Rewrite a table that appends have left in small pieces, or only its ``last_writes``."""
+        version = self.version(name)
+        writes = list(dict.fromkeys(map(_write, version.folders)))
+        merged = set(writes[-last_writes:] if last_writes else writes)
+        pieces = [folder for folder in version.folders if _write(folder) in merged]
+        kept = [folder for folder in version.folders if _write(folder) not in merged]
+        partition_by = re.findall(r"(\w+)=", _partition(pieces[0])) if pieces else []
+        rows = self.read(replace(version, folders=pieces)).hint("rebalance", *partition_by)
+        written = self.write(name, rows, partition_by)
+        self.publish(replace(written, folders=kept + written.folders))
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned writes, for the site's retention job to clear away."""

@@ -73,7 +73,8 @@ def call_ingest_job(
             lambda: store.append(REJECTED_CALLS, rejected(judged).select(*calls.columns, REASON)),
         )
 
-    return StreamJob(("stop_times",), lambda calls: calls, update, ACCEPTED_CALLS)
+    appended = (ACCEPTED_CALLS, REJECTED_CALLS)
+    return StreamJob(("stop_times",), lambda calls: calls, update, ACCEPTED_CALLS, appended)
 
 
 def monthly_kpi_job(goal_factor: Decimal = DELAY_GOAL) -> StreamJob:

@@ -35,7 +35,8 @@ def driver_history_job() -> StreamJob:
             store.append(REJECTED_EXPORTS, invalid_exports(exports)),
         ]
 
-    return StreamJob(("driver_exports",), lambda exports: exports, update, DRIVER_HISTORY)
+    appended = (VALID_EXPORTS, REJECTED_EXPORTS)
+    return StreamJob(("driver_exports",), lambda exports: exports, update, DRIVER_HISTORY, appended)
 
 
 def stream_driver_history(

@@ -13,6 +13,9 @@ from tramlake.storage.store import Store, TableVersion
 
 LAST_BATCH = "stream.last_batch"
 
+# This many appended pieces of a table are merged into one, and so are this many merged pieces.
+PIECES_PER_MERGE = 32
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -20,14 +23,16 @@ class StreamJob:
 
     ``prepare`` takes one stream per table in ``inputs`` and does the row-by-row work, where Spark
     can push filters and column pruning into the scan. ``update`` writes the new table versions
-    for one batch of its output. ``result`` is the table that consumers read. A job whose
-    ``prepare`` ends in an aggregate names the ``output_mode`` in which it wants the totals.
+    for one batch of its output. ``result`` is the table that consumers read, and ``appended``
+    lists the tables to which every batch adds a piece. A job whose ``prepare`` ends in an aggregate
+    names the ``output_mode`` in which it wants the totals.
     """
 
     inputs: tuple[str, ...]
     prepare: Callable[..., DataFrame]
     update: Callable[[DataFrame, Store], Sequence[TableVersion]]
     result: str
+    appended: tuple[str, ...] = ()
     output_mode: str = "append"
 
     def start(
@@ -58,6 +63,7 @@ class StreamJob:
         def apply_once(batch: DataFrame, number: int) -> None:
             if number > store.notes.get(LAST_BATCH, -1):
                 store.publish(*self.update(batch, store), notes={LAST_BATCH: number})
+                self._merge_small_pieces(store, batches=number + 1)
             else:
                 # An aggregate's state moves on only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
@@ -72,6 +78,12 @@ class StreamJob:
             .start()
         )
 
+    def _merge_small_pieces(self, store: Store, batches: int) -> None:
+        for every in (PIECES_PER_MERGE, PIECES_PER_MERGE**2):
+            if batches % every == 0:
+                for table in self.appended:
+                    store.compact(table, last_writes=PIECES_PER_MERGE)
+
 
 def follow(
     spark: SparkSession, folder: str, table: str, max_files_per_batch: int | None = None

@@ -95,7 +95,8 @@ def report_matching_job(max_hours_apart: int = 24) -> StreamJob:
         known = touched.with_stored(REPORT_MATCHES, findings.select("*", _bucket()))
         return [arrivals, touched.write(REPORT_MATCHES, newest(known, REVISION, "matched"))]
 
-    return StreamJob(("malfunction_reports", "stop_times"), prepare, update, REPORT_MATCHES)
+    inputs = ("malfunction_reports", "stop_times")
+    return StreamJob(inputs, prepare, update, REPORT_MATCHES, appended=(ARRIVALS,))
 
 
 def fault_bursts_job(quiet_hours: int = 72, min_reports: int = 2) -> StreamJob:
@@ -118,7 +119,7 @@ def fault_bursts_job(quiet_hours: int = 72, min_reports: int = 2) -> StreamJob:
     def update(opened: DataFrame, store: Store) -> list[TableVersion]:
         return log_and_derive(store, opened, "tram_id", OPENINGS, FAULT_BURSTS, long_bursts)
 
-    return StreamJob(("malfunction_reports",), prepare, update, FAULT_BURSTS)
+    return StreamJob(("malfunction_reports",), prepare, update, FAULT_BURSTS, appended=(OPENINGS,))
 
 
 def stream_report_upsert(

@@ -32,6 +32,7 @@ class Lanes:
         for month, calls in sorted(calls_by_month.items()):
             months.append((*month, self.count, ceil(calls / size)))
             self.count += ceil(calls / size)
+        # One row per month, so it may always be broadcast.
         self._months = literal_frame(spark, months, "year int, month int, first int, lanes int")
         configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._tasks = max(min(configured, self.count), ceil(all_calls / CALLS_PER_LANE), 1)
