@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, assert_same_rows, call, plan_of, rows_of, run_sql
 from tramlake.cube.design import choose_cube_aggregations, choose_grains
 from tramlake.cube.processing import CUBE_SUMMARY, process_warehouse
+from tramlake.cube.scorecard import scorecard
 from tramlake.cube.star import DIMENSION_OF, RATIOS, Cube
 from tramlake.cube.summaries import (
     MONTHLY_SUMMARY,
@@ -104,6 +105,14 @@ def test_calendar_reports_count_facts_when_given_a_warehouse(spark, warehouse_di
     assert_matches_sql(non_empty_month_measures(spark, warehouse_dir), statement, awkward_dir)
 
 
+def test_the_scorecard_of_a_line_needs_no_facts_and_that_of_its_stop_does(cube):
+    assert not reads(scorecard(cube, route_id=1), "operations_fact")
+    of_stop = scorecard(cube, route_id=1, stop_id=3)
+    expected = cube.query(["year", "month"], ["delay_minutes"], {"id_route": 1, "id_stop": 3})
+    assert rows_of(of_stop.select(*expected.columns).dropna()) == rows_of(expected) != []
+    assert of_stop.count() == 48
+
+
 def test_reconciliation_shows_when_the_source_has_moved_on(spark, warehouse_dir, source_with):
     other_source = source_with(stop_times=[call()])
     months = load_reconciliation(spark, other_source, warehouse_dir)

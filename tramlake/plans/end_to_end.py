@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tramlake.cube.export import export_wide_table
 from tramlake.cube.processing import process_warehouse
+from tramlake.cube.scorecard import scorecard
 from tramlake.cube.star import RATIOS, Cube, shown
 from tramlake.functions.dates import MONTH
 from tramlake.functions.measures import zero_if_null
@@ -214,6 +215,20 @@ def cube_slice_report(
     )
 
 
+def cube_kpi_scorecard(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    route_id: int | None = None,
+    stop_id: int | None = None,
+) -> DataFrame:
+    """The monthly delay and malfunction KPIs of a loaded star, for the network, a line or a stop.
+
+    A status is 1 if the goal was met, 0 if the value at least did not rise, and else -1.
+    """
+    return scorecard(Cube(loaded_star(spark, source_dir, warehouse_dir)), route_id, stop_id)
+
+
 def load_reconciliation(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
