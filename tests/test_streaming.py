@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date
 from random import Random
 
@@ -23,7 +24,7 @@ from tramlake.definitions import sql_definition
 from tramlake.functions.measures import as_double
 from tramlake.storage.store import Store
 from tramlake.streaming import calls, drivers, reports
-from tramlake.streaming.job import LAST_BATCH
+from tramlake.streaming.job import CHECKPOINT, LAST_BATCH
 
 JOBS = {
     "stream_call_ingest": calls.call_ingest_job,
@@ -110,6 +111,17 @@ def test_a_table_of_many_files_is_replayed_in_place_and_only_once(spark, store,
         calls.stream_monthly_kpi(spark, str(tmp_path), store.path)
 
 
+def test_a_folder_of_another_job_or_without_its_checkpoint_is_refused(spark, store, tmp_path):
+    write_table(tmp_path / "stop_times" / "1.parquet", "stop_times", [call()])
+    calls.delay_alerts_job().start(str(tmp_path), store).awaitTermination()
+    with pytest.raises(ValueError, match="belongs to another job"):
+        calls.delay_windows_job().start(str(tmp_path), store)
+    checkpoint = shutil.ignore_patterns(CHECKPOINT)
+    shutil.copytree(tmp_path / "store", tmp_path / "copy", ignore=checkpoint)
+    with pytest.raises(ValueError, match="has lost its checkpoint"):
+        calls.delay_alerts_job().start(str(tmp_path), Store(spark, str(tmp_path / "copy")))
+
+
 def test_the_pieces_of_appended_tables_are_merged_as_the_job_goes(store, tmp_path, monkeypatch):
     monkeypatch.setattr("tramlake.streaming.job.PIECES_PER_MERGE", 2)
     for number in range(7):

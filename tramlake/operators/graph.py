@@ -73,7 +73,7 @@ def shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
     while True:
         for _ in range(LINKS_PER_PASS):
             reached = (
-                lookup(reached, moves, ["node"])
+                reached.join(moves, "node", "left")
                 .groupBy(F.coalesce("next_node", "node").alias("node"))
                 .agg(F.min(extended).alias("best"))
                 .select("node", "best.*")

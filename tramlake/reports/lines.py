@@ -128,8 +128,10 @@ def scheduled_vs_operated_runs(spark: SparkSession, source_dir: str) -> DataFram
     )
     service = ["route_id", "service_id"]
     scheduled = trips.groupBy(*service).agg(F.count("*").alias("scheduled_runs"))
+    # A trip has one run a day at most, so it cannot be a hot key.
+    runs = sources.calls().select(*RUN).distinct()
     operated = (
-        lookup(sources.calls().select(*RUN).distinct(), trips, ["trip_id"], "inner")
+        runs.join(trips, "trip_id")
         .groupBy(*service, "service_date")
         .agg(F.count("*").alias("operated_runs"))
     )

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tramlake.sources.schemas import SOURCE_SCHEMAS
 from tramlake.storage.store import Store, TableVersion
 
+CHECKPOINT = "_checkpoint"
 LAST_BATCH = "stream.last_batch"
 
 # This many appended pieces of a table are merged into one, and so are this many merged pieces.
@@ -59,6 +60,9 @@ class StreamJob:
         number is published together with its tables: if Spark hands it over again after a failure,
         it is recognised and skipped.
         """
+        resumable = self.result in store and store.folder.matches(CHECKPOINT)
+        if LAST_BATCH in store.notes and not resumable:
+            raise ValueError(f"{store.path} belongs to another job, or has lost its checkpoint")
 
         def apply_once(batch: DataFrame, number: int) -> None:
             if number > store.notes.get(LAST_BATCH, -1):
@@ -73,7 +77,7 @@ class StreamJob:
             self.prepare(*streams)
             .writeStream.foreachBatch(apply_once)
             .outputMode(self.output_mode)
-            .option("checkpointLocation", store.folder.path("_checkpoint"))
+            .option("checkpointLocation", store.folder.path(CHECKPOINT))
             .trigger(**trigger)
             .start()
         )
