@@ -12,13 +12,14 @@ from random import Random
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, plan_of, rows_of, settings
 from tramlake.operators.constraints import integer_key_audit
 from tramlake.operators.frames import literal_frame, newest
 from tramlake.operators.graph import connected_components, shortest_paths
-from tramlake.operators.joins import join_points_to_spans, lookup
+from tramlake.operators.joins import _with_salts, join_points_to_spans, lookup, sift, sparse_lookup
 from tramlake.operators.keys import fill_keys, key_in_lane
 from tramlake.operators.merge import compare, upsert
 from tramlake.operators.olap import totals
@@ -32,6 +33,13 @@ from tramlake.operators.ordered import (
 from tramlake.operators.partitions import in_months, month_checksums
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+MANY_PARTITIONS = {**UNMERGED_PARTITIONS, "spark.sql.shuffle.partitions": "32"}
+SMALL_SKEW = {
+    **UNMERGED_PARTITIONS,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
 
 
 def keyed_times(seed: int, count: int, until: int) -> list[tuple[str, int]]:
@@ -136,15 +144,41 @@ def test_month_filters_select_exactly_their_months(spark):
     assert days.where(in_months([], "day")).isEmpty()
 
 
-def test_a_large_lookup_table_is_not_broadcast_and_a_hot_key_is_spread(spark, no_broadcast):
-    rows = spark.range(0, 16_000, numPartitions=16).selectExpr("IF(id % 10 = 0, NULL, 7) AS key")
-    table = spark.range(10).selectExpr("INT(id) AS key", "id * 2 AS value")
-    with settings(spark, UNMERGED_PARTITIONS):
-        joined = lookup(rows, table, ["key"])
-        assert "Broadcast" not in plan_of(joined)
+def rows_with_a_hot_key(spark) -> tuple[DataFrame, DataFrame]:
+    """16,000 rows, of which half have key 7, and an aggregated table of all their keys."""
+    key = "CASE WHEN id % 2 = 0 THEN 7 WHEN id % 10 > 1 THEN INT(id) END AS key"
+    rows = spark.range(0, 16_000, numPartitions=16).selectExpr(key, "XXHASH64(id) AS payload")
+    table = spark.range(16_000).groupBy(F.col("id").alias("key")).agg(F.max("id").alias("value"))
+    return rows, table
+
+
+@pytest.mark.parametrize("rows_per_salt", [None, 500])
+def test_a_large_lookup_table_is_not_broadcast_and_a_hot_key_is_spread(
+    spark, no_broadcast, rows_per_salt
+):
+    rows, table = rows_with_a_hot_key(spark)
+    with settings(spark, MANY_PARTITIONS if rows_per_salt else SMALL_SKEW):
+        joined = lookup(rows, table, ["key"], rows_per_salt=rows_per_salt)
+        assert "SortMergeJoin" in plan_of(joined)
         found = rows_of(joined.withColumn("task", F.spark_partition_id()))
-    assert Counter(row[:2] for row in found) == {(7, 14): 14_400, (None, None): 1600}
-    assert max(Counter(row[2] for row in found).values()) < 16_000 / 3
+    assert len(found) == 16_000 and all(key == value for key, _, value, _ in found)
+    assert max(Counter(task for *_, task in found).values()) < 16_000 / 3
+
+
+def test_a_lookup_copies_no_cold_key(spark, no_broadcast):
+    rows, table = rows_with_a_hot_key(spark)
+    assert "Generate" not in plan_of(lookup(rows, table, ["key"]))
+    _, salted = _with_salts(rows, table, ["key"], rows_per_salt=2000)
+    assert rows_of(salted.groupBy("key").count().where("count > 1")) == [(7, 4)]
+
+
+def test_sifting_loses_no_match_and_lets_few_others_through(spark):
+    rows = spark.range(20_000).selectExpr("INT(NULLIF(id, 1)) AS key", "STRING(id % 2) AS part")
+    table = spark.range(0, 20_000, 10).selectExpr("id AS key", "'0' AS part")
+    maybe, never = (rows_of(sift(rows, table, ["key", "part"], how)) for how in ("semi", "anti"))
+    assert set(rows_of(table)) <= set(maybe) and len(maybe) < 2010
+    assert_same_rows(maybe + never, rows_of(rows))
+    assert rows_of(sparse_lookup(rows, table, ["key", "part"])) == rows_of(table)
 
 
 def test_points_meet_exactly_the_spans_that_hold_them(spark):

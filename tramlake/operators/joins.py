@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from tramlake.functions import bucket_start
 
-SALTS = 16
+# Only the most frequent keys get salts, which bounds their broadcast. Any other key holds less
+# than a ten-thousandth of the rows.
+MAX_SALTED_KEYS = 10_000
+
+# The size of a Bloom filter in 64-bit words, and so the most rows that its broadcast can have.
+FILTER_WORDS = 1 << 19
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -26,24 +31,29 @@ def lookup(
     *,
     condition: Column | None = None,
     no_larger_than: DataFrame | None = None,
+    rows_per_salt: int | None = None,
 ) -> DataFrame:
-    """Add to each row the columns of its one match in ``table``.
+    """Add to each row the columns of its match in ``table``.
 
     A table that passes the size check is broadcast, and ``rows`` stay where they are. A larger one
-    is joined on its keys and a salt, which deals the rows of a hot key out to several tasks.
-    The salt also puts a shuffle directly under both sides, the only shape in which adaptive
-    execution can split a partition that is still too large.
+    is shuffled once, and adaptive execution splits the partition of a hot key. It can only do so if
+    both sides come straight from a shuffle, which the extra join key ``_salt`` ensures.
+
+    Adaptive execution judges by the bytes that go into a join. Where far more come out, pass
+    ``rows_per_salt``: the keys of ``rows`` are then counted, and those with more rows are salted.
+    No other row of the table is copied.
 
     ``condition`` narrows the match further. ``no_larger_than`` names a frame known to bound the
     size of ``table``, for tables derived through joins, whose size the planner can only guess.
     """
-    on = list(keys)
+    on = [*keys, "_salt"]
     if fits_broadcast(table if no_larger_than is None else no_larger_than):
-        table = F.broadcast(table)
+        table, on = F.broadcast(table), list(keys)
+    elif rows_per_salt:
+        rows, table = _with_salts(rows, table, keys, rows_per_salt)
     else:
-        rows = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        on.append("_salt")
+        zero = F.hash(keys[0]).bitwiseAND(0)
+        rows, table = rows.withColumn("_salt", zero), table.withColumn("_salt", zero)
     if condition is None:
         return rows.join(table, on, how).drop("_salt")
     renamed = {key: f"_matched_{key}" for key in on}
@@ -55,14 +65,39 @@ def lookup(
 def lookup_in_large(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """A ``lookup`` in a table that is far larger than ``rows``, and too large to copy per salt.
+    """A ``lookup`` in a table that is far larger than ``rows``.
 
-    The table is first cut down to the distinct keys in use, a join in which no key can be hot.
+    The table is first cut down to the distinct keys in use, so few rows spare it a shuffle.
     """
     in_use = table.join(rows.select(*keys).distinct(), list(keys), "semi")
     return lookup(rows, in_use, keys, how, no_larger_than=rows)
 
 
+def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "semi") -> DataFrame:
+    """The rows that may have a match in ``table``, or with ``anti`` those that cannot have one.
+
+    The rows are not shuffled, but held against a Bloom filter of the table's keys. Its size is
+    fixed, so beyond some ten million keys it lets more and more rows through to the real join.
+    """
+    hashed = "XXHASH64({})".format(", ".join(f"`{key}`" for key in keys))
+    word = f"SHIFTRIGHT({hashed}, 12) & {FILTER_WORDS - 1}"
+    bits = " | ".join(f"SHIFTLEFT(1L, INT(SHIFTRIGHT({hashed}, {at}) & 63))" for at in (0, 6))
+    bloom_filter = (
+        table.select(*(F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys))
+        .groupBy(F.expr(word).alias("_word"))
+        .agg(F.bit_or(F.expr(bits)).alias("_bits"))
+    )
+    all_set = F.expr(f"({word}) = _word AND (({bits}) & ~_bits) = 0")
+    return rows.join(F.broadcast(bloom_filter), all_set, how)
+
+
+def sparse_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or semi ``lookup`` that few rows survive. Most of the others are never shuffled."""
+    return lookup(sift(rows, table, keys), table, keys, how)
+
+
 def join_points_to_spans(
     points: DataFrame, spans: DataFrame, keys: Sequence[str], at: str, widths: Sequence[int]
 ) -> DataFrame:
@@ -90,3 +125,24 @@ def join_points_to_spans(
         .where(F.col(at).between(F.col("span_first"), F.col("span_last")))
         .drop("_width", "_cell")
     )
+
+
+def _with_salts(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], rows_per_salt: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_salt``: one of several for a hot key's rows, each for its match."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = (
+        rows.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+        .where("_salts > 1")
+        .orderBy(F.desc("_salts"), *keys)
+        .limit(MAX_SALTED_KEYS)
+    )
+    salts = F.expr(f"INT(LEAST(IFNULL(_salts, 1), {tasks}))")
+    one_salt = F.pmod(F.hash(*(f"`{name}`" for name in rows.columns)), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    return tuple(
+        side.join(F.broadcast(hot), list(keys), "left").withColumn("_salt", salt).drop("_salts")
+        for side, salt in ((rows, one_salt), (table, every_salt))
+    )
