@@ -1,4 +1,4 @@
-"""The jobs that can be run by name."""
+"""The warehouse jobs that can be run by name."""
 
 from __future__ import annotations
 
@@ -6,22 +6,33 @@ import inspect
 from collections.abc import Callable
 from functools import cache
 from importlib import import_module
-from pkgutil import walk_packages
+from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame
 
-import tramlake
-
 Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = (
+    "analysis",
+    "cube",
+    "models",
+    "plans",
+    "quality",
+    "reports",
+    "sources",
+    "streaming",
+    "warehouse",
+)
+
 
 @cache
 def jobs() -> dict[str, Job]:
     """Every public function that returns a DataFrame given only a session and a source folder."""
     found = {}
-    for module in walk_packages(tramlake.__path__, "tramlake."):
-        functions = inspect.getmembers(import_module(module.name), inspect.isfunction)
-        found |= {name: job for name, job in functions if not name.startswith("_") and _is_job(job)}
+    for package in (import_module(f"tramlake.{name}") for name in JOB_PACKAGES):
+        for module in iter_modules(package.__path__, f"{package.__name__}."):
+            functions = inspect.getmembers(import_module(module.name), inspect.isfunction)
+            found |= {name: job for name, job in functions if name[0] != "_" and _is_job(job)}
     return dict(sorted(found.items(), key=lambda entry: (entry[1].__module__, entry[0])))
 
 
