@@ -88,7 +88,8 @@ def write_archives(
     archives = judged.select(_record(date)).mapInArrow(compress, "archive binary")
     archives.selectExpr("STRING(archive)").write.option("maxRecordsPerFile", 1).text(folder, "none")
     written = Folder(spark, folder)
-    for name in written.matches("part-*.txt"):
+    # Spark's first task writes a file even if it has no rows, and that is no archive.
+    for name in filter(written.size, written.matches("part-*.txt")):
         written.rename(name, name.removesuffix(".txt") + SUFFIX)
 
 
