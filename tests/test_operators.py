@@ -169,7 +169,8 @@ def test_a_lookup_copies_no_cold_key(spark, no_broadcast):
     rows, table = rows_with_a_hot_key(spark)
     assert "Generate" not in plan_of(lookup(rows, table, ["key"]))
     _, salted = _with_salts(rows, table, ["key"], rows_per_salt=2000)
-    assert rows_of(salted.groupBy("key").count().where("count > 1")) == [(7, 4)]
+    copied = salted.groupBy("key").count().where("count > 1")
+    assert rows_of(copied) == [(7, math.ceil(8001 / 2000))]
 
 
 def test_sifting_loses_no_match_and_lets_few_others_through(spark):

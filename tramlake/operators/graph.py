@@ -17,8 +17,8 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     """For undirected edges between ``a`` and ``b``, each ``node`` with its ``component``.
 
     A component is named after its smallest node, which itself is not listed. Edges that differ in
-    ``scope`` belong to separate graphs. Large-star and small-star steps alternate until nothing
-    moves (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014), so even a long
+    ``scope`` belong to separate graphs. Large-star and small-star steps alternate until only stars
+    are left (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014), so even a long
     chain takes few passes, and the number of edges never grows.
     """
     high, low, smallest = F.col("high"), F.col("low"), F.col("smallest")
@@ -33,24 +33,24 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
         .where(high != low)
         .distinct()
     )
-    while True:
+    while not _is_forest_of_stars(pairs, scope):
         large_star = with_smallest_neighbour(pairs, "low", pairs).select(
-            *scope,
-            high,
-            F.coalesce(smallest, low).alias("low"),
-            smallest.isNotNull().alias("moved"),
+            *scope, high, F.coalesce(smallest, low).alias("low")
         )
         small_star = with_smallest_neighbour(large_star, "high", pairs).select(
             *scope,
             F.when(low == smallest, high).otherwise(low).alias("high"),
             smallest.alias("low"),
-            (F.col("moved") | (low != smallest)).alias("moved"),
-        )
-        pairs = materialize(
-            small_star.groupBy(*scope, "high", "low").agg(F.max("moved").alias("moved"))
         )
-        if pairs.where("moved").isEmpty():
-            return pairs.select(*scope, high.alias("node"), low.alias("component"))
+        pairs = materialize(small_star.distinct())
+    return pairs.select(*scope, high.alias("node"), low.alias("component"))
+
+
+def _is_forest_of_stars(pairs: DataFrame, scope: Sequence[str]) -> bool:
+    """Whether each node with a smaller neighbour has no other. Far cheaper than one more pass."""
+    ends = pairs.select(*scope, F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    tangled = F.expr("MAX(is_high) = 1 AND COUNT(*) > 1 AS tangled")
+    return ends.groupBy(*scope, "node").agg(tangled).where("tangled").count() == 0
 
 
 def shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
