@@ -38,6 +38,8 @@ class Tokenizer:
 
     It reads the JSON format of the ``tokenizers`` library and gives the same ids, without added,
     truncated or padded ones. Special tokens that are spelled out in a text become their own id.
+    The library has Unicode tables of its own, so results can differ at letters that are newer than
+    those, and where a combining mark from after Unicode 9 stands beside another.
     """
 
     def __init__(self, path: str | Path) -> None:
@@ -65,7 +67,7 @@ class Tokenizer:
         by_id = {id_: token for token, id_ in (ids | special).items()}
         tokens = [by_id[id_] for id_ in range(len(by_id))]
         to_bytes = {ord(character): byte for byte, character in enumerate(spelled)}
-        words = (f"{token} " if token in special else token.replace(suffix, " ") for token in tokens)
+        words = (f"{each} " if each in special else each.replace(suffix, " ") for each in tokens)
         self._tokens = pa.array(tokens)
         self._token_bytes = pa.array([word.translate(to_bytes).encode("latin-1") for word in words])
 

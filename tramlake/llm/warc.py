@@ -123,7 +123,8 @@ def restore_pages(spark: SparkSession, folder: str) -> DataFrame:
     revisits = materialize(revisits.selectExpr("page_id", "url", "refers_to_record AS record_id"))
     responses = read_archives(spark, folder).where("record_type = 'response'")
     originals = sift(responses.select("record_id", "payload"), revisits, ["record_id"])
-    revisited = lookup(revisits, materialize(originals.dropDuplicates(["record_id"])), ["record_id"])
+    originals = originals.dropDuplicates(["record_id"])
+    revisited = lookup(revisits, originals, ["record_id"])
     columns = ["page_id", "url", "STRING(payload) AS html"]
     return responses.selectExpr(*columns).union(revisited.selectExpr(*columns))
 
@@ -148,8 +149,8 @@ def _sample_records(pages: DataFrame, n_pages: int, limit: int, date: str) -> li
 
 def _record(date: str) -> Column:
     """The bytes of a capture's record. A header field whose value is null is left out."""
-    original = F.expr("IF(original.page_id <=> page_id OR original.page_id IS NULL, NULL, original)")
-    is_revisit = original.isNotNull()
+    is_revisit = F.expr("original.page_id IS NOT NULL AND NOT original.page_id <=> page_id")
+    original = F.when(is_revisit, F.col("original"))
     http_headers = F.concat(F.lit(HTTP_HEADERS), F.col("size").cast("string"), F.lit("\r\n\r\n"))
     body = F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload"))
     fields = {
