@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,6 +12,7 @@ from pyspark.errors import PySparkException
 from tests.support import rows_of
 from tramlake.operators.frames import literal_frame
 from tramlake.session import run_together
+from tramlake.storage.files import Folder
 from tramlake.storage.store import MissingTableError, Store
 from tramlake.storage.workspace import materialize, shared_root
 
@@ -78,6 +80,31 @@ def test_a_second_writer_is_refused(spark, store):
     assert Store(spark, store.path).notes == {"winner": "first"}
 
 
+def test_opening_lists_only_the_latest_thousand_commits(spark, store, tmp_path, monkeypatch):
+    commits = tmp_path / "store" / "_commits" / "0000"
+    for number in range(1, 2000):
+        (commits / f"{number // 1000:03d}").mkdir(parents=True, exist_ok=True)
+        content = json.dumps({"number": number, "tables": [], "notes": {}})
+        (commits / f"{number // 1000:03d}" / f"{number % 1000:03d}.json").write_text(content)
+    (commits / "002").mkdir()
+    Store(spark, store.path).publish(notes={"last": True})
+
+    listed, glob = [], Folder._glob
+    monkeypatch.setattr(Folder, "_glob", lambda *both: listed.append(glob(*both)) or listed[-1])
+    reopened = Store(spark, store.path)
+    assert (reopened.commit_number, reopened.notes) == (2000, {"last": True})
+    assert sum(map(len, listed)) == 5
+    assert [Path(folder).name for folder in reopened.unused_folders()] == ["000", "001"]
+
+
+def test_a_draft_is_invisible_but_in_use_until_it_is_adopted(spark, store):
+    store.publish(store.write("old", numbers(spark, (1, 1))), notes={"old": 1})
+    store.draft().save("new", numbers(spark, (2, 2)))
+    assert Store(spark, store.path).tables == ["old"] and store.unused_folders() == []
+    store.adopt(store.draft())
+    assert (store.tables, store.notes, rows_of(store.read("new"))) == (["new"], {}, [(2, 2)])
+
+
 def test_the_folder_may_have_spaces_and_accents(spark, tmp_path):
     path = str(tmp_path / "żółta szafa 100%")
     Store(spark, path).save("a", numbers(spark, (1, 1)), ["part"])

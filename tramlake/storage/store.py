@@ -4,7 +4,7 @@ Spark writes every new piece of a table to a folder of its own. A numbered commi
 the folders that make up each table, so any number of tables change in one atomic step::
 
     operations_fact/write=20250101T020000-1f0c.../year=2024/month=7/part-00000.parquet
-    _commits/0000000012.json
+    _commits/0000/000/012.json
 
 Nothing is overwritten or removed, so a job can read the table that it is replacing and a failed
 job leaves the published state as it was. A store has one writing application at a time.
@@ -28,6 +28,8 @@ from tramlake.operators.frames import empty_frame
 from tramlake.storage.files import Folder
 from tramlake.storage.workspace import work_folder
 
+PUBLISHED, DRAFTED = "_commits", "_drafts"
+
 
 class MissingTableError(LookupError):
     """The store has no published table of that name."""
@@ -46,18 +48,38 @@ class TableVersion:
         """The column names, in order."""
         return StructType.fromJson(self.schema).names
 
+    @property
+    def partitions(self) -> set[tuple[int, ...]]:
+        """The values of the integer partition columns for which there are rows."""
+        return set(map(_partition_values, self.folders))
+
+    def only(self, partitions: Iterable[Sequence[int]]) -> TableVersion:
+        """The part of the table in some partitions. Reading it lists no other folder."""
+        wanted = set(map(tuple, partitions))
+        return replace(self, folders=[f for f in self.folders if _partition_values(f) in wanted])
+
+    def replacing(self, partitions: Iterable[Sequence[int]], written: TableVersion) -> TableVersion:
+        """The table with ``written`` as all that some ``partitions`` hold."""
+        replaced = set(map(tuple, partitions))
+        if stray := written.only(written.partitions - replaced).folders:
+            where = _partition(stray[0])
+            raise ValueError(f"{self.name} got rows for {where}, which is not being replaced")
+        kept = self.only(self.partitions - replaced)
+        return replace(written, folders=kept.folders + written.folders)
+
 
 class Store:
     """The tables in one folder, as of the last commit that this object read or made."""
 
-    def __init__(self, spark: SparkSession, path: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str | None = None, log: str = PUBLISHED) -> None:
         """Open the store at ``path``, or a new one in a work folder."""
         self.spark = spark
         self.folder = Folder(spark, path or work_folder(spark, "store"))
+        self._log = log
         self._lock = threading.Lock()
         self._opened: dict[str, tuple[TableVersion, DataFrame]] = {}
         self._number, self._tables, self._notes = 0, {}, {}
-        if latest := self.folder.last_match("_commits/*.json"):
+        if latest := self._latest_commit():
             commit = json.loads(self.folder.read_text(latest))
             self._number, self._notes = commit["number"], commit["notes"]
             self._tables = {table["name"]: TableVersion(**table) for table in commit["tables"]}
@@ -80,6 +102,20 @@ class Store:
         """Progress markers that jobs have published together with their tables."""
         return self._notes
 
+    @property
+    def commit_number(self) -> int:
+        """How many commits there have been."""
+        return self._number
+
+    def draft(self) -> Store:
+        """A second set of tables in this folder, which readers don't see until it is adopted."""
+        return Store(self.spark, self.path, DRAFTED)
+
+    def adopt(self, other: Store) -> None:
+        """Atomically replace all tables and notes by those of a store in the same folder."""
+        notes = dict.fromkeys(self.notes) | dict(other.notes)
+        self.publish(*map(other.version, other.tables), drop=self.tables, notes=notes)
+
     def version(self, name: str) -> TableVersion:
         """The published version of a table."""
         if name not in self._tables:
@@ -110,13 +146,14 @@ class Store:
         folders = self.folder.matches("/".join([target, *(f"{c}=*" for c in partition_by)]))
         return TableVersion(name, rows.schema.jsonValue(), folders)
 
+    def scratch(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, into a folder that counts as unused even while the job runs on."""
+        return self.read(self.write("scratch", rows))
+
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> TableVersion:
         """Write an unpublished version that adds ``rows`` to the published ones."""
-        return self.extended_by(self.write(name, rows, partition_by))
-
-    def extended_by(self, added: TableVersion) -> TableVersion:
-        """An unpublished version with a table's published rows and those of ``added``."""
-        return replace(added, folders=self._folders(added.name) + added.folders)
+        added = self.write(name, rows, partition_by)
+        return replace(added, folders=self._folders(name) + added.folders)
 
     def write_partitions(
         self,
@@ -127,11 +164,7 @@ class Store:
     ) -> TableVersion:
         """Write an unpublished version in which ``rows`` are all that some ``partitions`` hold."""
         written = self.write(name, rows, partition_by)
-        replaced = {"/".join(map("{}={}".format, partition_by, values)) for values in partitions}
-        if stray := set(map(_partition, written.folders)) - replaced:
-            raise ValueError(f"{name} got rows for {min(stray)}, which is not being replaced")
-        kept = [folder for folder in self._folders(name) if _partition(folder) not in replaced]
-        return replace(written, folders=kept + written.folders)
+        return replace(written, folders=self._folders(name)).replacing(partitions, written)
 
     def publish(
         self,
@@ -152,7 +185,9 @@ class Store:
             merged = {**self._notes, **(notes or {})}
             kept = {key: value for key, value in merged.items() if value is not None}
             commit = {"number": number, "tables": list(map(asdict, tables.values())), "notes": kept}
-            self.folder.create_text(f"_commits/{number:010d}.json", json.dumps(commit))
+            digits = f"{number:010d}"
+            name = f"{self._log}/{digits[:4]}/{digits[4:7]}/{digits[7:]}.json"
+            self.folder.create_text(name, json.dumps(commit))
             self._number, self._tables, self._notes = number, tables, kept
 
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -173,9 +208,23 @@ class Store:
         self.publish(replace(written, folders=kept + written.folders))
 
     def unused_folders(self) -> list[str]:
-        """Superseded and abandoned writes, for the site's retention job to clear away."""
-        used = {_write(folder) for table in self._tables.values() for folder in table.folders}
-        return [self.folder.path(w) for w in self.folder.matches("*/write=*") if w not in used]
+        """Superseded and abandoned writes and old commits, for a retention job to clear away."""
+        tables = [*self._tables.values(), *self.draft()._tables.values()]
+        used = {_write(folder) for table in tables for folder in table.folders}
+        writes = [write for write in self.folder.matches("*/write=*") if write not in used]
+        current, _, _ = (self._latest_commit() or "").rpartition("/")
+        commits = [group for group in self.folder.matches(f"{self._log}/*/*") if group < current]
+        return list(map(self.folder.path, writes + commits))
+
+    def _latest_commit(self) -> str | None:
+        """Commits are filed by millions and thousands, so three short listings find the last."""
+        for million in reversed(self.folder.matches(f"{self._log}/*")):
+            thousand = self.folder.last_match(f"{million}/*")
+            # A writer that was stopped may have opened a new thousand and left it empty.
+            for number in range(int(thousand[-3:]) if thousand else -1, -1, -1):
+                if latest := self.folder.last_match(f"{million}/{number:03d}/*.json"):
+                    return latest
+        return None
 
     def _open(self, version: TableVersion) -> DataFrame:
         """List a version's files, which is costly enough for ``read`` to do it only once."""
@@ -196,3 +245,7 @@ def _write(folder: str) -> str:
 
 def _partition(folder: str) -> str:
     return "/".join(folder.split("/")[2:])
+
+
+def _partition_values(folder: str) -> tuple[int, ...]:
+    return tuple(int(part.partition("=")[2]) for part in folder.split("/")[2:])
