@@ -8,13 +8,15 @@ from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
 from tests.support import (
+    DAY,
     assert_matches_sql,
     call,
+    export,
     minutes,
-    report,
     rows_of,
     run_sql,
     side_by_side,
@@ -53,6 +55,13 @@ class FailsAfterPublishing(Store):
         raise OSError("power cut")
 
 
+def assert_result_matches(name: str, stored, source_dir: str) -> None:
+    """A job's stored result has the rows that its SQL definition gives."""
+    columns, _ = run_sql(sql_definition(name), source_dir)
+    shown = [as_double(c) if c == STORED_AS_DECIMAL.get(name) else c for c in columns]
+    assert_matches_sql(stored.select(*shown), sql_definition(name), source_dir)
+
+
 @pytest.fixture(scope="module")
 def outcomes(request, spark, awkward_dir, tmp_path_factory):
     root = tmp_path_factory.mktemp("streams")
@@ -70,10 +79,7 @@ def outcomes(request, spark, awkward_dir, tmp_path_factory):
                 with pytest.raises(StreamingQueryException, match="power cut"):
                     job.start(str(inbox), failing(spark, store_dir)).awaitTermination()
             job.start(str(inbox), Store(spark, store_dir)).awaitTermination()
-        columns, _ = run_sql(sql_definition(name), awkward_dir)
-        shown = [as_double(c) if c == STORED_AS_DECIMAL.get(name) else c for c in columns]
-        result = Store(spark, store_dir).read(job.result).select(*shown)
-        assert_matches_sql(result, sql_definition(name), awkward_dir)
+        assert_result_matches(name, Store(spark, store_dir).read(job.result), awkward_dir)
 
     with side_by_side(request, check) as started:
         yield started
@@ -84,11 +90,11 @@ def test_shuffled_deliveries_and_failures_lose_and_double_nothing(outcomes, case
     outcomes[case].result()
 
 
-def test_a_late_call_unites_two_alerts_and_leaves_other_months_unwritten(store, tmp_path):
+def test_a_late_call_unites_two_alerts(store, tmp_path):
     def deliver(name: str, rows: list[dict]):
         write_table(tmp_path / "stop_times" / name, "stop_times", rows)
         calls.delay_alerts_job().start(str(tmp_path), store).awaitTermination()
-        return store.read(calls.DELAY_ALERTS)
+        return store.read(calls.DELAY_ALERTS).withColumn("month", F.month("service_date"))
 
     may = [call(1, sequence, 6, service_date=date(2024, 5, 1)) for sequence in (1, 2, 3)]
     before = deliver("first.parquet", may + [call(1, n, 6) for n in (1, 2, 3, 5, 6, 7)])
@@ -96,21 +102,32 @@ def test_a_late_call_unites_two_alerts_and_leaves_other_months_unwritten(store,
     stretch = ["month", "first_sequence", "last_sequence", "max_delay"]
     assert rows_of(before, *stretch) == [(3, 1, 3, 6), (3, 5, 7, 6), (5, 1, 3, 6)]
     assert rows_of(after, *stretch) == [(3, 1, 7, 9), (5, 1, 3, 6)]
-    kept = set(before.inputFiles()) & set(after.inputFiles())
-    assert kept and all("month=5" in file for file in kept)
 
 
-def test_a_table_of_many_files_is_replayed_in_place_and_only_once(spark, store, tmp_path):
-    for trip in range(6):
-        file = tmp_path / "stop_times.parquet" / f"{trip}.parquet"
-        write_table(file, "stop_times", [call(trip, delay=0.5)])
+def test_a_partitioned_table_is_replayed_like_a_single_file_and_only_once(spark, store, tmp_path):
+    rows = [call(trip, delay=0.5, service_date=date(2024, 1 + trip % 3, 9)) for trip in range(6)]
+    write_table(tmp_path / "one" / "stop_times.parquet", "stop_times", rows)
+    one_file = spark.read.parquet(str(tmp_path / "one" / "stop_times.parquet"))
+    one_file.write.partitionBy("service_date", "trip_id").parquet(f"{tmp_path}/stop_times.parquet")
     months = calls.stream_monthly_kpi(spark, str(tmp_path), store.path)
-    assert rows_of(months, "operations", "delay_minutes") == [(6, 3.0)]
+    shown = ["year", "month", "operations", "delay_minutes"]
+    assert rows_of(months, *shown) == [(2024, month, 2, 1.0) for month in (1, 2, 3)]
     assert Store(spark, store.path).notes[LAST_BATCH] == 2
     with pytest.raises(FileExistsError, match="already holds the state"):
         calls.stream_monthly_kpi(spark, str(tmp_path), store.path)
 
 
+def test_partition_folders_of_an_inbox_supply_their_columns(spark, source_with, store, tmp_path):
+    rows = [call(sequence=1), call(sequence=2, tram_id="a+b /ż%") | {"service_date": None}]
+    source_dir = source_with(stop_times=rows)
+    arriving = spark.read.parquet(f"{source_dir}/stop_times.parquet")
+    arriving.write.partitionBy("service_date", "tram_id").parquet(f"{tmp_path}/stop_times/depot")
+    calls.call_ingest_job(spark, source_dir).start(str(tmp_path), store).awaitTermination()
+    assert rows_of(store.read(calls.ACCEPTED_CALLS), "service_date") == [(DAY,)]
+    refused = rows_of(store.read(calls.REJECTED_CALLS), "service_date", "tram_id", "reason")
+    assert refused == [(None, "a+b /ż%", "outside_calendar")]
+
+
 def test_a_folder_of_another_job_or_without_its_checkpoint_is_refused(spark, store, tmp_path):
     write_table(tmp_path / "stop_times" / "1.parquet", "stop_times", [call()])
     calls.delay_alerts_job().start(str(tmp_path), store).awaitTermination()
@@ -124,13 +141,14 @@ def test_a_folder_of_another_job_or_without_its_checkpoint_is_refused(spark, sto
 
 def test_the_pieces_of_appended_tables_are_merged_as_the_job_goes(store, tmp_path, monkeypatch):
     monkeypatch.setattr("tramlake.streaming.job.PIECES_PER_MERGE", 2)
+    monkeypatch.setattr("tramlake.streaming.state.PIECES_PER_RANGE", 4)
     for number in range(7):
-        file = tmp_path / "malfunction_reports" / f"{number}.parquet"
-        write_table(file, "malfunction_reports", [report(number)])
-    reports.fault_bursts_job().start(str(tmp_path), store, max_files_per_batch=1).awaitTermination()
-    assert len(store.version(reports.OPENINGS).folders) == 3
-    assert rows_of(store.read(reports.OPENINGS), "report_id") == [(n,) for n in range(7)]
-    assert rows_of(store.read(reports.FAULT_BURSTS), "reports") == [(7,)]
+        rows = [export(number, DAY, "junior"), export(-number - 1, DAY, "junior", driver_name=None)]
+        write_table(tmp_path / "driver_exports" / f"{number}.parquet", "driver_exports", rows)
+    drivers.driver_history_job().start(str(tmp_path), store, None, 1).awaitTermination()
+    for table, ids in [(drivers.VALID_EXPORTS, range(7)), (drivers.REJECTED_EXPORTS, range(-7, 0))]:
+        assert len(store.version(table).folders) == 3
+        assert rows_of(store.read(table), "export_row_id") == [(id_,) for id_ in ids]
 
 
 def test_a_job_left_running_picks_up_new_files(store, tmp_path):

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as source rows arrive.
 
 Calls and reports arrive up to months late, and none may be dropped, so no watermark could ever
-release Spark's own operator state. State that grows with time is therefore kept in partitioned
-tables, of which a batch reads and rewrites only the partitions that it touches. No result depends
-on arrival order, batch boundaries or restarts.
+release Spark's own operator state. State that grows with time is therefore kept in tables, of
+which a batch reads and rewrites only the key ranges that it touches. No result depends on arrival
+order, batch boundaries, restarts or the layout of the input's files.
 """

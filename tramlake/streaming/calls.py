@@ -8,13 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tramlake.functions import bucket_start
-from tramlake.functions.dates import (
-    MONTH,
-    SECONDS_PER_DAY,
-    midnight_seconds,
-    month_number,
-    year_and_month,
-)
+from tramlake.functions.dates import MONTH, midnight_seconds, month_number
 from tramlake.functions.measures import (
     DELAY_GOAL,
     TOTAL_MINUTES,
@@ -25,7 +19,8 @@ from tramlake.functions.measures import (
     ratio,
 )
 from tramlake.operators.constraints import REASON, accepted, first_reason, rejected
-from tramlake.operators.joins import lookup
+from tramlake.operators.frames import newest
+from tramlake.operators.joins import lookup, sift
 from tramlake.operators.olap import sums, totals
 from tramlake.operators.ordered import unite_spans
 from tramlake.session import run_together
@@ -34,7 +29,7 @@ from tramlake.sources.tables import Sources, as_cells, with_actual_arrival
 from tramlake.storage.store import Store, TableVersion
 from tramlake.streaming.job import StreamJob
 from tramlake.streaming.replay import replay
-from tramlake.streaming.state import TouchedPartitions
+from tramlake.streaming.state import BY_RUN, StateKey, TouchedRanges
 from tramlake.warehouse.calendar import CALENDAR, Calendar
 
 ACCEPTED_CALLS = "accepted_calls"
@@ -44,28 +39,32 @@ DELAY_WINDOWS = "delay_windows"
 LATE_STRETCHES = "late_stretches"
 DELAY_ALERTS = "delay_alerts"
 
+BY_WINDOW = StateKey(["window_start"], "UNIX_SECONDS(window_start)")
+
 
 def call_ingest_job(
     spark: SparkSession, timetable_dir: str, calendar: Calendar = CALENDAR
 ) -> StreamJob:
     """Append each call once: described from the timetable, or to a quarantine with a reason.
 
-    The timetable is read anew for each batch, so the job notices new lines, stops and trips.
+    The timetable is read anew for each batch, so the job notices new lines, stops and trips. Of
+    the trips, only those of the batch get further than the scan.
     """
 
     def update(calls: DataFrame, store: Store) -> list[TableVersion]:
         timetable = Sources(spark, timetable_dir)
+        trips = sift(timetable.table("trips"), calls, ["trip_id"])
         described, rules = calls, {}
         for key, rows, attribute in [
             ("route_id", timetable.routes(), "route_short_name"),
             ("stop_id", timetable.stops(), "district"),
-            ("trip_id", timetable.trips(), "trip_headsign"),
+            ("trip_id", newest(trips, ["trip_id"], "snapshot_no"), "trip_headsign"),
         ]:
             known = rows.selectExpr(key, attribute, f"TRUE AS known_{key}")
             described = lookup(described, known, [key])
             rules[f"unknown_{key}"] = F.isnull(f"known_{key}")
-        rules["outside_calendar"] = ~calendar.holds("service_date")
-        judged = described.withColumn(REASON, first_reason(rules))
+        rules["outside_calendar"] = ~calendar.holds("service_date").eqNullSafe(True)
+        judged = store.scratch(described.withColumn(REASON, first_reason(rules)))
         kept = [*CALL, "route_short_name", "district", "trip_headsign", "delay_minutes"]
         return run_together(
             store.spark,
@@ -123,18 +122,16 @@ def delay_windows_job(slide_minutes: int = 15, slides_per_window: int = 4) -> St
 
     def update(cells: DataFrame, store: Store) -> list[TableVersion]:
         starts = [F.col("slide_start") - back * slide for back in range(slides_per_window)]
-        day = F.date_from_unix_date(F.floor(F.col("start") / SECONDS_PER_DAY).cast("int"))
         added = (
             figures(cells, "route_id", "slide_start")
             .withColumn("start", F.explode(F.array(*starts)))
-            .withColumns({"window_start": F.timestamp_seconds("start"), **year_and_month(day)})
+            .withColumn("window_start", F.timestamp_seconds("start"))
             .drop("slide_start", "start")
         )
-        touched = TouchedPartitions(store, added, MONTH)
-        known = touched.with_stored(DELAY_WINDOWS, added)
-        windows = figures(known, "route_id", "window_start", *MONTH)
+        touched = TouchedRanges(store, DELAY_WINDOWS, BY_WINDOW, added)
+        windows = figures(touched.with_stored(added), "route_id", "window_start")
         mean_delay = ratio("delay_minutes", "operations")
-        return [touched.write(DELAY_WINDOWS, windows.withColumn("mean_delay", mean_delay))]
+        return [touched.write(windows.withColumn("mean_delay", mean_delay))]
 
     return StreamJob(("stop_times",), prepare, update, DELAY_WINDOWS)
 
@@ -146,28 +143,26 @@ def delay_alerts_job(min_calls: int = 3) -> StreamJob:
     """
 
     def prepare(calls: DataFrame) -> DataFrame:
-        stretches = calls.where(is_late()).selectExpr(
+        return calls.where(is_late()).selectExpr(
             *RUN,
             "INT(stop_sequence) AS first",
             "INT(stop_sequence) AS last",
             "delay_minutes AS max_delay",
         )
-        return stretches.withColumns(year_and_month("service_date"))
 
     def update(added: DataFrame, store: Store) -> list[TableVersion]:
-        touched = TouchedPartitions(store, added, MONTH)
-        known = touched.with_stored(LATE_STRETCHES, added)
-        united = unite_spans(known, [*RUN, *MONTH], 1, F.max("max_delay").alias("max_delay"))
-        stretches = touched.write(LATE_STRETCHES, united)
-        long_enough = touched.read(stretches).where(F.expr("last - first + 1") >= min_calls)
+        touched = TouchedRanges(store, LATE_STRETCHES, BY_RUN, added)
+        known = touched.with_stored(added, "semi")
+        united = unite_spans(known, RUN, 1, F.max("max_delay").alias("max_delay"))
+        stretches = touched.write_keys(united)
+        long_enough = touched.read_keys(stretches).where(F.expr("last - first + 1") >= min_calls)
         alerts = long_enough.selectExpr(
             *RUN,
             "SMALLINT(first) AS first_sequence",
             "SMALLINT(last) AS last_sequence",
             "max_delay",
-            *MONTH,
         )
-        return [stretches, touched.write(DELAY_ALERTS, alerts)]
+        return [stretches, TouchedRanges(store, DELAY_ALERTS, BY_RUN, added).write_keys(alerts)]
 
     return StreamJob(("stop_times",), prepare, update, DELAY_ALERTS)
 
@@ -200,4 +195,4 @@ def stream_delay_alerts(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replay all calls through the alert job and return the alerts that stand in the end."""
-    return replay(delay_alerts_job(), spark, source_dir, output_dir).drop(*MONTH)
+    return replay(delay_alerts_job(), spark, source_dir, output_dir)

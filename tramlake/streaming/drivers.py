@@ -8,7 +8,7 @@ from tramlake.operators.history import CURRENT, EFFECTIVE, EXPIRATION, versions
 from tramlake.storage.store import Store, TableVersion
 from tramlake.streaming.job import StreamJob
 from tramlake.streaming.replay import replay
-from tramlake.streaming.state import log_and_derive
+from tramlake.streaming.state import StateKey, log_and_derive
 from tramlake.warehouse.drivers import TRACKED, daily_states, invalid_exports, valid_exports
 
 VALID_EXPORTS = "valid_exports"
@@ -23,6 +23,7 @@ def driver_history_job() -> StreamJob:
     rows, and derives the versions of the drivers in a batch from those anew.
     """
     state = ["driver_pesel", EFFECTIVE, *TRACKED]
+    driver = StateKey.hashed("driver_pesel")
 
     def history(valid: DataFrame) -> DataFrame:
         folded = versions(daily_states(valid).select(*state), "driver_pesel", TRACKED)
@@ -31,11 +32,11 @@ def driver_history_job() -> StreamJob:
     def update(exports: DataFrame, store: Store) -> list[TableVersion]:
         arrived = valid_exports(exports).select(*state, "export_row_id")
         return [
-            *log_and_derive(store, arrived, "driver_pesel", VALID_EXPORTS, DRIVER_HISTORY, history),
+            *log_and_derive(store, arrived, driver, VALID_EXPORTS, DRIVER_HISTORY, history),
             store.append(REJECTED_EXPORTS, invalid_exports(exports)),
         ]
 
-    appended = (VALID_EXPORTS, REJECTED_EXPORTS)
+    appended = (REJECTED_EXPORTS,)
     return StreamJob(("driver_exports",), lambda exports: exports, update, DRIVER_HISTORY, appended)
 
 

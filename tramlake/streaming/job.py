@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField
 
 from tramlake.sources.schemas import SOURCE_SCHEMAS
 from tramlake.storage.store import Store, TableVersion
@@ -92,8 +94,21 @@ class StreamJob:
 def follow(
     spark: SparkSession, folder: str, table: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """The files in a folder, present and future, as a stream with a source table's schema."""
+    """The files in a folder, present and future, as a stream with a source table's schema.
+
+    They may lie in any subfolders. Those named ``<column>=<value>`` supply that column.
+    """
     reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).option("recursiveFileLookup", True)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(folder)
+    files = reader.parquet(folder)
+    return files.select(*(F.coalesce(f.name, _from_path(f)).alias(f.name) for f in files.schema))
+
+
+def _from_path(field: StructField) -> Column:
+    """Spark's own discovery would miss partition folders that appear after the job has started."""
+    path, folder = F.col("_metadata.file_path"), f"/{field.name}="
+    # The value is escaped once as a folder's name and once more as part of a URL.
+    escaped = F.replace(F.regexp_extract(path, f"{folder}([^/]*)/", 1), F.lit("+"), F.lit("%252B"))
+    value = F.nullif(F.url_decode(F.url_decode(escaped)), F.lit("__HIVE_DEFAULT_PARTITION__"))
+    return F.when(path.contains(folder), value.cast(field.dataType))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import partial
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from tramlake.storage.files import Folder
 from tramlake.storage.store import Store
 from tramlake.storage.workspace import work_folder
 from tramlake.streaming.job import LAST_BATCH, StreamJob, follow
+from tramlake.streaming.state import RANGE
 
 BATCHES = 3
 
@@ -27,9 +27,9 @@ def replay(
 ) -> DataFrame:
     """Feed a job its whole input in about equal batches and return its stored result.
 
-    A table with enough files is streamed from where it lies. Any other is cut into deliveries in
-    the order in which its rows arrived; after each, the job is started from its checkpoint, catches
-    up and stops, as under a scheduler. ``output_dir`` must be new, or rows would count twice.
+    Each table is copied once, into deliveries in the order in which its rows arrived. After each
+    delivery the job is started from its checkpoint, catches up and stops, as under a scheduler.
+    ``output_dir`` must be new, or rows would count twice.
     """
     store = Store(spark, output_dir)
     if LAST_BATCH in store.notes:
@@ -39,9 +39,6 @@ def replay(
 
     def open_stream(table: str) -> DataFrame:
         rows = sources.table(table)
-        files = len(rows.inputFiles())
-        if files >= batches and table not in sources.landed:
-            return follow(spark, sources.path(table), table, ceil(files / batches))
         numbered = rows.withColumn("delivery", _delivery_number(rows, batches))
         numbered.write.partitionBy("delivery").parquet(feed.path(f"waiting/{table}"))
         # Makes the inbox, and gives even a job without any input one batch to create its tables in.
@@ -53,7 +50,7 @@ def replay(
         for delivery in feed.matches(f"waiting/*/delivery={number}"):
             feed.rename(delivery, delivery.replace("waiting/", "inbox/", 1))
         job.start_on(streams, store).awaitTermination()
-    return store.read(job.result)
+    return store.read(job.result).drop(RANGE)
 
 
 def _delivery_number(rows: DataFrame, deliveries: int) -> Column:

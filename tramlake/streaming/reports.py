@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramlake.functions import bucket_start
 from tramlake.functions.dates import MICROS_PER_HOUR, as_utc, epoch_micros
 from tramlake.operators.frames import newest, stack
 from tramlake.operators.joins import lookup_in_large
@@ -14,7 +13,7 @@ from tramlake.sources.schemas import CALL
 from tramlake.storage.store import Store, TableVersion
 from tramlake.streaming.job import StreamJob
 from tramlake.streaming.replay import replay
-from tramlake.streaming.state import TouchedPartitions, log_and_derive
+from tramlake.streaming.state import BY_REPORT, BY_RUN, StateKey, TouchedRanges, log_and_derive
 
 CURRENT_REPORTS = "current_reports"
 ARRIVALS = "arrivals"
@@ -26,11 +25,6 @@ REVISION = ["report_id", "revision"]
 FROM_CALL = ["route_id", "stop_id", "delay_minutes"]
 IS_REPORT, IS_CALL = "side = 'report'", "side = 'call'"
 
-# The stored layout of tables about reports. Neighbouring ids share a bucket, so a batch of recent
-# reports rewrites few of them. A bucket may be written by many tasks.
-BUCKETS = 128
-IDS_KEPT_TOGETHER = 65_536
-
 
 def report_upsert_job() -> StreamJob:
     """Keep every report's highest revision, and whether its repair is still open."""
@@ -49,9 +43,8 @@ def report_upsert_job() -> StreamJob:
         )
 
     def update(revisions: DataFrame, store: Store) -> list[TableVersion]:
-        touched = _buckets_of(revisions, store)
-        known = touched.with_stored(CURRENT_REPORTS, revisions.select("*", _bucket()))
-        return [touched.write(CURRENT_REPORTS, newest(known, ["report_id"], "revision"))]
+        touched = TouchedRanges(store, CURRENT_REPORTS, BY_REPORT, revisions)
+        return [touched.write(newest(touched.with_stored(revisions), ["report_id"], "revision"))]
 
     return StreamJob(("malfunction_reports",), prepare, update, CURRENT_REPORTS)
 
@@ -61,7 +54,7 @@ def report_matching_job(max_hours_apart: int = 24) -> StreamJob:
 
     Either side may come first. A revision is stored as unmatched at once and is amended when its
     call arrives, so nothing waits for a watermark. A new match always involves a row of the
-    batch, so of the earlier arrivals only those recorded around the batch's own time are read.
+    batch, so of the earlier arrivals only those of the batch's runs are looked at.
     """
     reach = max_hours_apart * MICROS_PER_HOUR
 
@@ -72,10 +65,6 @@ def report_matching_job(max_hours_apart: int = 24) -> StreamJob:
             for side, rows, columns in [("report", revisions, REVISION), ("call", calls, FROM_CALL)]
         )
 
-    def around(fresh: DataFrame, arrivals: DataFrame) -> DataFrame:
-        earliest, latest = fresh.agg(F.min("recorded"), F.max("recorded")).fillna(0).first()
-        return arrivals.where(F.col("recorded").between(earliest - reach, latest + reach))
-
     def matches_among(arrivals: DataFrame) -> DataFrame:
         revisions = arrivals.where(IS_REPORT).select(*REVISION, *CALL, "recorded")
         calls = arrivals.where(IS_CALL).selectExpr(*CALL, "recorded AS call_recorded", *FROM_CALL)
@@ -86,17 +75,16 @@ def report_matching_job(max_hours_apart: int = 24) -> StreamJob:
         )
 
     def update(arrived: DataFrame, store: Store) -> list[TableVersion]:
-        written = store.write(ARRIVALS, arrived, ["side"])
-        fresh, arrivals = store.read(written), store.extended_by(written)
-        nearby = around(fresh, store.read(arrivals))
-        unmatched = fresh.where(IS_REPORT).selectExpr(*REVISION, "FALSE AS matched")
-        findings = stack([unmatched, matches_among(nearby)])
-        touched = _buckets_of(nearby.where(IS_REPORT), store)
-        known = touched.with_stored(REPORT_MATCHES, findings.select("*", _bucket()))
-        return [arrivals, touched.write(REPORT_MATCHES, newest(known, REVISION, "matched"))]
+        naming_calls = arrived.dropna(subset=CALL)
+        log = TouchedRanges(store, ARRIVALS, BY_RUN, naming_calls)
+        arrivals = log.append(naming_calls)
+        unmatched = arrived.where(IS_REPORT).selectExpr(*REVISION, "FALSE AS matched")
+        findings = store.scratch(stack([unmatched, matches_among(log.read_keys(arrivals))]))
+        touched = TouchedRanges(store, REPORT_MATCHES, BY_REPORT, findings)
+        return [arrivals, touched.write(newest(touched.with_stored(findings), REVISION, "matched"))]
 
     inputs = ("malfunction_reports", "stop_times")
-    return StreamJob(inputs, prepare, update, REPORT_MATCHES, appended=(ARRIVALS,))
+    return StreamJob(inputs, prepare, update, REPORT_MATCHES)
 
 
 def fault_bursts_job(quiet_hours: int = 72, min_reports: int = 2) -> StreamJob:
@@ -117,16 +105,17 @@ def fault_bursts_job(quiet_hours: int = 72, min_reports: int = 2) -> StreamJob:
         )
 
     def update(opened: DataFrame, store: Store) -> list[TableVersion]:
-        return log_and_derive(store, opened, "tram_id", OPENINGS, FAULT_BURSTS, long_bursts)
+        tram = StateKey.hashed("tram_id")
+        return log_and_derive(store, opened, tram, OPENINGS, FAULT_BURSTS, long_bursts)
 
-    return StreamJob(("malfunction_reports",), prepare, update, FAULT_BURSTS, appended=(OPENINGS,))
+    return StreamJob(("malfunction_reports",), prepare, update, FAULT_BURSTS)
 
 
 def stream_report_upsert(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replay all revisions through the upsert job and return each report's current state."""
-    return replay(report_upsert_job(), spark, source_dir, output_dir).drop("bucket")
+    return replay(report_upsert_job(), spark, source_dir, output_dir)
 
 
 def stream_calls_with_reports(
@@ -142,11 +131,3 @@ def stream_tram_fault_bursts(
 ) -> DataFrame:
     """Replay all revisions through the burst job and return the bursts."""
     return replay(fault_bursts_job(), spark, source_dir, output_dir)
-
-
-def _bucket() -> Column:
-    return F.pmod(F.hash(bucket_start("report_id", IDS_KEPT_TOGETHER)), BUCKETS).alias("bucket")
-
-
-def _buckets_of(reports: DataFrame, store: Store) -> TouchedPartitions:
-    return TouchedPartitions(store, reports.select(_bucket()), ["bucket"])

@@ -1,55 +1,141 @@
-"""Reading and rewriting the part of a job's tables that one batch touches."""
+"""State in tables, of which a batch reads and rewrites only the part that it touches."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tramlake.operators.joins import lookup
-from tramlake.operators.partitions import in_partitions, partitions_of
+from tramlake.operators.partitions import partitions_of
 from tramlake.storage.store import Store, TableVersion
 
+RANGE = "key_range"
+LOWEST = -(2**63)
+
+BYTES_PER_RANGE = 256 << 20
+PIECES_PER_RANGE = 16
+
+
+@dataclass(frozen=True)
+class StateKey:
+    """The columns that state belongs to, and SQL for the 64-bit ``order`` in which it is stored.
+
+    Keys that arrive together should be close in that order, so that a batch touches few ranges.
+    """
+
+    columns: Sequence[str]
+    order: str
+
+    @classmethod
+    def hashed(cls, column: str) -> StateKey:
+        """A key whose values arrive in no particular order."""
+        return cls([column], f"XXHASH64({column})")
+
+
+BY_REPORT = StateKey(["report_id"], "report_id")
+BY_RUN = StateKey(
+    ["trip_id", "service_date"], "SHIFTLEFT(BIGINT(UNIX_DATE(service_date)), 32) + HASH(trip_id)"
+)
+
+
+class TouchedRanges:
+    """The ranges of a table's key in which the rows of one batch fall.
+
+    Each range is a partition that is named after its lowest key. A table begins as one range, and a
+    range is split once it outgrows ``BYTES_PER_RANGE``. What one row costs is thus bounded by that
+    size, or by the rows of its own key, however long the job has run.
+    """
+
+    def __init__(self, store: Store, name: str, key: StateKey, batch: DataFrame) -> None:
+        self._store, self._name, self._key = store, name, key
+        stored = store.version(name).partitions if name in store else set()
+        self._starts = {LOWEST, *(start for (start,) in stored)}
+        is_split = len(self._starts) > 1
+        self._touched = partitions_of(self._placed(batch), [RANGE]) if is_split else {(LOWEST,)}
+        self._batch_keys = batch.select(*key.columns).distinct()
+
+    def read(self, version: TableVersion) -> DataFrame:
+        """The rows of a version of the table in these ranges."""
+        return self._store.read(version.only(self._touched)).drop(RANGE)
+
+    def read_keys(self, version: TableVersion, how: str = "semi") -> DataFrame:
+        """Of those rows, the ones with a key of the batch, or with ``anti`` the others."""
+        return lookup(self.read(version), self._batch_keys, self._key.columns, how)
+
+    def with_stored(self, rows: DataFrame, how: str | None = None) -> DataFrame:
+        """``rows`` and the published ones: all in these ranges, or those of ``read_keys``."""
+        if self._name not in self._store:
+            return rows
+        version = self._store.version(self._name)
+        stored = self.read_keys(version, how) if how else self.read(version)
+        return stored.select(*rows.columns).unionByName(rows)
+
+    def write(self, rows: DataFrame) -> TableVersion:
+        """Write ``rows`` as all that the table holds in these ranges."""
+        new = self._store.write_partitions(self._name, self._arranged(rows), [RANGE], self._touched)
+        return self._tidied(new)
+
+    def write_keys(self, rows: DataFrame) -> TableVersion:
+        """Write ``rows`` as all that the table holds for the keys of the batch."""
+        return self.write(self.with_stored(rows, "anti"))
+
+    def append(self, rows: DataFrame) -> TableVersion:
+        """Write ``rows`` as one more piece of each of these ranges."""
+        return self._tidied(self._store.append(self._name, self._arranged(rows), [RANGE]))
+
+    def _tidied(self, version: TableVersion) -> TableVersion:
+        """Rewrite ranges that have too many bytes or pieces as ranges that are about half full."""
+        due, shares = set(), 1
+        for partition in self._touched:
+            pieces = version.only([partition]).folders
+            size = sum(map(self._store.folder.size, pieces))
+            if size > BYTES_PER_RANGE or len(pieces) > PIECES_PER_RANGE:
+                due.add(partition)
+                shares += 2 * size // BYTES_PER_RANGE
+        if not due:
+            return version
+        rows = self._store.read(version.only(due)).drop(RANGE)
+        if shares > 1:
+            levels = [share / shares for share in range(1, shares)]
+            quantiles = F.percentile_approx(F.expr(self._key.order), levels, 1000 * shares)
+            # Quantiles pass through floating point, which can move one out of its range.
+            cuts = self._placed(rows.agg(quantiles.alias("at")).selectExpr("EXPLODE(at) at"), "at")
+            inside = {cut for cut, start in cuts.collect() if (start,) in due}
+            self._starts |= inside
+            due |= {(cut,) for cut in inside}
+            self._touched |= due
+        return version.replacing(due, self._store.write(self._name, self._arranged(rows), [RANGE]))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return self._placed(rows).hint("rebalance", RANGE)
+
+    def _placed(self, rows: DataFrame, order: str | None = None) -> DataFrame:
+        """Add each row's range, by a binary search among the starts."""
+        starts = f"CAST(SPLIT('{','.join(map(str, sorted(self._starts)))}', ',') AS ARRAY<BIGINT>)"
+        rows = rows.withColumn(RANGE, F.lit(0))
+        for power in reversed(range((len(self._starts) - 1).bit_length())):
+            further = f"{RANGE} + {1 << power}"
+            reached = f"GET({starts}, {further}) <= {order or self._key.order}"
+            rows = rows.withColumn(RANGE, F.expr(f"IF({reached}, {further}, {RANGE})"))
+        return rows.withColumn(RANGE, F.expr(f"{starts}[{RANGE}]"))
+
 
 def log_and_derive(
     store: Store,
     arrived: DataFrame,
-    key: str,
+    key: StateKey,
     log: str,
     result: str,
     derive: Callable[[DataFrame], DataFrame],
 ) -> list[TableVersion]:
     """Append rows to the table ``log``, and derive the ``result`` rows of their keys anew.
 
-    ``derive`` gets all logged rows of those keys. The log itself is never rewritten.
+    ``derive`` gets all logged rows of those keys.
     """
-    logged = store.append(log, arrived)
-    touched = arrived.select(key).distinct()
-    derived = derive(lookup(store.read(logged), touched, [key], "semi"))
-    if result in store:
-        derived = derived.unionByName(lookup(store.read(result), touched, [key], "anti"))
-    return [logged, store.write(result, derived)]
-
-
-class TouchedPartitions:
-    """The partitions in which a batch's rows fall, in tables that are all partitioned alike."""
-
-    def __init__(self, store: Store, batch: DataFrame, partition_by: Sequence[str]) -> None:
-        self.store = store
-        self.partition_by = partition_by
-        self.partitions = partitions_of(batch, partition_by)
-
-    def read(self, table: str | TableVersion) -> DataFrame:
-        """A table's rows in these partitions."""
-        return self.store.read(table).where(in_partitions(self.partitions, self.partition_by))
-
-    def with_stored(self, name: str, rows: DataFrame) -> DataFrame:
-        """``rows`` together with what the table, if it exists yet, holds in these partitions."""
-        if name not in self.store:
-            return rows
-        return self.read(name).select(*rows.columns).unionByName(rows)
-
-    def write(self, name: str, rows: DataFrame) -> TableVersion:
-        """Write ``rows`` as the table's new content in these partitions."""
-        evenly = rows.hint("rebalance", *self.partition_by)
-        return self.store.write_partitions(name, evenly, self.partition_by, self.partitions)
+    in_log = TouchedRanges(store, log, key, arrived)
+    logged = in_log.append(arrived)
+    derived = derive(in_log.read_keys(logged))
+    return [logged, TouchedRanges(store, result, key, arrived).write_keys(derived)]
