@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from functools import partial
 from random import Random
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from tests.support import (
     assert_matches_sql,
@@ -25,6 +27,7 @@ from tramlake.models.delays import forecast_route_delay, predict_final_delay
 from tramlake.models.malfunctions import predict_on_site_repair, predict_run_malfunction
 from tramlake.models.stop_profiles import PROFILE, cluster_stop_profiles
 from tramlake.session import run_together
+from tramlake.sources.schemas import RUN
 
 PAST, HELD_OUT = date(2024, 3, 4), date(2025, 3, 3)
 
@@ -120,6 +123,29 @@ def test_final_delay_follows_the_first_stops_and_ignores_later_ones(spark, sourc
     assert PipelineModel.load(model_dir).stages
 
 
+def test_final_delay_keeps_its_lead_when_delays_are_shifted_scaled_or_growing(
+    spark, data_dir, tmp_path
+):
+    def error_ratio(name: str, delay: str) -> float:
+        calls = spark.read.parquet(str(data_dir / "sf0.01" / "stop_times.parquet"))
+        calls = calls.withColumn("delay_minutes", F.expr(delay).cast("decimal(9,2)"))
+        calls.write.parquet(str(tmp_path / name / "stop_times.parquet"))
+        runs = calls.where("delay_minutes IS NOT NULL AND YEAR(service_date) < 2025").groupBy(*RUN)
+        qualifies = F.expr("BOOL_OR(stop_sequence = 5) AND MAX(stop_sequence) > 5 AS qualifies")
+        finals = runs.agg(F.expr("MAX_BY(delay_minutes, stop_sequence) AS final"), qualifies)
+        (mean,) = finals.where("qualifies").agg(F.avg("final")).first()
+        scored = predict_final_delay(spark, str(tmp_path / name))
+        return error_against(scored, "final_delay", "predicted_delay", float(mean))
+
+    delays = {
+        "shifted": "delay_minutes + 90",
+        "scaled": "delay_minutes * 20",
+        "growing": "delay_minutes + stop_sequence / 2",
+    }
+    ratios = run_together(spark, *(partial(error_ratio, *entry) for entry in delays.items()))
+    assert max(ratios) <= 0.8, ratios
+
+
 def test_on_site_repair_follows_the_type_of_fault_and_not_the_outcome(spark, source_with):
     def reports_on(day: date, first_id: int, on_site_fault: str) -> list[dict]:
         return [

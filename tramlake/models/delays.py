@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramlake.analysis.runs import at_first_call, final_delay
 from tramlake.functions.clock import clock_hour, is_rush_hour
 from tramlake.functions.dates import is_weekend
 from tramlake.functions.measures import exact_mean, zero_if_null
-from tramlake.models.fitting import TRAINING_ENDS, Features, with_estimate
+from tramlake.models.fitting import HASH_SLOTS, TRAINING_ENDS, Features, Spread, with_estimate
 from tramlake.operators.joins import lookup
 from tramlake.sources.attributes import with_day_type
 from tramlake.sources.schemas import RUN
@@ -19,11 +19,9 @@ from tramlake.sources.tables import Sources
 from tramlake.storage.workspace import materialize
 from tramlake.warehouse.calendar import Calendar
 
-# Minutes beyond these are mostly failed measurements or breakdowns that nothing foretells. Keeping
-# them out of the fit makes it follow the typical run instead of the mean of a long tail.
-PLAUSIBLE_DELAY = (-5, 30)
-PLAUSIBLE_GAIN = (-12, 4)
-RECOVERY_STARTS_AT = 3
+# The outermost gains are mostly failed measurements or breakdowns that nothing foretells. Pulling
+# this share in at each end makes the fit follow the typical run instead of a long tail.
+ERRATIC_GAINS = 0.05
 
 # A forecast effect that rests on this many days counts half.
 HALF_TRUST_DAYS = 10
@@ -35,14 +33,17 @@ def predict_final_delay(
     model_dir: str | None = None,
     known_stops: int = 5,
     training_ends: date = TRAINING_ENDS,
+    hash_slots: int = HASH_SLOTS,
 ) -> DataFrame:
     """Predict how late each run from ``training_ends`` on will end, from its first stops.
 
     The model estimates the delay still to be gained from the delay so far, the line, the season,
-    and how many of the remaining stops fall in a rush hour.
+    and how many of the remaining stops fall in a rush hour. The delay so far is the middle one of
+    the last three, so that one failed measurement does not carry over, and is never capped. All
+    bounds and scales come from the training runs.
     """
     sequence, delay = F.col("stop_sequence"), F.col("delay_minutes")
-    ahead = sequence > known_stops
+    ahead, last_three = sequence > known_stops, sequence.between(known_stops - 2, known_stops)
     runs = materialize(
         Sources(spark, source_dir)
         .calls()
@@ -50,6 +51,10 @@ def predict_final_delay(
         .agg(
             at_first_call("route_id"),
             F.max(F.when(sequence == known_stops, delay)).cast("double").alias("known_delay"),
+            F.max(F.when(last_three, delay)).alias("highest"),
+            F.min(F.when(last_three, delay)).alias("lowest"),
+            F.sum(F.when(last_three, delay)).alias("total"),
+            F.count(F.when(last_three, delay)).alias("measured"),
             F.count_if(ahead).alias("ahead"),
             F.count_if(ahead & is_rush_hour(clock_hour("arrival_time"))).alias("ahead_in_rush"),
             F.count_if(ahead & delay.isNotNull()).alias("measured_ahead"),
@@ -57,24 +62,30 @@ def predict_final_delay(
         )
         .where("known_delay IS NOT NULL AND measured_ahead > 0")
     )
-    so_far = _clipped(F.col("known_delay"), *PLAUSIBLE_DELAY)
+    past = F.col("service_date") < training_ends
+    nearer_zero = "IF(ABS(lowest) < ABS(highest), lowest, highest)"
+    so_far = F.expr(f"DOUBLE(IF(measured = 3, total - highest - lowest, {nearer_zero}))")
+    jump, gain = F.col("known_delay") - so_far, F.col("final_delay") - so_far
+    delays, jumps = Spread.of(runs.where(past), so_far, jump)
+    (gains,) = Spread.of(runs.where(past), gain, tail=ERRATIC_GAINS)
+    above_usual = delays.clip(so_far) - delays.median
     weekday = ~is_weekend("service_date")
     features = Features(
         numbers={
-            "small_delay": F.least(so_far, F.lit(RECOVERY_STARTS_AT)),
-            "recoverable_delay": F.greatest(so_far - RECOVERY_STARTS_AT, F.lit(0)) * F.col("ahead"),
+            "small_delay": F.least(above_usual, F.lit(0)),
+            "last_jump": jumps.clip(jump),
+            "recoverable_delay": F.greatest(above_usual, F.lit(0)) * F.col("ahead"),
             "stops_ahead": F.col("ahead"),
             "rush_stops_ahead": F.when(weekday, F.col("ahead_in_rush")),
             "weekday": weekday,
             "winter": F.cos(F.dayofyear("service_date") * 2 * F.pi() / 365),
         },
         categories={"route": F.col("route_id")},
+        hash_slots=hash_slots,
     )
-    past = F.col("service_date") < training_ends
-    gain = _clipped(F.col("final_delay") - so_far, *PLAUSIBLE_GAIN)
-    training = runs.where(past).withColumn("label", gain)
+    training = runs.where(past).withColumn("label", gains.clip(gain) / gains.width)
     return with_estimate(runs.where(~past), training, features, model_dir).select(
-        *RUN, "final_delay", (so_far + F.col("estimate")).alias("predicted_delay")
+        *RUN, "final_delay", (so_far + F.col("estimate") * gains.width).alias("predicted_delay")
     )
 
 
@@ -115,7 +126,3 @@ def forecast_route_delay(
 def _with_effect(days: DataFrame, effects: DataFrame, factor: str) -> DataFrame:
     adjusted = F.col("forecast_delay") + zero_if_null("effect")
     return lookup(days, effects, [factor]).withColumn("forecast_delay", adjusted).drop("effect")
-
-
-def _clipped(value: Column, low: float, high: float) -> Column:
-    return F.greatest(F.least(value, F.lit(high)), F.lit(low))

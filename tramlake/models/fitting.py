@@ -18,18 +18,20 @@ from tramlake.functions.measures import zero_if_null
 from tramlake.storage.workspace import work_folder
 
 TRAINING_ENDS = date(2025, 1, 1)
-HASHED_FEATURES = 512
+HASH_SLOTS = 512
 
 
 @dataclass(frozen=True)
 class Features:
     """A model's inputs. A null number counts as 0, and a null category is a category of its own.
 
-    Categories are hashed, so values that training never saw need no special care.
+    Categories are hashed, so values that training never saw need no special care. ``hash_slots``
+    should be several times the number of values.
     """
 
     numbers: Mapping[str, Column]
     categories: Mapping[str, Column]
+    hash_slots: int = HASH_SLOTS
 
     def added_to(self, rows: DataFrame) -> DataFrame:
         """``rows`` with one column per number, and the categories as an array of ``tokens``."""
@@ -39,18 +41,44 @@ class Features:
 
     def pipeline(self, estimator: Estimator) -> Pipeline:
         """The estimator behind the steps that turn those columns into one vector."""
-        hashing = HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=HASHED_FEATURES)
+        hashing = HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=self.hash_slots)
         assembly = VectorAssembler(inputCols=[*self.numbers, "hashed"], outputCol="features")
         return Pipeline(stages=[hashing, assembly, estimator])
 
 
+@dataclass(frozen=True)
+class Spread:
+    """Where a number usually lies in the training rows, and how far it is plausible."""
+
+    low: float = 0.0
+    median: float = 0.0
+    high: float = 0.0
+
+    @classmethod
+    def of(cls, training: DataFrame, *values: Column, tail: float = 0.01) -> list[Spread]:
+        """The medians of some values, and the quantiles that cut off a ``tail`` at each end."""
+        levels = [tail, 0.5, 1 - tail]
+        found = training.agg(*(F.percentile_approx(v.cast("double"), levels) for v in values))
+        return [cls(*quantiles or ()) for quantiles in found.first()]
+
+    @property
+    def width(self) -> float:
+        """The distance between the bounds, or 1 if they are the same."""
+        return self.high - self.low or 1.0
+
+    def clip(self, value: Column) -> Column:
+        """The nearest plausible value, and the middle of the range for null."""
+        known = F.coalesce(value, F.lit((self.low + self.high) / 2))
+        return F.greatest(F.least(known, F.lit(self.high)), F.lit(self.low))
+
+
 def with_estimate(
     rows: DataFrame, training: DataFrame, features: Features, model_dir: str | None
 ) -> DataFrame:
-    """Add a ridge regression's ``estimate`` of the ``label``; 0 without training rows."""
+    """Add a ridge regression's ``estimate`` of a ``label`` whose width is about 1; 0 untrained."""
     if training.isEmpty():
         return rows.withColumn("estimate", F.lit(0.0))
-    estimator = LinearRegression(solver="normal", regParam=0.05, predictionCol="estimate")
+    estimator = LinearRegression(solver="normal", regParam=0.005, predictionCol="estimate")
     return _scored(rows, training, features, estimator, model_dir)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tramlake.analysis.runs import with_malfunction_flag
 from tramlake.functions.clock import clock_seconds, is_rush_hour
 from tramlake.functions.dates import midnight_seconds
-from tramlake.models.fitting import TRAINING_ENDS, Features, with_probability
+from tramlake.models.fitting import HASH_SLOTS, TRAINING_ENDS, Features, Spread, with_probability
 from tramlake.operators.joins import lookup
 from tramlake.sources.schemas import RUN
 from tramlake.sources.tables import Sources
@@ -18,14 +18,13 @@ from tramlake.sources.weather import is_wet, with_weather
 from tramlake.storage.workspace import materialize
 from tramlake.warehouse.depot_files import MALFUNCTIONS, TRAMS, by_catalogue_number, by_fleet_number
 
-TYPICAL_TRAM_AGE = 25
-
 
 def predict_on_site_repair(
     spark: SparkSession,
     source_dir: str,
     model_dir: str | None = None,
     training_ends: date = TRAINING_ENDS,
+    hash_slots: int = HASH_SLOTS,
 ) -> DataFrame:
     """The probability that each report from ``training_ends`` on can be repaired on site.
 
@@ -52,6 +51,7 @@ def predict_on_site_repair(
             "log_delay": F.log1p(F.greatest("delay_caused_minutes", F.lit(0))),
         },
         categories={"type": F.lower(F.trim("malfunction_type"))},
+        hash_slots=hash_slots,
     )
     past = F.col("reported_on") < training_ends
     label = F.col("is_on_site_repair")
@@ -65,6 +65,7 @@ def predict_run_malfunction(
     source_dir: str,
     model_dir: str | None = None,
     training_ends: date = TRAINING_ENDS,
+    hash_slots: int = HASH_SLOTS,
 ) -> DataFrame:
     """The risk that each run from ``training_ends`` on has a malfunction.
 
@@ -82,17 +83,19 @@ def predict_run_malfunction(
     just_before_start = midnight_seconds("service_date") + F.col("planned_start") - 1
     runs = lookup(runs, trams, ["tram_id"])
     runs = materialize(with_weather(runs, sources.table("weather"), just_before_start))
-    age = F.coalesce(F.year("service_date") - F.col("production_year"), F.lit(TYPICAL_TRAM_AGE))
+    past = F.col("service_date") < training_ends
+    age = F.year("service_date") - F.col("production_year")
+    (ages,) = Spread.of(runs.where(past), age)
     features = Features(
         numbers={
-            "tram_age": F.greatest(F.least(age, F.lit(2 * TYPICAL_TRAM_AGE)), F.lit(0)),
+            "tram_age": ages.clip(age),
             "rush_hour": is_rush_hour(F.expr("planned_start DIV 3600 % 24")),
             "wet": is_wet(),
             "severe_weather": F.col("conditions").isin("heavy rain", "snow"),
         },
         categories={"model": F.lower(F.trim("model"))},
+        hash_slots=hash_slots,
     )
-    past = F.col("service_date") < training_ends
     training = runs.where(past).withColumn("label", F.col("has_malfunction"))
     scored = with_probability(runs.where(~past), training, features, model_dir)
     return scored.select(*RUN, "has_malfunction", F.col("probability").alias("risk"))
