@@ -6,8 +6,10 @@ from datetime import date
 
 import pytest
 
+from tests.awkward import awkward_tables
 from tests.support import export, file_lines, rows_of
 from tramlake.operators.frames import literal_frame
+from tramlake.plans.load import SNAPSHOT_LOADERS
 from tramlake.sources.tables import FIRST_SNAPSHOT, Sources
 from tramlake.storage.store import Store
 from tramlake.warehouse.calendar import Calendar, load_date_dim, load_time_dim
@@ -40,6 +42,44 @@ def test_loading_in_two_steps_and_again_equals_loading_at_once(spark, awkward_di
     assert store.read(loader.table.quarantine).count() == loader.refused(sources).count() > 0
 
 
+@pytest.mark.parametrize("loader", SNAPSHOT_LOADERS, ids=lambda loader: loader.table.name)
+def test_late_rows_of_an_old_snapshot_give_the_tables_of_a_fresh_load(
+    spark, source_with, awkward_dir, store, loader
+):
+    rows = awkward_tables()[loader.source]
+    early = [row for n, row in enumerate(rows) if row["snapshot_no"] > 1 or n % 2]
+    loader.load(Sources(spark, source_with(**{loader.source: early})), store)
+    sources = Sources(spark, awkward_dir)
+    assert rows_of(loader.load(sources, store)) == rows_of(loader.members(sources))
+    quarantine = store.read(loader.table.quarantine)
+    assert rows_of(quarantine) == rows_of(loader.refused(sources), *quarantine.columns)
+    commits = store.commit_number
+    loader.load(sources, store)
+    assert store.commit_number == commits
+
+
+def test_a_corrected_snapshot_withdraws_members_but_overwrites_no_newer_one(
+    spark, source_with, store
+):
+    second = file_lines(2, "1,doors,newer")
+    first = file_lines(1, "1,doors,old", "2,lights,", "3,brakes,", "x,horn,")
+    MALFUNCTIONS.load(Sources(spark, source_with(malfunctions_csv=first + second)), store)
+    flagged = store.read(MALFUNCTION_DIM.name).fillna(True)
+    store.save(MALFUNCTION_DIM.name, flagged)
+
+    first = file_lines(1, "1,doors,corrected", "2,lights,", "3,Brakes,", "4,horn,", "2,lights,")
+    with pytest.raises(ValueError, match="snapshot 1 has changed, but 2 is no longer there"):
+        MALFUNCTIONS.load(Sources(spark, source_with(malfunctions_csv=first)), store)
+    corrected = Sources(spark, source_with(malfunctions_csv=first + second))
+    assert rows_of(MALFUNCTIONS.load(corrected, store)) == [
+        (-1, "Brak", "Brak awarii", True),
+        (1, "doors", "newer", True),
+        (3, "Brakes", None, True),
+        (4, "horn", None, None),
+    ]
+    assert rows_of(store.read(MALFUNCTION_DIM.quarantine), "reason") == [("duplicate_id",)] * 2
+
+
 def test_the_catalogue_merge_keeps_the_repair_flag_and_seeds_no_malfunction(
     spark, source_with, store
 ):

@@ -93,6 +93,39 @@ def test_late_rows_amend_their_month_and_leave_ids_and_other_months_alone(
     assert rows_of(warehouse.read(OPERATIONS_FACT.quarantine), "trip_id", "reason") == refused
 
 
+def test_a_load_rewrites_only_the_month_of_a_late_call_and_without_one_nothing(
+    spark, source_with, warehouse
+):
+    def rewritten_by(calls: list[dict]) -> list[str]:
+        tables = [OPERATIONS_FACT.name, OPERATIONS_FACT.quarantine, KEY_TOTALS]
+        before = [f for name in warehouse.tables for f in warehouse.version(name).folders]
+        load_facts(Sources(spark, source_with(stop_times=calls)), warehouse)
+        after = [folder for name in tables for folder in warehouse.version(name).folders]
+        return [folder.split("/")[-1] for folder in after if folder not in before]
+
+    calls = [*THREE_MONTHS, *(row | {"trip_id": 404} for row in THREE_MONTHS)]
+    assert len(rewritten_by(calls)) == 9
+    assert rewritten_by(calls) == []
+    assert rewritten_by([*calls, call(sequence=2)]) == ["month=3"] * 3
+    counts = rows_of(warehouse.read(KEY_REPORT), "table_name", "row_count", "distinct_keys")
+    assert (OPERATIONS_FACT.name, 4, 4) in counts
+
+
+def test_a_late_fleet_file_releases_waiting_calls_and_withdraws_disputed_ones(
+    spark, source_with, warehouse
+):
+    calls = [call(service_date=JANUARY), call(service_date=MAY, tram_id="2")]
+    late = file_lines(1, "2,Beta,2010-01-01,", "1,Other,2010-01-01,", name="late.csv")
+    lines = one_of_each()["trams_csv"] + late
+    sources = Sources(spark, source_with(stop_times=calls, trams_csv=lines))
+    ((first_id, month),) = rows_of(load_facts(sources, warehouse), OPERATIONS_FACT.key, "month")
+    TRAMS.load(sources, warehouse)
+    ((later_id, later),) = rows_of(load_facts(sources, warehouse), OPERATIONS_FACT.key, "month")
+    assert (month, later) == (1, 5) and later_id > first_id
+    refused = warehouse.read(OPERATIONS_FACT.quarantine)
+    assert rows_of(refused, "month", "reason") == [(1, "no_tram")]
+
+
 def test_changed_dimensions_reopen_exactly_the_months_that_they_affect(
     spark, source_with, warehouse
 ):

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, call, one_of_each, rows_of, write_table
 from tramlake.cube.processing import CUBE_SUMMARY
+from tramlake.operators.frames import literal_frame
 from tramlake.plans.end_to_end import LoadStopped, load_operations_fact, stop_at
 from tramlake.plans.load import (
     FINISHED,
+    INCREMENTAL,
     SKIPPED,
     STAGES,
     STARTED,
@@ -20,7 +24,8 @@ from tramlake.plans.load import (
     load_warehouse,
     rebuild_facts,
 )
-from tramlake.sources.schemas import CALL, SOURCE_SCHEMAS
+from tramlake.reports.periods import top_months_by_delay
+from tramlake.sources.schemas import CALL, SOURCE_SCHEMAS, SchemaMismatchError
 from tramlake.sources.tables import Sources
 from tramlake.storage.store import Store
 from tramlake.warehouse.call_keys import REQUIRED_KEYS
@@ -103,14 +108,48 @@ def test_rows_arriving_in_any_order_give_the_facts_of_a_single_load(spark, sourc
     assert_matches_sql(flags, "FROM {fact_rejected_calls}", source_dir)
 
 
-def test_facts_are_not_started_when_a_dimension_fails(spark, tmp_path):
+def test_facts_are_not_started_when_a_dimension_fails(spark, source_with):
+    ambiguous = source_with(stop_times=CALLS, stops=one_of_each()["stops"] * 2)
+    events = []
+    with pytest.raises(PySparkException, match="repeated merge key"):
+        load_warehouse(spark, ambiguous, observer=lambda *event: events.append(event))
+    assert ("trip_dim", FINISHED) in events and (FACT, STARTED) not in events
+
+
+def test_a_missing_table_or_column_is_refused_before_anything_changes(spark, store, tmp_path):
     tables = one_of_each() | {"stop_times": CALLS}
-    for name in SOURCE_SCHEMAS.keys() - {"stops"}:
+    for name in SOURCE_SCHEMAS.keys() - {"stop_times"}:
         write_table(tmp_path / f"{name}.parquet", name, tables.get(name, []))
+    with pytest.raises(AnalysisException, match="stop_times.parquet"):
+        load_warehouse(spark, str(tmp_path), store.path)
+    calls = literal_frame(spark, CALLS, SOURCE_SCHEMAS["stop_times"])
+    calls = calls.withColumnRenamed("delay_minutes", "delay")
+    calls.write.parquet(f"{tmp_path}/stop_times.parquet")
+    for job in (partial(load_warehouse, warehouse_dir=store.path), top_months_by_delay):
+        with pytest.raises(SchemaMismatchError, match="delay_minutes is missing"):
+            job(spark, str(tmp_path))
+    assert Store(spark, store.path).commit_number == 0
+
+
+def test_the_old_star_stays_until_a_reload_is_complete_and_hour_categories_survive(
+    spark, source_with, store, tmp_path
+):
+    old = load_warehouse(
+        spark, source_with(stop_times=CALLS[:1]), store.path, hour_categories={"day": (6, 17)}
+    )
+    arguments = (spark, source_with(stop_times=CALLS), store.path)
+    with pytest.raises(AnalysisException):
+        rebuild_facts(Sources(spark, str(tmp_path / "mistyped")), old)
+    with pytest.raises(LoadStopped):
+        load_warehouse(*arguments, observer=stop_at(FACT, WRITTEN))
+    assert Store(spark, store.path).commit_number == old.commit_number
+    assert old.read(FACT).count() == 1
+
     events = []
-    with pytest.raises(AnalysisException, match="stops.parquet"):
-        load_warehouse(spark, str(tmp_path), observer=lambda *event: events.append(event))
-    assert ("trip_dim", FINISHED) in events and (FACT, STARTED) not in events
+    assert load_warehouse(*arguments, observer=lambda *e: events.append(e)).read(FACT).count() == 2
+    assert ("trip_dim", SKIPPED) in events
+    minutes = load_warehouse(*arguments, INCREMENTAL, stages=STAGES[:1]).read("time_dim")
+    assert set(rows_of(minutes, "time_of_day_category")) == {("day",), ("night",)}
 
 
 def test_a_warehouse_in_the_source_folder_is_refused(spark, empty_dir):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tramlake.functions.dates import MONTH
 from tramlake.functions.measures import zero_if_null
 from tramlake.operators.frames import literal_frame, stack
 from tramlake.operators.olap import totals
@@ -70,5 +71,7 @@ def process_warehouse(warehouse: Store) -> DataFrame:
     On a null, duplicate or unmatched key the old ones stay, and KeyViolationError is raised.
     """
     facts = warehouse.read(OPERATIONS_FACT.name)
-    warehouse.publish(require_sound_keys(warehouse, facts, key_totals(facts)))
+    totals_of_facts = warehouse.write(KEY_TOTALS, key_totals(facts), MONTH)
+    require_sound_keys(warehouse, facts, warehouse.read(totals_of_facts))
+    warehouse.publish(totals_of_facts)
     return publish_summary(warehouse)

@@ -24,12 +24,6 @@ class Checksum(NamedTuple):
     hash: int = 0
 
 
-def in_partitions(values: Iterable[Sequence[int]], partition_by: Sequence[str]) -> Column:
-    """A filter that selects some partitions. Their columns must be non-null integers."""
-    names = ", ".join("'" + "/".join(map(str, partition)) + "'" for partition in values)
-    return F.expr(f"CONCAT_WS('/', {', '.join(partition_by)}) IN ({names})" if names else "FALSE")
-
-
 def in_months(months: Iterable[Month], day: str) -> Column:
     """A filter on a date column, as ranges by which a Parquet scan skips files and row groups."""
     numbers = {year * 12 + month - 1 for year, month in months}
@@ -52,13 +46,17 @@ def months_of(rows: DataFrame, day: str) -> set[Month]:
     return partitions_of(rows, [F.year(day), F.month(day)])
 
 
-def month_checksums(rows: DataFrame, day: str) -> dict[Month, Checksum]:
-    """A checksum of each month's rows, which must all differ, from one scan."""
+def checksums(rows: DataFrame, by: Sequence[ColumnOrName]) -> dict[tuple[int, ...], Checksum]:
+    """A checksum of each partition's rows, which must all differ, from one scan."""
     # The hash passes over nulls, so without the flags a value could change columns unnoticed.
     values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in rows.columns)
-    months = rows.groupBy(F.year(day), F.month(day))
-    found = months.agg(F.count("*"), F.expr(f"BIT_XOR(XXHASH64({values}))")).collect()
-    return {(year, month): Checksum(*checksum) for year, month, *checksum in found}
+    found = rows.groupBy(*by).agg(F.count("*"), F.expr(f"BIT_XOR(XXHASH64({values}))")).collect()
+    return {tuple(row[:-2]): Checksum(*row[-2:]) for row in found}
+
+
+def month_checksums(rows: DataFrame, day: str) -> dict[Month, Checksum]:
+    """The ``checksums`` of the months of a date column."""
+    return checksums(rows, [F.year(day), F.month(day)])
 
 
 def _first_day(month_number: int) -> str:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 from functools import partial
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 from tramlake.cube.processing import CUBE_SUMMARY, publish_summary
+from tramlake.functions.clock import HourCategories
 from tramlake.session import run_together
 from tramlake.sources.tables import Snapshot, Sources
 from tramlake.storage.store import Store
@@ -25,6 +27,13 @@ FULL, INCREMENTAL = "full", "incremental"
 STARTED, WRITTEN, FINISHED, SKIPPED = "started", "written", "finished", "skipped"
 
 SNAPSHOT_LOADERS = (ROUTES, STOPS, TRIPS, TRAMS, MALFUNCTIONS)
+LOADED_SOURCES = (
+    "holidays",
+    *(loader.source for loader in SNAPSHOT_LOADERS),
+    "driver_exports",
+    "stop_times",
+    "malfunction_reports",
+)
 
 # Tasks are named after the table that they load. Those of one stage are independent.
 STAGES = (
@@ -48,15 +57,33 @@ def load_warehouse(
     mode: str = FULL,
     *,
     snapshot: Snapshot | None = None,
+    **options: Any,
+) -> Store:
+    """Load the warehouse from a source folder, or from an earlier ``snapshot`` of it.
+
+    See ``load_from`` for the modes and the other options.
+    """
+    return load_from(Sources(spark, source_dir, snapshot), warehouse_dir, mode, **options)
+
+
+def load_from(
+    sources: Sources,
+    warehouse_dir: str | None = None,
+    mode: str = FULL,
+    *,
     calendar: Calendar = CALENDAR,
+    hour_categories: HourCategories | None = None,
     recorded_since: date | None = None,
     stages: tuple[tuple[str, ...], ...] = STAGES,
     observer: Observer = lambda task, event: None,
 ) -> Store:
-    """Load the warehouse from the sources, or from an earlier ``snapshot`` of them.
+    """Load the warehouse, once every source table has been found to have its columns.
 
-    A full load starts from an empty warehouse, an incremental one updates the stored tables. A
-    stage starts only when every task before it has succeeded. Each finished task is recorded in
+    An incremental load updates the stored tables. A full load starts from empty ones; if there is
+    a star already, readers go on seeing it until the new one is complete. Either keeps the stored
+    parts of the day unless ``hour_categories`` are given.
+
+    A stage starts only when every task before it has succeeded. Each finished task is recorded in
     the warehouse, so a load that was stopped goes on where it left off when it is started again
     with the same arguments.
 
@@ -67,31 +94,40 @@ def load_warehouse(
     """
     if mode not in (FULL, INCREMENTAL):
         raise ValueError(f"mode must be {FULL} or {INCREMENTAL}, not {mode}")
-    warehouse = Store(spark, warehouse_dir)
-    sources = Sources(spark, source_dir, snapshot)
+    spark = sources.spark
+    warehouse = target = Store(spark, warehouse_dir)
     if sources.landed.path == warehouse.path:
         raise ValueError("the warehouse needs a folder of its own, apart from the sources")
-    tasks = _tasks(sources, warehouse, calendar, recorded_since, observer)
+    run_together(spark, *(partial(sources.table, name) for name in LOADED_SOURCES))
+
+    settings = (sources.folder, sources.snapshot, calendar, hour_categories, recorded_since)
+    request = f"{mode} load of {settings}"
+    is_new = warehouse.notes.get(UNFINISHED_LOAD) != request
+    if mode == FULL and is_new and OPERATIONS_FACT.name in warehouse:
+        # A draft is taken up again only if the warehouse has not changed since it was begun.
+        target, request = warehouse.draft(), f"{request} after commit {warehouse.commit_number}"
+    tasks = _tasks(sources, target, calendar, hour_categories, recorded_since, observer)
     nothing_finished = {_finished_note(task): None for task in tasks}
-
-    request = f"{mode} load of {source_dir}, {snapshot}, {calendar}, since {recorded_since}"
-    if warehouse.notes.get(UNFINISHED_LOAD) != request:
+    if target.notes.get(UNFINISHED_LOAD) != request:
         if mode == FULL:
-            drop_warehouse(warehouse)
-        warehouse.publish(notes={**nothing_finished, UNFINISHED_LOAD: request})
+            minutes = [warehouse.version(TIME_DIM.name)] if TIME_DIM.name in warehouse else []
+            target.publish(*minutes, drop=target.tables, notes=dict.fromkeys(target.notes))
+        target.publish(notes={**nothing_finished, UNFINISHED_LOAD: request})
 
     def run(task: str) -> None:
-        if _finished_note(task) in warehouse.notes:
+        if _finished_note(task) in target.notes:
             observer(task, SKIPPED)
             return
         observer(task, STARTED)
         tasks[task]()
-        warehouse.publish(notes={_finished_note(task): True})
+        target.publish(notes={_finished_note(task): True})
         observer(task, FINISHED)
 
     for stage in stages:
         run_together(spark, *(partial(run, task) for task in stage))
-    warehouse.publish(notes={**nothing_finished, UNFINISHED_LOAD: None})
+    target.publish(notes={**nothing_finished, UNFINISHED_LOAD: None})
+    if target is not warehouse:
+        _put_in_place(target, warehouse)
     return warehouse
 
 
@@ -110,15 +146,28 @@ def drop_warehouse(warehouse: Store) -> None:
 
 
 def rebuild_facts(sources: Sources, warehouse: Store) -> None:
-    """Drop the fact table and load it anew against the stored dimensions."""
-    drop_facts(warehouse)
-    load_facts(sources, warehouse)
+    """Drop the fact table and load it anew against the stored dimensions, in one visible step.
+
+    The cube is processed again as a part of that step.
+    """
+    draft = warehouse.draft()
+    draft.adopt(warehouse)
+    drop_facts(draft)
+    load_facts(sources, draft)
+    publish_summary(draft)
+    _put_in_place(draft, warehouse)
+
+
+def _put_in_place(draft: Store, warehouse: Store) -> None:
+    warehouse.adopt(draft)
+    drop_warehouse(draft)
 
 
 def _tasks(
     sources: Sources,
     warehouse: Store,
     calendar: Calendar,
+    hour_categories: HourCategories | None,
     recorded_since: date | None,
     observer: Observer,
 ) -> dict[str, Callable[[], object]]:
@@ -126,7 +175,7 @@ def _tasks(
     on_written = partial(observer, OPERATIONS_FACT.name, WRITTEN)
     return {
         DATE_DIM.name: partial(load_dates, sources, warehouse, calendar),
-        TIME_DIM.name: partial(load_times, warehouse),
+        TIME_DIM.name: partial(load_times, warehouse, hour_categories),
         **{each.table.name: partial(each.load, sources, warehouse) for each in SNAPSHOT_LOADERS},
         DRIVER_DIM.name: lambda: load_drivers(sources.table("driver_exports"), warehouse),
         OPERATIONS_FACT.name: partial(load_facts, sources, warehouse, recorded_since, on_written),

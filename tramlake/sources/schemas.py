@@ -57,14 +57,14 @@ def declared_schema(table: str) -> StructType:
     return StructType.fromDDL(SOURCE_SCHEMAS[table])
 
 
-def check_schema(table: str, found: StructType) -> None:
+def check_schema(table: str, found: StructType, exact_types: bool = True) -> None:
     """Raise unless ``found`` has every declared column of ``table``. Extra columns are allowed."""
-    types = {field.name: _zoneless(field.dataType) for field in found}
+    types = {field.name.lower(): _zoneless(field.dataType) for field in found}
     problems = []
     for field in declared_schema(table):
         if field.name not in types:
             problems.append(f"{field.name} is missing")
-        elif types[field.name] != field.dataType:
+        elif exact_types and types[field.name] != field.dataType:
             actual, declared = types[field.name].simpleString(), field.dataType.simpleString()
             problems.append(f"{field.name} is {actual}, not {declared}")
     if problems:

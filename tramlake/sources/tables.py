@@ -76,19 +76,28 @@ class Sources:
         """Where a table that was not landed is stored."""
         return f"{self.folder}/{name}.parquet"
 
-    def table(self, name: str) -> DataFrame:
-        """A table's raw rows, read with its declared schema."""
+    @cached_property
+    def _checked(self) -> set[tuple[str, bool]]:
+        return set()
+
+    def table(self, name: str, exact_types: bool = False) -> DataFrame:
+        """A table's raw rows, read with its declared schema.
+
+        A missing column is an error, where Spark would read it as null. A column of a narrower type
+        is widened, unless ``exact_types`` are asked for.
+        """
         if name in self.landed:
             rows = self.landed.read(name)
         else:
+            if (name, exact_types) not in self._checked:
+                check_schema(name, self.spark.read.parquet(self.path(name)).schema, exact_types)
+                self._checked.add((name, exact_types))
             rows = self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self.path(name))
         return rows.where(self.snapshot.holds(rows)) if self.snapshot else rows
 
     def checked_table(self, name: str) -> DataFrame:
-        """The same, but a stored column that is missing or has another type is an error."""
-        if name not in self.landed:
-            check_schema(name, self.spark.read.parquet(self.path(name)).schema)
-        return self.table(name)
+        """A table whose stored columns must have exactly their declared types."""
+        return self.table(name, exact_types=True)
 
     def calls(self) -> DataFrame:
         """Every registered call of a tram at a stop."""

@@ -118,9 +118,17 @@ def load_dates(sources: Sources, store: Store, calendar: Calendar = CALENDAR) ->
     return store.save(DATE_DIM.name, days.unionByName(other_days))
 
 
-def load_times(store: Store, categories: HourCategories = HOUR_CATEGORIES) -> DataFrame:
-    """Generate and publish the time dimension."""
-    return store.save(TIME_DIM.name, time_dimension(store.spark, categories))
+def stored_calendar(store: Store) -> Calendar:
+    """The days from the first to the last of a warehouse's date dimension."""
+    return Calendar(*store.read(DATE_DIM.name).agg(F.min("full_date"), F.max("full_date")).first())
+
+
+def load_times(store: Store, categories: HourCategories | None = None) -> DataFrame:
+    """Generate and publish the time dimension. Without ``categories``, a stored one is kept."""
+    if categories is None and TIME_DIM.name in store:
+        return store.read(TIME_DIM.name)
+    minutes = time_dimension(store.spark, HOUR_CATEGORIES if categories is None else categories)
+    return store.save(TIME_DIM.name, minutes)
 
 
 def load_date_dim(
@@ -139,7 +147,7 @@ def load_time_dim(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    categories: HourCategories = HOUR_CATEGORIES,
+    categories: HourCategories | None = None,
 ) -> DataFrame:
     """Load the time dimension and return it with the number of calls planned in each minute."""
     minutes = load_times(Store(spark, warehouse_dir), categories)

@@ -19,6 +19,8 @@ from tramlake.warehouse.schema import (
 )
 from tramlake.warehouse.snapshots import SnapshotLoader
 
+REPAIR_FLAG = "on_site_repair_possible"
+
 
 def judge_tram_lines(staged: DataFrame) -> DataFrame:
     """Convert staged fleet lines. The production date is required, the service date is not."""
@@ -82,6 +84,23 @@ def by_catalogue_number(malfunctions: DataFrame) -> DataFrame:
     return malfunctions.withColumn("malfunction_id", F.col("id_malfunction").cast("string"))
 
 
+def with_repair_flags(malfunctions: DataFrame, reports: DataFrame) -> DataFrame:
+    """The malfunction dimension with ``on_site_repair_possible`` as the reports show it.
+
+    It is true if any report of the fault was repaired on site, and null if there is no report.
+    """
+    ever_on_site = F.max(F.col("is_on_site_repair").eqNullSafe(True)).alias(REPAIR_FLAG)
+    flags = reports.groupBy("malfunction_id").agg(ever_on_site)
+    catalogue = by_catalogue_number(malfunctions).drop(REPAIR_FLAG)
+    return MALFUNCTION_DIM.conform(catalogue.join(flags, "malfunction_id", "left"))
+
+
+def store_repair_flags(sources: Sources, warehouse: Store) -> DataFrame:
+    """Set the repair flag of every stored malfunction. Later loads keep it."""
+    flagged = with_repair_flags(warehouse.read(MALFUNCTION_DIM.name), sources.reports())
+    return warehouse.save(MALFUNCTION_DIM.name, flagged)
+
+
 def load_tram_dim(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -95,7 +114,7 @@ def load_malfunction_dim(
     """Bring the malfunction dimension up to date and return the columns that the files supply.
 
     The stored table also has ``on_site_repair_possible``, which the files don't carry. Whatever
-    the maintenance service has put there survives the merge.
+    ``store_repair_flags`` has put there survives the merge.
     """
     stored = MALFUNCTIONS.load(Sources(spark, source_dir), Store(spark, warehouse_dir))
-    return stored.drop("on_site_repair_possible")
+    return stored.drop(REPAIR_FLAG)

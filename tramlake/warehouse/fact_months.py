@@ -1,8 +1,9 @@
 """Which months a fact load has to work on.
 
 Sources offer their whole history to every load, yet most of it never changes. A month is loaded
-only if what its facts are made from differs from the last time, or if new dimension members have
-changed the verdict on one of its quarantined calls. Finding out takes no shuffle of the calls.
+only if what its facts are made from differs from the last time, if new dimension members have
+changed the verdict on one of its quarantined calls, or if a member that its facts name has been
+withdrawn. Finding out takes no shuffle of the calls.
 """
 
 from __future__ import annotations
@@ -14,13 +15,24 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tramlake.functions.dates import MONTH
 from tramlake.operators.constraints import REASON
+from tramlake.operators.frames import stack
 from tramlake.operators.history import EFFECTIVE
-from tramlake.operators.partitions import Checksum, Month, in_months, month_checksums, months_of
+from tramlake.operators.partitions import (
+    Checksum,
+    Month,
+    in_months,
+    month_checksums,
+    months_of,
+    partitions_of,
+)
 from tramlake.session import run_together
 from tramlake.storage.store import Store
 from tramlake.warehouse.call_keys import REQUIRED_KEYS, CallKeys
-from tramlake.warehouse.schema import DRIVER_DIM, OPERATIONS_FACT
+from tramlake.warehouse.key_totals import KEY_TOTALS
+from tramlake.warehouse.schema import DIMENSIONS, DRIVER_DIM, OPERATIONS_FACT
+from tramlake.warehouse.snapshots import MEMBERS_WITHDRAWN
 
 LOADED_MONTHS = f"{OPERATIONS_FACT.name}.months"
 
@@ -59,7 +71,7 @@ def find_backlog(
         lambda: _call_checksums(calls, loaded, recorded_since),
         lambda: month_checksums(malfunctions, "service_date"),
         lambda: month_checksums(versions, EFFECTIVE),
-        lambda: _retry_quarantine(store) if loaded else set(),
+        lambda: _retry_quarantine(store) | _with_withdrawn_members(store) if loaded else set(),
     )
     offered = {}
     # A driver version can apply to the calls of its own month and of all later ones.
@@ -93,3 +105,14 @@ def _retry_quarantine(store: Store) -> set[Month]:
     quarantined = store.read(OPERATIONS_FACT.quarantine).drop(*REQUIRED_KEYS.values())
     retried = CallKeys(quarantined.withColumnRenamed(REASON, "old_reason"), store).flagged()
     return months_of(retried.where(f"{REASON} IS DISTINCT FROM old_reason"), "service_date")
+
+
+def _with_withdrawn_members(store: Store) -> set[Month]:
+    """The months whose facts name a member that a restated dimension no longer has."""
+    if MEMBERS_WITHDRAWN not in store.notes:
+        return set()
+    members = stack(
+        store.read(d.name).selectExpr(f"'{d.name}' AS dimension", f"BIGINT({d.key}) AS key")
+        for d in DIMENSIONS
+    )
+    return partitions_of(store.read(KEY_TOTALS).join(members, members.columns, "anti"), MONTH)

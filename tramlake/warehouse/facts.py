@@ -1,4 +1,4 @@
-"""Loading and updating the fact table, which is stored in folders by year and month."""
+"""Loading the facts, their quarantine and their totals, all stored in folders by year and month."""
 
 from __future__ import annotations
 
@@ -6,10 +6,10 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tramlake.functions.dates import MONTH
-from tramlake.operators.keys import highest_key
-from tramlake.operators.partitions import in_months, in_partitions, partitions_of
+from tramlake.functions.dates import MONTH, year_and_month
+from tramlake.operators.partitions import in_months, partitions_of
 from tramlake.session import run_together
 from tramlake.sources.tables import Sources
 from tramlake.storage.store import Store, TableVersion
@@ -21,6 +21,10 @@ from tramlake.warehouse.integrity import require_sound_keys
 from tramlake.warehouse.key_totals import KEY_TOTALS, key_totals
 from tramlake.warehouse.lanes import Lanes
 from tramlake.warehouse.schema import OPERATIONS_FACT
+from tramlake.warehouse.snapshots import MEMBERS_WITHDRAWN
+
+HIGHEST_ID = f"{OPERATIONS_FACT.name}.highest_id"
+FACT_COUNT = f"{OPERATIONS_FACT.name}.rows"
 
 
 def load_facts(
@@ -31,50 +35,59 @@ def load_facts(
 ) -> DataFrame:
     """Bring the fact table up to date against the stored dimensions, and return the facts.
 
-    Only the months that ``find_backlog`` names are worked on, and calls that were quarantined
-    get another chance. Stored facts keep their identity key; new ones are numbered after the
-    highest. Facts, quarantine and key totals are written and checked first and then published in
-    one commit, so a load that fails or is stopped changes none of them and can be run again.
+    Only the months that ``find_backlog`` names are read, checked and written, and calls that were
+    quarantined get another chance. Stored facts keep their identity key; new ones are numbered
+    after the highest ever given. Facts, quarantine and key totals are written and checked first and
+    then published in one commit, so a load that fails or is stopped changes none of them and can be
+    run again.
     """
     # Written out so that their true size decides how they are joined.
     malfunctions = materialize(malfunctions_by_call(sources.reports(), store))
     all_calls = sources.calls()
     backlog = find_backlog(all_calls, malfunctions, store, recorded_since)
-    loaded_before = OPERATIONS_FACT.name in store
-    in_backlog = in_months(backlog.calls, "service_date")
-    backlog_folders = in_partitions(backlog.calls, MONTH)
-    calls = CallKeys(all_calls.where(in_backlog), store)
+    months = set(backlog.calls)
+    calls = CallKeys(all_calls.where(in_months(months, "service_date")), store)
+    stored, highest_id, other_facts = None, 0, 0
+    if OPERATIONS_FACT.name in store:
+        stored = store.read(store.version(OPERATIONS_FACT.name).only(months))
+        highest_id, other_facts = store.notes[HIGHEST_ID], store.notes[FACT_COUNT] - stored.count()
 
     def write_facts() -> TableVersion:
         lanes = Lanes(store.spark, backlog.calls)
-        if not loaded_before:
-            offered = fact_rows(calls, malfunctions, lanes, highest_id=0)
+        offered = fact_rows(calls, malfunctions, lanes, highest_id)
+        if stored is None:
             return store.write(OPERATIONS_FACT.name, only_facts(offered), MONTH)
-        stored = store.read(OPERATIONS_FACT.name)
-        offered = fact_rows(calls, malfunctions, lanes, highest_key(stored, OPERATIONS_FACT.key))
-        changes = fact_changes(offered, stored.where(backlog_folders), lanes)
-        return _rewrite_months(materialize(changes), store)
+        return _rewrite_months(materialize(fact_changes(offered, stored, lanes)), store)
 
     def write_quarantine() -> TableVersion:
-        refused = calls.unresolved()
-        if loaded_before:
-            refused = store.read(OPERATIONS_FACT.quarantine).where(~in_backlog).unionByName(refused)
-        return store.write(OPERATIONS_FACT.quarantine, refused)
+        refused = calls.unresolved().withColumns(year_and_month("service_date"))
+        by_month = refused.hint("rebalance", *MONTH)
+        return store.write_partitions(OPERATIONS_FACT.quarantine, by_month, MONTH, months)
 
     facts, quarantine = run_together(store.spark, write_facts, write_quarantine)
-    totals = key_totals(store.read(facts).where(backlog_folders))
-    if loaded_before:
-        totals = store.read(KEY_TOTALS).where(~backlog_folders).unionByName(totals)
-    checked_totals = require_sound_keys(store, store.read(facts), totals)
+    loaded = store.read(facts.only(months))
+    totals, (loaded_facts, highest_loaded) = run_together(
+        store.spark,
+        lambda: store.write_partitions(KEY_TOTALS, key_totals(loaded), MONTH, months),
+        loaded.agg(F.count("*"), F.max(OPERATIONS_FACT.key)).first,
+    )
+    unchecked = totals if MEMBERS_WITHDRAWN in store.notes else totals.only(months)
+    require_sound_keys(store, loaded, store.read(unchecked), other_facts)
     before_publishing()
-    store.publish(facts, quarantine, checked_totals, notes={LOADED_MONTHS: backlog.inputs})
+    progress = {
+        LOADED_MONTHS: backlog.inputs,
+        HIGHEST_ID: max(highest_id, highest_loaded or 0),
+        FACT_COUNT: other_facts + loaded_facts,
+        MEMBERS_WITHDRAWN: None,
+    }
+    store.publish(facts, quarantine, totals, notes=progress)
     return store.read(OPERATIONS_FACT.name)
 
 
 def _rewrite_months(changes: DataFrame, store: Store) -> TableVersion:
     """Write the months in which ``changes`` fall anew. All other months keep their files."""
     months = partitions_of(changes, MONTH)
-    touched = store.read(OPERATIONS_FACT.name).where(in_partitions(months, MONTH))
+    touched = store.read(store.version(OPERATIONS_FACT.name).only(months))
     unchanged = touched.join(changes, OPERATIONS_FACT.key, "left_anti")
     facts = unchanged.unionByName(only_facts(changes)).hint("rebalance", *MONTH)
     in_order = facts.sortWithinPartitions(*MONTH, "id_date", "id_trip", "stop_sequence")

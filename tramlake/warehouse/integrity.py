@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tramlake.operators.constraints import KeyViolationError, integer_key_audit
 from tramlake.operators.frames import literal_frame, stack
-from tramlake.storage.store import Store, TableVersion
-from tramlake.warehouse.key_totals import KEY_TOTALS
+from tramlake.storage.store import Store
 from tramlake.warehouse.schema import DIMENSIONS, OPERATIONS_FACT, STAR
 
 KEY_REPORT = "key_report"
@@ -32,13 +32,16 @@ def key_report(store: Store, facts: DataFrame, totals_of_facts: DataFrame) -> Da
     return integer_key_audit(keys, stack([references, names]), ["table_name"])
 
 
-def require_sound_keys(store: Store, facts: DataFrame, totals_of_facts: DataFrame) -> TableVersion:
+def require_sound_keys(
+    store: Store, facts: DataFrame, totals_of_facts: DataFrame, checked_facts: int = 0
+) -> None:
     """Publish the key report, then raise KeyViolationError if it shows any violation.
 
-    The key totals are written on the way, and returned for the caller to publish with the facts.
+    ``checked_facts`` further facts have passed before, and are only added to the counts.
     """
-    written = store.write(KEY_TOTALS, totals_of_facts)
-    report = store.save(KEY_REPORT, key_report(store, facts, store.read(written)))
+    earlier = F.when(F.col("table_name") == OPERATIONS_FACT.name, checked_facts).otherwise(0)
+    counts = {name: F.col(name) + earlier for name in ("row_count", "distinct_keys")}
+    report = store.save(KEY_REPORT, key_report(store, facts, totals_of_facts).withColumns(counts))
     problems = [
         f"{row.table_name}: {row[violation]} {violation}"
         for row in report.collect()
@@ -47,4 +50,3 @@ def require_sound_keys(store: Store, facts: DataFrame, totals_of_facts: DataFram
     ]
     if problems:
         raise KeyViolationError("; ".join(sorted(problems)))
-    return written

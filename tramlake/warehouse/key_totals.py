@@ -35,16 +35,20 @@ ADDITIVE_MEASURES = (
 
 
 def fact_cells(facts: DataFrame) -> DataFrame:
-    """Facts with what each of them adds to the additive measures."""
+    """Facts with what each of them adds to the additive measures.
+
+    Repairs count only where the fact has a catalogued malfunction.
+    """
+    has_malfunction = F.col("id_malfunction") != NO_MALFUNCTION
     return facts.withColumns(
         {
             **call_measures(),
             "planned_travel_time_minutes": zero_if_null("planned_travel_time_minutes"),
             "delay_caused_minutes": zero_if_null("delay_caused_minutes"),
             "repair_duration_minutes": zero_if_null("repair_duration_minutes"),
-            "malfunction_operations": one_if(F.col("id_malfunction") != NO_MALFUNCTION),
-            "decided_repairs": one_if(F.col("is_on_site_repair").isNotNull()),
-            "on_site_repairs": one_if(F.col("is_on_site_repair")),
+            "malfunction_operations": one_if(has_malfunction),
+            "decided_repairs": one_if(has_malfunction & F.col("is_on_site_repair").isNotNull()),
+            "on_site_repairs": one_if(has_malfunction & F.col("is_on_site_repair")),
         }
     )
 
@@ -73,6 +77,7 @@ def key_totals(facts: DataFrame) -> DataFrame:
     )
     return (
         totals(keyed, ["dimension", *MONTH, "key"], ADDITIVE_MEASURES)
-        .sortWithinPartitions("dimension")
+        .hint("rebalance", *MONTH)
+        .sortWithinPartitions(*MONTH, "dimension")
         .withColumns({name: from_hundredths(name) for name in MINUTE_MEASURES})
     )

@@ -17,6 +17,7 @@ from tramlake.operators.constraints import (
 )
 from tramlake.operators.frames import literal_frame, newest, stack
 from tramlake.operators.merge import insert_missing, upsert
+from tramlake.operators.partitions import checksums
 from tramlake.session import run_together
 from tramlake.sources.csv_files import CsvLayout
 from tramlake.sources.tables import Sources
@@ -25,6 +26,12 @@ from tramlake.warehouse.schema import Table
 
 BEFORE_ANY_SNAPSHOT = -(2**32)
 
+# The store's note that a dimension may have lost members which facts still name.
+MEMBERS_WITHDRAWN = "dimensions.restated"
+
+# The checksum of each snapshot by its number, as a store's notes hold them.
+Checksums = dict[str, list[int]]
+
 
 @dataclass(frozen=True)
 class SnapshotLoader:
@@ -46,23 +53,37 @@ class SnapshotLoader:
 
     @property
     def progress_note(self) -> str:
-        """The store's note that holds the number of the last merged snapshot."""
-        return f"{self.table.name}.merged_snapshot"
+        """The store's note that holds the checksums of the merged snapshots."""
+        return f"{self.table.name}.merged_snapshots"
+
+    def offered(self, sources: Sources) -> Checksums:
+        """The snapshots that the sources hold."""
+        found = checksums(sources.table(self.source), ["snapshot_no"])
+        return {str(number): list(checksum) for (number,), checksum in found.items()}
 
     def load(self, sources: Sources, store: Store) -> DataFrame:
-        """Merge the snapshots that are not merged yet, oldest first, and return the dimension.
+        """Merge the snapshots that are new or have changed, and return the dimension.
 
-        A snapshot's rows, its rejects and its number are published in one commit, so each is
-        applied exactly once however often the load is started.
+        New snapshots are merged oldest first. Each one's rows, rejects and checksum are published
+        in one commit, so it is applied exactly once however often the load is started.
+
+        Late or corrected rows of an older snapshot restate the dimension, which withdraws members
+        that no snapshot delivers any more. For that the sources must still hold all snapshots.
         """
-        rows = sources.table(self.source)
-        snapshot_no = F.col("snapshot_no")
-        last_merged = store.notes.get(self.progress_note)
-        pending = rows if last_merged is None else rows.where(snapshot_no > last_merged)
-        for number in sorted(pending.agg(F.collect_set(snapshot_no)).first()[0]):
-            self._merge(rows.where(snapshot_no == number), number, store)
+        rows, offered = sources.table(self.source), self.offered(sources)
+        merged = store.notes.get(self.progress_note, {})
+        pending = sorted(int(number) for number in offered if offered[number] != merged.get(number))
+        if pending and any(int(number) >= pending[0] for number in merged):
+            if gone := sorted(merged.keys() - offered.keys()):
+                problem = f"snapshot {pending[0]} has changed, but {gone[0]} is no longer there"
+                raise ValueError(f"{self.source}: {problem}; restore it, or run a full load")
+            self._restate(sources, offered, store)
+        else:
+            for number in pending:
+                merged = merged | {str(number): offered[str(number)]}
+                self._merge(rows.where(F.col("snapshot_no") == number), merged, store)
         if self.table.name not in store:
-            self._merge(pending, last_merged, store)
+            self._merge(rows.limit(0), merged, store)
         return store.read(self.table.name)
 
     def delivered(self, sources: Sources) -> DataFrame:
@@ -100,11 +121,11 @@ class SnapshotLoader:
             judged = reject_repeated_keys(keyed, ["snapshot_no", "_id"], "duplicate_id").drop("_id")
         return rejected(judged)
 
-    def _merge(self, delivery: DataFrame, number: int | None, store: Store) -> None:
+    def _merge(self, delivery: DataFrame, merged_then: Checksums, store: Store) -> None:
         table = self.table
         judged = self.judge(self.layout.stage(delivery, store) if self.layout else delivery)
         # As a constant, the number drops out of the grouping, which can then serve the merge too.
-        members = self._accepted(judged.withColumn("snapshot_no", F.lit(number).cast("int")))
+        members = self._accepted(judged.withColumn("snapshot_no", F.lit(0)))
         rejects = self._rejected(judged).select(*delivery.columns, REASON)
         target = table.stored_or_empty(store)
         if self.seeds and self.progress_note not in store.notes:
@@ -115,4 +136,17 @@ class SnapshotLoader:
             lambda: store.write(table.name, merged),
             lambda: store.append(table.quarantine, rejects),
         )
-        store.publish(*versions, notes={self.progress_note: number})
+        store.publish(*versions, notes={self.progress_note: merged_then})
+
+    def _restate(self, sources: Sources, offered: Checksums, store: Store) -> None:
+        """Replace dimension and quarantine by those of a fresh load. Own columns are kept."""
+        table = self.table
+        latest = self.members(sources).select(self.delivered(sources).drop("snapshot_no").columns)
+        target = store.read(table.name).join(latest, table.key, "semi")
+        rejects = self.refused(sources).select(*sources.table(self.source).columns, REASON)
+        versions = run_together(
+            store.spark,
+            lambda: store.write(table.name, table.conform(upsert(target, latest, [table.key]))),
+            lambda: store.write(table.quarantine, rejects),
+        )
+        store.publish(*versions, notes={self.progress_note: offered, MEMBERS_WITHDRAWN: True})
