@@ -17,6 +17,7 @@ from tramlake.sources.attributes import with_day_type
 from tramlake.sources.schemas import CALL, RUN
 from tramlake.sources.tables import Sources, as_cells
 from tramlake.sources.weather import is_wet, with_weather, with_wet_day
+from tramlake.storage.workspace import materialize
 
 TERMS = ["intercept", "stop_sequence", "rush_hour", "weekend", "wet_day", "after_malfunction"]
 TRACED_CAUSES = ["earlier_stop", "earlier_run", "malfunction"]
@@ -52,12 +53,12 @@ def abnormal_delay_days(
     """The days on which a line ran far later than usual, with that day's malfunctions and weather.
 
     A line's ``usual_limit`` lies ``spreads`` interquartile ranges above the upper quartile of its
-    daily mean delays, so the bad days themselves don't raise it. Lines with fewer than
-    ``min_days`` measured days are not judged.
+    daily mean delays, so the bad days themselves don't raise it. A line with fewer than
+    ``min_days`` measured days is judged by the limit that the days of all lines give.
     """
     sources = Sources(spark, source_dir)
     measured = as_cells(sources.calls().where("delay_minutes IS NOT NULL"))
-    days = (
+    days = materialize(
         with_malfunction_flag(totals(measured, ["route_id", *RUN]), sources.reports())
         .groupBy("route_id", "service_date")
         .agg(
@@ -69,11 +70,13 @@ def abnormal_delay_days(
     # One row per date, however busy the line is.
     line = Window.partitionBy("route_id")
     low, high = (
-        F.expr(f"PERCENTILE_DISC({quartile}) WITHIN GROUP (ORDER BY mean_delay)").over(line)
+        F.expr(f"PERCENTILE_DISC({quartile}) WITHIN GROUP (ORDER BY mean_delay)")
         for quartile in (0.25, 0.75)
     )
+    of_line = high.over(line) + spreads * (high.over(line) - low.over(line))
+    of_network = days.agg(high + spreads * (high - low)).scalar()
     enough_days = F.count("*").over(line) >= min_days
-    limit = F.when(enough_days, high + spreads * (high - low)).alias("usual_limit")
+    limit = F.when(enough_days, of_line).otherwise(of_network).alias("usual_limit")
     judged = days.select(*days.columns[:-1], limit, "runs_with_malfunction")
     abnormal = judged.where("mean_delay > usual_limit")
     return with_wet_day(abnormal, sources.table("weather")).select(*judged.columns, "wet_day")

@@ -18,13 +18,14 @@ from tramlake.functions.dates import (
     year_and_month,
 )
 from tramlake.functions.measures import DELAY_MEASURES, one_if, ratio
-from tramlake.operators.frames import newest
+from tramlake.operators.frames import newest, stack
 from tramlake.operators.joins import lookup, lookup_in_large
 from tramlake.operators.olap import sums, totals
 from tramlake.operators.ordered import bursts, totals_around, with_previous
 from tramlake.sources.schemas import CALL, RUN
 from tramlake.sources.tables import Sources, as_cells, with_actual_arrival
 from tramlake.storage.workspace import materialize
+from tramlake.warehouse.calendar import Calendar
 
 
 def malfunction_knock_on(spark: SparkSession, source_dir: str, span_minutes: int = 30) -> DataFrame:
@@ -99,18 +100,23 @@ def repair_backlog_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """The repairs that were open at the end of each month, as the records stood at that time.
 
     ``added`` and ``cleared`` say how the ``backlog`` got there from the month before. A repair that
-    was opened and closed within one month is in neither. Months without records are not listed.
+    was opened and closed within one month is in neither. Every month from the first record to
+    the last is listed.
     """
     revisions = Sources(spark, source_dir).table("malfunction_reports")
     revisions = revisions.withColumns(year_and_month("recorded_at")).select(
         "report_id", *MONTH, "revision", one_if(F.isnull("repair_duration_minutes")).alias("open")
     )
     months_so_far = Window.partitionBy("report_id").orderBy(*MONTH)
-    change = F.col("change")
-    return (
+    change, month_start = F.col("change"), F.make_date("year", "month", F.lit(1))
+    first, last = revisions.agg(F.min(month_start), F.max(month_start)).first()
+    changes = (
         newest(revisions, ["report_id", *MONTH], "revision")
         .withColumn("open", F.max_by("open", "revision").over(months_so_far))
         .withColumn("change", F.col("open") - F.lag("open", default=0).over(months_so_far))
+    )
+    return (
+        stack([changes, Calendar(first, last).months(spark)] if first else [changes])
         .groupBy(*MONTH)
         .agg(F.count_if(change > 0).alias("added"), F.count_if(change < 0).alias("cleared"))
         .withColumn("backlog", F.sum(F.expr("added - cleared")).over(Window.orderBy(*MONTH)))

@@ -12,7 +12,7 @@ from tramlake.functions import bucket_start
 from tramlake.functions.measures import is_late
 from tramlake.operators.frames import stack
 from tramlake.operators.graph import connected_components, shortest_paths
-from tramlake.operators.joins import lookup
+from tramlake.operators.joins import lookup, sift
 from tramlake.operators.ordered import quantile_picks, ranked_histogram
 from tramlake.session import run_together
 from tramlake.sources.schemas import CALL, RUN
@@ -50,8 +50,8 @@ def earliest_arrival_by_day(spark: SparkSession, source_dir: str, start_hour: in
     """For each service day, when a passenger at the busiest stop at ``start_hour`` could really
     have reached each other stop, with any number of changes.
 
-    Each pass allows one more change, for all days at once. A day drops out when a pass has improved
-    none of its stops.
+    Each pass allows one more change, for all days at once. A day is set aside when a pass has
+    improved none of its stops.
     """
     sources = Sources(spark, source_dir)
     start = start_hour * 3600 * TICKS_PER_SECOND
@@ -62,9 +62,12 @@ def earliest_arrival_by_day(spark: SparkSession, source_dir: str, start_hour: in
     reached = materialize(
         mornings.selectExpr("*", f"BIGINT({start}) AS earliest", "BIGINT(NULL) AS before")
     )
+    finished = []
     while not (improved := reached.where("before IS NULL OR earliest < before")).isEmpty():
         open_days = improved.select("service_date").distinct()
-        arrivals = _ride_on_from(reached, lookup(calls, open_days, ["service_date"], "semi"))
+        finished.append(lookup(reached, open_days, ["service_date"], "anti"))
+        reached = lookup(reached, open_days, ["service_date"], "semi")
+        arrivals = _ride_on_from(reached, sift(calls, open_days, ["service_date"]))
         known = F.min("earliest")
         reached = materialize(
             stack([reached, arrivals])
@@ -72,7 +75,7 @@ def earliest_arrival_by_day(spark: SparkSession, source_dir: str, start_hour: in
             .agg(F.least(known, F.min("at")).alias("earliest"), known.alias("before"))
         )
     arrival_seconds = (F.col("earliest") / TICKS_PER_SECOND).alias("arrival_seconds")
-    return reached.where(~at_hub).select(*DAY_STOP, arrival_seconds)
+    return stack([*finished, reached]).where(~at_hub).select(*DAY_STOP, arrival_seconds)
 
 
 def delay_cascades(spark: SparkSession, source_dir: str, max_gap_minutes: int = 10) -> DataFrame:

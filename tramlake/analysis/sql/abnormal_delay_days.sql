@@ -1,4 +1,5 @@
--- Days more than three interquartile ranges above their line's upper quartile.
+-- Days more than three interquartile ranges above the upper quartile of their line's days, or of
+-- all lines' days if it has fewer than eight.
 WITH days AS (
     SELECT route_id, service_date, count(delay_minutes) AS measured,
            sum(delay_minutes)::DOUBLE / count(delay_minutes) AS mean_delay,
@@ -9,8 +10,12 @@ WITH days AS (
     WHERE delay_minutes IS NOT NULL
     GROUP BY ALL
 ), lines AS (
-    SELECT route_id, list(mean_delay ORDER BY mean_delay) AS sorted, count(*) AS n
-    FROM days GROUP BY route_id HAVING n >= 8
+    SELECT route_id, sorted, len(sorted) AS n
+    FROM (
+        SELECT route_id, if(count(*) >= 8, list(mean_delay ORDER BY mean_delay),
+                            (SELECT list(mean_delay ORDER BY mean_delay) FROM days)) AS sorted
+        FROM days GROUP BY route_id
+    )
 ), limits AS (
     SELECT route_id, sorted[(n + 3) // 4] AS low, sorted[(3 * n + 3) // 4] AS high FROM lines
 )

@@ -1,6 +1,8 @@
 -- Every report's state at every month's end, from the revisions recorded until then.
 WITH month_ends AS (
-    SELECT DISTINCT last_day(recorded_at) AS month_end FROM malfunction_reports
+    SELECT last_day(unnest(generate_series(
+        date_trunc('month', min(recorded_at)), max(recorded_at), INTERVAL 1 MONTH))) AS month_end
+    FROM malfunction_reports
 ), known AS (
     SELECT month_end, report_id, arg_max(repair_duration_minutes IS NULL, revision) AS is_open
     FROM month_ends JOIN malfunction_reports ON recorded_at::DATE <= month_end

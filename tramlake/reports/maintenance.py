@@ -110,7 +110,7 @@ def malfunctions_by_service_age(
     """Whether trams fail more often as their last service recedes: reports per 1,000 calls by age.
 
     A tram's services are those that any delivery of the fleet files has named. Calls and reports
-    from before the first of them are left out.
+    from before the first of them, or of an unknown tram, are in the row with a null age.
     """
     sources = Sources(spark, source_dir)
     next_service = F.lead(EFFECTIVE).over(Window.partitionBy("tram_id").orderBy(EFFECTIVE))
@@ -129,7 +129,7 @@ def malfunctions_by_service_age(
     tram_days = totals(stack(events), ["tram_id", "day"], counts).fillna(0, counts)
     age = bucket_start(F.datediff("day", EFFECTIVE), step_days)
     return (
-        version_in_force(tram_days, services, "tram_id", "day", "inner")
+        version_in_force(tram_days, services, "tram_id", "day")
         .groupBy(age.alias("days_since_service"))
         .agg(F.count_distinct("tram_id").alias("trams"), *sums(counts))
         .withColumn("reports_per_1000", ratio(F.col("reports") * 1000, "operations"))
