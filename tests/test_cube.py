@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 from datetime import date
 from functools import partial
@@ -10,27 +11,34 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, call, plan_of, rows_of, run_sql
+from tramlake.catalogue import jobs
 from tramlake.cube.design import choose_cube_aggregations, choose_grains
+from tramlake.cube.export import WIDE_COLUMNS
 from tramlake.cube.processing import CUBE_SUMMARY, process_warehouse
 from tramlake.cube.scorecard import scorecard
-from tramlake.cube.star import DIMENSION_OF, RATIOS, Cube
+from tramlake.cube.star import DIMENSION_OF, RATIOS, Cube, Previous, ShareOfAll
 from tramlake.cube.summaries import (
     MONTHLY_SUMMARY,
     Summaries,
     build_monthly_summary,
     refresh_monthly_summary,
 )
+from tramlake.definitions import sql_definition
 from tramlake.operators.constraints import KeyViolationError
 from tramlake.operators.olap import CLOCK_HIERARCHY
-from tramlake.plans.end_to_end import load_reconciliation
+from tramlake.plans.end_to_end import fill_repair_flag, load_reconciliation
 from tramlake.plans.load import load_warehouse
-from tramlake.reports.periods import non_empty_month_measures
+from tramlake.reports import periods
 from tramlake.session import run_together
 from tramlake.sources.tables import Sources
 from tramlake.storage.store import Store
+from tramlake.warehouse.calendar import load_date_dim
 from tramlake.warehouse.key_totals import ADDITIVE_MEASURES
 from tramlake.warehouse.schema import DIMENSIONS
 
+ALONG_CALENDAR = [name for name, job in jobs().items() if job.__module__ == periods.__name__]
+ON_LOADED_STAR = ["cube_calculated_members", "cube_empty_cells", "dashboard_from_warehouse"]
+
 
 @pytest.fixture(scope="module")
 def warehouse_dir(spark, awkward_dir, tmp_path_factory) -> str:
@@ -97,12 +105,58 @@ def test_unknown_attributes_and_measures_are_refused(cube):
         cube.query(["year"], ["profit"])
 
 
-def test_calendar_reports_count_facts_when_given_a_warehouse(spark, warehouse_dir, awkward_dir):
-    statement = """
-        SELECT year(full_date) AS year, month(full_date) AS month,
-               coalesce(sum(delay_minutes), 0)::DOUBLE AS delay_minutes, count(*) AS operations
-        FROM {load_operations_fact} GROUP BY ALL"""
-    assert_matches_sql(non_empty_month_measures(spark, warehouse_dir), statement, awkward_dir)
+@pytest.mark.parametrize("name", ALONG_CALENDAR)
+def test_calendar_reports_count_the_facts_of_a_warehouse(spark, warehouse_dir, awkward_dir, name):
+    statement = f"""
+        WITH facts AS (
+            SELECT full_date AS service_date, delay_minutes FROM {{load_operations_fact}})
+        FROM (WITH stop_times AS (FROM facts) FROM {{{name}}})"""
+    assert_matches_sql(jobs()[name](spark, warehouse_dir), statement, awkward_dir)
+
+
+def test_reports_follow_the_calendar_of_the_warehouse(spark, warehouse_dir, awkward_dir, tmp_path):
+    copy = str(shutil.copytree(warehouse_dir, tmp_path / "copy"))
+    load_date_dim(spark, awkward_dir, copy, date(2027, 1, 1), date(2027, 6, 30))
+    assert periods.delay_kpi_by_month(spark, copy).count() == 54
+
+
+@pytest.mark.parametrize("name", ON_LOADED_STAR)
+def test_ad_hoc_jobs_match_their_definition_and_read_no_source(
+    spark, warehouse_dir, awkward_dir, name
+):
+    result = jobs()[name](spark, "no source folder", warehouse_dir)
+    assert "Cartesian" not in plan_of(result) and "NestedLoop" not in plan_of(result)
+    assert_matches_sql(result, sql_definition(name), awkward_dir)
+
+
+def test_filling_the_repair_flag_twice_changes_nothing(spark, warehouse_dir, awkward_dir, tmp_path):
+    copy = str(shutil.copytree(warehouse_dir, tmp_path / "copy"))
+    for _ in range(2):
+        flagged = fill_repair_flag(spark, awkward_dir, copy)
+        assert_matches_sql(flagged, sql_definition("fill_repair_flag"), awkward_dir)
+
+
+def test_hidden_cells_are_still_previous_members_and_part_of_all(cube):
+    by = ["year", "month"]
+    all_months = {(year, month): n for year, month, n in rows_of(cube.query(by, ["operations"]))}
+    calculated = {"before": Previous("operations"), "share": ShareOfAll("operations")}
+    january = cube.query(by, [], {"year": 2025}, calculated=calculated, having="month = 1")
+    share = all_months[2025, 1] / sum(all_months.values())
+    assert_same_rows(rows_of(january), [(2025, 1, all_months[2024, 12], share)])
+    with pytest.raises(ValueError, match="no level of the calendar or the clock"):
+        cube.query(["district", "model"], keep_empty=True)
+
+
+def test_without_broadcasts_rows_are_added_up_before_any_shuffle(
+    spark, cube, warehouse_dir, awkward_dir, no_broadcast
+):
+    for name, folders in [("attribute_cube", ()), ("cube_slice_report", (warehouse_dir,))]:
+        result = jobs()[name](spark, awkward_dir, *folders)
+        operators = re.findall(r"^\(\d+\) (\w+)", plan_of(result), re.MULTILINE)
+        assert operators.index("HashAggregate") < operators.index("Exchange")
+        assert_matches_sql(result, sql_definition(name), awkward_dir)
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(cube.facts(WIDE_COLUMNS)))
+    assert sum("stop_sequence" in columns for columns in shuffled) == 1
 
 
 def test_the_scorecard_of_a_line_needs_no_facts_and_that_of_its_stop_does(cube):

@@ -15,9 +15,10 @@ from pyspark.errors import AnalysisException, DateTimeException, NumberFormatExc
 from pyspark.sql import DataFrame, SparkSession
 
 from tramlake import catalogue
+from tramlake.cube.dashboard import dashboard_pages
 from tramlake.cube.export import export_wide_table
-from tramlake.cube.processing import process_warehouse, publish_summary
-from tramlake.cube.star import Cube
+from tramlake.cube.processing import process_warehouse
+from tramlake.cube.star import Cube, Previous, ShareOfAll
 from tramlake.functions.measures import DELAY_MEASURES
 from tramlake.operators.constraints import KeyViolationError
 from tramlake.operators.olap import CALENDAR_HIERARCHY, CLOCK_HIERARCHY, bottom_members, top_members
@@ -38,6 +39,7 @@ from tramlake.sources.tables import Snapshot, Sources
 from tramlake.storage.store import MissingTableError, Store
 from tramlake.streaming import calls, drivers, reports
 from tramlake.warehouse.calendar import CALENDAR, Calendar
+from tramlake.warehouse.depot_files import store_repair_flags
 from tramlake.warehouse.integrity import KEY_REPORT
 
 FOLDERS = {
@@ -131,6 +133,7 @@ def build_parser() -> ArgumentParser:
     option("what", choices=["facts", "warehouse"])
     add("rebuild-facts", _rebuild_facts, "source", "warehouse")
     add("process-cube", _process_cube, "warehouse")
+    add("fill-repair-flags", _fill_repair_flags, "source", "warehouse")
     add("reconcile", _reconcile, "source", "warehouse")
     add("export", _export, "warehouse")
 
@@ -139,16 +142,19 @@ def build_parser() -> ArgumentParser:
     option("--measures", nargs="+", default=DELAY_MEASURES, metavar="MEASURE")
     option("--where", nargs="*", default=[], type=_pair, metavar="ATTRIBUTE=MEMBER")
     option("--keep-empty", action="store_true", help="list members without facts too")
+    option("--previous", nargs="+", default=[], metavar="MEASURE", help="add the period before")
+    option("--share", nargs="+", metavar=("MEASURE", "ATTRIBUTE"), help="add its share of All")
+    option("--having", metavar="CONDITION", help="a filter on the result, such as 'operations > 9'")
     option("--top", type=int, metavar="N", help="only the N highest in the first measure")
     option("--bottom", type=int, metavar="N", help="only the N lowest in the first measure")
     option = add("rollup", _rollup, "warehouse")
     option("hierarchy", choices=HIERARCHIES)
     option("--measures", nargs="+", default=DELAY_MEASURES, metavar="MEASURE")
     option("--where", nargs="*", default=[], type=_pair, metavar="ATTRIBUTE=MEMBER")
-    option = add("dashboard", _dashboard, "source")
-    option("--year", type=int, required=True)
-    option("--route", type=int)
-    option("--stop", type=int)
+    for option in (add("dashboard", _dashboard, "source"), add("pages", _pages, "warehouse")):
+        option("--year", type=int, required=True)
+        option("--route", type=int)
+        option("--stop", type=int)
     option = add("run", _run, "source")
     option("job", choices=catalogue.jobs(), metavar="job")
     option("--set", nargs="*", default=[], type=_pair, metavar="PARAMETER=VALUE")
@@ -219,7 +225,6 @@ def _rebuild_facts(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load the fact table anew against the stored dimensions, and process the cube."""
     warehouse = Store(spark, options.warehouse)
     load.rebuild_facts(Sources(spark, options.source), warehouse)
-    publish_summary(warehouse)
     return warehouse.read(KEY_REPORT)
 
 
@@ -228,6 +233,11 @@ def _process_cube(spark: SparkSession, options: Namespace) -> DataFrame:
     return process_warehouse(Store(spark, options.warehouse))
 
 
+def _fill_repair_flags(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Set from the reports which malfunctions can be repaired on site."""
+    return store_repair_flags(Sources(spark, options.source), Store(spark, options.warehouse))
+
+
 def _reconcile(spark: SparkSession, options: Namespace) -> DataFrame:
     """Account for every source call as a fact or in quarantine."""
     return reconcile(Sources(spark, options.source), Store(spark, options.warehouse))
@@ -242,8 +252,11 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show measures of the cube by any attributes."""
     if options.top and options.bottom:
         raise ValueError("choose either --top or --bottom")
-    cube = Cube(Store(spark, options.warehouse))
-    cells = cube.query(options.by, options.measures, _slicer(options.where), options.keep_empty)
+    calculated = {f"previous_{measure}": Previous(measure) for measure in options.previous}
+    if options.share:
+        calculated["share"] = ShareOfAll(options.share[0], over=options.share[1:])
+    request = (options.by, options.measures, _slicer(options.where), options.keep_empty)
+    cells = Cube(Store(spark, options.warehouse)).query(*request, calculated, options.having)
     if count := options.top or options.bottom:
         leading = top_members if options.top else bottom_members
         return leading(cells, count, options.measures[0], options.by)
@@ -264,6 +277,13 @@ def _dashboard(spark: SparkSession, options: Namespace) -> DataFrame:
     return figures.orderBy("month")
 
 
+def _pages(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show the dashboard's trend, line, stop and malfunction pages from the warehouse alone."""
+    cube = Cube(Store(spark, options.warehouse))
+    pages = dashboard_pages(cube, options.year, options.route, options.stop)
+    return pages.orderBy("page", "member")
+
+
 def _run(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a report, check, analysis or model by name."""
     job = catalogue.jobs()[options.job]
@@ -271,6 +291,8 @@ def _run(spark: SparkSession, options: Namespace) -> DataFrame:
     defaults = {name: p.default for name, p in parameters.items() if p.default is not p.empty}
     if unknown := [name for name, _ in options.set if name not in defaults]:
         raise ValueError(f"{options.job} has no parameter {unknown[0]}, only {list(defaults)}")
+    if "calendar" in defaults:
+        defaults["calendar"] = CALENDAR
     values = {name: _value_like(defaults[name], text) for name, text in options.set}
     return job(spark, options.source, **values)
 

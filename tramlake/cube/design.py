@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tramlake.cube.summaries import Summaries
-from tramlake.functions.measures import TOTAL_MINUTES
+from tramlake.functions.measures import TOTAL_MINUTES, zero_if_null
 from tramlake.operators.frames import literal_frame
 from tramlake.operators.olap import totals
 from tramlake.sources.attributes import described_cells
@@ -45,9 +45,9 @@ def candidate_grains(workload: Sequence[Grain]) -> list[Grain]:
 
 
 def estimate_sizes(cells: DataFrame, grains: Sequence[Grain]) -> tuple[int, dict[Grain, int]]:
-    """The number of cells, and about how many rows each summary would have, from one scan."""
+    """The number of calls, and about how many rows each summary would have, from one scan."""
     estimates = [F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*grain))) for grain in grains]
-    detail_rows, *sizes = cells.agg(F.count("*"), *estimates).first()
+    detail_rows, *sizes = cells.agg(zero_if_null(F.sum("operations")), *estimates).first()
     return detail_rows, dict(zip(grains, sizes, strict=True))
 
 
@@ -93,17 +93,19 @@ def choose_cube_aggregations(
     report that is left to the detail rows.
     """
     reports = list(workload.values())
-    cells = described_cells(Sources(spark, source_dir), [name for by in reports for name in by])
+    cells_by = partial(described_cells, Sources(spark, source_dir))
+    cells = cells_by([name for by in reports for name in by])
     detail_rows, sizes = estimate_sizes(cells, candidate_grains(reports))
     store = Store(spark, summary_dir)
     summaries = Summaries(store, cells)
     summaries.replace_all([])
     chosen = choose_grains(sizes, reports, detail_rows, budget_share * detail_rows)
-    processing_seconds = dict(_timed(partial(summaries.build, grain)) for grain in chosen)
+    builds = (partial(Summaries(store, cells_by(grain)).build, grain) for grain in chosen)
+    processing_seconds = dict(map(_timed, builds))
 
     findings = []
     for report, by in workload.items():
-        expected, seconds_without = _timed(partial(_fingerprint, cells, by))
+        expected, seconds_without = _timed(partial(_fingerprint, cells_by(by), by))
         finding = {
             "report": report,
             "grouped_by": ",".join(by),

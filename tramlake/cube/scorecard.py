@@ -17,10 +17,15 @@ GOALS = {
 }
 
 
+def line_and_stop(route_id: int | None, stop_id: int | None) -> dict[str, int]:
+    """The slicer for a line and a stop, either of which may be left open."""
+    members = {"id_route": route_id, "id_stop": stop_id}
+    return {key: member for key, member in members.items() if member is not None}
+
+
 def scorecard(cube: Cube, route_id: int | None = None, stop_id: int | None = None) -> DataFrame:
     """Every calendar month's KPIs and calculated measures, for the network, a line or a stop."""
-    members = {"id_route": route_id, "id_stop": stop_id}
-    where = {key: member for key, member in members.items() if member is not None}
+    where = line_and_stop(route_id, stop_id)
     months = totals(cube.cells(MONTH, where), MONTH, ADDITIVE_MEASURES, cube.members(MONTH))
     statuses = [
         kpi_status(measure, previous_member(measure, MONTH), goal).alias(name)

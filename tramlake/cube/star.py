@@ -3,18 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tramlake.functions.dates import MONTH
 from tramlake.functions.measures import DELAY_MEASURES, ratio
-from tramlake.operators.joins import lookup
-from tramlake.operators.olap import Hierarchy, hierarchy_totals, totals
+from tramlake.operators.joins import fits_broadcast, lookup
+from tramlake.operators.olap import (
+    Hierarchy,
+    hierarchy_totals,
+    member_position,
+    totals,
+    with_attributes,
+    with_share,
+)
 from tramlake.storage.store import Store
+from tramlake.storage.workspace import materialize
 from tramlake.warehouse.key_totals import ADDITIVE_MEASURES, KEY_TOTALS, MINUTE_MEASURES, fact_cells
-from tramlake.warehouse.schema import DATE_DIM, DIMENSIONS, OPERATIONS_FACT, Table
+from tramlake.warehouse.schema import DATE_DIM, DIMENSIONS, OPERATIONS_FACT, TIME_DIM, Table
 
 DIMENSION_OF = {attribute: table for table in DIMENSIONS for attribute in table.columns}
 
@@ -28,6 +37,21 @@ RATIOS = {
 Slicer = Mapping[str, Any]
 
 
+@dataclass(frozen=True)
+class Previous:
+    """A measure one member earlier on the query's calendar or clock level, if that has facts."""
+
+    measure: str
+
+
+@dataclass(frozen=True)
+class ShareOfAll:
+    """A measure's share of its total ``over`` all members of some attributes, or of all of them."""
+
+    measure: str
+    over: Sequence[str] = ()
+
+
 def shown(measures: Sequence[str]) -> list[Column]:
     """Measures as reports show them: ratios calculated, and minutes as floating-point numbers."""
     return [
@@ -52,27 +76,53 @@ class Cube:
         self.use_totals = use_totals
 
     def facts(self, attributes: Sequence[str] = (), where: Slicer | None = None) -> DataFrame:
-        """One row per fact in the slice, with its own columns and the given attributes."""
-        return self._described(self.warehouse.read(OPERATIONS_FACT.name), attributes, where or {})
+        """One row per fact in the slice, with its own columns and the given attributes.
+
+        Dimensions that are too large to broadcast are looked up once per combination of their keys
+        and month, of which there are far fewer than facts. The facts are then shuffled only once.
+        """
+        rows = _sliced(self.warehouse.read(OPERATIONS_FACT.name), where or {})
+        tables = self._dimensions(attributes, where or {})
+        large = [key for key, table in tables.items() if not fits_broadcast(table)]
+        if len(large) > 1:
+            combinations = rows.select(*MONTH, *large).distinct()
+            for key in large:
+                combinations = lookup(combinations, tables.pop(key), [key], "inner")
+            rows = lookup(rows, combinations, [*MONTH, *large], "inner")
+        for key, table in tables.items():
+            rows = lookup(rows, table, [key], "inner")
+        return rows
 
     def cells(self, attributes: Sequence[str] = (), where: Slicer | None = None) -> DataFrame:
         """Rows that add up to the slice's measures by the attributes, for ``operators.olap``."""
         where = where or {}
         named = {DIMENSION_OF.get(name) for name in [*attributes, *where] if name not in MONTH}
         if len(named) > 1 or None in named or not self.use_totals:
-            return fact_cells(self.facts(attributes, where))
-        dimension = named.pop() if named else DATE_DIM
-        stored = self.warehouse.read(KEY_TOTALS).where(F.col("dimension") == dimension.name)
-        keyed = stored.withColumn(dimension.key, F.col("key").cast(dimension.fields[0].type))
-        return self._described(keyed, attributes, where)
+            cells = fact_cells(_sliced(self.warehouse.read(OPERATIONS_FACT.name), where))
+        else:
+            dimension = named.pop() if named else DATE_DIM
+            stored = self.warehouse.read(KEY_TOTALS).where(F.col("dimension") == dimension.name)
+            key = F.col("key").cast(dimension.fields[0].type)
+            cells = _sliced(stored.withColumn(dimension.key, key), where)
+        tables = self._dimensions(attributes, where)
+        return with_attributes(cells, tables, attributes, ADDITIVE_MEASURES, "inner")
 
     def members(self, attributes: Sequence[str], where: Slicer | None = None) -> DataFrame:
-        """The distinct values of attributes of one dimension, whether or not facts have them."""
-        dimensions = set(map(_dimension_of, attributes))
-        if len(dimensions) != 1:
-            raise ValueError(f"{list(attributes)} are not attributes of one dimension")
-        rows = self.warehouse.read(dimensions.pop().name)
-        return _sliced(rows, where or {}).select(*attributes).distinct()
+        """The distinct values of attributes in the stored dimensions, with or without facts.
+
+        They must be of one dimension, but may be crossed with a calendar or clock level. Such a
+        level is as short as its dimension, however much data there is.
+        """
+        if len(dimensions := set(map(_dimension_of, attributes))) == 1:
+            rows = self.warehouse.read(dimensions.pop().name)
+            return _sliced(rows, where or {}).select(*attributes).distinct()
+        if len(dimensions) != 2:
+            raise ValueError(f"{list(attributes)} are not one dimension, or a level and one more")
+        level = _period_level(attributes)
+        periods = self.members(level, where).agg(F.collect_list(F.struct(*level))).scalar()
+        others = self.members([name for name in attributes if name not in level], where)
+        crossed = others.withColumn("_periods", periods).select("*", F.inline("_periods"))
+        return crossed.select(*attributes)
 
     def query(
         self,
@@ -80,11 +130,32 @@ class Cube:
         measures: Sequence[str] = DELAY_MEASURES,
         where: Slicer | None = None,
         keep_empty: bool = False,
+        calculated: Mapping[str, Previous | ShareOfAll] | None = None,
+        having: Column | str | None = None,
     ) -> DataFrame:
-        """Measures by attributes. ``keep_empty`` also lists members without facts, with nulls."""
+        """Measures by attributes. ``keep_empty`` also lists ``members`` without facts, with nulls.
+
+        ``calculated`` names further columns, and ``having`` filters on any column of the result.
+        That filter only hides cells, and so does a slicer on one of ``by``: hidden cells are still
+        previous members, and still count towards All.
+        """
+        where, calculated = dict(where or {}), calculated or {}
+        hidden_last = {name: where.pop(name) for name in by if name in where and calculated}
         members = self.members(by, where) if keep_empty else None
-        added_up = totals(self.cells(by, where), by, _additive_parts(measures), members)
-        return added_up.select(*by, *shown(measures))
+        needed = _additive_parts([*measures, *(member.measure for member in calculated.values())])
+        cells = added_up = totals(self.cells(by, where), by, needed, members)
+        if calculated:
+            cells = added_up = materialize(added_up)
+        for name, member in calculated.items():
+            if isinstance(member, Previous):
+                cells = self._with_previous(cells, by, member.measure, name)
+            elif member.measure in RATIOS or not set(member.over) <= set(by):
+                raise ValueError(f"{name} needs a measure that adds up, over shown attributes")
+            else:
+                within = [other for other in by if member.over and other not in member.over]
+                cells = with_share(cells, member.measure, name, within, of=added_up)
+        result = _sliced(cells, hidden_last).select(*by, *shown(measures), *calculated)
+        return result if having is None else result.where(having)
 
     def rollup(
         self,
@@ -97,15 +168,37 @@ class Cube:
         added_up = hierarchy_totals(cells, hierarchy, _additive_parts(measures))
         return added_up.select("level", *hierarchy.columns, *shown(measures))
 
-    def _described(self, rows: DataFrame, attributes: Sequence[str], where: Slicer) -> DataFrame:
+    def _dimensions(self, attributes: Sequence[str], where: Slicer) -> dict[str, DataFrame]:
+        """By key, the slice of each dimension that has something to add to the facts."""
         own = OPERATIONS_FACT.columns
         wanted = [name for name in dict.fromkeys([*attributes, *where]) if name not in own]
-        rows = _sliced(rows, where)
+        tables = {}
         for dimension in dict.fromkeys(map(_dimension_of, wanted)):
             columns = [dimension.key, *(name for name in wanted if name in dimension.columns)]
-            members = _sliced(self.warehouse.read(dimension.name).select(*columns), where)
-            rows = lookup(rows, members, [dimension.key], "inner")
-        return rows
+            members = self.warehouse.read(dimension.name).select(*columns)
+            tables[dimension.key] = _sliced(members, where)
+        return tables
+
+    def _with_previous(
+        self, cells: DataFrame, by: Sequence[str], measure: str, name: str
+    ) -> DataFrame:
+        level = _period_level(by)
+        dimension = DIMENSION_OF[level[0]]
+        periods = self.warehouse.read(dimension.name).groupBy(*level)
+        periods = periods.agg(F.min(dimension.key).alias("_start"))
+        numbered = periods.select(*level, member_position(["_start"]).alias("_position"))
+        along_level = Window.partitionBy(*(other for other in by if other not in level))
+        one_before = along_level.orderBy("_position").rangeBetween(-1, -1)
+        previous = F.max(*shown([measure])).over(one_before)
+        return lookup(cells, numbered, level).withColumn(name, previous).drop("_position")
+
+
+def _period_level(attributes: Sequence[str]) -> list[str]:
+    """Those of the attributes that are of the calendar, or else those of the clock."""
+    for dimension in (DATE_DIM, TIME_DIM):
+        if level := [name for name in attributes if name in dimension.columns]:
+            return level
+    raise ValueError(f"{list(attributes)} hold no level of the calendar or the clock")
 
 
 def _dimension_of(attribute: str) -> Table:

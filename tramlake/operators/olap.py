@@ -7,7 +7,7 @@ lies behind it, which is what lets them use a single window.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -24,7 +24,7 @@ from tramlake.functions.measures import (
     zero_if_null,
 )
 from tramlake.operators.frames import stack
-from tramlake.operators.joins import lookup
+from tramlake.operators.joins import fits_broadcast, lookup
 
 
 @dataclass(frozen=True)
@@ -61,6 +61,27 @@ def totals(
     return cells.groupBy(*by).agg(*(_total(name, types[name]).alias(name) for name in measures))
 
 
+def with_attributes(
+    cells: DataFrame,
+    tables: Mapping[str, DataFrame],
+    attributes: Sequence[str],
+    measures: Sequence[str],
+    how: str = "left",
+) -> DataFrame:
+    """Rows that add up like ``cells``, with ``attributes`` of theirs and of ``tables`` by key.
+
+    Small tables are looked up where the cells lie. Before each table that needs a shuffle, the
+    cells are added up by what is still needed of them, so only totals are shuffled.
+    """
+    large = [key for key, table in tables.items() if not fits_broadcast(table)]
+    for key in (key for key in tables if key not in large):
+        cells = lookup(cells, tables[key], [key], how)
+    for done, key in enumerate(large):
+        needed = [name for name in cells.columns if name in (*attributes, *large[done:])]
+        cells = lookup(totals(cells, needed, measures), tables[key], [key], how)
+    return cells
+
+
 def hierarchy_totals(
     cells: DataFrame, hierarchy: Hierarchy, measures: Sequence[str] = DELAY_MEASURES
 ) -> DataFrame:

@@ -7,17 +7,23 @@ Without a ``warehouse_dir`` they use a work folder that lasts as long as the app
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tramlake.cube.dashboard import busiest, dashboard_pages
 from tramlake.cube.export import export_wide_table
 from tramlake.cube.processing import process_warehouse
 from tramlake.cube.scorecard import scorecard
-from tramlake.cube.star import RATIOS, Cube, shown
+from tramlake.cube.star import RATIOS, Cube, Previous, ShareOfAll, shown
 from tramlake.functions.dates import MONTH
 from tramlake.functions.measures import zero_if_null
 from tramlake.operators.frames import literal_frame, stack
-from tramlake.operators.merge import change_counts, compare
+from tramlake.operators.merge import ADDED, CHANGED, REMOVED, change_counts, compare
+from tramlake.operators.olap import totals
 from tramlake.plans.load import (
     DIMENSION_STAGES,
     FULL,
@@ -27,6 +33,7 @@ from tramlake.plans.load import (
     STARTED,
     WRITTEN,
     Observer,
+    load_from,
     load_warehouse,
     rebuild_facts,
 )
@@ -36,6 +43,7 @@ from tramlake.sources.tables import FIRST_SNAPSHOT, Snapshot, Sources
 from tramlake.storage.store import Store
 from tramlake.storage.workspace import work_folder
 from tramlake.warehouse.call_keys import REQUIRED_KEYS, CallKeys
+from tramlake.warehouse.depot_files import REPAIR_FLAG, store_repair_flags
 from tramlake.warehouse.fact_rows import FACT_GRAIN
 from tramlake.warehouse.facts import load_facts
 from tramlake.warehouse.integrity import KEY_REPORT
@@ -68,6 +76,30 @@ class LoadStopped(Exception):
     """A load was stopped on purpose."""
 
 
+@dataclass(frozen=True)
+class BeforeLateFiles(Sources):
+    """The sources while some early deliveries are still missing.
+
+    Those are the timetable of ``late_snapshot``, that snapshot's last file of each kind of depot
+    file, and the driver export of ``late_export``.
+    """
+
+    late_snapshot: int = FIRST_SNAPSHOT.number
+    late_export: date = date(2024, 1, 1)
+
+    def table(self, name: str, exact_types: bool = False) -> DataFrame:
+        rows = super().table(name, exact_types)
+        if "export_date" in rows.columns:
+            return rows.where(F.col("export_date") != self.late_export)
+        if "snapshot_no" not in rows.columns:
+            return rows
+        is_late = F.col("snapshot_no") == self.late_snapshot
+        if "file_name" in rows.columns:
+            (last_file,) = rows.where(is_late).agg(F.max("file_name")).first()
+            is_late &= F.col("file_name").eqNullSafe(last_file)
+        return rows.where(~is_late)
+
+
 def stop_at(task: str, event: str) -> Observer:
     """An observer that stops the load when a task reaches an event."""
 
@@ -114,6 +146,36 @@ def warehouse_incremental_load(
     )
 
 
+def warehouse_backfill_late_files(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    late_snapshot: int = BeforeLateFiles.late_snapshot,
+    late_export: date = BeforeLateFiles.late_export,
+) -> DataFrame:
+    """A backfill drill: load without some old files, then with them, and list the changed facts.
+
+    The second load is not told what came late. A fact is ``released`` if it is new, ``withdrawn``
+    if it is gone, and ``rekeyed`` if its malfunction or its driver's version is another.
+    """
+    before = load_from(
+        BeforeLateFiles(spark, source_dir, None, late_snapshot, late_export), warehouse_dir
+    )
+    after = load_warehouse(spark, source_dir, before.path, INCREMENTAL)
+    call, keys = ["id_trip", "full_date", "stop_sequence"], ["id_malfunction", "row_effective_date"]
+    facts = (Cube(state).facts(call + keys).select(*call, *keys) for state in (before, after))
+    names = {ADDED: "released", REMOVED: "withdrawn", CHANGED: "rekeyed"}
+    changes = compare(*facts, call).where(F.col("change_type").isin(*names))
+    return changes.replace(names, subset="change_type").selectExpr(
+        *call,
+        "change_type AS change",
+        "before.id_malfunction AS old_malfunction",
+        "after.id_malfunction AS new_malfunction",
+        "before.row_effective_date AS old_effective_date",
+        "after.row_effective_date AS new_effective_date",
+    )
+
+
 def warehouse_restart_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
     """A recovery drill: stop a full load twice, and start it again each time.
 
@@ -229,6 +291,83 @@ def cube_kpi_scorecard(
     return scorecard(Cube(loaded_star(spark, source_dir, warehouse_dir)), route_id, stop_id)
 
 
+def cube_calculated_members(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    level: Sequence[str] = tuple(MONTH),
+    attribute: str = "district",
+    measure: str = "delay_minutes",
+    thresholds: Sequence[int | None] = (None, 1000),
+) -> DataFrame:
+    """A measure by period and attribute, with its previous value and its shares along both.
+
+    The cells are listed once per threshold that they exceed, and all of them under a null one.
+    """
+    calculated = {
+        f"previous_{measure.removesuffix('_minutes')}": Previous(measure),
+        "share_of_all_dates": ShareOfAll(measure, over=level),
+        f"share_of_all_{attribute}s": ShareOfAll(measure, over=[attribute]),
+    }
+    cube = Cube(loaded_star(spark, source_dir, warehouse_dir))
+    return stack(
+        cube.query(
+            [*level, attribute],
+            [measure],
+            calculated=calculated,
+            having=None if threshold is None else F.col(measure) > threshold,
+        ).select(F.lit(threshold).cast("int").alias("threshold"), "*")
+        for threshold in thresholds
+    )
+
+
+def cube_empty_cells(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Two full grids, months by districts and hours by tram models, null where nothing ran."""
+    cube = Cube(loaded_star(spark, source_dir, warehouse_dir))
+    requests = {
+        "month_by_district": (MONTH, "%04d-%02d", "district"),
+        "hour_by_model": (["hour"], "%02d", "model"),
+    }
+    return stack(
+        cube.query([*level, attribute], keep_empty=True).select(
+            F.lit(request).alias("request"),
+            F.format_string(label, *level).alias("period"),
+            F.col(attribute).alias("member"),
+            "operations",
+            "delay_minutes",
+        )
+        for request, (level, label, attribute) in requests.items()
+    )
+
+
+def dashboard_from_warehouse(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, year: int = 2025
+) -> DataFrame:
+    """The dashboard of a loaded star for a year, its busiest line, and that line's busiest stop."""
+    cube = Cube(loaded_star(spark, source_dir, warehouse_dir))
+    line = busiest(cube, "id_route", {"year": year})
+    stop = busiest(cube, "id_stop", {"year": year, "id_route": line})
+    return stack(
+        dashboard_pages(cube, year, *chosen).select(F.lit(selection).alias("selection"), "*")
+        for selection, chosen in {"year": (), "route": (line,), "route_stop": (line, stop)}.items()
+    )
+
+
+def fill_repair_flag(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store which faults can be repaired on site, and slice the cube by type and that flag."""
+    warehouse = loaded_star(spark, source_dir, warehouse_dir)
+    catalogue = store_repair_flags(Sources(spark, source_dir), warehouse)
+    by = ["malfunction_type", REPAIR_FLAG]
+    measures = ["operations", "delay_caused_minutes", "repair_duration_minutes"]
+    cells = [Cube(warehouse).cells(by), catalogue.selectExpr(*by, "1 AS catalogue_entries")]
+    added_up = totals(stack(cells), by, ["catalogue_entries", *measures])
+    return added_up.select(*by, "catalogue_entries", *shown(measures))
+
+
 def load_reconciliation(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -4,7 +4,7 @@ WITH measured AS (
            coalesce(sum(delay_minutes), 0) AS delay,
            count(*) FILTER (id_malfunction <> -1) AS faults,
            count(*) FILTER (delay_minutes <= 0) / count(*) AS punctuality,
-           avg(is_on_site_repair::INT) AS on_site_share
+           avg(is_on_site_repair::INT) FILTER (id_malfunction <> -1) AS on_site_share
     FROM {load_operations_fact}
     GROUP BY ALL
 ), months AS (

@@ -4,7 +4,7 @@ SELECT model, experience_category,
        count(*) FILTER (id_malfunction <> -1) AS malfunction_operations,
        sum(coalesce(delay_minutes, 0))::DOUBLE / count(*) AS average_delay,
        count(*) FILTER (delay_minutes <= 0) / count(*) AS punctuality,
-       count(*) FILTER (is_on_site_repair) / nullif(count(is_on_site_repair), 0) AS on_site_share
+       avg(is_on_site_repair::INT) FILTER (id_malfunction <> -1) AS on_site_share
 FROM {wide_facts}
 WHERE year = 2025 AND is_working_day
 GROUP BY model, experience_category

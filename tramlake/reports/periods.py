@@ -1,8 +1,9 @@
 """Delay and traffic along the calendar: rankings, drill-downs, shares, trends and the delay KPI.
 
 Each report takes a source folder, where every call counts, or the folder of a loaded warehouse,
-where every fact does. Days outside the calendar are ignored. A period without operations has null
-measures, while one whose operations have no measured delay has a total of 0.
+where every fact does. Days outside the calendar are ignored; by default it is the warehouse's own,
+or else 2023 to 2026. A period without operations has null measures, while one whose operations have
+no measured delay has a total of 0.
 """
 
 from __future__ import annotations
@@ -27,12 +28,20 @@ from tramlake.operators.olap import (
     with_kpi,
 )
 from tramlake.sources.tables import Sources
-from tramlake.warehouse.calendar import CALENDAR, Calendar
-from tramlake.warehouse.schema import OPERATIONS_FACT
+from tramlake.storage.store import Store
+from tramlake.warehouse.calendar import CALENDAR, Calendar, stored_calendar
+from tramlake.warehouse.schema import DATE_DIM, OPERATIONS_FACT
 
 
-def calendar_cells(spark: SparkSession, source_dir: str, calendar: Calendar) -> DataFrame:
+def default_calendar(spark: SparkSession, source_dir: str) -> Calendar:
+    """The calendar of the warehouse in a folder, or the standard one for a source folder."""
+    store = Store(spark, source_dir)
+    return stored_calendar(store) if DATE_DIM.name in store else CALENDAR
+
+
+def calendar_cells(spark: SparkSession, source_dir: str, calendar: Calendar | None) -> DataFrame:
     """The calls or facts within a calendar, with their ``service_date`` and additive measures."""
+    calendar = calendar or default_calendar(spark, source_dir)
     sources = Sources(spark, source_dir)
     if OPERATIONS_FACT.name in sources.landed:
         facts = Cube(sources.landed).cells(["full_date"], where={"year": calendar.years})
@@ -43,15 +52,16 @@ def calendar_cells(spark: SparkSession, source_dir: str, calendar: Calendar) ->
 
 
 def period_axis(
-    spark: SparkSession, source_dir: str, calendar: Calendar, level: Sequence[str] = MONTH
+    spark: SparkSession, source_dir: str, calendar: Calendar | None, level: Sequence[str] = MONTH
 ) -> DataFrame:
     """Operations and delay of every month, or every year, of a calendar, empty ones included."""
+    calendar = calendar or default_calendar(spark, source_dir)
     cells = calendar_cells(spark, source_dir, calendar)
     return totals(cells, level, members=calendar.months(spark))
 
 
 def top_months_by_delay(
-    spark: SparkSession, source_dir: str, count: int = 5, calendar: Calendar = CALENDAR
+    spark: SparkSession, source_dir: str, count: int = 5, calendar: Calendar | None = None
 ) -> DataFrame:
     """The months with the largest total delay. Of equal months the earlier ranks higher."""
     top = top_members(period_axis(spark, source_dir, calendar), count, "delay_minutes", MONTH)
@@ -73,7 +83,7 @@ def operations_per_month(spark: SparkSession, source_dir: str, year: int = 2025)
 
 
 def month_vs_previous_member(
-    spark: SparkSession, source_dir: str, position: int = 4, calendar: Calendar = CALENDAR
+    spark: SparkSession, source_dir: str, position: int = 4, calendar: Calendar | None = None
 ) -> DataFrame:
     """The delay of the calendar's month at ``position``, counted from 0, and of the one before."""
     return (
@@ -84,15 +94,16 @@ def month_vs_previous_member(
 
 
 def months_of_third_year(
-    spark: SparkSession, source_dir: str, position: int = 2, calendar: Calendar = CALENDAR
+    spark: SparkSession, source_dir: str, position: int = 2, calendar: Calendar | None = None
 ) -> DataFrame:
     """Drill down from the calendar's year at ``position``, counted from 0, to its months' delay."""
+    calendar = calendar or default_calendar(spark, source_dir)
     months = period_axis(spark, source_dir, calendar.year_at(position))
     return months.select(*MONTH, as_double("delay_minutes")).orderBy(*MONTH)
 
 
 def bottom_years_by_operations(
-    spark: SparkSession, source_dir: str, count: int = 3, calendar: Calendar = CALENDAR
+    spark: SparkSession, source_dir: str, count: int = 3, calendar: Calendar | None = None
 ) -> DataFrame:
     """The years with the least traffic. A year without any is kept and comes first."""
     years = period_axis(spark, source_dir, calendar, ["year"])
@@ -100,7 +111,7 @@ def bottom_years_by_operations(
 
 
 def yearly_delay_share(
-    spark: SparkSession, source_dir: str, calendar: Calendar = CALENDAR
+    spark: SparkSession, source_dir: str, calendar: Calendar | None = None
 ) -> DataFrame:
     """Each year's delay and its share of the whole calendar's, as a fraction and as a label."""
     years = period_axis(spark, source_dir, calendar, ["year"])
@@ -117,7 +128,7 @@ def delay_kpi_by_month(
     spark: SparkSession,
     source_dir: str,
     goal_factor: Decimal = DELAY_GOAL,
-    calendar: Calendar = CALENDAR,
+    calendar: Calendar | None = None,
 ) -> DataFrame:
     """Each month's total delay against the goal of cutting it from the month before."""
     kpi = with_kpi(period_axis(spark, source_dir, calendar), "delay_minutes", MONTH, goal_factor)
@@ -128,7 +139,7 @@ def months_above_delay_threshold(
     spark: SparkSession,
     source_dir: str,
     thresholds: Sequence[int] = (200_000, 1_000),
-    calendar: Calendar = CALENDAR,
+    calendar: Calendar | None = None,
 ) -> DataFrame:
     """For each threshold in minutes, the months whose total delay exceeds it."""
     return (
@@ -141,7 +152,7 @@ def months_above_delay_threshold(
 
 
 def non_empty_month_measures(
-    spark: SparkSession, source_dir: str, calendar: Calendar = CALENDAR
+    spark: SparkSession, source_dir: str, calendar: Calendar | None = None
 ) -> DataFrame:
     """Total delay beside the number of operations, for the months that have any."""
     months = totals(calendar_cells(spark, source_dir, calendar), MONTH)
@@ -149,7 +160,7 @@ def non_empty_month_measures(
 
 
 def calendar_rollup(
-    spark: SparkSession, source_dir: str, calendar: Calendar = CALENDAR
+    spark: SparkSession, source_dir: str, calendar: Calendar | None = None
 ) -> DataFrame:
     """Operations and delay per day, month and year, and in total."""
     cells = calendar_cells(spark, source_dir, calendar)
@@ -160,7 +171,7 @@ def calendar_rollup(
 
 
 def month_attribute_vs_level(
-    spark: SparkSession, source_dir: str, calendar: Calendar = CALENDAR
+    spark: SparkSession, source_dir: str, calendar: Calendar | None = None
 ) -> DataFrame:
     """Seasonality: each month beside the same month of all years together.
 
@@ -183,7 +194,7 @@ def daily_delay_trend(
     spark: SparkSession,
     source_dir: str,
     spans: Sequence[int] = (7, 28),
-    calendar: Calendar = CALENDAR,
+    calendar: Calendar | None = None,
 ) -> DataFrame:
     """Every day's operations and delay, with the delay per operation over trailing spans."""
 
@@ -192,6 +203,7 @@ def daily_delay_trend(
         average = ratio(F.sum("delay_minutes").over(span), F.sum("operations").over(span))
         return average.alias(f"average_{days}d")
 
+    calendar = calendar or default_calendar(spark, source_dir)
     cells = calendar_cells(spark, source_dir, calendar)
     cells = cells.withColumnRenamed("service_date", "full_date")
     return totals(cells, ["full_date"], members=calendar.days(spark)).select(

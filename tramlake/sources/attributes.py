@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tramlake.functions.clock import clock_hour, time_of_day_category
 from tramlake.functions.dates import day_of_week, is_weekend
+from tramlake.functions.measures import DELAY_MEASURES
 from tramlake.operators.frames import newest
 from tramlake.operators.joins import lookup
+from tramlake.operators.olap import with_attributes
 from tramlake.sources.schemas import declared_schema
 from tramlake.sources.tables import Sources
 
@@ -26,18 +28,17 @@ TIMETABLE_KEYS = {"routes": "route_id", "stops": "stop_id", "trips": "trip_id"}
 
 
 def described_cells(sources: Sources, attributes: Sequence[str]) -> DataFrame:
-    """Every call once, with its measures and the given attributes. Unknown ids give nulls.
+    """Rows that add up to the calls' operations and delay by attributes. Unknown ids give nulls.
 
     Only the timetable tables that hold one of the attributes are joined.
     """
     derived = {name: derive() for name, derive in DERIVED.items() if name in attributes}
     cells = sources.call_cells().withColumns(derived)
-    missing = set(attributes) - set(cells.columns)
+    missing, tables = set(attributes) - set(cells.columns), {}
     for table, key in TIMETABLE_KEYS.items():
         if wanted := [name for name in declared_schema(table).names if name in missing]:
-            rows = newest(sources.table(table), [key], "snapshot_no")
-            cells = lookup(cells, rows.select(key, *wanted), [key])
-    return cells
+            tables[key] = newest(sources.table(table), [key], "snapshot_no").select(key, *wanted)
+    return with_attributes(cells, tables, attributes, DELAY_MEASURES)
 
 
 def with_day_type(rows: DataFrame, sources: Sources) -> DataFrame:
