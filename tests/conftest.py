@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables, extreme_tables
-from tests.support import NO_BROADCASTS, one_of_each, settings, write_sources
+from tests.support import NO_BROADCASTS, one_of_each, samples_folder, settings, write_sources
 from tramlake.session import build_session
 from tramlake.storage.store import Store
 
@@ -35,8 +35,7 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
-    """The folder that holds the sample networks sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    return samples_folder()
 
 
 @pytest.fixture(scope="session")

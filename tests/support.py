@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -27,6 +28,11 @@ PESEL = "00990000001"
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+def samples_folder() -> Path:
+    """The folder that holds the sample networks sf0.001, sf0.01 and sf0.1."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import NO_BROADCASTS, assert_matches_sql, plan_of, session_with, side_by_side
+from tests.support import (
+    NO_BROADCASTS,
+    assert_matches_sql,
+    plan_of,
+    samples_folder,
+    session_with,
+    side_by_side,
+)
 from tramlake.catalogue import jobs
 from tramlake.definitions import FILES, sql_definition
 from tramlake.plans import end_to_end
@@ -34,16 +41,17 @@ CASES = [(setting, name) for setting, names in JOBS_BY_SETTING.items() for name
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, awkward_dir, data_dir, extreme_dir, empty_dir):
+def outcomes(request, spark, awkward_dir, extreme_dir, empty_dir):
     sources_and_settings = {
         "awkward_rows_far_from_utc": (awkward_dir, {"spark.sql.session.timeZone": "NZ-CHAT"}),
-        "sample_network_without_broadcasts": (str(data_dir / "sf0.001"), NO_BROADCASTS),
+        "sample_network_without_broadcasts": (None, NO_BROADCASTS),
         "extreme_values": (extreme_dir, {}),
         "empty_sources": (empty_dir, {}),
     }
 
     def check(setting: str, name: str) -> None:
         source_dir, values = sources_and_settings[setting]
+        source_dir = source_dir or str(samples_folder() / "sf0.001")
         result = jobs()[name](session_with(spark, values), source_dir)
         plan = plan_of(result)
         assert plan.startswith("== Physical Plan ==")
