@@ -25,6 +25,7 @@ STATISTICS = (
     "word_length",
     *CHARACTER_KINDS,
     "short_words",
+    "doubled_words",
     "repeated_words",
     "top_word",
     "repeated_phrases",
@@ -45,13 +46,14 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     characters = _character_counts(words)
     n_characters = characters.sum(axis=1)
 
-    text_of_word, _ = enumerate_runs(n_words)
+    text_of_word, place = enumerate_runs(n_words)
     short = np.bincount(text_of_word, words.ends - words.starts <= SHORT_WORD_BYTES, len(texts))
     hashes = hash_words(words)
     text_of_phrase, nth = enumerate_runs(np.maximum(n_words - PHRASE_WORDS + 1, 0))
     phrases = PhraseHasher(hashes)(words.bounds[text_of_phrase] + nth, PHRASE_WORDS)
     per_word = [
         short,
+        np.bincount(text_of_word, (place > 0) & (hashes == np.roll(hashes, 1)), len(texts)),
         *_repeats(hashes, text_of_word, len(texts)),
         *_repeats(phrases, text_of_phrase, len(texts)),
     ]
