@@ -33,6 +33,10 @@ LAYOUTS = {
     "unnamed boxes": f"""<div><ul>{LINKS}</ul></div><div>{NOTICE}</div><div><div>{STORY}
         <ul>{LINKS}</ul></div><div><div><a href=/u/1>Ann</a><p>{prose(8, 25)}</p></div>
         <div><a href=/u/2>Bob</a><p>{prose(9, 25)}</p></div></div></div><div>{NOTICE}</div>""",
+    "long unnamed comments": f"""<div class=c4ad7f>{STORY}</div><div>
+        <div><b>Ann</b><p>{CHATTER}</div><div><a href=/u/2>Bob</a><p>{CHATTER}</div></div>""",
+    "a second part after an advert": f"""<div class=x><p>{NOTICE}</div><div class=x><h1>Title</h1>
+        <p>{FIRST}<p>Yes.<p>{SECOND}</div><div class=x>Buy</div><div class=x><p>{THIRD}</div>""",
     "a table": f"""<table><tr><td colspan=2>{NOTICE}<tr><td><ul>{LINKS}</ul><td><font>Title
         <br>{FIRST}<br>Yes.<br><br>{SECOND}<br>{THIRD}</font><tr><td>Our rights</table>""",
     "a split article": f"""<ul>{LINKS}</ul><div><h1>Title</h1><div class=part><p>{FIRST}<p>Yes.
@@ -62,6 +66,7 @@ def test_the_whole_article_and_nothing_else(layout):
     [
         ("", ""),
         ("\ufeffplain\n text", "plain text"),
+        (f"<div><ul>{LINKS}</ul></div>", ""),
         (f"<nav>{LINKS}</nav><footer>{NOTICE}</footer>", ""),
         ("<p>un<b>bro</b>ken<br>line</p><p>next</P>last", "unbroken line next last"),
         ("<p>&lt;b&gt; &amp;amp; &#x1F600;&nbsp;&eacute &no; 1 < 2", "<b> &amp; 😀 é &no; 1 < 2"),

@@ -6,13 +6,16 @@ largest sum. The lowest density on the path from there to the body is the thresh
 similar subtree that reaches it continues the article, and a box of links under it is left out.
 
 Density cannot tell a long comment or legal notice from the article, so elements whose tag, role or
-class declares them to be such *furniture* add to no sum and give no text.
+class declares them to be such *furniture* add to no sum and give no text. Neither do series of
+boxes that each open with a name or a link, as comments and teasers do.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from math import e, log
+from string import digits
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,7 +26,7 @@ from tramlake.llm.html_tree import HEADINGS, Element, Page
 
 # Tags, ARIA roles and words in a class or id that mark something other than the article.
 FURNITURE_TAGS = frozenset(
-    """aside audio button canvas datalist dialog footer menu nav object select svg template
+    """aside audio button canvas datalist dialog footer form menu nav object select svg template
     video""".split()
 )
 FURNITURE_ROLES = frozenset(
@@ -35,16 +38,18 @@ FURNITURE_WORDS = frozenset(
     breadcrumbs comment commentlist comments consent cookie cookies copyright disqus foot footer
     gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
     recommended related replies reply share sharing side sidebar signup social sponsor sponsored
-    subscribe toolbar topbar widget widgets""".split()
+    subscribe toolbar topbar""".split()
 )
 ARTICLE_WORDS = frozenset("article entry post story".split())
 # Classes such as has-sidebar or tag-social describe an element without saying what it is.
 DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 CONTAINERS = frozenset("article body center div form main td".split())
 BOXES = frozenset("div dl ol section table td ul".split())
+ENTRIES = frozenset("article div li".split())
+BYLINES = frozenset("b cite span strong time".split())
 
 # On a page almost without links, the formula would rate all short and long blocks alike.
 LEAST_LINK_SHARE = 0.1
@@ -110,6 +115,7 @@ class _Densities:
 
         self.is_furniture = self._find_furniture()
         self.content = [element for element in elements if not self.is_furniture[element.index]]
+        self.with_paragraphs = {element.parent for element in self.content if element.tag == "p"}
         share = max(self.link_chars[0] / (self.chars[0] or 1), LEAST_LINK_SHARE)
         counts = zip(self.chars, tags, self.link_chars, self.links, strict=True)
         self.density = [composite_density(*own, share) for own in counts]
@@ -127,6 +133,8 @@ class _Densities:
         peak = max(candidates, key=lambda element: self.sums[element.index])
         threshold = min(self.density[element.index] for element in peak.path())
         core = self._container(peak, candidates[0])
+        if self.link_chars[core.index] == self.chars[core.index]:
+            return [], threshold
         parts, reached = [core], set(core.path())
         for element in candidates:
             if element.parent in reached and self.density[element.index] >= threshold:
@@ -156,14 +164,14 @@ class _Densities:
 
     def _find_furniture(self) -> list[bool]:
         is_furniture, in_article = [False] * len(self.elements), [False] * len(self.elements)
-        page_prose = self.chars[0] - self.link_chars[0]
+        page_prose, in_series = self.chars[0] - self.link_chars[0], self._entries_in_series()
         for element in self.elements[1:]:
             own, parent, words = element.index, element.parent.index, _name_words(element)
             opens_article = element.tag == "article" or _is_main(element) or words & ARTICLE_WORDS
             in_article[own] = in_article[parent] or bool(opens_article)
             if is_furniture[parent]:
                 is_furniture[own] = True
-            elif _declares_furniture(element, words, in_article[own]):
+            elif element in in_series or _declares_furniture(element, words, in_article[own]):
                 # A form around the whole page, say, or a menu whose end tag is missing.
                 most_prose = 2 * (self.chars[own] - self.link_chars[own]) > page_prose
                 is_header = element.tag == "header" or "header" in words
@@ -171,6 +179,22 @@ class _Densities:
                 is_furniture[own] = not (wraps or self.holds_main[own])
         return is_furniture
 
+    def _entries_in_series(self) -> set[Element]:
+        """Boxes that open with a byline or link and go on with a block, if a sibling does too."""
+        children: dict[Element, list[Element]] = defaultdict(list)
+        for element in self.elements[1:]:
+            if element.parent.tag in ENTRIES and self.chars[element.index]:
+                children[element.parent].append(element)
+        entries = [
+            box
+            for box, (first, *others) in children.items()
+            if (first.tag in BYLINES or self.link_chars[first.index] == self.chars[first.index])
+            and any(other.tag in ("div", "p") for other in others)
+            and not self.holds_title[box.index]
+        ]
+        alike = Counter((entry.parent, _marks(entry)) for entry in entries)
+        return {entry for entry in entries if alike[entry.parent, _marks(entry)] > 1}
+
     def _declared_article(self) -> Element:
         """The element that the markup itself names as the article, or else the body."""
         with_text = [element for element in self.content if self.chars[element.index]]
@@ -203,11 +227,12 @@ class _Densities:
         )
 
     def _continues(self, element: Element, core: Element) -> bool:
-        """Whether a dense subtree is more of the same: marked alike, or unmarked and as dense."""
-        marks = element.tag, element.attributes.get("class")
-        if marks != (core.tag, core.attributes.get("class")) or self.holds_title[core.index]:
+        """Whether a dense subtree is more of the same. Without a class, it must be large too."""
+        if _marks(element) != _marks(core) or element not in self.with_paragraphs:
             return False
-        return bool(marks[1]) or 2 * self.sums[element.index] >= self.sums[core.index]
+        if self.holds_title[core.index] and element.index < core.index:
+            return False
+        return "class" in core.attributes or 2 * self.sums[element.index] >= self.sums[core.index]
 
     def _title_and_lead(self, core: Element) -> list[Element]:
         """The last title before the article's body, and the paragraphs beside it."""
@@ -226,7 +251,7 @@ class _Densities:
 
 def _declares_furniture(element: Element, words: set[str], in_article: bool) -> bool:
     attributes = element.attributes
-    if element.tag in FURNITURE_TAGS or element.tag == "form" or words & FURNITURE_WORDS:
+    if element.tag in FURNITURE_TAGS or words & FURNITURE_WORDS:
         return True
     if (element.tag == "header" or "header" in words) and not in_article:
         return True
@@ -244,7 +269,11 @@ def _name_words(element: Element) -> set[str]:
     if not attributes or element.tag == "a" or element.block.tag in ("pre", *HEADINGS):
         return set()
     names = DESCRIBING_CLASS.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    return {word.lower() for word in NAME_WORD.findall(names)}
+    return {word.lower().rstrip(digits) for word in NAME_WORD.findall(names)}
+
+
+def _marks(element: Element) -> tuple[str, str | None]:
+    return element.tag, element.attributes.get("class")
 
 
 def _is_link(element: Element) -> bool:
