@@ -8,6 +8,8 @@ than part of one stage. An empty table passes through all of them.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from tramlake.llm.near_dedup import drop_near_duplicates
 from tramlake.llm.pii import sanitise
 from tramlake.llm.quality_classifier import score_quality
 from tramlake.llm.queries import MIN_QUALITY_SCORE, quality_model, word_tokenizer
+from tramlake.session import build_session
 from tramlake.storage.workspace import materialize
 
 
@@ -67,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with the documents, labels and benchmark")
+    parser.add_argument("output", help="new folder to write the tokenized documents to")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
