@@ -73,6 +73,7 @@ def test_the_whole_article_and_nothing_else(layout):
         ("<p title='a > b'>x<!-- <p>no -->y<script>'</p>'</SCRIPT >z<![CDATA[no]]>", "xyz"),
         ("<p>a<span hidden>no</span><i style='display: none'>no</i>b<svg><text>no</svg>", "ab"),
         ("<b><p>one</b> two</p></div><p>see <a href=x>this</a>.<!-- open", "one two see this."),
+        ("<div><div><b>Why?</b><p>So.</div><div><b>How?</b><p>Thus.</div>", "Why? So. How? Thus."),
         ("<pre>x <span class=comment># kept</span></pre>", "x # kept"),
         ("<div>before<aside>no</aside>after<a href='", "before after"),
         ("&#" + "9" * 5000 + ";", "\ufffd"),

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from math import e, log
+from math import e, inf, log
 from string import digits
 
 import pyarrow as pa
@@ -180,7 +180,12 @@ class _Densities:
         return is_furniture
 
     def _entries_in_series(self) -> set[Element]:
-        """Boxes that open with a byline or link and go on with a block, if a sibling does too."""
+        """Boxes that open with a byline or link and go on with a block, if a sibling does too.
+
+        The series must be in its own wrapper after the article has begun, or it is the article.
+        """
+        title = next((element.index for element in self.elements if element.tag == "h1"), 0)
+        begun = next((each.index for each in self.elements[title:] if each.tag == "p"), inf)
         children: dict[Element, list[Element]] = defaultdict(list)
         for element in self.elements[1:]:
             if element.parent.tag in ENTRIES and self.chars[element.index]:
@@ -190,7 +195,8 @@ class _Densities:
             for box, (first, *others) in children.items()
             if (first.tag in BYLINES or self.link_chars[first.index] == self.chars[first.index])
             and any(other.tag in ("div", "p") for other in others)
-            and not self.holds_title[box.index]
+            and box.parent.index > begun
+            and not self.holds_title[box.parent.index]
         ]
         alike = Counter((entry.parent, _marks(entry)) for entry in entries)
         return {entry for entry in entries if alike[entry.parent, _marks(entry)] > 1}
