@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -117,6 +118,15 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(root in file for file in files)
 
 
+def test_a_pass_replaces_the_one_before_but_never_a_stored_table(spark, store):
+    stored = store.save("a", numbers(spark, (1, 1)))
+    first = materialize(stored, replacing=stored)
+    folder = Path(urlparse(first.inputFiles()[0]).path).parent
+    assert folder.exists()
+    assert rows_of(materialize(first, replacing=first)) == rows_of(stored) == [(1, 1)]
+    assert not folder.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
             F.when(low == smallest, high).otherwise(low).alias("high"),
             smallest.alias("low"),
         )
-        pairs = materialize(small_star.distinct())
+        pairs = materialize(small_star.distinct(), replacing=pairs)
     return pairs.select(*scope, high.alias("node"), low.alias("component"))
 
 
@@ -71,6 +71,7 @@ def shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
     )
     longest_tried = 0
     while True:
+        last_pass = reached
         for _ in range(LINKS_PER_PASS):
             reached = (
                 reached.join(moves, "node", "left")
@@ -78,7 +79,7 @@ def shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
                 .agg(F.min(extended).alias("best"))
                 .select("node", "best.*")
             )
-        reached = materialize(reached)
+        reached = materialize(reached, replacing=last_pass)
         longest_tried += LINKS_PER_PASS
         if reached.where(F.col("links") == longest_tried).isEmpty():
             return reached

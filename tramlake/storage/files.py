@@ -15,6 +15,7 @@ class Folder:
         root = self._hadoop_path(str(path))
         self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._fs.makeQualified(root).toString()
+        self._temporary: list = []
 
     def path(self, name: str) -> str:
         """The full path of an entry, as Spark's readers and writers take it."""
@@ -65,8 +66,15 @@ class Folder:
         made = self._entry(name)
         self._fs.mkdirs(made)
         self._fs.deleteOnExit(made)
+        self._temporary.append(made)
         return self.path(name)
 
+    def remove_temporary_folders(self) -> None:
+        """Remove the subfolders that this object has made with ``new_temporary_folder``."""
+        while self._temporary:
+            self._fs.delete(made := self._temporary.pop(), True)
+            self._fs.cancelDeleteOnExit(made)
+
     def _entry(self, name: str):
         return self._hadoop_path(self.path(name))
 

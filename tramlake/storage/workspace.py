@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from tramlake.storage.files import Folder
 
 SINGLE_MACHINE_MASTER = re.compile(r"local(\[.*\])?")
 
+_made_by: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may do without one."""
@@ -29,13 +32,21 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return Folder(spark, shared_root(spark)).new_temporary_folder(f"tramlake-{label}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
     """Compute ``rows`` once into a work folder and read them back.
 
     This cuts the lineage in a way that survives the loss of any executor. Unlike a checkpoint,
     the copy can be column-pruned and tells the planner its true size.
+
+    If ``replacing`` is an earlier result of this function, its folder is removed afterwards, so
+    that the passes of a loop do not pile up. Any other frame is left alone.
     """
     spark = rows.sparkSession
-    path = f"{work_folder(spark, 'step')}/rows"
+    root = Folder(spark, shared_root(spark))
+    path = f"{root.new_temporary_folder('tramlake-step')}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    if replacing is not None and replacing in _made_by:
+        _made_by.pop(replacing).remove_temporary_folders()
+    copy = spark.read.schema(rows.schema).parquet(path)
+    _made_by[copy] = root
+    return copy
