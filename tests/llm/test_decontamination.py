@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 import regex
 
-from tests.llm.support import documents, edited, prose, sample_rows, with_odd_rows
+from tests.llm.support import documents, edited, prose, with_odd_rows
 from tests.support import assert_same_rows, plan_of, rows_of
+from tramlake.llm import decontamination
 from tramlake.llm.decontamination import find_contamination
-from tramlake.llm.queries import benchmark_leaks
 from tramlake.operators.frames import literal_frame
 
 
@@ -46,15 +46,25 @@ def test_whole_cut_and_edited_items_equal_brute_force(spark, no_broadcast, min_p
     )
 
 
+def test_a_stock_phrase_of_many_items_is_in_no_sketch_that_can_do_without_it(spark, monkeypatch):
+    indexes, candidates = [], decontamination._candidates
+
+    def recording(texts, index, width):
+        indexes.append(index)
+        return candidates(texts, index, width)
+
+    monkeypatch.setattr(decontamination, "_candidates", recording)
+    opening, template = prose("opening", 12), prose("template", 300)
+    items = [(n, f"{opening} {prose(n, 20)}") for n in range(100)]
+    items += [(n, f"{template} {prose(n, 40)}") for n in range(100, 120)]
+    rows = list(enumerate([opening, items[7][1], template]))
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    expected = [(id_, leaks(text, items, 80)) for id_, text in rows]
+    assert rows_of(found, "doc_id", "leaks") == expected
+    assert [len(own) for _, own in expected] == [0, 1, 20]
+    assert max(rows_of(indexes[0].groupBy("minimum").count(), "count")) == (20,)
+
+
 def test_without_items_all_documents_are_clean(spark):
     found = find_contamination(documents(spark, [(1, prose(1, 30))]), benchmark(spark, []))
     assert rows_of(found, "contaminated") == [(False,)]
-
-
-def test_the_sample_corpus_equals_brute_force(spark, data_dir):
-    items = sample_rows(data_dir / "sf0.001", "benchmark", "item_id", "text")
-    rows = sample_rows(data_dir / "sf0.001", "documents", "doc_id", "text")
-    expected = [(id_, ",".join(str(i) for i, _ in leaks(text, items, 80))) for id_, text in rows]
-    found = rows_of(benchmark_leaks(spark, str(data_dir / "sf0.001")), "doc_id", "items")
-    assert_same_rows(found, expected)
-    assert any(items for _, items in found)

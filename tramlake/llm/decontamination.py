@@ -28,6 +28,9 @@ from tramlake.storage.workspace import materialize
 # Short items get enough minima to be found for certain. Long ones are missed with this chance.
 MISS_PROBABILITY = 1e-12
 
+# A shingle in more items than this is a stock phrase, such as the opening of a question.
+STOCK_PHRASE_ITEMS = 16
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, *, shingle_words: int = 5, min_percent: int = 80
@@ -67,25 +70,35 @@ def _sketch_items(items: DataFrame, width: int, min_percent: int) -> DataFrame:
     """Each item's minima, how many of them a candidate has, and how many shingles it ``needs``.
 
     Partition ``p`` holds the items with more than ``2 ** (p - 1)`` and up to ``2 ** p`` shingles.
+    A stock phrase would pair each document that has it with all of its items, so those rank last.
+    Such a sketch is no random sample, and is always long enough to be certain.
     """
     absent_share = 1 - min_percent / 100
     enough = math.ceil(math.log(MISS_PROBABILITY, absent_share)) if absent_share else 2
-    may_be_absent = f"SHIFTLEFT(1L, partition) * {100 - min_percent} DIV 100"
-    sketch_size = F.expr(f"INT(LEAST({may_be_absent} + 2, {enough}))")
+    certain = f"SHIFTLEFT(1L, partition) * {100 - min_percent} DIV 100 + 2"
+    sketch_size = F.expr(f"INT(IF(ANY(is_stock), {certain}, LEAST({certain}, {enough})))")
+    ranked = F.sort_array(F.collect_list(F.struct("is_stock", "hash")))["hash"]
     terms = F.col("terms")
     hashes = F.transform(
         window_starts(terms, width),
         lambda start: _in_partition(F.xxhash64(*window_at(terms, start, width))),
     )
+    hashed = (
+        items.withColumn("size", F.size("shingles"))
+        .withColumn("partition", F.expr("INT(CEIL(LOG2(size)))"))
+        .select("item", "partition", "size", F.explode(F.array_distinct(hashes)).alias("hash"))
+    )
+    phrases = hashed.groupBy("hash").agg((F.count("*") > STOCK_PHRASE_ITEMS).alias("is_stock"))
     return (
-        items.withColumn("partition", F.expr("INT(CEIL(LOG2(SIZE(shingles))))"))
-        .withColumn("needs", F.expr(f"(SIZE(shingles) * {min_percent}L + 99) DIV 100"))
-        .withColumn("minima", F.slice(F.sort_array(F.array_distinct(hashes)), 1, sketch_size))
+        lookup(hashed, phrases.where("is_stock"), ["hash"])
+        .groupBy("item", "partition", "size")
+        .agg(F.slice(ranked, 1, sketch_size).alias("minima"))
+        .withColumn("needs", F.expr(f"(size * {min_percent}L + 99) DIV 100"))
         .selectExpr(
             "item",
             "partition",
             "needs",
-            "GREATEST(SIZE(minima) - (SIZE(shingles) - needs), 1) AS needs_minima",
+            "GREATEST(SIZE(minima) - (size - needs), 1) AS needs_minima",
             "EXPLODE(minima) AS minimum",
         )
     )
