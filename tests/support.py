@@ -156,8 +156,8 @@ def plan_of(frame: DataFrame) -> str:
 def run_sql(statement: str, source_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement over a source folder."""
     with duckdb.connect() as connection:
-        for name in SOURCE_SCHEMAS:
-            connection.read_parquet(f"{source_dir}/{name}.parquet").create_view(name)
+        for table in Path(source_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         result = connection.sql(expand(statement))
         return result.columns, result.fetchall()
 

@@ -55,6 +55,11 @@ def test_from_delivered_files_to_a_cube_query(run, capsys, source_with, tmp_path
     ranking = f"query {warehouse} --by full_time --measures delay_minutes"
     assert run(f"{ranking} --top 1") == [["1", "08:01", "2.0"]]
     assert run(f"{ranking} --bottom 1 --keep-empty") == [["1", "00:00", "NULL"]]
+    calculated = "--previous delay_minutes --share delay_minutes --having 'delay_minutes < 0'"
+    assert run(f"{ranking} {calculated}") == [["08:02", "-1.0", "2.0", "-1.0"]]
+    pages = run(f"pages {warehouse} --year 2024")
+    assert [member for _, member, *_ in pages] == ["Brak", "2024-03", "1", "1"]
+    assert len(run(f"fill-repair-flags --source {landing} {warehouse}")) == 2
     assert [row[0] for row in run(f"rollup clock {warehouse}")] == ["all", "category", "hour"]
     assert len(run(f"export {warehouse}")) == 2
     statement = "SELECT MAX(model) FROM operations_fact JOIN tram_dim USING (id_tram)"

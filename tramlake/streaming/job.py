@@ -25,7 +25,7 @@ class StreamJob:
     """What a job reads, and how each batch changes its tables.
 
     ``prepare`` takes one stream per table in ``inputs`` and does the row-by-row work, where Spark
-    can push filters and column pruning into the scan. ``update`` writes the new table versions
+    can fuse it with the scan and skip unused columns. ``update`` writes the new table versions
     for one batch of its output. ``result`` is the table that consumers read, and ``appended``
     lists the tables to which every batch adds a piece. A job whose ``prepare`` ends in an aggregate
     names the ``output_mode`` in which it wants the totals.
