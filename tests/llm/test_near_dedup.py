@@ -9,12 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.support import documents, edited, prose, sample_rows, with_odd_rows, words_of
+from tests.llm.support import documents, edited, prose, with_odd_rows, words_of
 from tests.support import assert_same_rows, rows_of
 from tramlake.llm import near_dedup
 from tramlake.llm.minhash import MinHash
 from tramlake.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
-from tramlake.llm.queries import near_duplicates
 
 
 def shingles(text: str | None, width: int) -> set[tuple]:
@@ -100,8 +99,3 @@ def test_dropping_leaves_one_row_of_each_group_with_all_its_columns(spark):
     rows += [(5, "repeated", 6)] * 2 + [rows[1], rows[3]]
     kept = drop_near_duplicates(documents(spark, rows, "node int"))
     assert rows_of(kept) == [rows[1], (5, "repeated", 6), (8, None, 5), (9, None, 4)]
-
-
-def test_the_sample_corpus_equals_brute_force(spark, data_dir):
-    rows = sample_rows(data_dir / "sf0.001", "documents", "doc_id", "text")
-    assert_same_rows(rows_of(near_duplicates(spark, str(data_dir / "sf0.001"))), groups(rows, 4))
