@@ -105,9 +105,9 @@ def _components(sets: DataFrame, docs: DataFrame, minhash: MinHash) -> DataFrame
     members = _bucket_members(sets, minhash)
     # The text from which many variants stem is in the largest bucket of nearly every band.
     central = materialize(members.groupBy("node").agg(F.sum("size").alias("centrality")))
-    wanted = sparse_lookup(sets.select("node", "signature"), central, ["node"], "semi")
-    texts = with_texts(central.select("node.*"), docs)
-    nodes = materialize(texts.join(wanted.select("*", "node.*"), DOCUMENT_KEY).drop(*DOCUMENT_KEY))
+    signed = sets.select("node.*", "node", "n_shingles", "signature")
+    nodes = with_texts(central.select("node.*"), docs).join(signed, DOCUMENT_KEY)
+    nodes = materialize(nodes.drop(*DOCUMENT_KEY))
 
     most_central = F.min(F.struct(-F.col("centrality"), "node"))["node"].alias("leader")
     leaders = members.join(central, "node").groupBy("bucket").agg(most_central)
@@ -140,16 +140,16 @@ def _bucket_members(sets: DataFrame, minhash: MinHash) -> DataFrame:
 def _links(pairs: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
     """The pairs ``a``, ``b`` that first their signatures and then their full sets confirm."""
 
-    def with_both(pairs: DataFrame, column: str) -> DataFrame:
+    def with_both(pairs: DataFrame, column: str, rows_per_salt: int | None = None) -> DataFrame:
         own, other = (nodes.selectExpr(f"node AS {end}", f"{column} AS of_{end}") for end in "ab")
-        # A leader or pivot ``a`` may have any number of partners, and goes out to each of them.
-        with_own = lookup(materialize(pairs), own, ["a"], "inner", rows_per_salt=PAIRS_PER_SALT)
+        with_own = lookup(pairs, own, ["a"], "inner", rows_per_salt=rows_per_salt)
         return lookup(with_own, other, ["b"], "inner")
 
     agreement = F.expr("SIZE(FILTER(of_a, (minimum, at) -> minimum = of_b[at]))")
     likely = with_both(pairs.distinct(), "signature").where(agreement >= minhash.least_agreement)
+    # A leader or pivot may have any number of partners, and its text goes out to each of them.
     compared = extend(
-        with_both(likely.select("a", "b"), "text"),
+        with_both(materialize(likely.select("a", "b")), "text", PAIRS_PER_SALT),
         ["of_a", "of_b"],
         lambda batch: [minhash.are_similar(batch["of_a"], batch["of_b"])],
         "similar boolean",
@@ -167,7 +167,7 @@ def _undecided(
     if members.isEmpty():
         return None
     placed = members.join(components, "node", "left")
-    placed = materialize(placed.withColumn("component", F.coalesce("component", "node")))
+    placed = placed.withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("bucket").agg(F.expr("MIN(component) <> MAX(component) AS mixed"))
     placed = materialize(lookup(placed, mixed.where("mixed"), ["bucket"], "semi"))
     if placed.isEmpty():
@@ -204,17 +204,17 @@ def _with_reach(nodes: DataFrame, minhash: MinHash) -> DataFrame:
     def explode(batch: pa.RecordBatch) -> list:
         shingles, bounds = minhash.shingle_sets(batch["text"])
         row, _ = enumerate_runs(np.diff(bounds))
-        return [batch["node"].take(row), batch["group"].take(row), shingles.view(np.int64)]
+        return [*batch.drop_columns("text").take(row).columns, shingles.view(np.int64)]
 
-    texts = nodes.select("node", F.xxhash64("component").alias("group"), "text")
-    schema = "node struct<doc: bigint, digest: bigint>, group bigint, shingle bigint"
+    texts = nodes.select("node.*", "n_shingles", F.xxhash64("component").alias("group"), "text")
+    schema = "doc bigint, digest bigint, n_shingles bigint, group bigint, shingle bigint"
     shingles = materialize(map_slices(texts, explode, schema))
     spread = shingles.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("shared"))
-    shared = sparse_lookup(shingles.drop("group"), materialize(spread.where("shared")), ["shingle"])
     return (
-        stack([shingles.select("node"), shared.select("node", "shared")])
-        .groupBy("node")
-        .agg(F.count_if(F.isnull("shared")).alias("n_shingles"), F.count("shared").alias("reach"))
+        lookup(shingles, spread.where("shared"), ["shingle"], "semi")
+        .groupBy(*DOCUMENT_KEY, "n_shingles")
+        .agg(F.count("*").alias("reach"))
+        .select(F.struct(*DOCUMENT_KEY).alias("node"), "n_shingles", "reach")
     )
 
 
