@@ -10,11 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import digest, documents, edited, prose, sample_rows, with_odd_rows, words_of
+from tests.llm.support import documents, edited, prose, with_odd_rows, words_of
 from tests.support import assert_same_rows, rows_of
 from tramlake.llm.fm_index import FMIndex, WaveletTree
-from tramlake.llm.queries import repeated_passages
-from tramlake.llm.substring_dedup import _shards, remove_repeated_passages
+from tramlake.llm.substring_dedup import _shards, _shared_pieces, remove_repeated_passages
 from tramlake.llm.words import bounds_of
 
 OWNED_TEXTS = st.lists(
@@ -105,7 +104,11 @@ def test_copies_passages_and_periodic_texts_equal_brute_force(
     assert_same_rows([(*counts, words_of(text)) for *counts, text in found], expected)
 
 
-def test_the_sample_corpus_equals_brute_force(spark, data_dir):
-    rows = sample_rows(data_dir / "sf0.01", "documents", "doc_id", "text")
-    expected = [(i, n, n - len(own), digest(" ".join(own))) for i, n, own in kept_words(rows, 50)]
-    assert_same_rows(rows_of(repeated_passages(spark, str(data_dir / "sf0.01"))), expected)
+def test_a_stock_phrase_is_dealt_out_anew_but_copies_are_not(spark):
+    copied, stock = prose("copied", 300), prose("stock", 70)
+    texts = [*[copied] * 400, edited(copied, 1, 9)]
+    texts += [f"{prose(n, 60)} {stock} {prose(-n, 60)}" for n in range(1, 400)]
+    pieces = _shared_pieces(documents(spark, enumerate(texts)), 50, pieces_per_anchor=100)
+    per_anchor = pieces.select("anchor", "content").distinct().groupBy("anchor").count()
+    assert max(rows_of(per_anchor, "count")) <= (100,)
+    assert pieces.where("doc = 0").count() < 25

@@ -26,7 +26,8 @@ from tramlake.llm.batches import MEGABYTE, arrow_schema, as_batch, extend, map_s
 from tramlake.llm.documents import DOCUMENT_KEY, attach, keyed_texts, text_of, with_texts
 from tramlake.llm.expressions import WHITE_SPACE
 from tramlake.llm.fm_index import FMIndex
-from tramlake.llm.words import PhraseHasher, enumerate_runs, hash_words, mix, split_words
+from tramlake.llm.words import PhraseHasher, enumerate_runs, hash_words, split_words
+from tramlake.operators.frames import stack
 from tramlake.operators.joins import lookup, sparse_lookup
 from tramlake.storage.workspace import materialize
 
@@ -64,13 +65,7 @@ def repeated_intervals(docs: DataFrame, window_words: int, pieces_per_anchor: in
     """By document key, word ranges ``start:end`` that occur in an earlier document. May overlap."""
     if window_words < 1:
         raise ValueError("a window needs at least one word")
-    all_pieces = map_slices(keyed_texts(docs), partial(_pieces, window=window_words), PIECES)
-    pieces = _shared(all_pieces, pieces_per_anchor)
-    if not (crowded := pieces.where("crowded")).isEmpty():
-        wanted = _by_document(crowded, docs, "anchor")
-        windows = map_slices(wanted, partial(_single_windows, window=window_words), PIECES)
-        pieces = pieces.where("NOT crowded").unionByName(_shared(windows, pieces_per_anchor))
-
+    pieces = _shared_pieces(docs, window_words, pieces_per_anchor)
     first = F.min(F.struct(*DOCUMENT_KEY, "start", "length")).alias("first")
     distinct = pieces.groupBy("anchor", "content").agg(first, F.max("doc").alias("last_doc"))
     wanted = _by_document(distinct.select("*", "first.*"), docs, "anchor", "content", "last_doc")
@@ -89,17 +84,35 @@ def repeated_intervals(docs: DataFrame, window_words: int, pieces_per_anchor: in
     )
 
 
-def _shared(pieces: DataFrame, pieces_per_anchor: int) -> DataFrame:
-    """The pieces whose anchor occurs in several documents, and whether it is ``crowded``.
+def _shared_pieces(docs: DataFrame, window: int, pieces_per_anchor: int) -> DataFrame:
+    """The pieces whose anchor occurs in several documents.
 
-    Copies of a piece take no room in a shard, but a stock phrase in ever new surroundings would
-    overfill one. Such pieces are dealt out anew, each window by its own hash.
+    Short phrases make few pieces. But while copies of a piece take no room in a shard, a stock
+    phrase in ever new surroundings would overfill one. Such pieces are cut anew with longer
+    phrases, and at last with the whole window as its own anchor, which cannot be crowded.
     """
+    settled, texts = [], keyed_texts(docs)
+    for phrase in sorted({max(window // 3, 1), window - window // 6, window}):
+        cut = map_slices(texts, partial(_pieces, window=window, phrase=phrase), PIECES)
+        pieces = _shared(cut, pieces_per_anchor)
+        if phrase == window or pieces.where("crowded").isEmpty():
+            break
+        settled.append(pieces.where("NOT crowded"))
+        texts = _by_document(pieces.where("crowded"), docs, "anchor")
+    return stack([*settled, pieces])
+
+
+def _shared(pieces: DataFrame, pieces_per_anchor: int) -> DataFrame:
+    """Those of the pieces whose anchor is shared, and whether it is ``crowded``."""
     pieces = materialize(pieces)
     several_documents = F.expr("MIN(doc) < MAX(doc) AS shared")
-    crowded = F.expr(f"COUNT(*) > {pieces_per_anchor} AND MIN(content) < MAX(content) AS crowded")
+    # Each different piece sets one of 64 bits, which tells a few from hundreds without a shuffle.
+    variety = F.expr("BIT_COUNT(BIT_OR(SHIFTLEFT(1L, INT(content & 63))))")
+    varied = variety > min(pieces_per_anchor // 16, 63)
+    crowded = ((F.count("*") > pieces_per_anchor) & varied).alias("crowded")
     anchors = pieces.groupBy("anchor").agg(several_documents, crowded).where("shared")
-    return materialize(sparse_lookup(pieces, materialize(anchors.drop("shared")), ["anchor"]))
+    anchors = materialize(anchors.drop("shared"))
+    return materialize(sparse_lookup(pieces, anchors, ["anchor"]), replacing=pieces)
 
 
 def _by_document(pieces: DataFrame, docs: DataFrame, *columns: str) -> DataFrame:
@@ -114,26 +127,32 @@ def _listed_pieces(batch: pa.RecordBatch) -> list[np.ndarray]:
     return [row, *(field.to_numpy() for field in batch["pieces"].flatten().flatten())]
 
 
-def _pieces(batch: pa.RecordBatch, window: int) -> list:
+def _windows(batch: pa.RecordBatch, n_words: np.ndarray, window: int) -> list[np.ndarray]:
+    """Of all windows, or those of listed pieces: the row, start, place in the piece, old anchor."""
+    if "pieces" not in batch.schema.names:
+        row, start = enumerate_runs(np.maximum(n_words - window + 1, 0))
+        return [row, start, start, np.zeros_like(start)]
+    row, start, length, anchor = _listed_pieces(batch)
+    piece, place = enumerate_runs(length - window + 1)
+    return [row[piece], start[piece] + place, place, anchor[piece]]
+
+
+def _pieces(batch: pa.RecordBatch, window: int, phrase: int) -> list:
     words = split_words(batch["text"])
-    hash_phrases = PhraseHasher(hash_words(words))
-    row, start = enumerate_runs(np.maximum(np.diff(words.bounds) - window + 1, 0))
+    row, start, place, old_anchors = _windows(batch, np.diff(words.bounds), window)
     if not len(row):
         return []
-    at = words.bounds[row] + start
-
-    # Shorter phrases would make fewer pieces, but be shared by more documents by chance.
-    phrase = max(window // 3, 1)
-    phrases_per_window = window - phrase + 1
+    at, phrases_per_window = words.bounds[row] + start, window - phrase + 1
+    hash_phrases = PhraseHasher(hash_words(words))
     phrases = hash_phrases(np.arange(len(words.starts) - phrase + 1), phrase)
-    anchors = _sliding_minimum(phrases, phrases_per_window)[at]
+    anchors = _sliding_minimum(phrases, phrases_per_window)[at].view(np.int64) ^ old_anchors
 
     # Only a periodic text keeps its anchor for longer than one phrase can stay in the window.
-    changes = np.flatnonzero((start == 0) | (anchors != np.roll(anchors, 1)))
+    changes = np.flatnonzero((place == 0) | (anchors != np.roll(anchors, 1)))
     run, nth = enumerate_runs(-(-np.diff(changes, append=len(at)) // phrases_per_window))
     first = changes[run] + nth * phrases_per_window
     length = np.diff(first, append=len(at)) + window - 1
-    hashes = anchors[first].view(np.int64), hash_phrases(at[first], length).view(np.int64)
+    hashes = anchors[first], hash_phrases(at[first], length).view(np.int64)
     return [*(batch[name].take(row[first]) for name in DOCUMENT_KEY), *hashes, start[first], length]
 
 
@@ -145,17 +164,6 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _single_windows(batch: pa.RecordBatch, window: int) -> list:
-    words = split_words(batch["text"])
-    row, start, length, anchor = _listed_pieces(batch)
-    piece, nth = enumerate_runs(length - window + 1)
-    row, start = row[piece], start[piece] + nth
-    content = PhraseHasher(hash_words(words))(words.bounds[row] + start, window)
-    hashes = mix(content).view(np.int64) ^ anchor[piece], content.view(np.int64)
-    keys = [batch[name].take(row) for name in DOCUMENT_KEY]
-    return [*keys, *hashes, start, np.full(len(row), window)]
-
-
 def _piece_texts(batch: pa.RecordBatch) -> list:
     words = split_words(batch["text"])
     row, start, length, anchor, content, last_doc = _listed_pieces(batch)
