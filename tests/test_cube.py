@@ -114,7 +114,9 @@ def test_calendar_reports_count_the_facts_of_a_warehouse(spark, warehouse_dir, a
     assert_matches_sql(jobs()[name](spark, warehouse_dir), statement, awkward_dir)
 
 
-def test_reports_follow_the_calendar_of_the_warehouse(spark, warehouse_dir, awkward_dir, tmp_path):
+def test_reports_follow_the_calendar_of_the_warehouse(
+    spark, warehouse_dir, awkward_dir, tmp_path, no_broadcast
+):
     copy = str(shutil.copytree(warehouse_dir, tmp_path / "copy"))
     load_date_dim(spark, awkward_dir, copy, date(2027, 1, 1), date(2027, 6, 30))
     assert periods.delay_kpi_by_month(spark, copy).count() == 54

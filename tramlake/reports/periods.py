@@ -44,7 +44,7 @@ def calendar_cells(spark: SparkSession, source_dir: str, calendar: Calendar | No
     calendar = calendar or default_calendar(spark, source_dir)
     sources = Sources(spark, source_dir)
     if OPERATIONS_FACT.name in sources.landed:
-        facts = Cube(sources.landed).cells(["full_date"], where={"year": calendar.years})
+        facts = Cube(sources.landed).cells([*MONTH, "full_date"], where={"year": calendar.years})
         cells = facts.withColumnRenamed("full_date", "service_date")
     else:
         cells = sources.call_cells()
