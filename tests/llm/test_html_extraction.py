@@ -44,6 +44,8 @@ LAYOUTS = {
     "sections": f"""<ul>{LINKS}</ul><div class=post><header><h1>Title</h1></header>
         <section><p>{FIRST}<p>Yes.<p>{SECOND}</section>
         <section><blockquote>{THIRD}</blockquote></section></div>""",
+    "boxes as paragraphs": f"""<div>{NOTICE}</div><div><h1>Title</h1><div>{FIRST}</div>
+        <div>Yes.</div><div><i>{SECOND}</i> <i>{THIRD}</i>{"<img>" * 30}</div></div>""",
     "a form around everything": f"<form><nav>{LINKS}</nav><div>{STORY}</div></form>",
     "a menu left open": f"<nav><ul>{LINKS}</ul><main>{STORY}</main>",
 }

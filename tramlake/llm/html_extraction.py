@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from tramlake.llm.batches import extend
 from tramlake.llm.documents import text_of
-from tramlake.llm.html_tree import HEADINGS, Element, Page
+from tramlake.llm.html_tree import BLOCKS, HEADINGS, Element, Page
 
 # Tags, ARIA roles and words in a class or id that mark something other than the article.
 FURNITURE_TAGS = frozenset(
@@ -152,15 +152,14 @@ class _Densities:
             while element and element not in around_parts:
                 around_parts.add(element)
                 element = element.parent
-        return [
-            element
-            for at, element in enumerate(self.elements)
-            if self.is_furniture[at]
-            or element.tag in BOXES
-            and self.density[at] < threshold
-            and 2 * self.link_chars[at] > self.chars[at]
-            and element not in around_parts
-        ]
+
+        def is_link_box(element: Element) -> bool:
+            if element.tag not in BOXES or element in around_parts:
+                return False
+            at = element.index
+            return self.density[at] < threshold and 2 * self.link_chars[at] > self.chars[at]
+
+        return [box for box in self.elements if self.is_furniture[box.index] or is_link_box(box)]
 
     def _find_furniture(self) -> list[bool]:
         is_furniture, in_article = [False] * len(self.elements), [False] * len(self.elements)
@@ -224,13 +223,16 @@ class _Densities:
         for element in peak.path():
             if element.tag == "article":
                 return element
-        return next(
-            element
-            for element in peak.path()
-            if element.tag in CONTAINERS
-            or element is declared
-            or (element.tag == "section" and self.holds_title[element.index])
-        )
+        with_blocks = {each.parent.block for each in self.content[1:] if each.tag in BLOCKS}
+        element = peak
+        while element is not declared:
+            beside_title = element.parent.tag != "body" and self.holds_title[element.parent.index]
+            is_paragraph = element not in with_blocks and beside_title
+            is_titled_section = element.tag == "section" and self.holds_title[element.index]
+            if is_titled_section or (element.tag in CONTAINERS and not is_paragraph):
+                break
+            element = element.parent
+        return element
 
     def _continues(self, element: Element, core: Element) -> bool:
         """Whether a dense subtree is more of the same. Without a class, it must be large too."""
