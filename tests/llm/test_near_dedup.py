@@ -61,7 +61,7 @@ def test_exactly_the_threshold_is_similar_and_only_ascii_case_is_ignored():
 
 
 def test_chains_crowds_and_odd_rows_equal_brute_force(spark, no_broadcast, monkeypatch):
-    monkeypatch.setattr(near_dedup, "PIVOT_GROWTH", 4)
+    monkeypatch.setattr(near_dedup, "FIRST_PIVOTS", 4)
     base, lost, passage = prose("base", 200), prose("lost", 150), prose("passage", 60)
     texts = [
         *(base, base, base.upper(), "short", "SHORT", prose("long", 20_000)),

@@ -5,21 +5,20 @@ signatures share a *bucket*. A bucket may hold a third of the corpus, so its pai
 Components only need enough links to connect them, and those are found in passes:
 
 1. Each node is compared with the most central node of its bucket, which settles most buckets.
-2. Where a bucket still spans several components, nodes drop out that provably share too little with
-   any other component, such as those that only have a common passage.
+2. The nodes of buckets that still span several components are regrouped by their rarest shingles,
+   which is exact (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+   Those that merely have a common passage drop out here.
 3. Some of the rest become *pivots*: they are compared with the other components in their bucket and
    then leave it. Each pass takes more pivots, until no bucket spans two components.
 
-The groups are thus those that a comparison of all pairs in every bucket would give.
+No link between two nodes that share a bucket is thus missing from the groups.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tramlake.llm.batches import MEGABYTE, extend, map_slices
@@ -39,8 +38,11 @@ from tramlake.operators.joins import lookup, sparse_lookup
 from tramlake.storage.workspace import materialize
 
 SET_KEY = ["set_high", "set_low"]
-PIVOT_GROWTH = 32
-PAIRS_PER_SALT = 64
+
+# A bound on sizes rules out nearly all of a pivot's pairs inside the join, so pivots are cheap.
+FIRST_PIVOTS = 1024
+PIVOT_GROWTH = 16
+MEMBERS_PER_SALT = 256
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -102,28 +104,23 @@ def _with_first_of_group(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _components(sets: DataFrame, docs: DataFrame, minhash: MinHash) -> DataFrame:
     """Each linked ``node`` with the smallest node of its ``component``, which is not listed."""
-    members = _bucket_members(sets, minhash)
-    # The text from which many variants stem is in the largest bucket of nearly every band.
-    central = materialize(members.groupBy("node").agg(F.sum("size").alias("centrality")))
+    listed = F.collect_list(F.struct("bucket", "size")).alias("buckets")
+    candidates = _bucket_members(sets, minhash).groupBy("node.doc", "node.digest").agg(listed)
     signed = sets.select("node.*", "node", "n_shingles", "signature")
-    nodes = with_texts(central.select("node.*"), docs).join(signed, DOCUMENT_KEY)
+    nodes = with_texts(materialize(candidates), docs).join(signed, DOCUMENT_KEY)
     nodes = materialize(nodes.drop(*DOCUMENT_KEY))
 
-    most_central = F.min(F.struct(-F.col("centrality"), "node"))["node"].alias("leader")
-    leaders = members.join(central, "node").groupBy("bucket").agg(most_central)
-    led = materialize(lookup(members, leaders, ["bucket"], "inner").where("node <> leader"))
-    links = _links(led.selectExpr("leader AS a", "node AS b"), nodes, minhash)
-    components = connected_components(links)
-
-    members = led.where("size > 2").select("bucket", "node")
-    for passes in count(1):
-        members = _undecided(members, components, nodes, minhash, PIVOT_GROWTH**passes)
-        if members is None:
-            break
-        links = materialize(_links(_pivot_pairs(members, minhash), nodes, minhash))
+    components = connected_components(_links(_leader_pairs(nodes), nodes, minhash))
+    members = _by_rare_shingles(_in_mixed_buckets(nodes, components), minhash)
+    pivots = FIRST_PIVOTS
+    while not members.isEmpty():
+        drawn = materialize(_with_pivots(members, pivots, minhash))
+        links = materialize(_links(_pivot_pairs(drawn, minhash), nodes, minhash))
+        members = drawn.where("NOT is_pivot AND NOT last_pass").select(members.columns)
         if not links.isEmpty():
             components = connected_components(stack([links, components.toDF("a", "b")]))
-        members = members.where("NOT is_pivot AND NOT last_pass").select("bucket", "node")
+            members = _with_group(members.drop("group"), components)
+        pivots *= PIVOT_GROWTH
     return components
 
 
@@ -137,95 +134,109 @@ def _bucket_members(sets: DataFrame, minhash: MinHash) -> DataFrame:
     return materialize(sparse_lookup(members, materialize(shared), ["bucket"]))
 
 
-def _links(pairs: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs ``a``, ``b`` that first their signatures and then their full sets confirm."""
+def _leader_pairs(nodes: DataFrame) -> DataFrame:
+    """The most central node ``a`` of each bucket with each of its other nodes ``b``."""
+    # The text from which many variants stem is in the largest bucket of nearly every band.
+    centrality = F.expr("AGGREGATE(buckets.size, 0L, (sum, size) -> sum + size) AS centrality")
+    members = nodes.select("node", centrality, "buckets").select("*", F.inline("buckets"))
+    most_central = F.min(F.struct(-F.col("centrality"), "node"))["node"].alias("a")
+    led = lookup(members, members.groupBy("bucket").agg(most_central), ["bucket"], "inner")
+    return led.selectExpr("a", "node AS b").where("a <> b")
 
-    def with_both(pairs: DataFrame, column: str, rows_per_salt: int | None = None) -> DataFrame:
-        own, other = (nodes.selectExpr(f"node AS {end}", f"{column} AS of_{end}") for end in "ab")
-        with_own = lookup(pairs, own, ["a"], "inner", rows_per_salt=rows_per_salt)
-        return lookup(with_own, other, ["b"], "inner")
 
-    agreement = F.expr("SIZE(FILTER(of_a, (minimum, at) -> minimum = of_b[at]))")
-    likely = with_both(pairs.distinct(), "signature").where(agreement >= minhash.least_agreement)
-    # A leader or pivot may have any number of partners, and its text goes out to each of them.
+def _links(pairs: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
+    """The pairs ``a``, ``b`` that first their signatures and then their full sets confirm."""
+    both = pairs.distinct()
+    # Only ``a`` can be hot. It is joined last, when the size of its rows shows that it is.
+    for end in "ba":
+        own = nodes.selectExpr(f"node {end}", f"signature signature_{end}", f"text text_{end}")
+        both = lookup(both, own, [end], "inner", no_larger_than=nodes)
+    agreement = F.expr("SIZE(FILTER(signature_a, (minimum, at) -> minimum = signature_b[at]))")
     compared = extend(
-        with_both(materialize(likely.select("a", "b")), "text", PAIRS_PER_SALT),
-        ["of_a", "of_b"],
-        lambda batch: [minhash.are_similar(batch["of_a"], batch["of_b"])],
+        both.where(agreement >= minhash.least_agreement),
+        ["text_a", "text_b"],
+        lambda batch: [minhash.are_similar(*batch.columns)],
         "similar boolean",
     )
     return compared.where("similar").select("a", "b")
 
 
-def _undecided(
-    members: DataFrame, components: DataFrame, nodes: DataFrame, minhash: MinHash, pivots: int
-) -> DataFrame | None:
-    """The members that may yet link two components, with about ``pivots`` marked per bucket.
+def _with_group(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add a hash of each node's component as its ``group``."""
+    group = F.xxhash64(F.coalesce("component", "node")).alias("group")
+    return rows.join(components, "node", "left").select(*rows.columns, group)
+
+
+def _in_mixed_buckets(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """The nodes that share a bucket with another ``group``. A bucket of two is settled already."""
+    members = _with_group(nodes.select("node", "buckets"), components)
+    members = members.select("node", "group", F.inline("buckets")).where("size > 2")
+    buckets = members.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("mixed"))
+    in_mixed = lookup(members, buckets.where("mixed"), ["bucket"], "semi")
+    return nodes.join(in_mixed.groupBy("node").agg(F.min("group").alias("group")), "node")
+
+
+def _by_rare_shingles(nodes: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each node in the ``bucket`` of each shingle that could be the rarest it shares in a link.
+
+    It then has no more in common with the other node than its ``reach``: the number of its shingles
+    that are at least as frequent as that one and occur in another group.
+    """
+
+    def explode(batch: pa.RecordBatch) -> list:
+        shingles, bounds = minhash.shingle_sets(batch["text"])
+        row, _ = enumerate_runs(np.diff(bounds))
+        return [*batch.drop_columns("text").take(row).columns, shingles.view(np.int64)]
+
+    texts = nodes.select("node.*", "n_shingles", "group", "text")
+    schema = "doc bigint, digest bigint, n_shingles bigint, group bigint, bucket bigint"
+    shingles = materialize(map_slices(texts, explode, schema))
+    if_shared = F.when(F.min("group") < F.max("group"), F.count("*")).alias("frequency")
+    shared = shingles.groupBy("bucket").agg(if_shared).where("frequency IS NOT NULL")
+    frequent_first = Window.partitionBy(*DOCUMENT_KEY).orderBy(F.desc("frequency"), "bucket")
+    members = (
+        lookup(shingles, shared, ["bucket"], "inner")
+        .withColumn("reach", F.row_number().over(frequent_first).cast("bigint"))
+        .where(f"100 * reach >= {minhash.min_percent} * n_shingles")
+        .select("bucket", F.struct(*DOCUMENT_KEY).alias("node"), "n_shingles", "reach", "group")
+    )
+    return materialize(members, replacing=shingles)
+
 
-    Any such link has an end outside the bucket's largest component, so pivots come from there.
+def _with_pivots(members: DataFrame, pivots: int, minhash: MinHash) -> DataFrame:
+    """The members that may yet link two groups, with about ``pivots`` marked per bucket.
+
+    Any such link has an end outside the bucket's largest group, so the pivots come from there.
     """
-    if members.isEmpty():
-        return None
-    placed = members.join(components, "node", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "node"))
-    mixed = placed.groupBy("bucket").agg(F.expr("MIN(component) <> MAX(component) AS mixed"))
-    placed = materialize(lookup(placed, mixed.where("mixed"), ["bucket"], "semi"))
-    if placed.isEmpty():
-        return None
-    reaching = _with_reach(nodes.join(placed.drop("bucket").distinct(), "node"), minhash)
-    able = reaching.where(f"100 * reach >= {minhash.min_percent} * n_shingles")
-    placed = materialize(placed.join(able, "node"))
     buckets = (
-        placed.groupBy("bucket", "component")
+        members.groupBy("bucket", "group")
         .agg(F.count("*").alias("size"), F.min("n_shingles").alias("smallest_set"))
         .groupBy("bucket")
         .agg(
-            F.max(F.struct("size", "component"))["component"].alias("largest"),
+            F.max(F.struct("size", "group"))["group"].alias("largest"),
             (F.sum("size") - F.max("size")).alias("outside"),
             F.min("smallest_set").alias("smallest_set"),
         )
         .where("outside > 0")
     )
-    lot = F.pmod(F.xxhash64("node"), 2**32) / 2**32
-    drawn = lot * F.col("outside") < float(pivots)
-    undecided = materialize(
-        lookup(placed, buckets, ["bucket"], "inner")
+    lot, outside = F.pmod(F.xxhash64("node"), 2**32) / 2**32, F.col("outside")
+    return (
+        lookup(members, buckets, ["bucket"], "inner")
         .where(_may_link(F.col("reach"), F.expr("n_shingles + smallest_set"), minhash))
-        .withColumn("is_pivot", F.expr("component <> largest") & drawn)
-        .withColumn("last_pass", F.col("outside") <= float(pivots))
+        .withColumn("is_pivot", (F.col("group") != F.col("largest")) & (lot * outside < pivots))
+        .withColumn("last_pass", outside <= pivots)
         .drop("largest", "outside", "smallest_set")
     )
-    return None if undecided.isEmpty() else undecided
-
-
-def _with_reach(nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each node's ``n_shingles``, and its ``reach``: how many of them other components hold."""
-
-    def explode(batch: pa.RecordBatch) -> list:
-        shingles, bounds = minhash.shingle_sets(batch["text"])
-        row, _ = enumerate_runs(np.diff(bounds))
-        return [*batch.drop_columns("text").take(row).columns, shingles.view(np.int64)]
-
-    texts = nodes.select("node.*", "n_shingles", F.xxhash64("component").alias("group"), "text")
-    schema = "doc bigint, digest bigint, n_shingles bigint, group bigint, shingle bigint"
-    shingles = materialize(map_slices(texts, explode, schema))
-    spread = shingles.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("shared"))
-    return (
-        lookup(shingles, spread.where("shared"), ["shingle"], "semi")
-        .groupBy(*DOCUMENT_KEY, "n_shingles")
-        .agg(F.count("*").alias("reach"))
-        .select(F.struct(*DOCUMENT_KEY).alias("node"), "n_shingles", "reach")
-    )
 
 
 def _pivot_pairs(members: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each pivot ``a`` with the nodes ``b`` of its bucket's other components that it may link."""
-    described = F.struct("node", "component", "n_shingles", "reach").alias("pivot")
+    """Each pivot ``a`` with the nodes ``b`` of its bucket's other groups that it may link."""
+    described = F.struct("node", "group", "n_shingles", "reach").alias("pivot")
     pivots = members.where("is_pivot").select("bucket", described)
     both_sizes = F.col("n_shingles") + F.col("pivot.n_shingles")
     return (
-        lookup(members, pivots, ["bucket"], "inner", rows_per_salt=PAIRS_PER_SALT)
-        .where(F.col("component") != F.col("pivot.component"))
+        lookup(members, pivots, ["bucket"], "inner", rows_per_salt=MEMBERS_PER_SALT)
+        .where(F.col("group") != F.col("pivot.group"))
         .where(_may_link(F.least("reach", "pivot.reach"), both_sizes, minhash))
         .where(~F.col("is_pivot") | (F.col("pivot.node") < F.col("node")))
         .select(F.col("pivot.node").alias("a"), F.col("node").alias("b"))
