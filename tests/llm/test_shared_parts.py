@@ -12,8 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents, words_of
-from tests.support import plan_of, rows_of
-from tramlake.llm.batches import extend, slices
+from tests.support import plan_of, rows_of, session_with
+from tramlake.llm.batches import BATCH_BYTES, BATCH_BYTES_SETTING, extend, limit_batches, slices
 from tramlake.llm.calibration import fit_calibration, pool_adjacent_violators
 from tramlake.llm.documents import attach, keeping_columns, keyed_texts, text_of
 from tramlake.llm.words import PhraseHasher, hash_words, split_words
@@ -89,6 +89,13 @@ def test_a_step_cannot_replace_other_columns_and_a_filter_does_not_repeat_its_ke
     assert rows_of(keeping_columns(docs, step)) == [(1, "a", "mine")]
 
 
+def test_batches_are_limited_unless_the_session_has_its_own_limit(spark):
+    sessions = [spark.newSession(), session_with(spark, {BATCH_BYTES_SETTING: "12345"})]
+    for session in sessions:
+        limit_batches(session)
+    assert [int(own.conf.get(BATCH_BYTES_SETTING)) for own in sessions] == [BATCH_BYTES, 12345]
+
+
 def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
     broken = spark.sql("SELECT STRING(X'61FF62') AS text")
     assert rows_of(broken.select(text_of())) == [("a\ufffdb",)]

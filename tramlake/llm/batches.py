@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,9 @@ from tramlake.llm.documents import spare_name
 
 MEGABYTE = 1 << 20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * MEGABYTE
+
 # Takes a slice of rows and returns the result's columns, as Arrow or NumPy arrays or as lists.
 Kernel = Callable[[pa.RecordBatch], Sequence]
 
@@ -33,6 +36,18 @@ def slices(
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // max_bytes)) + 1
         for start, end in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, end - start)
+    # Workers are kept for later tasks, and should not sit on this one's memory.
+    pa.default_memory_pool().release_unused()
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python ``BATCH_BYTES`` at a time, unless the session has a limit of its own.
+
+    A task holds several copies of a batch outside the heap. At Spark's default size, they take a
+    few hundred megabytes per core.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def arrow_schema(schema: str) -> pa.Schema:
@@ -54,6 +69,7 @@ def map_slices(
     rows: DataFrame, kernel: Kernel, schema: str, max_bytes: int = MEGABYTE
 ) -> DataFrame:
     """Replace each slice of ``rows`` by any number of rows."""
+    limit_batches(rows.sparkSession)
     result_schema = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,6 +87,7 @@ def extend(
     max_bytes: int = MEGABYTE,
 ) -> DataFrame:
     """Add the columns of ``schema`` to each row. Only ``inputs`` leave the JVM."""
+    limit_batches(rows.sparkSession)
     result_schema = arrow_schema(schema)
 
     def run(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:

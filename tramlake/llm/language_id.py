@@ -19,7 +19,7 @@ from tramlake.storage.workspace import materialize
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
 CALIBRATION_FOLDS = 10
-SLICE_BYTES = 3 * MEGABYTE
+SLICE_BYTES = 5 * MEGABYTE // 2
 VERDICT = "lang_pred string, score double, cross_entropy double, rejected boolean"
 
 

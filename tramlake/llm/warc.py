@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramlake.llm.batches import MEGABYTE, arrow_schema, as_batch
+from tramlake.llm.batches import MEGABYTE, arrow_schema, as_batch, limit_batches
 from tramlake.llm.documents import attach
 from tramlake.llm.warc_format import (
     END_OF_HEADERS,
@@ -64,6 +64,7 @@ def write_archives(
     evenly from all. ``captured_at`` dates the records, and is the present by default.
     """
     spark = pages.sparkSession
+    limit_batches(spark)
     date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
     captures = _captures(pages)
     listed = materialize(captures.drop("payload"))
@@ -100,6 +101,7 @@ def read_archives(spark: SparkSession, folder: str, *, payloads: bool = True) ->
     and states those of the page and record that it refers to. Without ``payloads`` the result is an
     index of the archives. A damaged archive fails the job.
     """
+    limit_batches(spark)
     schema = arrow_schema(RECORDS)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
