@@ -97,11 +97,24 @@ def _shared_pieces(docs: DataFrame, window: int, pieces_per_anchor: int) -> Data
         pieces = _shared(cut, pieces_per_anchor)
         if phrase == window or pieces.where("crowded").isEmpty():
             break
-        settled.append(pieces.where("NOT crowded"))
-        texts = _by_document(pieces.where("crowded"), docs, "anchor")
+        firsts, copies = _firsts_and_copies(pieces.where("crowded"))
+        settled += [pieces.where("NOT crowded"), copies]
+        texts = _by_document(firsts, docs, "anchor")
     return stack([*settled, pieces])
 
 
+def _firsts_and_copies(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each piece in its first document, and those in several documents under anchors of their own.
+
+    A later copy needs nothing but that piece in its shard, so only the first has to be cut anew.
+    """
+    holders = F.struct(F.min("doc").alias("first"), F.max("doc").alias("last")).alias("holders")
+    same = ["anchor", "content"]
+    pieces = materialize(lookup(pieces, pieces.groupBy(*same).agg(holders), same, "inner"))
+    copies = pieces.where("holders.first < holders.last").withColumn("anchor", F.xxhash64(*same))
+    return pieces.where("doc = holders.first"), copies.drop("holders")
+
+
 def _shared(pieces: DataFrame, pieces_per_anchor: int) -> DataFrame:
     """Those of the pieces whose anchor is shared, and whether it is ``crowded``."""
     pieces = materialize(pieces)
