@@ -54,7 +54,7 @@ def report_matching_job(max_hours_apart: int = 24) -> StreamJob:
 
     Either side may come first. A revision is stored as unmatched at once and is amended when its
     call arrives, so nothing waits for a watermark. A new match always involves a row of the
-    batch, so of the earlier arrivals only those of the batch's runs are looked at.
+    batch, so of the earlier revisions only those of the batch's runs are matched anew.
     """
     reach = max_hours_apart * MICROS_PER_HOUR
 
@@ -65,8 +65,8 @@ def report_matching_job(max_hours_apart: int = 24) -> StreamJob:
             for side, rows, columns in [("report", revisions, REVISION), ("call", calls, FROM_CALL)]
         )
 
-    def matches_among(arrivals: DataFrame) -> DataFrame:
-        revisions = arrivals.where(IS_REPORT).select(*REVISION, *CALL, "recorded")
+    def matches_of(reports: DataFrame, arrivals: DataFrame) -> DataFrame:
+        revisions = reports.where(IS_REPORT).select(*REVISION, *CALL, "recorded")
         calls = arrivals.where(IS_CALL).selectExpr(*CALL, "recorded AS call_recorded", *FROM_CALL)
         return (
             lookup_in_large(revisions, calls, CALL, "inner")
@@ -79,7 +79,8 @@ def report_matching_job(max_hours_apart: int = 24) -> StreamJob:
         log = TouchedRanges(store, ARRIVALS, BY_RUN, naming_calls)
         arrivals = log.append(naming_calls)
         unmatched = arrived.where(IS_REPORT).selectExpr(*REVISION, "FALSE AS matched")
-        findings = store.scratch(stack([unmatched, matches_among(log.read_keys(arrivals))]))
+        matched = matches_of(log.read_keys(arrivals), log.read(arrivals))
+        findings = store.scratch(stack([unmatched, matched]))
         touched = TouchedRanges(store, REPORT_MATCHES, BY_REPORT, findings)
         return [arrivals, touched.write(newest(touched.with_stored(findings), REVISION, "matched"))]
 
