@@ -91,6 +91,16 @@ def test_revealing_terms_go_even_where_the_entity_is_not_named(letters, no_broad
     assert not any(spans for *_, spans in rows[20:320])
 
 
+def test_a_signature_counts_once_for_each_different_text(spark):
+    margin = prose("margin", 12)
+    signature = f"{margin} Zyxner zz@mail.example {margin}"
+    texts = [f"{prose(n, 30)} {signature if n < 20 else margin}" for n in range(300)]
+    texts += [f"{greeting} from Quuxley at 10.1.2.3" for greeting in ("hello", "goodbye")] * 9
+    found = [text for _, text, _ in rows_of(sanitise(documents(spark, enumerate(texts))))]
+    assert found[:20] == [f"{prose(n, 30)} {margin} [REMOVED] [EMAIL] {margin}" for n in range(20)]
+    assert all(text.endswith("from Quuxley at [IP]") for text in found[300:])
+
+
 def test_spans_of_the_sample_corpus(spark, data_dir):
     texts = dict(sample_rows(data_dir / "sf0.01", "documents", "doc_id", "text"))
     rows = rows_of(personal_data_spans(spark, str(data_dir / "sf0.01")))

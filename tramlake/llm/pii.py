@@ -84,7 +84,7 @@ def revealing_terms(
 
     Disclosure is the largest share of any entity's bits that the term gives away. The two co-occur
     in a document if the term is within ``context_terms`` of a mention. Any rare word would seem to
-    reveal what it once stood beside, so they must do so in ``min_contexts`` different wordings;
+    reveal what it once stood beside, so they must do so in ``min_contexts`` different texts;
     copies are no evidence. A term is generalised to its first letters, as in ``kow*``, if the terms
     that begin so are harmless together. Otherwise it is removed.
     """
@@ -146,10 +146,10 @@ def _neighbours(text: str, mentions: list[Mention], reach: int) -> Iterator[tupl
     matches = list(TERM.finditer(text))
     starts, ends = [match.start() for match in matches], [match.end() for match in matches]
     contexts: dict[tuple[str, str | None], int] = {}
+    wording = crc32(text.encode())
     for kind, start, end, entity in mentions:
         first, last = bisect_right(ends, start), bisect_left(starts, end)
         terms = [match[0].lower() for match in matches[max(first - reach, 0) : last + reach]]
-        wording = crc32(" ".join(terms).encode())
         for term in [None, *terms]:
             contexts.setdefault((f"{kind}:{entity}", term), wording)
     for (entity, term), wording in contexts.items():
