@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -77,7 +79,7 @@ def letters(spark):
 
 
 def test_disclosure_is_the_share_of_the_entitys_bits(letters):
-    found = revealing_terms(letters, MentionFinder(), 0.95, context_terms=10, min_contexts=3)
+    found = revealing_terms(letters, MentionFinder(), 0.95, min_contexts=3)
     share = math.log((20 / 21) / (20 / 331)) / -math.log(20 / 331)
     expected = [("kowalska", share, "kow*"), ("zyxville", share, "[REMOVED]")]
     assert_same_rows(rows_of(found), expected)
@@ -91,6 +93,40 @@ def test_revealing_terms_go_even_where_the_entity_is_not_named(letters, no_broad
     assert not any(spans for *_, spans in rows[20:320])
 
 
+def test_a_term_is_revealing_however_far_it_stands_from_the_entity(spark):
+    texts = [f"Zyxner {prose(n, 60)} zz@mail.example" for n in range(10)]
+    texts += [f"{prose(n, 60)} Zyxner zz@mail.example" for n in range(10, 20)]
+    texts += [f"{prose(n, 60)} zz mail example" for n in range(300)]
+    found = revealing_terms(documents(spark, enumerate(texts)), MentionFinder(), 0.95, 3)
+    assert rows_of(found) == [("zyxner", 1.0, "[REMOVED]")]
+
+
+@pytest.mark.parametrize("limit", [0.6, 0.95])
+def test_disclosures_equal_those_of_all_pairs(spark, no_broadcast, limit):
+    random, texts = Random(5), []
+    for n in range(200):
+        people = random.sample(range(40), random.randrange(4))
+        names = [f"name{who}" for who in people if random.random() < 0.8]
+        addresses = [f"u{who}@x.example" + f" 10.0.0.{who}" * (who % 2) for who in people[:2]]
+        texts.append(" , ".join([*names, prose(n, 40), *addresses]))
+    texts += texts[:30] * 2
+    with_term, with_entity, expected = defaultdict(set), defaultdict(set), {}
+    for n, text in enumerate(texts):
+        for term in re.findall("[a-z0-9]+", text):
+            with_term[term].add(n)
+        for _, start, end in plain_spans(text):
+            with_entity[text[start:end]].add(n)
+    for term, own in with_term.items():
+        for named in with_entity.values():
+            if len({texts[n] for n in own & named}) >= 3:
+                share = 1 - math.log(len(own) / len(own & named), (len(texts) + 1) / len(named))
+                if share > expected.get(term, limit):
+                    expected[term] = share
+    found = revealing_terms(documents(spark, enumerate(texts)), MentionFinder(), limit, 3)
+    assert len(expected) > 40
+    assert_same_rows(rows_of(found, "term", "disclosure"), list(expected.items()))
+
+
 def test_a_signature_counts_once_for_each_different_text(spark):
     margin = prose("margin", 12)
     signature = f"{margin} Zyxner zz@mail.example {margin}"

@@ -9,9 +9,7 @@ documents that never name the entity.
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Mapping, Sequence
-from zlib import crc32
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 import regex
@@ -20,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tramlake.llm.batches import extend, map_slices
 from tramlake.llm.documents import DOCUMENT_KEY, attach, keyed_texts, spare_name, text_of
-from tramlake.llm.expressions import LETTERS_AND_DIGITS, terms_of
+from tramlake.llm.expressions import LETTERS_AND_DIGITS, let, terms_of
 from tramlake.llm.personal_data import Mention, MentionFinder
 from tramlake.operators.joins import lookup, sift, sparse_lookup
 from tramlake.storage.workspace import materialize
@@ -35,7 +33,6 @@ def sanitise(
     *,
     protected: Sequence[str] = (),
     max_disclosure: float = 0.95,
-    context_terms: int = 10,
     min_contexts: int = 3,
 ) -> DataFrame:
     """Replace personal data in each ``text`` by its kind, and sanitise its ``revealing_terms``.
@@ -46,9 +43,7 @@ def sanitise(
     Overlapping spans share one placeholder. A text without spans, even a null one, stays as it is.
     """
     find_mentions = MentionFinder(protected)
-    revealing = materialize(
-        revealing_terms(docs, find_mentions, max_disclosure, context_terms, min_contexts)
-    )
+    revealing = materialize(revealing_terms(docs, find_mentions, max_disclosure, min_contexts))
     spelled = keyed_texts(docs).select(*DOCUMENT_KEY, F.explode(terms_of("text")).alias("spelling"))
     edits = spare_name(docs)
     per_document = (
@@ -74,49 +69,49 @@ def sanitise(
 
 
 def revealing_terms(
-    docs: DataFrame,
-    find_mentions: MentionFinder,
-    max_disclosure: float,
-    context_terms: int,
-    min_contexts: int,
+    docs: DataFrame, find_mentions: MentionFinder, max_disclosure: float, min_contexts: int
 ) -> DataFrame:
     """Each lower-case ``term`` whose ``disclosure`` is too high, with its ``replacement``.
 
     Disclosure is the largest share of any entity's bits that the term gives away. The two co-occur
-    in a document if the term is within ``context_terms`` of a mention. Any rare word would seem to
-    reveal what it once stood beside, so they must do so in ``min_contexts`` different texts;
-    copies are no evidence. A term is generalised to its first letters, as in ``kow*``, if the terms
-    that begin so are harmless together. Otherwise it is removed.
+    in each document that holds both, however far apart. Any rare word would seem to reveal what it
+    once stood with, so they must do so in ``min_contexts`` different texts; copies are no evidence.
+    A term is generalised to its first letters, as in ``kow*``, if the terms that begin so are
+    harmless together. Otherwise it is removed.
     """
-    texts = docs.select(text_of())
-
-    def cooccurrences(batch: pa.RecordBatch) -> list[tuple]:
-        rows = [
-            row
-            for text in batch["text"].to_pylist()
-            for row in _neighbours(text, find_mentions(text), context_terms)
-        ]
-        return list(zip(*rows, strict=True))
-
-    near = map_slices(texts, cooccurrences, "entity string, term string, context bigint")
-    near = materialize(near.withColumn("entity", F.xxhash64("entity")))
-    entities = near.where("term IS NULL").groupBy("entity").agg(F.count("*").alias("with_entity"))
-    pairs = materialize(
-        _with_generalisations(near.where("term IS NOT NULL"))
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("with_both"), F.count_distinct("context").alias("contexts"))
+    texts = keyed_texts(docs).drop("doc")
+    # One more document than there are leaves some bits to an entity that is in all of them.
+    entity_bits = F.log2((docs.count() + 1) / F.col("with_entity"))
+    # A pair is in no more documents than its entity, so a term that is in more than these leaves
+    # too many bits wherever it stands. It is never paired with that entity.
+    most_with_term = F.ceil(F.col("with_entity") * F.pow(2, (1 - max_disclosure) * entity_bits))
+    named = _recurring_entities(texts, find_mentions, min_contexts)
+    named = materialize(named.withColumn("most_with_term", most_with_term))
+    (most_of_all,) = named.agg(F.max("most_with_term")).first()
+
+    term = F.explode(_terms_and_generalisations(F.col("text"))).alias("term")
+    terms = materialize(
+        texts.select(term)
+        .groupBy("term")
+        .agg(F.count("*").alias("with_term"))
+        .where(F.col("with_term").between(min_contexts, most_of_all))
+    )
+    may_reveal = F.col("with_term") <= F.col("most_with_term")
+    naming = named.groupBy("digest").agg(F.max("most_with_term").alias("most_with_term"))
+    # Texts can be many times larger than their files, so the planner must not broadcast them.
+    different = sift(texts, named, ["digest"]).dropDuplicates(["digest"]).hint("merge")
+    held = different.join(naming, "digest").select("digest", "most_with_term", term)
+    held = sparse_lookup(held, terms, ["term"]).where(may_reveal).drop("most_with_term")
+    pairs = (
+        lookup(held, named, ["digest"], "inner", condition=may_reveal)
+        .groupBy("entity", "with_entity", "term", "with_term")
+        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("contexts"))
         .where(F.col("contexts") >= min_contexts)
     )
-    in_corpus = texts.select(F.explode(F.array_distinct(terms_of(F.lower("text")))).alias("term"))
-    terms = sift(_with_generalisations(in_corpus), pairs, ["term"])
-    terms = terms.groupBy("term").agg(F.count("*").alias("with_term"))
 
-    # One more document than there are leaves some bits to an entity that is in all of them.
-    entity_bits = F.log2((docs.count() + 1) / F.col("with_entity"))
-    bits_left = F.log2(F.greatest("with_term", "with_both") / F.col("with_both"))
+    bits_left = F.log2(F.col("with_term") / F.col("with_both"))
     revealing = materialize(
-        lookup(lookup(pairs, entities, ["entity"], "inner"), terms, ["term"], "inner")
-        .groupBy("term")
+        pairs.groupBy("term")
         .agg(F.max(1 - bits_left / entity_bits).alias("disclosure"))
         .where(F.col("disclosure") > max_disclosure)
     )
@@ -127,33 +122,56 @@ def revealing_terms(
     return lookup(specific, unsafe, ["general"]).select("term", "disclosure", replacement)
 
 
+def _recurring_entities(
+    texts: DataFrame, find_mentions: MentionFinder, min_contexts: int
+) -> DataFrame:
+    """Each ``entity`` of enough different texts, with the ``digest`` and ``copies`` of each text.
+
+    ``with_entity`` counts its documents. A term discloses the same of entities that are in exactly
+    the same texts, as those of an address list are, so one of them stands for all.
+    """
+
+    def entities_of(batch: pa.RecordBatch) -> list[tuple]:
+        rows = [
+            (digest, entity)
+            for digest, text in zip(*batch.to_pydict().values(), strict=True)
+            for entity in {f"{found.kind}:{found.entity}" for found in find_mentions(text)}
+        ]
+        return list(zip(*rows, strict=True))
+
+    named = materialize(
+        map_slices(texts, entities_of, "digest bigint, entity string")
+        .groupBy(F.xxhash64("entity").alias("entity"), "digest")
+        .agg(F.count("*").alias("copies"))
+    )
+    entities = (
+        named.groupBy("entity")
+        .agg(
+            F.sum("copies").alias("with_entity"),
+            F.count("*").alias("contexts"),
+            F.bit_xor("digest").alias("digests"),
+        )
+        .where(F.col("contexts") >= min_contexts)
+        .groupBy("digests", "with_entity")
+        .agg(F.min("entity").alias("entity"))
+    )
+    return lookup(named, entities.drop("digests"), ["entity"], "inner")
+
+
 def _generalised(term: Column) -> Column:
     """The first letters of a term and a star, or null if it has no more letters than those."""
     beginning = F.substring(term, 1, GENERAL_LENGTH)
     return F.when(beginning != term, F.concat(beginning, F.lit("*")))
 
 
-def _with_generalisations(rows: DataFrame) -> DataFrame:
-    """Let each row count for the generalisation of its ``term`` as well."""
-    both = F.explode(F.array("term", _generalised(F.col("term"))))
-    return rows.withColumn("term", both).where("term IS NOT NULL")
-
-
-def _neighbours(text: str, mentions: list[Mention], reach: int) -> Iterator[tuple]:
-    """Each entity of a text once without a term, and once with each term near it."""
-    if not mentions:
-        return
-    matches = list(TERM.finditer(text))
-    starts, ends = [match.start() for match in matches], [match.end() for match in matches]
-    contexts: dict[tuple[str, str | None], int] = {}
-    wording = crc32(text.encode())
-    for kind, start, end, entity in mentions:
-        first, last = bisect_right(ends, start), bisect_left(starts, end)
-        terms = [match[0].lower() for match in matches[max(first - reach, 0) : last + reach]]
-        for term in [None, *terms]:
-            contexts.setdefault((f"{kind}:{entity}", term), wording)
-    for (entity, term), wording in contexts.items():
-        yield entity, term, wording
+def _terms_and_generalisations(text: Column) -> Column:
+    """The lower-case terms of a text and their generalisations, each once."""
+
+    def with_general(terms: Column) -> Column:
+        return F.array_union(terms, F.array_compact(F.transform(terms, _generalised)))
+
+    spellings = F.array_distinct(terms_of(text))
+    return let(F.transform(spellings, lambda spelling: F.lower(spelling)), with_general)
 
 
 def _rewritten(
