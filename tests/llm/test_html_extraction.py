@@ -48,6 +48,13 @@ LAYOUTS = {
         <div>Yes.</div><div><i>{SECOND}</i> <i>{THIRD}</i>{"<img>" * 30}</div></div>""",
     "a form around everything": f"<form><nav>{LINKS}</nav><div>{STORY}</div></form>",
     "a menu left open": f"<nav><ul>{LINKS}</ul><main>{STORY}</main>",
+    "a teaser as the only article": f"""<div>{STORY.replace("h1", "h2")}</div>
+        <article><h3>Read next</h3><p>{prose(7, 15)}</p></article>""",
+    "a teaser as the main part": f"<main><p>{prose(7, 15)}</p></main><div>{STORY}</div>",
+    "a body beside the article": f"""<article><h1>Title</h1><p>{FIRST}</p></article>
+        <div><p>Yes.</p><p>{SECOND}</p><p>{THIRD}</p></div>""",
+    "a body beside an article with a header": f"""<main><article><header><h1>Title</h1></header>
+        <p>{FIRST}</p></article><div><p>Yes.</p><p>{SECOND}</p><p>{THIRD}</p></div></main>""",
 }
 
 

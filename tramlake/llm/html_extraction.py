@@ -129,8 +129,8 @@ class _Densities:
 
     def article(self) -> tuple[list[Element], float]:
         """The subtrees that make up the article, and the threshold."""
-        candidates = self._inside(self._declared_article())
-        peak = max(candidates, key=lambda element: self.sums[element.index])
+        peak = max(self.content, key=lambda element: self.sums[element.index])
+        candidates = self._inside(self._declared_article(peak))
         threshold = min(self.density[element.index] for element in peak.path())
         core = self._container(peak, candidates[0])
         if self.link_chars[core.index] == self.chars[core.index]:
@@ -200,14 +200,14 @@ class _Densities:
         alike = Counter((entry.parent, _marks(entry)) for entry in entries)
         return {entry for entry in entries if alike[entry.parent, _marks(entry)] > 1}
 
-    def _declared_article(self) -> Element:
-        """The element that the markup itself names as the article, or else the body."""
+    def _declared_article(self, peak: Element) -> Element:
+        """What the markup itself names as the article if that holds the peak, or else the body."""
         with_text = [element for element in self.content if self.chars[element.index]]
         articles = [element for element in with_text if element.tag == "article"]
         titled = [element for element in articles if self.holds_title[element.index]]
         only_one = [] if any(element.tag == "h1" for element in with_text) else articles
         for declared in (titled, only_one, list(filter(_is_main, with_text))):
-            if len(declared) == 1:
+            if len(declared) == 1 and declared[0] in peak.path():
                 return declared[0]
         return self.elements[0]
 
@@ -243,17 +243,18 @@ class _Densities:
         return "class" in core.attributes or 2 * self.sums[element.index] >= self.sums[core.index]
 
     def _title_and_lead(self, core: Element) -> list[Element]:
-        """The last title before the article's body, and the paragraphs beside it."""
+        """The last title before the body, with its ``article`` or else the paragraphs beside it."""
         before = [element for element in self.content if element.end <= core.start]
         titles = [element for element in before if element.tag == "h1"][-1:]
-        return [
+        titles = [each for each in titles if self.link_chars[each.index] < self.chars[each.index]]
+        around = [each for title in titles for each in title.path() if each.end <= core.start]
+        return [element for element in around if element.tag == "article"] or [
             element
             for title in titles
             for element in before
             if element.parent is title.parent
             and element.index >= title.index
             and (element.tag == "p" or element.tag in HEADINGS)
-            and self.link_chars[title.index] < self.chars[title.index]
         ]
 
 
