@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows
 from tests.support import plan_of, rows_of
-from tramlake.llm.kneser_ney import character_grams, code_lengths, estimate_models
+from tramlake.llm.kneser_ney import character_grams, code_lengths, collect_models, smooth
 from tramlake.llm.language_id import fit_language_models, identify_languages
 from tramlake.llm.queries import predicted_languages
 from tramlake.operators.frames import literal_frame
@@ -20,10 +20,10 @@ def spelled(grams: np.ndarray) -> list[str]:
     return [gram.tobytes().decode("utf-16-le") for gram in grams]
 
 
-def model_of(spark, text: str, max_grams: int):
+def model_of(spark, text: str):
     counts = Counter(character_grams([text])[0].view(np.int64).tolist())
     rows = literal_frame(spark, counts.items(), "gram bigint, count bigint")
-    return estimate_models(rows.selectExpr("0 AS model", "*"), 1, max_grams)
+    return collect_models(smooth(rows.selectExpr("0 AS model", "*")), 1)
 
 
 def kneser_ney(counts: Counter, gram: str) -> float:
@@ -49,18 +49,35 @@ def test_code_lengths_equal_the_textbook_recursion(spark):
     counts = Counter(spelled(character_grams([text])[0]))
     grams, _ = character_grams([prose(2, 15, "de") + " unseen 한국"])
     expected = [-math.log2(kneser_ney(counts, gram)) for gram in spelled(grams)]
-    assert code_lengths(model_of(spark, text, 10**6), grams)[0] == pytest.approx(expected, abs=1e-4)
+    assert code_lengths(model_of(spark, text), grams)[0] == pytest.approx(expected, abs=1e-4)
 
 
-def test_a_pruned_model_is_bounded_and_still_adds_up_to_one(spark):
-    models = model_of(spark, prose(1, 500), max_grams=150)
-    assert all(1 < len(level.grams._hashes) <= 151 for level in models[0])
+def test_a_model_has_every_gram_and_adds_up_to_one(spark):
+    models, seen = model_of(spark, prose(1, 500)), spelled(character_grams([prose(1, 500)])[0])
+    for order, level in enumerate(models[0], 1):
+        assert len(level.grams._hashes) - 1 == len({gram[-order:] for gram in seen})
     for context in (" th", "ing", "zzz"):
         start = np.frombuffer(f"{context}\0".encode("utf-16-le"), "<u8")
         grams = start | (np.arange(2**16, dtype=np.uint64) << 48)
         assert (2 ** -code_lengths(models, grams)).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_a_gram_is_kept_that_occurs_once_among_millions(spark):
+    text = "la " * 700_000 + "quiz"
+    model = fit_language_models(documents(spark, [(1, text, "en")], "lang string")).models["en"]
+    assert len(model[-1].grams._hashes) - 1 == len(np.unique(character_grams([text])[0]))
+
+
+def test_models_too_large_to_broadcast_give_the_same_verdicts(spark, no_broadcast):
+    known = [(n, prose(n, 20, lang), lang) for n, lang in enumerate(["de", "en", "ru"] * 20)]
+    known = documents(spark, known, "lang string")
+    asked = documents(spark, enumerate([prose(-1, 30), prose(-2, 30, "ru"), *ODD_TEXTS] * 2))
+    in_memory, in_table = (fit_language_models(known, max_broadcast_grams=n) for n in (10**6, 10))
+    assert in_memory.table is None and in_table.table is not None
+    expected, found = (rows_of(identify_languages(asked, each)) for each in (in_memory, in_table))
+    assert found == [pytest.approx(row, abs=1e-4) for row in expected]
+
+
 def test_unseen_texts_get_their_language_and_foreign_ones_are_rejected(spark):
     languages = ["de", "en", "fr"]
     known = [(n, prose(n, 40, languages[n % 3]), languages[n % 3]) for n in range(1200)]

@@ -2,7 +2,8 @@
 
 A character is a 16-bit symbol, and a gram of up to four of them is one integer with the oldest
 symbol in its lowest bits. Shorter grams and contexts are thus shifts and masks, in Spark as well as
-in NumPy. Spark counts and smooths; a finished model is a few sorted arrays of hashes.
+in NumPy. Spark counts and smooths; a finished model is a few sorted arrays of hashes, or stays a
+table if it is too large for that.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from tramlake.storage.workspace import materialize
 ORDER = 4
 SYMBOL_BITS = 16
 SPACE = ord(" ")
+LEAST_LEFT = float(np.finfo(float).eps)
 
 
 class HashArray:
@@ -87,12 +89,27 @@ def code_lengths(models: Sequence[Model], grams: np.ndarray) -> np.ndarray:
     return -np.log2(probabilities)
 
 
-def estimate_models(counts: DataFrame, n_models: int, max_grams: int) -> list[Model]:
-    """Smooth the ``count`` of each ``gram`` in each ``model``, which are numbered from 0.
+def joined_code_lengths(smoothed: DataFrame, models: Sequence[int], grams: DataFrame) -> DataFrame:
+    """The ``code_lengths`` as ``bits`` by ``gram`` and ``model``, for models of any size."""
+    model = F.explode(F.lit(list(models))).alias("model")
+    uniform = F.lit(2.0**-SYMBOL_BITS).alias("mixed")
+    rows = grams.select("gram").distinct().select("gram", model, uniform)
+    rest = F.greatest(1 - F.sum("probability"), F.lit(LEAST_LEFT)).alias("rest")
+    mixed = F.expr("mixed * IFNULL(rest, 1) + IFNULL(probability, 0) AS mixed")
+    for order in range(1, ORDER + 1):
+        level = smoothed.where(F.col("order") == order).withColumnRenamed("gram", "ending")
+        context = F.col("ending").bitwiseAND(_context_mask(order)).alias("context")
+        contexts = level.groupBy("model", context).agg(rest)
+        ending = F.shiftrightunsigned("gram", SYMBOL_BITS * (ORDER - order)).alias("ending")
+        rows = lookup(rows.select("*", ending).select("*", context), contexts, ["model", "context"])
+        rows = lookup(rows, level, ["model", "ending"]).select("gram", "model", mixed)
+    return rows.select("gram", "model", (-F.log2("mixed")).alias("bits"))
+
+
+def smooth(counts: DataFrame) -> DataFrame:
+    """From the ``count`` of each ``gram`` in each ``model``, its ``probability`` by ``order``.
 
-    Lower orders count the different characters that precede a gram. All counts take part, but each
-    order of each model stores only grams that make up at least one part in ``max_grams`` of it, so
-    it cannot have more than those. The probability of the others passes to the lower order.
+    Lower orders count the different characters that precede a gram. Every gram is kept.
     """
     levels = [counts.select("model", "gram", "count", F.lit(ORDER).alias("order"))]
     for order in range(ORDER - 1, 0, -1):
@@ -102,19 +119,20 @@ def estimate_models(counts: DataFrame, n_models: int, max_grams: int) -> list[Mo
 
     # Ney's estimate of the discount, with one more gram of each count to keep it inside 0 to 1.
     once, twice = (F.count_if(F.col("count") == times) + 1 for times in (1, 2))
-    orders = grams.groupBy("model", "order").agg(
-        F.sum("count").alias("total"), (once / (once + 2 * twice)).alias("discount")
-    )
+    orders = grams.groupBy("model", "order").agg((once / (once + 2 * twice)).alias("discount"))
     # A context has at most one row per symbol.
     context = F.expr(f"gram & (SHIFTLEFT(1L, {SYMBOL_BITS} * (`order` - 1)) - 1)")
     in_context = F.sum("count").over(Window.partitionBy("model", "order", context))
-    stored = (
+    return materialize(
         lookup(grams, orders, ["model", "order"], "inner")
         .withColumn("probability", (F.col("count") - F.col("discount")) / in_context)
-        .where(F.col("count") >= F.col("total") / max_grams)
         .select("model", "order", "gram", "probability")
-        .toArrow()
     )
+
+
+def collect_models(smoothed: DataFrame, n_models: int) -> list[Model]:
+    """The ``smooth`` models, which are numbered from 0, as arrays in memory."""
+    stored = smoothed.toArrow()
     return [[_level(stored, m, order) for order in range(1, ORDER + 1)] for m in range(n_models)]
 
 
@@ -123,7 +141,7 @@ def _level(stored: pa.Table, model: int, order: int) -> Level:
     rows = stored.filter(own).sort_by("gram")
     grams, probabilities = rows["gram"].to_numpy().view(np.uint64), rows["probability"].to_numpy()
     contexts, context = np.unique(grams & _context_mask(order), return_inverse=True)
-    left = np.maximum(1 - np.bincount(context, probabilities), np.finfo(float).eps)
+    left = np.maximum(1 - np.bincount(context, probabilities), LEAST_LEFT)
     return Level(HashArray(grams, probabilities, 0), HashArray(contexts, left, 1))
 
 

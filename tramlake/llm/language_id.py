@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +12,16 @@ from pyspark.sql import functions as F
 
 from tramlake.llm.batches import MEGABYTE, extend, map_slices, slices
 from tramlake.llm.calibration import Calibration, fit_calibration
-from tramlake.llm.documents import text_of
-from tramlake.llm.kneser_ney import ORDER, Model, character_grams, code_lengths, estimate_models
+from tramlake.llm.documents import attach, spare_name, text_of
+from tramlake.llm.kneser_ney import (
+    Model,
+    character_grams,
+    code_lengths,
+    collect_models,
+    joined_code_lengths,
+    smooth,
+)
+from tramlake.operators.joins import lookup
 from tramlake.storage.workspace import materialize
 
 UNDETERMINED = "und"
@@ -25,20 +33,29 @@ VERDICT = "lang_pred string, score double, cross_entropy double, rejected boolea
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """A model per language, the calibration of scores, and each language's usual cross-entropy."""
+    """A model per language, the calibration of scores, and each language's usual cross-entropy.
 
-    models: dict[str, Model]
+    Models that are too large to send to every task are given by their numbers in ``table``.
+    """
+
+    models: dict[str, Model] | dict[str, int]
     calibration: Calibration = Calibration()
     max_cross_entropy: dict[str, float] = field(default_factory=dict)
+    table: DataFrame | None = None
 
-    def identify(self, texts: list[str], min_score: float) -> list:
-        """The columns of ``VERDICT`` for some texts."""
+    def identify(self, texts: list[str], min_score: float, joined: list | None = None) -> list:
+        """The columns of ``VERDICT`` for some texts, whose cross-entropies may be ``joined``."""
         language = np.full(len(texts), UNDETERMINED, object)
         score, cross_entropy = np.zeros(len(texts)), np.full(len(texts), np.nan)
         rejected = np.ones(len(texts), bool)
         rows = [row for row, text in enumerate(texts) if any(map(str.isalpha, text))]
         if rows and self.models:
-            entropies, lengths = self.cross_entropies([texts[row] for row in rows])
+            with_letters = [texts[row] for row in rows]
+            if joined is None:
+                entropies, lengths = self.cross_entropies(with_letters)
+            else:
+                entropies = np.array([joined[row] for row in rows]).T
+                lengths = np.diff(character_grams(with_letters)[1])
             best, second = np.sort(np.vstack([entropies, np.full(len(rows), np.inf)]), axis=0)[:2]
             language[rows] = np.array(list(self.models), object)[entropies.argmin(axis=0)]
             # The error of a mean shrinks with the root of its length.
@@ -57,14 +74,14 @@ class LanguageModels:
 
 
 def fit_language_models(
-    docs: DataFrame, *, max_grams: int = 4_000_000, rejection_rate: float = 0.005
+    docs: DataFrame, *, max_broadcast_grams: int = 4_000_000, rejection_rate: float = 0.005
 ) -> LanguageModels:
     """Learn each ``lang`` from the whole texts of all documents that have one and a letter.
 
-    The models store at most ``max_grams`` grams together. To calibrate them, trial models that have
-    not seen a tenth of the texts are tested on it. That tells how often a given lead over the
-    second language is right, and the cross-entropy that only ``rejection_rate`` of a language's own
-    texts exceed.
+    The models keep every gram. If they have more than ``max_broadcast_grams`` together, they stay
+    in a table and are joined to the texts. To calibrate them, trial models that have not seen a
+    tenth of the texts are tested on it. That tells how often a given lead over the second language
+    is right, and the cross-entropy that only ``rejection_rate`` of a language's own texts exceed.
     """
     held_back = F.pmod(F.xxhash64("text"), CALIBRATION_FOLDS) == 0
     examples = docs.select(F.col("lang").cast("string"), text_of()).where("lang IS NOT NULL")
@@ -88,25 +105,27 @@ def fit_language_models(
         .where("count > 0")
         .withColumn("model", (2 * number + F.col("is_trial")).cast("int"))
     )
-    models = estimate_models(numbered, 2 * len(on_trial), max_grams // (ORDER * len(on_trial)))
+    table, models = smooth(numbered), range(2 * len(on_trial))
+    if table.count() <= max_broadcast_grams:
+        table, models = None, collect_models(table, len(models))
     final, trial = (dict(zip(on_trial, models[is_trial::2], strict=True)) for is_trial in (0, 1))
     trial = {language: model for language, model in trial.items() if on_trial[language]}
 
     unseen = examples.where(F.col("held_back") & F.col("lang").isin(list(trial)))
-    tested = identify_languages(unseen, LanguageModels(trial)).where("cross_entropy IS NOT NULL")
-    tested = materialize(tested.drop("text"))
+    tested = identify_languages(unseen, LanguageModels(trial, table=table))
+    tested = materialize(tested.where("cross_entropy IS NOT NULL").drop("text"))
     # Whole hundredths of a bit keep the state of an exact percentile small.
     usual = F.percentile(F.ceil(F.col("cross_entropy") * 100), 1 - rejection_rate) / 100
     limits = tested.groupBy("lang").agg(usual.alias("usual"), F.count("*").alias("texts"))
     limits = limits.where(F.col("texts") * rejection_rate >= 0.1).drop("texts")
     calibration = fit_calibration(tested, F.col("score"), F.expr("lang_pred = lang"))
-    return LanguageModels(final, calibration, dict(limits.collect()))
+    return LanguageModels(final, calibration, dict(limits.collect()), table)
 
 
 def identify_languages(
     docs: DataFrame, models: LanguageModels, *, min_score: float = 0.8
 ) -> DataFrame:
-    """Add the language of each whole text as ``lang_pred``, without a shuffle.
+    """Add the language of each whole text as ``lang_pred``. Models in memory need no shuffle.
 
     It is the one with the lowest ``cross_entropy``, or of equals the first in the alphabet. The
     ``score`` is the probability that it is right if the text is in any of the learned languages.
@@ -114,11 +133,39 @@ def identify_languages(
     its language, as those in other languages are. Null texts, texts without a letter, and all texts
     if nothing was learned are ``und`` with a score of 0, and rejected.
     """
+    judge, entropies, inputs = replace(models, table=None), spare_name(docs), [text_of()]
+    if models.table is not None and models.models:
+        key = F.xxhash64(text_of()).alias("digest")
+        found = _joined_cross_entropies(docs.select(key, text_of()), models)
+        docs = attach(docs, materialize(found.toDF("digest", entropies)), [key])
+        inputs.append(entropies)
 
     def identify(batch: pa.RecordBatch) -> list:
-        return models.identify(batch["text"].to_pylist(), min_score)
-
-    return extend(docs, [text_of()], identify, VERDICT, SLICE_BYTES)
+        columns = batch.to_pydict()
+        return judge.identify(columns["text"], min_score, columns.get(entropies))
+
+    return extend(docs, inputs, identify, VERDICT, SLICE_BYTES).drop(entropies)
+
+
+def _joined_cross_entropies(texts: DataFrame, models: LanguageModels) -> DataFrame:
+    """By ``digest``, the list of a text's bits per character in each language."""
+
+    def count(batch: pa.RecordBatch) -> list[pa.Array]:
+        grams, bounds = character_grams(batch["text"].to_pylist())
+        digests = np.repeat(batch["digest"].to_numpy(), np.diff(bounds))
+        rows = pa.table({"digest": digests, "gram": grams.view(np.int64)})
+        counted = rows.group_by(rows.column_names, use_threads=False).aggregate([([], "count_all")])
+        return [counted[name].combine_chunks() for name in ("digest", "gram", "count_all")]
+
+    grams = map_slices(texts, count, "digest bigint, gram bigint, count bigint")
+    bits = materialize(joined_code_lengths(models.table, list(models.models.values()), grams))
+    return (
+        lookup(grams, bits, ["gram"], "inner")
+        .groupBy("digest", "model")
+        .agg(F.expr("SUM(count * bits) / SUM(count) AS entropy"))
+        .groupBy("digest")
+        .agg(F.sort_array(F.collect_list(F.struct("model", "entropy")))["entropy"])
+    )
 
 
 def _gram_counts(batch: pa.RecordBatch) -> list[pa.Array]:
