@@ -68,3 +68,14 @@ def test_a_large_host_needs_more_documents_to_make_a_line_frequent(spark):
     docs = documents(spark, rows, "site string")
     judged = apply_quality_rules(docs, host="site", max_host_share=0.1)
     assert rows_of(judged.where("SIZE(removed_lines) = 0"), "doc_id") == [(n,) for n in range(10)]
+
+
+def test_a_line_in_a_hundred_documents_goes_however_large_the_host_is(spark):
+    docs = spark.range(51_000).selectExpr(
+        "id AS doc_id",
+        "'host' AS source",
+        """CONCAT_WS(CHR(10), TRANSLATE(STRING(id), '0123456789', 'abcdefghij'),
+                     CASE WHEN id < 100 THEN 'footer' WHEN id < 199 THEN 'saying' END) AS text""",
+    )
+    found = apply_quality_rules(docs).where("SIZE(removed_lines) > 0")
+    assert rows_of(found, "doc_id", "removed_lines") == [(n, [1]) for n in range(100)]

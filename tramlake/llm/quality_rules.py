@@ -26,6 +26,7 @@ def apply_quality_rules(
     host: Column | str = "source",
     max_documents: int = 3,
     max_host_share: float = 0.002,
+    always_frequent: int = 100,
     min_left_percent: int = 50,
     min_words: int = 50,
     max_repeat_percent: int = 50,
@@ -42,7 +43,7 @@ def apply_quality_rules(
     """
     key = [*document_key(), F.xxhash64(host).alias("host")]
     lines = materialize(_hashed_lines(docs.select(*key, text_of())))
-    frequent = materialize(frequent_lines(lines, max_documents, max_host_share))
+    frequent = materialize(frequent_lines(lines, max_documents, max_host_share, always_frequent))
     removals = (
         sparse_lookup(lines, frequent, ["host", "line"], "semi")
         .groupBy(*DOCUMENT_KEY, "host")
@@ -70,16 +71,20 @@ def apply_quality_rules(
     )
 
 
-def frequent_lines(lines: DataFrame, max_documents: int, max_host_share: float) -> DataFrame:
+def frequent_lines(
+    lines: DataFrame, max_documents: int, max_host_share: float, always_frequent: int
+) -> DataFrame:
     """Each ``host`` and ``line`` found in more of the host's ``documents`` than both limits allow.
 
+    The share spares no line that is in ``always_frequent`` documents, however large the host is.
     Exact copies of a document count as one, so that being copied does not empty a document.
     """
     in_documents = F.count_distinct("digest")
     hosts = lines.groupBy("host").agg(in_documents.alias("host_documents"))
     counted = lines.groupBy("host", "line").agg(in_documents.alias("documents"))
     common = lookup(counted.where(F.col("documents") > max_documents), hosts, ["host"], "inner")
-    return common.where(F.col("documents") > max_host_share * F.col("host_documents"))
+    over_share = F.col("documents") > max_host_share * F.col("host_documents")
+    return common.where(over_share | (F.col("documents") >= always_frequent))
 
 
 def text_measures(text: Column) -> Column:

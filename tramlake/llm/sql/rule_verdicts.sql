@@ -13,7 +13,8 @@ WITH texts AS (
            count(*) FILTER (frequent) AS removed, sum(len(folded)) FILTER (frequent) AS lost
     FROM (
         SELECT *, count(DISTINCT copy) OVER (PARTITION BY source, folded)
-                  > greatest(3, 0.002 * count(DISTINCT copy) OVER (PARTITION BY source)) AS frequent
+                  > least(99, greatest(3, 0.002 * count(DISTINCT copy) OVER (PARTITION BY source)))
+                  AS frequent
         FROM lines
     )
     GROUP BY doc_id
