@@ -13,12 +13,15 @@ from tramlake.operators.frames import literal_frame
 
 
 def leaks(text: str | None, items: list[tuple], min_percent: int) -> list[tuple]:
-    def shingles(text: str | None) -> set[tuple]:
-        terms = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-        return {tuple(terms[at : at + 5]) for at in range(len(terms) - 4)}
+    def terms_of(text: str | None) -> list[str]:
+        return regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
 
-    own = shingles(text)
-    shares = [(id_, len(own & shingles(item)), len(shingles(item))) for id_, item in set(items)]
+    def shingles(terms: list[str], width: int) -> set[tuple]:
+        return {tuple(terms[at : at + width]) for at in range(len(terms) - width + 1)}
+
+    own = set().union(*(shingles(terms_of(text), width) for width in range(1, 6)))
+    wanted = [(id_, shingles(terms_of(item), len(terms_of(item)[:5]))) for id_, item in set(items)]
+    shares = [(id_, len(own & item), len(item)) for id_, item in wanted]
     return sorted((id_, n / size) for id_, n, size in shares if n and 100 * n >= min_percent * size)
 
 
@@ -58,13 +61,22 @@ def test_a_stock_phrase_of_many_items_is_in_no_sketch_that_can_do_without_it(spa
     items = [(n, f"{opening} {prose(n, 20)}") for n in range(100)]
     items += [(n, f"{template} {prose(n, 40)}") for n in range(100, 120)]
     rows = list(enumerate([opening, items[7][1], template]))
-    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    found = find_contamination(documents(spark, rows), benchmark(spark, items), min_percent=80)
     expected = [(id_, leaks(text, items, 80)) for id_, text in rows]
     assert rows_of(found, "doc_id", "leaks") == expected
     assert [len(own) for _, own in expected] == [0, 1, 20]
     assert max(rows_of(indexes[0].groupBy("minimum").count(), "count")) == (20,)
 
 
+def test_partly_quoted_edited_and_very_short_items_are_leaks_by_default(spark):
+    long, brief = [f"q{n}" for n in range(59)], " ".join(f"b{n}" for n in range(28))
+    items = [(1, " ".join(long)), (2, brief), (3, "Who wrote Zyx?")]
+    texts = [" ".join(long[:45]), brief.replace("b14", "x"), "so, who wrote zyx", "who wrote zyxes"]
+    found = find_contamination(documents(spark, enumerate(texts)), benchmark(spark, items))
+    expected = [[(1, 41 / 55)], [(2, 19 / 24)], [(3, 1.0)], []]
+    assert rows_of(found, "doc_id", "leaks") == list(enumerate(expected))
+
+
 def test_without_items_all_documents_are_clean(spark):
     found = find_contamination(documents(spark, [(1, prose(1, 30))]), benchmark(spark, []))
     assert rows_of(found, "contaminated") == [(False,)]

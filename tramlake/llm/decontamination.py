@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tramlake.llm.documents import DOCUMENT_KEY, attach, keyed_texts, text_of, with_texts
 from tramlake.llm.expressions import let, terms_of, window_at, window_starts
+from tramlake.operators.frames import stack
 from tramlake.operators.joins import lookup, sparse_lookup
 from tramlake.storage.workspace import materialize
 
@@ -33,30 +34,43 @@ STOCK_PHRASE_ITEMS = 16
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, *, shingle_words: int = 5, min_percent: int = 80
+    docs: DataFrame, benchmark: DataFrame, *, shingle_words: int = 5, min_percent: int = 50
 ) -> DataFrame:
     """Mark the documents that hold ``min_percent`` or more of some benchmark item's shingles.
 
     ``benchmark`` has an ``item_id`` and a ``text``. A shingle is ``shingle_words`` consecutive runs
-    of letters and digits in lower case, so quoting or rewrapping an item does not hide it. Texts
-    with fewer words, null ones included, have no shingle: such documents are clean, and such items
-    are too short to be evidence. Repeated items count once.
+    of letters and digits in lower case, so quoting or rewrapping an item does not hide it. An item
+    with fewer words is one shingle, which a document must hold whole. Documents without a word,
+    null ones included, are clean, and such items match nothing. Repeated items count once.
 
     Adds ``contaminated``, the ``leaks`` as a list of ``item_id`` and ``containment`` ordered by id,
     and the highest ``containment`` among them, which is 0 for a clean document.
     """
     if not 0 < min_percent <= 100 or shingle_words < 1:
         raise ValueError("min_percent must be from 1 to 100, and a shingle needs a word")
+    terms = F.col("terms")
+    whole = F.when(F.size(terms) < shingle_words, F.array(F.concat_ws(" ", terms)))
     items = materialize(
         benchmark.select("item_id", _terms().alias("terms"))
+        .where("SIZE(terms) > 0")
         .distinct()
         .withColumn("item", F.monotonically_increasing_id())
-        .withColumn("shingles", F.array_distinct(_shingles(F.col("terms"), shingle_words)))
-        .where("SIZE(shingles) > 0")
+        .withColumn("width", F.least(F.size(terms), F.lit(shingle_words)))
+        .withColumn("shingles", whole.otherwise(F.array_distinct(_shingles(terms, shingle_words))))
+    )
+
+    def search(width: int) -> DataFrame:
+        own = items.where(F.col("width") == width).drop("width")
+        index = materialize(_sketch_items(own, width, min_percent))
+        candidates = _candidates(keyed_texts(docs), index, width)
+        return _verified(candidates, own, docs, width, min_percent)
+
+    widths = [width for (width,) in items.select("width").distinct().collect()]
+    leaks = (
+        stack([search(width) for width in widths or [shingle_words]])
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
     )
-    index = materialize(_sketch_items(items, shingle_words, min_percent))
-    candidates = _candidates(keyed_texts(docs), index, shingle_words)
-    leaks = _verified(candidates, items, docs, shingle_words, min_percent)
     return attach(docs, materialize(leaks)).withColumns(
         {
             "contaminated": F.isnotnull("leaks"),
@@ -133,7 +147,7 @@ def _candidates(texts: DataFrame, index: DataFrame, width: int) -> DataFrame:
 def _verified(
     candidates: DataFrame, items: DataFrame, docs: DataFrame, width: int, min_percent: int
 ) -> DataFrame:
-    """By document key, the ``leaks`` that an exact comparison of all shingles confirms."""
+    """With its document key, each ``leak`` that an exact comparison of all shingles confirms."""
     suspects = (
         lookup(candidates, items.drop("terms"), ["item"], "inner")
         .groupBy(*DOCUMENT_KEY)
@@ -149,8 +163,7 @@ def _verified(
         .select(*DOCUMENT_KEY, "held", F.inline("items"))
         .withColumn("shared", F.size(F.array_intersect("held", "shingles")))
         .where(f"100L * shared >= {min_percent}L * SIZE(shingles)")
-        .groupBy(*DOCUMENT_KEY)
-        .agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
+        .select(*DOCUMENT_KEY, leak.alias("leak"))
     )
 
 

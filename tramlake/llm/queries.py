@@ -99,7 +99,7 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each document holds 80% of some benchmark item, and which items those are."""
+    """Whether each document holds half of some benchmark item, and which items those are."""
     benchmark = read_table(spark, sf_dir, "benchmark")
     return find_contamination(_texts(spark, sf_dir), benchmark).select(
         "doc_id",
