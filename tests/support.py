@@ -153,6 +153,17 @@ def plan_of(frame: DataFrame) -> str:
     return frame.sparkSession.sql("EXPLAIN FORMATTED SELECT * FROM {frame}", frame=frame).first()[0]
 
 
+def most_rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run ``action`` and return the number of rows in the largest shuffle that it wrote."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
+    return max(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in known)
+
+
 def run_sql(statement: str, source_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement over a source folder."""
     with duckdb.connect() as connection:

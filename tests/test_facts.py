@@ -15,6 +15,7 @@ from tests.support import (
     export,
     file_lines,
     minutes,
+    most_rows_shuffled,
     one_of_each,
     plan_of,
     report,
@@ -29,6 +30,7 @@ from tramlake.storage.workspace import materialize
 from tramlake.warehouse.call_keys import CallKeys
 from tramlake.warehouse.depot_files import MALFUNCTIONS, TRAMS
 from tramlake.warehouse.drivers import load_drivers
+from tramlake.warehouse.fact_merge import RUN_CHECKSUMS
 from tramlake.warehouse.fact_months import find_backlog
 from tramlake.warehouse.fact_rows import fact_rows, malfunctions_by_call
 from tramlake.warehouse.facts import load_facts
@@ -222,3 +224,31 @@ def test_a_busy_month_gets_more_lanes_and_runs_stay_whole(spark):
     assert sorted(sizes) == [(lane, 1 if lane < 14 else 2) for lane in range(16)]
     assert max(sizes.values()) < 1.25 * 24_000 / 16
     assert len(set(rows)) == 6000
+
+
+def test_a_later_load_shuffles_only_the_runs_that_changed(
+    spark, source_with, warehouse, monkeypatch
+):
+    monkeypatch.setattr("tramlake.warehouse.call_keys.fits_broadcast", lambda rows: False)
+    days = [DAY.replace(day=day) for day in range(1, 21)]
+    calls = [call(sequence=n, service_date=day) for day in days for n in range(200)]
+    first = source_with(stop_times=calls, malfunction_reports=[report(malfunction_id="7")])
+    before = load_facts(Sources(spark, first), warehouse)
+    edited = [calls[0] | {"delay_minutes": minutes(9)}, *calls[1:-1]]
+    sources = Sources(spark, source_with(stop_times=[*edited, call(sequence=200, tram_id="404")]))
+    assert most_rows_shuffled(spark, lambda: load_facts(sources, warehouse)) <= 3 * 200
+
+    after = warehouse.read(OPERATIONS_FACT.name)
+    identities = [OPERATIONS_FACT.key, *OPERATIONS_FACT.identity]
+    assert rows_of(after, *identities) == rows_of(before, *identities)
+    amended = rows_of(after.subtract(before), "id_date", "delay_minutes", "id_malfunction")
+    assert amended == [(20240301, minutes(9), -1), (20240304, minutes(0), -1)]
+    assert rows_of(warehouse.read(OPERATIONS_FACT.quarantine), "reason") == [("no_tram",)]
+
+
+def test_a_warehouse_without_run_checksums_is_still_updated(spark, source_with, warehouse):
+    before = load_facts(Sources(spark, source_with(stop_times=[call()])), warehouse)
+    warehouse.publish(drop=[RUN_CHECKSUMS])
+    after = load_facts(Sources(spark, source_with(stop_times=[call(delay=2)])), warehouse)
+    ((key,),) = rows_of(before, OPERATIONS_FACT.key)
+    assert rows_of(after, OPERATIONS_FACT.key, "delay_minutes") == [(key, minutes(2))]

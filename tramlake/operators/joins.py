@@ -91,6 +91,12 @@ def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "sem
     return rows.join(F.broadcast(bloom_filter), all_set, how)
 
 
+def sift_or(rows: DataFrame, table: DataFrame, keys: Sequence[str], wanted: Column) -> DataFrame:
+    """The rows that pass ``sift`` and those that are ``wanted`` anyway, from one scan."""
+    marked = sift(rows, table, keys, "left")
+    return marked.where(F.col("_word").isNotNull() | wanted).drop("_word", "_bits")
+
+
 def sparse_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -6,6 +6,7 @@ that the files of all other partitions are not opened.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
@@ -41,16 +42,27 @@ def partitions_of(rows: DataFrame, partition_by: Sequence[ColumnOrName]) -> set[
     return set(map(tuple, rows.select(*partition_by).distinct().collect()))
 
 
+def partition_counts(rows: DataFrame, partition_by: Sequence[str]) -> Counter[tuple[int, ...]]:
+    """How many of ``rows`` fall in each partition."""
+    found = rows.groupBy(*partition_by).count().collect()
+    return Counter({tuple(row[:-1]): row[-1] for row in found})
+
+
 def months_of(rows: DataFrame, day: str) -> set[Month]:
     """The months in which ``rows`` fall."""
     return partitions_of(rows, [F.year(day), F.month(day)])
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of a row's values in ``columns``."""
+    # The hash passes over nulls, so without the flags a value could change columns unnoticed.
+    values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in columns)
+    return F.expr(f"XXHASH64({values})")
+
+
 def checksums(rows: DataFrame, by: Sequence[ColumnOrName]) -> dict[tuple[int, ...], Checksum]:
     """A checksum of each partition's rows, which must all differ, from one scan."""
-    # The hash passes over nulls, so without the flags a value could change columns unnoticed.
-    values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in rows.columns)
-    found = rows.groupBy(*by).agg(F.count("*"), F.expr(f"BIT_XOR(XXHASH64({values}))")).collect()
+    found = rows.groupBy(*by).agg(F.count("*"), F.bit_xor(row_hash(rows.columns))).collect()
     return {tuple(row[:-2]): Checksum(*row[-2:]) for row in found}
 
 

@@ -21,6 +21,7 @@ from tramlake.cube.scorecard import scorecard
 from tramlake.cube.star import RATIOS, Cube, Previous, ShareOfAll, shown
 from tramlake.functions.dates import MONTH
 from tramlake.functions.measures import zero_if_null
+from tramlake.operators.changes import count_changes
 from tramlake.operators.frames import literal_frame, stack
 from tramlake.operators.merge import ADDED, CHANGED, REMOVED, change_counts, compare
 from tramlake.operators.olap import totals
@@ -44,11 +45,11 @@ from tramlake.storage.store import Store
 from tramlake.storage.workspace import work_folder
 from tramlake.warehouse.call_keys import REQUIRED_KEYS, CallKeys
 from tramlake.warehouse.depot_files import REPAIR_FLAG, store_repair_flags
-from tramlake.warehouse.fact_rows import FACT_GRAIN
+from tramlake.warehouse.fact_rows import FACT_GRAIN, FACT_RUN
 from tramlake.warehouse.facts import load_facts
 from tramlake.warehouse.integrity import KEY_REPORT
 from tramlake.warehouse.key_totals import CORE_MEASURES, MINUTE_MEASURES
-from tramlake.warehouse.schema import OPERATIONS_FACT, STAR
+from tramlake.warehouse.schema import OPERATIONS_FACT, STAR, Table
 
 FACT_LISTING = [
     "trip_operations_id",
@@ -138,12 +139,14 @@ def warehouse_incremental_load(
     """
     before = load_warehouse(spark, source_dir, mode=FULL, snapshot=first)
     after = load_warehouse(spark, source_dir, before.path, INCREMENTAL)
-    return stack(
-        compare(before.read(table.name), after.read(table.name), table.identity).agg(
-            F.lit(table.name).alias("table_name"), *change_counts()
-        )
-        for table in STAR
-    )
+
+    def counts(table: Table) -> DataFrame:
+        states = before.read(table.name), after.read(table.name)
+        if table is OPERATIONS_FACT:
+            return count_changes(*states, FACT_GRAIN, FACT_RUN)
+        return compare(*states, table.identity).agg(*change_counts())
+
+    return stack(counts(table).select(F.lit(table.name).alias("table_name"), "*") for table in STAR)
 
 
 def warehouse_backfill_late_files(

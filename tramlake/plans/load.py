@@ -17,6 +17,7 @@ from tramlake.storage.store import Store
 from tramlake.warehouse.calendar import CALENDAR, Calendar, load_dates, load_times
 from tramlake.warehouse.depot_files import MALFUNCTIONS, TRAMS
 from tramlake.warehouse.drivers import load_drivers
+from tramlake.warehouse.fact_merge import RUN_CHECKSUMS
 from tramlake.warehouse.facts import load_facts
 from tramlake.warehouse.integrity import KEY_REPORT
 from tramlake.warehouse.key_totals import KEY_TOTALS
@@ -135,7 +136,7 @@ def drop_facts(warehouse: Store) -> None:
     """Drop the fact table and what was derived from it. The dimensions and their keys stay."""
     tasks = [OPERATIONS_FACT.name, CUBE_SUMMARY]
     warehouse.publish(
-        drop=[*tasks, OPERATIONS_FACT.quarantine, KEY_TOTALS, KEY_REPORT],
+        drop=[*tasks, OPERATIONS_FACT.quarantine, RUN_CHECKSUMS, KEY_TOTALS, KEY_REPORT],
         notes={_finished_note(task): None for task in tasks},
     )
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from copy import copy
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.functions.clock import clock_seconds, minute_of_day
 from tramlake.functions.text import empty_to_null
 from tramlake.operators.constraints import REASON
 from tramlake.operators.history import EFFECTIVE, EXPIRATION, version_in_force
-from tramlake.operators.joins import fits_broadcast, lookup
+from tramlake.operators.joins import fits_broadcast, lookup, sift, sift_or
 from tramlake.operators.merge import any_null
+from tramlake.operators.partitions import row_hash
 from tramlake.sources.schemas import RUN
 from tramlake.storage.store import Store
 from tramlake.storage.workspace import materialize
@@ -31,6 +34,10 @@ REQUIRED_KEYS = {
 # A duty is the part of a run that one crew, a tram with its driver, has worked.
 DUTY = [*RUN, "crew"]
 DUTY_KEYS = ["id_trip", "id_tram", "id_driver"]
+FIXED_KEYS = [key for key in REQUIRED_KEYS if key not in DUTY_KEYS]
+
+# The values that change from one call of a run to the next.
+PER_CALL = ["stop_sequence", "id_stop", "delay_minutes", "arrival"]
 
 
 class CallKeys:
@@ -53,32 +60,76 @@ class CallKeys:
         if all(map(fits_broadcast, growing)):
             self._calls = _with_growing_keys(self._calls, *growing)
         else:
-            crew = F.struct("tram_id", "driver_pesel").alias("crew")
-            duties = calls.select(*RUN, "tram_id", "driver_pesel").distinct()
-            duties = _with_growing_keys(duties, *growing)
-            self._duties = materialize(duties.select(*RUN, crew, *DUTY_KEYS))
-            self._calls = self._calls.select("*", crew)
+            duties = _with_growing_keys(self._by_duty(), *growing)
+            self._duties = materialize(duties.select(*RUN, _crew(), *DUTY_KEYS, "calls_hash"))
+            self._calls = self._calls.select("*", _crew())
+
+    def checksums(self) -> DataFrame:
+        """For each duty, its run and a 64-bit ``checksum`` of its calls and their keys."""
+        duties = self._by_duty(*DUTY_KEYS) if self._duties is None else self._duties
+        return duties.select(*RUN, row_hash(["calls_hash", *DUTY_KEYS]).alias("checksum"))
+
+    def sifted(self, runs: DataFrame) -> CallKeys:
+        """Only the calls that pass a ``sift`` by some ``runs``."""
+        part = copy(self)
+        part._calls = sift(self._calls, runs, RUN)
+        if self._duties is not None:
+            part._duties = sift(self._duties, runs, RUN)
+        return part
 
     def in_lanes(self, lanes: Lanes) -> DataFrame:
         """The calls on known dates in their lanes, with ``arrival`` and ``departure`` seconds."""
-        arranged = lanes.arrange(self._calls.where("id_date IS NOT NULL"))
+        calls = self._calls.where("id_date IS NOT NULL").drop("id_time")
+        # Unlike the departure, the time spent at a stop repeats and so compresses in the shuffle.
+        calls = calls.withColumn("dwell", F.expr("departure - IFNULL(arrival, 0)"))
+        arranged = lanes.arrange(calls.select(*calls.drop(*PER_CALL).columns, *PER_CALL))
+        arranged = arranged.withColumns(
+            {"departure": F.expr("dwell + IFNULL(arrival, 0)"), "id_time": minute_of_day("arrival")}
+        )
         return arranged if self._duties is None else lanes.join(arranged, self._duties, DUTY)
 
     def flagged(self) -> DataFrame:
         """All calls, whole, with a flag per missing key and those flags listed as a ``reason``."""
-        calls = _with_flags(self._calls)
-        if self._duties is not None:
-            # Written out because they are usually few enough to spare the calls a shuffle.
-            incomplete = _with_flags(self._duties.where(any_null(DUTY_KEYS))).drop(*DUTY_KEYS)
-            calls = calls.join(materialize(incomplete), DUTY, "left")
+        if self._duties is None:
+            return self._with_reason(self._calls)
+        return self._with_reason(self._calls.join(self._incomplete_duties(), DUTY, "left"))
+
+    def unresolved(self, lanes: Lanes | None = None) -> DataFrame:
+        """The ``flagged`` calls that lack a key, in their ``lanes`` if those are given.
+
+        Nearly all other calls are sifted out before anything is shuffled.
+        """
+        if self._duties is None:
+            calls = self._calls.where(any_null(list(REQUIRED_KEYS)))
+            refused = self._with_reason(calls)
+            return lanes.arrange(refused).select(*refused.columns) if lanes else refused
+        incomplete = self._incomplete_duties()
+        calls = _with_flags(sift_or(self._calls, incomplete, RUN, any_null(FIXED_KEYS)))
+        calls = calls.drop(*FIXED_KEYS, "crew")
+        if lanes:
+            calls = lanes.join(lanes.arrange(calls).select("*", _crew()), incomplete, DUTY)
+        else:
+            calls = calls.select("*", _crew()).join(incomplete, DUTY, "left")
+        return self._with_reason(calls).where(" OR ".join(REQUIRED_KEYS.values()))
+
+    def _by_duty(self, *keys: str) -> DataFrame:
+        hashed = F.bit_xor(row_hash([*self._source_columns, "id_date", "id_route", "id_stop"]))
+        duties = self._calls.groupBy(*RUN, "tram_id", "driver_pesel", *keys)
+        return duties.agg(F.xxhash64(F.count("*"), hashed).alias("calls_hash"))
+
+    def _incomplete_duties(self) -> DataFrame:
+        """Written out because they are often few enough to be broadcast."""
+        return materialize(_with_flags(self._duties.where(any_null(DUTY_KEYS))).drop(*DUTY_KEYS))
+
+    def _with_reason(self, calls: DataFrame) -> DataFrame:
         flags = list(REQUIRED_KEYS.values())
         listed = F.concat_ws(",", *(F.when(F.col(flag), flag) for flag in flags))
         reason = empty_to_null(listed).alias(REASON)
-        return calls.fillna(False, flags).select(*self._source_columns, *flags, reason)
+        return _with_flags(calls).fillna(False, flags).select(*self._source_columns, *flags, reason)
+
 
-    def unresolved(self) -> DataFrame:
-        """The ``flagged`` calls that lack a key."""
-        return self.flagged().where(" OR ".join(REQUIRED_KEYS.values()))
+def _crew() -> Column:
+    return F.struct("tram_id", "driver_pesel").alias("crew")
 
 
 def _with_flags(rows: DataFrame) -> DataFrame:

@@ -66,12 +66,12 @@ def find_backlog(
     recorded = store.notes[LOADED_MONTHS] if OPERATIONS_FACT.name in store else []
     loaded = {(entry.year, entry.month): entry for entry in map(MonthInput._make, recorded)}
     versions = store.read(DRIVER_DIM.name).select(DRIVER_DIM.key, *DRIVER_DIM.identity)
-    of_calls, of_malfunctions, of_versions, retried = run_together(
+    of_calls, of_malfunctions, of_versions, orphaned = run_together(
         store.spark,
         lambda: _call_checksums(calls, loaded, recorded_since),
         lambda: month_checksums(malfunctions, "service_date"),
         lambda: month_checksums(versions, EFFECTIVE),
-        lambda: _retry_quarantine(store) | _with_withdrawn_members(store) if loaded else set(),
+        lambda: _with_withdrawn_members(store) if loaded else set(),
     )
     offered = {}
     # A driver version can apply to the calls of its own month and of all later ones.
@@ -81,11 +81,10 @@ def find_backlog(
         if month in of_calls:
             context = versions_so_far ^ of_malfunctions.get(month, Checksum()).hash
             offered[month] = MonthInput(*month, *of_calls[month], context)
-    changed = {
-        month: made_from.calls
-        for month, made_from in offered.items()
-        if made_from != loaded.get(month) or month in retried
-    }
+    settled = {month for month in offered if offered[month] == loaded.get(month)} - orphaned
+    if settled:
+        settled -= _retry_quarantine(store, settled)
+    changed = {month: entry.calls for month, entry in offered.items() if month not in settled}
     return Backlog(changed, sorted((loaded | offered).values()))
 
 
@@ -100,9 +99,10 @@ def _call_checksums(
     return vouched_for | month_checksums(their_months, "service_date")
 
 
-def _retry_quarantine(store: Store) -> set[Month]:
-    """The months with a quarantined call that no longer lacks the same keys."""
-    quarantined = store.read(OPERATIONS_FACT.quarantine).drop(*REQUIRED_KEYS.values())
+def _retry_quarantine(store: Store, months: set[Month]) -> set[Month]:
+    """Those of ``months`` with a quarantined call that no longer lacks the same keys."""
+    quarantine = store.version(OPERATIONS_FACT.quarantine).only(months)
+    quarantined = store.read(quarantine).drop(*REQUIRED_KEYS.values())
     retried = CallKeys(quarantined.withColumnRenamed(REASON, "old_reason"), store).flagged()
     return months_of(retried.where(f"{REASON} IS DISTINCT FROM old_reason"), "service_date")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tramlake.functions.dates import MONTH
@@ -10,7 +10,7 @@ from tramlake.operators.constraints import KEYS_PER_WORD
 from tramlake.operators.joins import lookup
 from tramlake.operators.keys import key_in_lane
 from tramlake.operators.merge import any_null
-from tramlake.sources.schemas import CALL
+from tramlake.sources.schemas import CALL, RUN
 from tramlake.storage.store import Store
 from tramlake.warehouse.call_keys import REQUIRED_KEYS, CallKeys
 from tramlake.warehouse.depot_files import by_catalogue_number
@@ -18,6 +18,7 @@ from tramlake.warehouse.lanes import CALL_ORDER, LANE, Lanes
 from tramlake.warehouse.schema import MALFUNCTION_DIM, NO_MALFUNCTION, OPERATIONS_FACT
 
 FACT_GRAIN = [*MONTH, *OPERATIONS_FACT.identity]
+FACT_RUN = [*MONTH, "id_date", "id_trip"]
 REPORTED = ["delay_caused_minutes", "repair_duration_minutes", "is_on_site_repair"]
 
 # Facts that are stored together get consecutive keys, which the key check counts word by word.
@@ -40,14 +41,14 @@ def fact_rows(calls: CallKeys, malfunctions: DataFrame, lanes: Lanes, highest_id
     calls are shuffled once and sorted once. That arrangement serves the joins, the look back, the
     numbering and the write into month folders.
     """
-    in_run = Window.partitionBy(*LANE, "service_date", "trip_id").orderBy("stop_sequence")
     in_lane = Window.partitionBy(*LANE).orderBy(*CALL_ORDER)
     identity = key_in_lane(highest_id, "lane", "position", lanes.count, KEYS_PER_BLOCK)
     # A second is 5/3 hundredths of a minute, so there is never an exact half to round.
     travel_minutes = F.expr("INT(RINT((arrival - previous_departure) * 5 / 3)) * 0.01")
     return (
         lanes.join(calls.in_lanes(lanes), malfunctions, CALL_ORDER)
-        .withColumn("previous_departure", F.lag("departure").over(in_run))
+        .withColumn("previous_departure", F.lag("departure").over(_in_run()))
+        .withColumn("copy", _copy_number())
         .withColumn("position", F.row_number().over(in_lane))
         .withColumns(
             {
@@ -60,28 +61,45 @@ def fact_rows(calls: CallKeys, malfunctions: DataFrame, lanes: Lanes, highest_id
     )
 
 
-def fact_changes(offered: DataFrame, stored: DataFrame, lanes: Lanes) -> DataFrame:
-    """Those of ``fact_rows`` that add a fact, or amend or withdraw a ``stored`` one by its id.
+def merged_facts(offered: DataFrame, stored: DataFrame, lanes: Lanes) -> DataFrame:
+    """``fact_rows`` merged in their lanes with ``stored`` facts, and whether each ``is_change``.
 
-    A fact is withdrawn only if its call was edited at the source and now belongs in quarantine.
+    A stored fact keeps its id, and stays as it is if its call is no longer offered. It is withdrawn
+    only if its call now belongs in quarantine.
     """
     key = OPERATIONS_FACT.key
-    values = [name for name in OPERATIONS_FACT.columns if name not in (key, *FACT_GRAIN)]
-    known = stored.selectExpr(
-        "MAKE_DATE(year, month, id_date % 100) AS service_date",
-        "id_trip AS trip_id",
-        "stop_sequence",
-        *(f"{name} AS stored_{name}" for name in [key, *values]),
-    )
+    per_call = ["id_stop", "planned_travel_time_minutes", "delay_minutes", "id_time"]
+    steady = [name for name in OPERATIONS_FACT.columns if name not in (key, *FACT_GRAIN, *per_call)]
+    values, call = [*steady, *per_call], [*LANE, *CALL_ORDER]
+    known = with_run(stored).select(*RUN, "id_date", *steady, "stop_sequence", *per_call, key)
+    known = lanes.arrange(known).withColumns({"copy": _copy_number(), "id_trip": F.col("trip_id")})
+    known = known.toDF(*(f"stored_{name}" for name in known.columns))
+    # As a difference, the copy's number is no join key, and the lanes need not be sorted by it.
+    same_call = " AND ".join([*(f"{c} = stored_{c}" for c in call), "copy - stored_copy = 0"])
     same = " AND ".join(f"{name} <=> stored_{name}" for name in values)
-    return (
-        lanes.join_large(offered, known, CALL_ORDER)
-        .where(f"IF(is_fact, NOT ({same}), stored_{key} IS NOT NULL)")
-        .withColumn(key, F.coalesce(f"stored_{key}", key))
-        .select("is_fact", *OPERATIONS_FACT.columns)
+    return offered.join(known.hint("merge"), F.expr(same_call), "full").selectExpr(
+        "IFNULL(is_fact, TRUE) AS is_fact",
+        f"is_fact IS NOT NULL AND IF(is_fact, NOT ({same}), stored_{key} IS NOT NULL) AS is_change",
+        f"IFNULL(stored_{key}, {key}) AS {key}",
+        *(f"IF(is_fact IS NULL, stored_{c}, {c}) AS {c}" for c in [*FACT_GRAIN, *values]),
     )
 
 
+def with_run(facts: DataFrame) -> DataFrame:
+    """Stored facts with the ``trip_id`` and ``service_date`` of their calls."""
+    service_date = F.expr("MAKE_DATE(year, month, id_date % 100)")
+    return facts.withColumns({"trip_id": F.col("id_trip"), "service_date": service_date})
+
+
 def only_facts(rows: DataFrame) -> DataFrame:
-    """The facts among ``fact_rows`` or ``fact_changes``, as the table declares them."""
+    """The facts among ``fact_rows`` or ``merged_facts``, as the table declares them."""
     return OPERATIONS_FACT.conform(rows.where("is_fact"))
+
+
+def _in_run() -> WindowSpec:
+    return Window.partitionBy(*LANE, "service_date", "trip_id").orderBy("stop_sequence")
+
+
+def _copy_number() -> Column:
+    """Tells apart the rows of a call that a source has repeated, so that each meets one fact."""
+    return F.row_number().over(_in_run()) - F.rank().over(_in_run())

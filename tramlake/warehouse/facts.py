@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.functions.dates import MONTH, year_and_month
-from tramlake.operators.partitions import in_months, partitions_of
+from tramlake.operators.partitions import in_months
 from tramlake.session import run_together
 from tramlake.sources.tables import Sources
 from tramlake.storage.store import Store, TableVersion
 from tramlake.storage.workspace import materialize
 from tramlake.warehouse.call_keys import CallKeys
+from tramlake.warehouse.fact_merge import RUN_CHECKSUMS, FactMerge, changed_runs, run_checksums
 from tramlake.warehouse.fact_months import LOADED_MONTHS, find_backlog
-from tramlake.warehouse.fact_rows import fact_changes, fact_rows, malfunctions_by_call, only_facts
+from tramlake.warehouse.fact_rows import fact_rows, malfunctions_by_call, only_facts
 from tramlake.warehouse.integrity import require_sound_keys
 from tramlake.warehouse.key_totals import KEY_TOTALS, key_totals
 from tramlake.warehouse.lanes import Lanes
@@ -47,24 +48,33 @@ def load_facts(
     backlog = find_backlog(all_calls, malfunctions, store, recorded_since)
     months = set(backlog.calls)
     calls = CallKeys(all_calls.where(in_months(months, "service_date")), store)
-    stored, highest_id, other_facts = None, 0, 0
-    if OPERATIONS_FACT.name in store:
-        stored = store.read(store.version(OPERATIONS_FACT.name).only(months))
-        highest_id, other_facts = store.notes[HIGHEST_ID], store.notes[FACT_COUNT] - stored.count()
+    lanes = Lanes(store.spark, backlog.calls)
+    highest_id, other_facts = 0, 0
 
-    def write_facts() -> TableVersion:
-        lanes = Lanes(store.spark, backlog.calls)
+    def write_quarantine() -> TableVersion:
+        refused = calls.unresolved(lanes).withColumns(year_and_month("service_date"))
+        return store.write_partitions(OPERATIONS_FACT.quarantine, refused, MONTH, months)
+
+    def write_first_facts() -> TableVersion:
         offered = fact_rows(calls, malfunctions, lanes, highest_id)
-        if stored is None:
-            return store.write(OPERATIONS_FACT.name, only_facts(offered), MONTH)
-        return _rewrite_months(materialize(fact_changes(offered, stored, lanes)), store)
+        return store.write(OPERATIONS_FACT.name, only_facts(offered), MONTH)
 
-    def write_quarantine() -> TableVersion:
-        refused = calls.unresolved().withColumns(year_and_month("service_date"))
-        by_month = refused.hint("rebalance", *MONTH)
-        return store.write_partitions(OPERATIONS_FACT.quarantine, by_month, MONTH, months)
+    def write_checksums() -> TableVersion:
+        made_from = lanes.arrange(run_checksums(calls, malfunctions)).drop("lane")
+        return store.write_partitions(RUN_CHECKSUMS, made_from, MONTH, months)
 
-    facts, quarantine = run_together(store.spark, write_facts, write_quarantine)
+    if OPERATIONS_FACT.name in store:
+        stored = store.read(store.version(OPERATIONS_FACT.name).only(months))
+        highest_id, other_facts = store.notes[HIGHEST_ID], store.notes[FACT_COUNT] - stored.count()
+        quarantine, checksums = run_together(store.spark, write_quarantine, write_checksums)
+        runs = materialize(changed_runs(store, checksums, months))
+        merge = FactMerge(store, calls, malfunctions, runs, backlog.calls, highest_id)
+        facts = merge.write(quarantine)
+    else:
+        facts, quarantine, checksums = run_together(
+            store.spark, write_first_facts, write_quarantine, write_checksums
+        )
+        checksums = checksums.only(months)
     loaded = store.read(facts.only(months))
     totals, (loaded_facts, highest_loaded) = run_together(
         store.spark,
@@ -80,15 +90,5 @@ def load_facts(
         FACT_COUNT: other_facts + loaded_facts,
         MEMBERS_WITHDRAWN: None,
     }
-    store.publish(facts, quarantine, totals, notes=progress)
+    store.publish(facts, quarantine, checksums, totals, notes=progress)
     return store.read(OPERATIONS_FACT.name)
-
-
-def _rewrite_months(changes: DataFrame, store: Store) -> TableVersion:
-    """Write the months in which ``changes`` fall anew. All other months keep their files."""
-    months = partitions_of(changes, MONTH)
-    touched = store.read(store.version(OPERATIONS_FACT.name).only(months))
-    unchanged = touched.join(changes, OPERATIONS_FACT.key, "left_anti")
-    facts = unchanged.unionByName(only_facts(changes)).hint("rebalance", *MONTH)
-    in_order = facts.sortWithinPartitions(*MONTH, "id_date", "id_trip", "stop_sequence")
-    return store.write_partitions(OPERATIONS_FACT.name, in_order, MONTH, months)

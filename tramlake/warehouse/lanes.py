@@ -18,7 +18,8 @@ LANE = [*MONTH, "lane"]
 CALL_ORDER = ["service_date", "trip_id", "stop_sequence"]
 
 # A lane becomes one output file. It holds about this many calls, or this share of all, at most.
-CALLS_PER_LANE = 4_000_000
+# A task sorts a lane's calls and its stored facts at once, which takes some 700 bytes per call.
+CALLS_PER_LANE = 1_000_000
 SHARE_PER_LANE = 1 / 16
 
 
@@ -35,29 +36,30 @@ class Lanes:
         # One row per month, so it may always be broadcast.
         self._months = literal_frame(spark, months, "year int, month int, first int, lanes int")
         configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self._tasks = max(min(configured, self.count), ceil(all_calls / CALLS_PER_LANE), 1)
+        # Lanes may be only half full, and should not have to share a task for that.
+        self._tasks = max(min(max(configured, 2 * ceil(all_calls / CALLS_PER_LANE)), self.count), 1)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Move rows to the ``lane`` of their run. Rows of other months are left out."""
+        """Move rows to the ``lane`` of their run. Rows of other months are left out.
+
+        The shuffle compresses best if the columns that stay the same along a run come first.
+        """
         return (
             rows.withColumns(year_and_month("service_date"))
             .join(F.broadcast(self._months), MONTH)
             .withColumn("lane", (F.col("first") + F.pmod(F.xxhash64(*RUN), "lanes")).cast("int"))
-            .drop("first", "lanes")
+            .select(*dict.fromkeys([*LANE, *RUN, *rows.columns]))
             .repartitionById(self._tasks, "lane")
         )
 
     def join(self, arranged: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add the columns of a table about runs or calls, leaving ``arranged`` rows in place."""
-        if fits_broadcast(table):
-            return arranged.join(F.broadcast(table), list(keys), "left")
-        return self.join_large(arranged, table, keys)
+        """Add the columns of a table about runs or calls, leaving ``arranged`` rows in place.
 
-    def join_large(self, arranged: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The same for a table that is too large to broadcast, and so comes to the lanes itself.
-
-        A table about calls is merged in the order that the lanes need anyway. Of a table about
-        runs, each task hashes the part that belongs to its own calls.
+        A table that is too large to broadcast comes to the lanes itself. If it is about calls, it
+        is merged in the order that the lanes need anyway. Of a table about runs, each task hashes
+        the part that belongs to its own calls.
         """
+        if fits_broadcast(table):
+            return arranged.join(F.broadcast(table), list(keys), "left")
         strategy = "merge" if list(keys) == CALL_ORDER else "shuffle_hash"
         return arranged.join(self.arrange(table).hint(strategy), [*LANE, *keys], "left")
