@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from tests.support import most_rows_shuffled, rows_of
 from tramlake.operators.changes import count_changes
 from tramlake.operators.merge import change_counts, compare
+from tramlake.plans import end_to_end
+from tramlake.storage.store import Store
 
 
 def test_changes_are_counted_as_row_by_row_without_shuffling_whole_groups(spark):
@@ -21,3 +25,41 @@ def test_changes_are_counted_as_row_by_row_without_shuffling_whole_groups(spark)
     assert most_rows_shuffled(spark, count) <= 3 * 100
     assert found == [(0, 4999, 1, 0, 4899), (1, 3000, 2000, 1, 5000)]
     assert found == rows_of(compare(before, after, keys).groupBy("half").agg(*change_counts()))
+
+
+def facts_of_runs(spark, runs: range):
+    """A hundred facts for each run. Every run has a trip and a driver of its own."""
+    return spark.range(runs.start * 100, runs.stop * 100).selectExpr(
+        "2024 AS year",
+        "3 AS month",
+        "20240304 AS id_date",
+        "id DIV 100 AS id_trip",
+        "id DIV 100 AS id_driver",
+        "SMALLINT(id % 100) AS stop_sequence",
+        f"IF(id = 1000, {runs.start}L, -1L) AS id_malfunction",
+        "CAST(0.01 AS DECIMAL(9, 2)) AS delay_caused_minutes",
+    )
+
+
+def test_restated_facts_are_found_without_shuffling_the_other_runs(spark, no_broadcast):
+    def state(runs: range, start: str) -> Store:
+        store = Store(spark)
+        store.save("operations_fact", facts_of_runs(spark, runs))
+        store.save("date_dim", spark.sql("SELECT 20240304 id_date, DATE '2024-03-04' full_date"))
+        starts = f"DATE(IF(id = 5, '{start}', '2023-01-01')) AS row_effective_date"
+        store.save("driver_dim", spark.range(60).selectExpr("id AS id_driver", starts))
+        return store
+
+    states, found = (state(range(50), "2024-02-01"), state(range(1, 51), "2024-01-01")), []
+    shown = ["id_trip", "stop_sequence", "change", "new_malfunction", "new_effective_date"]
+
+    def restate() -> None:
+        found.extend(rows_of(end_to_end.restated_facts(*states), *shown))
+
+    assert most_rows_shuffled(spark, restate) <= 3 * 100
+    assert found == [
+        *((0, n, "withdrawn", None, None) for n in range(100)),
+        *((5, n, "rekeyed", -1, date(2024, 1, 1)) for n in range(100)),
+        (10, 0, "rekeyed", 1, date(2023, 1, 1)),
+        *((50, n, "released", -1, date(2023, 1, 1)) for n in range(100)),
+    ]

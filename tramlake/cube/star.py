@@ -76,12 +76,18 @@ class Cube:
         self.use_totals = use_totals
 
     def facts(self, attributes: Sequence[str] = (), where: Slicer | None = None) -> DataFrame:
-        """One row per fact in the slice, with its own columns and the given attributes.
+        """One row per fact in the slice, with its own columns and the given attributes."""
+        return self.described(self.warehouse.read(OPERATIONS_FACT.name), attributes, where)
+
+    def described(
+        self, facts: DataFrame, attributes: Sequence[str] = (), where: Slicer | None = None
+    ) -> DataFrame:
+        """The same for only some of the warehouse's ``facts``.
 
         Dimensions that are too large to broadcast are looked up once per combination of their keys
         and month, of which there are far fewer than facts. The facts are then shuffled only once.
         """
-        rows = _sliced(self.warehouse.read(OPERATIONS_FACT.name), where or {})
+        rows = _sliced(facts, where or {})
         tables = self._dimensions(attributes, where or {})
         large = [key for key, table in tables.items() if not fits_broadcast(table)]
         if len(large) > 1:

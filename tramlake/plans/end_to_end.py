@@ -21,8 +21,10 @@ from tramlake.cube.scorecard import scorecard
 from tramlake.cube.star import RATIOS, Cube, Previous, ShareOfAll, shown
 from tramlake.functions.dates import MONTH
 from tramlake.functions.measures import zero_if_null
-from tramlake.operators.changes import count_changes
+from tramlake.operators.changes import compare_groups, count_changes
 from tramlake.operators.frames import literal_frame, stack
+from tramlake.operators.history import EFFECTIVE
+from tramlake.operators.joins import sift
 from tramlake.operators.merge import ADDED, CHANGED, REMOVED, change_counts, compare
 from tramlake.operators.olap import totals
 from tramlake.plans.load import (
@@ -42,14 +44,14 @@ from tramlake.quality.reconciliation import reconcile
 from tramlake.sources.schemas import CALL
 from tramlake.sources.tables import FIRST_SNAPSHOT, Snapshot, Sources
 from tramlake.storage.store import Store
-from tramlake.storage.workspace import work_folder
+from tramlake.storage.workspace import materialize, work_folder
 from tramlake.warehouse.call_keys import REQUIRED_KEYS, CallKeys
 from tramlake.warehouse.depot_files import REPAIR_FLAG, store_repair_flags
 from tramlake.warehouse.fact_rows import FACT_GRAIN, FACT_RUN
 from tramlake.warehouse.facts import load_facts
 from tramlake.warehouse.integrity import KEY_REPORT
 from tramlake.warehouse.key_totals import CORE_MEASURES, MINUTE_MEASURES
-from tramlake.warehouse.schema import OPERATIONS_FACT, STAR, Table
+from tramlake.warehouse.schema import DRIVER_DIM, OPERATIONS_FACT, STAR, Table
 
 FACT_LISTING = [
     "trip_operations_id",
@@ -165,8 +167,22 @@ def warehouse_backfill_late_files(
         BeforeLateFiles(spark, source_dir, None, late_snapshot, late_export), warehouse_dir
     )
     after = load_warehouse(spark, source_dir, before.path, INCREMENTAL)
-    call, keys = ["id_trip", "full_date", "stop_sequence"], ["id_malfunction", "row_effective_date"]
-    facts = (Cube(state).facts(call + keys).select(*call, *keys) for state in (before, after))
+    return restated_facts(before, after)
+
+
+def restated_facts(before: Store, after: Store) -> DataFrame:
+    """The facts that were released, withdrawn or rekeyed between two states of a warehouse.
+
+    Only the runs that may hold one are joined with the dimensions and compared call by call.
+    """
+    call, keys = ["id_trip", "full_date", "stop_sequence"], ["id_malfunction", EFFECTIVE]
+    runs = materialize(_restated_runs(before, after))
+    facts = (
+        Cube(state)
+        .described(sift(state.read(OPERATIONS_FACT.name), runs, FACT_RUN), call + keys)
+        .select(*call, *keys)
+        for state in (before, after)
+    )
     names = {ADDED: "released", REMOVED: "withdrawn", CHANGED: "rekeyed"}
     changes = compare(*facts, call).where(F.col("change_type").isin(*names))
     return changes.replace(names, subset="change_type").selectExpr(
@@ -179,6 +195,19 @@ def warehouse_backfill_late_files(
     )
 
 
+def _restated_runs(before: Store, after: Store) -> DataFrame:
+    """At least the runs with other facts, malfunctions or driver versions than before."""
+    watched = [*FACT_GRAIN, "id_malfunction", DRIVER_DIM.key]
+    old, new = (state.read(OPERATIONS_FACT.name).select(*watched) for state in (before, after))
+    edited = compare_groups(old, new, FACT_RUN).where("differs").select(*FACT_RUN)
+    # A backdated export can move the start of a version that keeps its key.
+    old_starts, new_starts = (
+        state.read(DRIVER_DIM.name).select(DRIVER_DIM.key, EFFECTIVE) for state in (before, after)
+    )
+    redated = sift(new, new_starts.subtract(old_starts), [DRIVER_DIM.key])
+    return stack([edited, redated.select(*FACT_RUN).distinct()])
+
+
 def warehouse_restart_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
     """A recovery drill: stop a full load twice, and start it again each time.
 
