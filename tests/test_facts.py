@@ -252,3 +252,26 @@ def test_a_warehouse_without_run_checksums_is_still_updated(spark, source_with,
     after = load_facts(Sources(spark, source_with(stop_times=[call(delay=2)])), warehouse)
     ((key,),) = rows_of(before, OPERATIONS_FACT.key)
     assert rows_of(after, OPERATIONS_FACT.key, "delay_minutes") == [(key, minutes(2))]
+
+
+@pytest.mark.parametrize("meanwhile", ["nothing", "edited_call", "lost_member", "lost_files"])
+def test_a_restart_publishes_the_facts_already_written_unless_they_are_outdated(
+    spark, source_with, warehouse, tmp_path, meanwhile
+):
+    def stop() -> None:
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        load_facts(Sources(spark, source_with(stop_times=[call()])), warehouse, None, stop)
+    lost = shutil.ignore_patterns(KEY_TOTALS) if meanwhile == "lost_files" else None
+    folder = shutil.copytree(tmp_path / "warehouse", tmp_path / "restarted", ignore=lost)
+    reopened, delay = Store(spark, str(folder)), 5 if meanwhile == "edited_call" else 0
+    if meanwhile == "lost_member":
+        reopened.save("stop_dim", reopened.read("stop_dim").limit(0))
+    facts = load_facts(Sources(spark, source_with(stop_times=[call(delay=delay)])), reopened)
+
+    expected = [] if meanwhile == "lost_member" else [(minutes(delay),)]
+    assert rows_of(facts, "delay_minutes") == expected
+    assert rows_of(reopened.read(KEY_TOTALS)) == rows_of(key_totals(facts))
+    writes = reopened.folder.matches(f"{OPERATIONS_FACT.name}/write=*")
+    assert len(writes) == (1 if meanwhile == "nothing" else 2)

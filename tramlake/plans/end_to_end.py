@@ -222,9 +222,16 @@ def warehouse_restart_after_stop(spark: SparkSession, source_dir: str) -> DataFr
             continue
         raise RuntimeError("the load ran past the point at which the drill stops it")
     facts = load_warehouse(spark, source_dir, warehouse_dir, FULL).read(OPERATIONS_FACT.name)
-    return facts.groupBy(*MONTH).agg(
+    # Each id sets one bit of a 64-bit word, so that words are shuffled instead of ids.
+    key = OPERATIONS_FACT.key
+    words = facts.groupBy(*MONTH, F.shiftright(key, 6)).agg(
         F.count("*").alias("operations"),
-        F.count_distinct(OPERATIONS_FACT.key).alias("distinct_fact_ids"),
+        F.expr(f"BIT_COUNT(BIT_OR(SHIFTLEFT(1L, INT({key} & 63)))) AS ids"),
+        F.sum("delay_minutes").alias("delay_minutes"),
+    )
+    return words.groupBy(*MONTH).agg(
+        F.sum("operations").alias("operations"),
+        F.sum("ids").alias("distinct_fact_ids"),
         zero_if_null(F.sum("delay_minutes")).cast("double").alias("delay_minutes"),
     )
 

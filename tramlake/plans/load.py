@@ -18,7 +18,7 @@ from tramlake.warehouse.calendar import CALENDAR, Calendar, load_dates, load_tim
 from tramlake.warehouse.depot_files import MALFUNCTIONS, TRAMS
 from tramlake.warehouse.drivers import load_drivers
 from tramlake.warehouse.fact_merge import RUN_CHECKSUMS
-from tramlake.warehouse.facts import load_facts
+from tramlake.warehouse.facts import UNPUBLISHED, load_facts
 from tramlake.warehouse.integrity import KEY_REPORT
 from tramlake.warehouse.key_totals import KEY_TOTALS
 from tramlake.warehouse.schema import DATE_DIM, DRIVER_DIM, OPERATIONS_FACT, TIME_DIM
@@ -137,7 +137,7 @@ def drop_facts(warehouse: Store) -> None:
     tasks = [OPERATIONS_FACT.name, CUBE_SUMMARY]
     warehouse.publish(
         drop=[*tasks, OPERATIONS_FACT.quarantine, RUN_CHECKSUMS, KEY_TOTALS, KEY_REPORT],
-        notes={_finished_note(task): None for task in tasks},
+        notes=dict.fromkeys([*map(_finished_note, tasks), UNPUBLISHED]),
     )
 
 

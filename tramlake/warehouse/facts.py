@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,20 +13,22 @@ from tramlake.functions.dates import MONTH, year_and_month
 from tramlake.operators.partitions import in_months
 from tramlake.session import run_together
 from tramlake.sources.tables import Sources
+from tramlake.storage.pending import Commit, write_once
 from tramlake.storage.store import Store, TableVersion
 from tramlake.storage.workspace import materialize
 from tramlake.warehouse.call_keys import CallKeys
 from tramlake.warehouse.fact_merge import RUN_CHECKSUMS, FactMerge, changed_runs, run_checksums
-from tramlake.warehouse.fact_months import LOADED_MONTHS, find_backlog
+from tramlake.warehouse.fact_months import LOADED_MONTHS, Backlog, find_backlog
 from tramlake.warehouse.fact_rows import fact_rows, malfunctions_by_call, only_facts
-from tramlake.warehouse.integrity import require_sound_keys
+from tramlake.warehouse.integrity import KEY_REPORT, require_sound_keys
 from tramlake.warehouse.key_totals import KEY_TOTALS, key_totals
 from tramlake.warehouse.lanes import Lanes
-from tramlake.warehouse.schema import OPERATIONS_FACT
+from tramlake.warehouse.schema import OPERATIONS_FACT, STAR
 from tramlake.warehouse.snapshots import MEMBERS_WITHDRAWN
 
 HIGHEST_ID = f"{OPERATIONS_FACT.name}.highest_id"
 FACT_COUNT = f"{OPERATIONS_FACT.name}.rows"
+UNPUBLISHED = f"{OPERATIONS_FACT.name}.unpublished"
 
 
 def load_facts(
@@ -40,12 +43,31 @@ def load_facts(
     quarantined get another chance. Stored facts keep their identity key; new ones are numbered
     after the highest ever given. Facts, quarantine and key totals are written and checked first and
     then published in one commit, so a load that fails or is stopped changes none of them and can be
-    run again.
+    run again. If it had got past the check, and neither the sources nor the star have changed
+    since, the next one publishes what it wrote.
     """
     # Written out so that their true size decides how they are joined.
     malfunctions = materialize(malfunctions_by_call(sources.reports(), store))
     all_calls = sources.calls()
     backlog = find_backlog(all_calls, malfunctions, store, recorded_since)
+    star = [store.version(table.name).folders for table in STAR if table.name in store]
+    made_from = [backlog.inputs, sorted(backlog.calls), star, _derived_folders(store)]
+    write = partial(_write_backlog, all_calls, malfunctions, backlog, store)
+    versions, progress = write_once(store, UNPUBLISHED, made_from, write)
+    before_publishing()
+    store.publish(*versions, notes=progress)
+    return store.read(OPERATIONS_FACT.name)
+
+
+def _derived_folders(store: Store) -> list[list[str]]:
+    derived = (OPERATIONS_FACT.quarantine, RUN_CHECKSUMS, KEY_TOTALS)
+    return [store.version(name).folders for name in derived if name in store]
+
+
+def _write_backlog(
+    all_calls: DataFrame, malfunctions: DataFrame, backlog: Backlog, store: Store
+) -> Commit:
+    """Write and check the facts, quarantine and key totals of the months in ``backlog``."""
     months = set(backlog.calls)
     calls = CallKeys(all_calls.where(in_months(months, "service_date")), store)
     lanes = Lanes(store.spark, backlog.calls)
@@ -83,12 +105,10 @@ def load_facts(
     )
     unchecked = totals if MEMBERS_WITHDRAWN in store.notes else totals.only(months)
     require_sound_keys(store, loaded, store.read(unchecked), other_facts)
-    before_publishing()
     progress = {
         LOADED_MONTHS: backlog.inputs,
         HIGHEST_ID: max(highest_id, highest_loaded or 0),
         FACT_COUNT: other_facts + loaded_facts,
         MEMBERS_WITHDRAWN: None,
     }
-    store.publish(facts, quarantine, checksums, totals, notes=progress)
-    return store.read(OPERATIONS_FACT.name)
+    return [facts, quarantine, checksums, totals, store.version(KEY_REPORT)], progress
