@@ -67,9 +67,13 @@ def lookup_in_large(
 ) -> DataFrame:
     """A ``lookup`` in a table that is far larger than ``rows``.
 
-    The table is first cut down to the distinct keys in use, so few rows spare it a shuffle.
+    The table is first cut down to the distinct keys in use, so few rows spare it a shuffle. If
+    they are too many to broadcast, it is sifted by them, and little more than the matches is moved.
     """
-    in_use = table.join(rows.select(*keys).distinct(), list(keys), "semi")
+    if fits_broadcast(rows):
+        in_use = table.join(rows.select(*keys).distinct(), list(keys), "semi")
+    else:
+        in_use = sift(table, rows, keys)
     return lookup(rows, in_use, keys, how, no_larger_than=rows)
 
 

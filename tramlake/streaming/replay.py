@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tramlake.operators.partitions import partitions_of
 from tramlake.session import run_together
 from tramlake.sources.tables import Sources
 from tramlake.storage.files import Folder
@@ -39,8 +40,11 @@ def replay(
 
     def open_stream(table: str) -> DataFrame:
         rows = sources.table(table)
-        numbered = rows.withColumn("delivery", _delivery_number(rows, batches))
-        numbered.write.partitionBy("delivery").parquet(feed.path(f"waiting/{table}"))
+        delivery = _delivery_number(rows, batches)
+        # One write each, since a partitioned write would sort the table and spill it to disk.
+        for (number,) in partitions_of(rows, [delivery]):
+            waiting = feed.path(f"waiting/{table}/delivery={number}")
+            rows.where(delivery == number).write.parquet(waiting)
         # Makes the inbox, and gives even a job without any input one batch to create its tables in.
         rows.limit(0).write.parquet(feed.path(f"inbox/{table}"))
         return follow(spark, feed.path(f"inbox/{table}"), table)

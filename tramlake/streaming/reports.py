@@ -66,7 +66,7 @@ def report_matching_job(max_hours_apart: int = 24) -> StreamJob:
         )
 
     def matches_of(reports: DataFrame, arrivals: DataFrame) -> DataFrame:
-        revisions = reports.where(IS_REPORT).select(*REVISION, *CALL, "recorded")
+        revisions = reports.select(*REVISION, *CALL, "recorded")
         calls = arrivals.where(IS_CALL).selectExpr(*CALL, "recorded AS call_recorded", *FROM_CALL)
         return (
             lookup_in_large(revisions, calls, CALL, "inner")
@@ -79,7 +79,9 @@ def report_matching_job(max_hours_apart: int = 24) -> StreamJob:
         log = TouchedRanges(store, ARRIVALS, BY_RUN, naming_calls)
         arrivals = log.append(naming_calls)
         unmatched = arrived.where(IS_REPORT).selectExpr(*REVISION, "FALSE AS matched")
-        matched = matches_of(log.read_keys(arrivals), log.read(arrivals))
+        # Written out because they are used twice, and their true size decides how they are joined.
+        reports = store.scratch(log.read_keys(arrivals).where(IS_REPORT))
+        matched = matches_of(reports, log.read(arrivals))
         findings = store.scratch(stack([unmatched, matched]))
         touched = TouchedRanges(store, REPORT_MATCHES, BY_REPORT, findings)
         return [arrivals, touched.write(newest(touched.with_stored(findings), REVISION, "matched"))]

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.operators.joins import lookup
-from tramlake.operators.partitions import partitions_of
+from tramlake.operators.partitions import partition_counts, partitions_of
 from tramlake.storage.store import Store, TableVersion
 
 RANGE = "key_range"
@@ -17,6 +17,8 @@ LOWEST = -(2**63)
 
 BYTES_PER_RANGE = 256 << 20
 PIECES_PER_RANGE = 16
+# A guess for rows that are not written yet. A range that turns out too large is split afterwards.
+BYTES_PER_VALUE = 2
 
 
 @dataclass(frozen=True)
@@ -83,8 +85,24 @@ class TouchedRanges:
         return self.write(self.with_stored(rows, "anti"))
 
     def append(self, rows: DataFrame) -> TableVersion:
-        """Write ``rows`` as one more piece of each of these ranges."""
-        return self._tidied(self._store.append(self._name, self._arranged(rows), [RANGE]))
+        """Write ``rows`` as one more piece of each of these ranges.
+
+        A range that they alone would fill by half is split beforehand and rewritten with them, so
+        that a large batch is shuffled and written only once.
+        """
+        per_share = max(BYTES_PER_RANGE // (2 * BYTES_PER_VALUE * len(rows.columns)), 1)
+        counts = partition_counts(self._placed(rows), [RANGE])
+        due, moved = {partition for partition in counts if counts[partition] > per_share}, []
+        if due:
+            if self._name in self._store:
+                stored = self._store.version(self._name).only(due)
+                rows, moved = rows.unionByName(self.read(stored)), stored.folders
+            shares = 1 + sum(counts[partition] for partition in due) // per_share
+            shares += 2 * sum(map(self._store.folder.size, moved)) // BYTES_PER_RANGE
+            crowded = self._placed(rows).where(F.col(RANGE).isin([start for (start,) in due]))
+            self._split(crowded, due, shares)
+        new = self._store.append(self._name, self._arranged(rows), [RANGE])
+        return self._tidied(replace(new, folders=[f for f in new.folders if f not in moved]))
 
     def _tidied(self, version: TableVersion) -> TableVersion:
         """Rewrite ranges that have too many bytes or pieces as ranges that are about half full."""
@@ -99,16 +117,21 @@ class TouchedRanges:
             return version
         rows = self._store.read(version.only(due)).drop(RANGE)
         if shares > 1:
-            levels = [share / shares for share in range(1, shares)]
-            quantiles = F.percentile_approx(F.expr(self._key.order), levels, 1000 * shares)
-            # Quantiles pass through floating point, which can move one out of its range.
-            cuts = self._placed(rows.agg(quantiles.alias("at")).selectExpr("EXPLODE(at) at"), "at")
-            inside = {cut for cut, start in cuts.collect() if (start,) in due}
-            self._starts |= inside
-            due |= {(cut,) for cut in inside}
-            self._touched |= due
+            due |= self._split(rows, due, shares)
         return version.replacing(due, self._store.write(self._name, self._arranged(rows), [RANGE]))
 
+    def _split(self, rows: DataFrame, due: set[tuple[int, ...]], shares: int) -> set[tuple[int]]:
+        """Cut the ``due`` ranges at even ``shares`` of their ``rows``, and return the new ones."""
+        levels = [share / shares for share in range(1, shares)]
+        quantiles = F.percentile_approx(F.expr(self._key.order), levels, 1000 * shares)
+        # Quantiles pass through floating point, which can move one out of its range.
+        cuts = self._placed(rows.agg(quantiles.alias("at")).selectExpr("EXPLODE(at) at"), "at")
+        inside = {cut for cut, start in cuts.collect() if (start,) in due and cut is not None}
+        self._starts |= inside
+        new = {(cut,) for cut in inside}
+        self._touched |= new
+        return new
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return self._placed(rows).hint("rebalance", RANGE)
 
