@@ -63,3 +63,13 @@ def test_restated_facts_are_found_without_shuffling_the_other_runs(spark, no_bro
         (10, 0, "rekeyed", 1, date(2023, 1, 1)),
         *((50, n, "released", -1, date(2023, 1, 1)) for n in range(100)),
     ]
+
+
+def test_monthly_changes_shuffle_neither_new_nor_unchanged_runs(spark):
+    before, found = facts_of_runs(spark, range(1, 40)), []
+
+    def count() -> None:
+        found.extend(rows_of(end_to_end.monthly_changes(before, facts_of_runs(spark, range(50)))))
+
+    assert most_rows_shuffled(spark, count) < 200
+    assert found == [(2024, 3, 3900, 1100, 1, 50.0)]

@@ -269,12 +269,17 @@ def load_fact_incremental(
     warehouse = load_warehouse(spark, source_dir, stages=DIMENSION_STAGES)
     before = load_facts(Sources(spark, source_dir, first), warehouse)
     after = load_facts(Sources(spark, source_dir), warehouse)
-    caused = zero_if_null(F.sum("after.delay_caused_minutes")).cast("double")
+    return monthly_changes(before, after)
+
+
+def monthly_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per month, the facts that a merge found, inserted and amended, and the final delay caused."""
+    caused = after.groupBy(*MONTH).agg(F.sum("delay_caused_minutes").alias("caused"))
     return (
-        compare(before, after, FACT_GRAIN)
-        .groupBy(*MONTH)
-        .agg(*change_counts(), caused.alias("delay_caused_minutes"))
-        .drop("rows_after")
+        count_changes(before, after, FACT_GRAIN, FACT_RUN, by=MONTH)
+        .join(caused, MONTH, "left")
+        .withColumn("delay_caused_minutes", zero_if_null("caused").cast("double"))
+        .drop("rows_after", "caused")
     )
 
 
